@@ -112,13 +112,8 @@ def match(filters: DataFrame, rows: DataFrame, routes: Sequence[Route]) -> DataF
     Every filter must fit one of the routes. ``rows`` are shuffled once per route, so there should
     be few of them per signature; see :func:`match_detail` for the other case.
     """
-    columns = _columns(filters)
     keyed_rows = rows.selectExpr("*", f"posexplode({_route_keys(routes, 'signature.{}')}) AS (_route, _hash)")
-    passes = " AND ".join(
-        f"(allowed.{column} IS NULL OR IF(signature.{column} IS NULL, element_at(allowed.{column}, -1) IS NULL, "
-        f"array_contains(allowed.{column}, signature.{column})))"
-        for column in columns
-    )
+    passes = " AND ".join(_allows(f"allowed.{column}", f"signature.{column}") for column in _columns(filters))
     return keyed_rows.join(_split(filters, routes), ["_hash", "_route"]).where(passes).drop("_hash", "_route", "allowed")
 
 
@@ -148,6 +143,11 @@ def _split(filters: DataFrame, routes: Sequence[Route]) -> DataFrame:
     )
 
 
+def _allows(values: str, value: str) -> str:
+    ends_in_null = f"array_size({values}) > 0 AND try_element_at({values}, -1) IS NULL"
+    return f"coalesce(IF({value} IS NULL, {ends_in_null}, array_contains({values}, {value})), {values} IS NULL)"
+
+
 def _route_keys(routes: Sequence[Route], value: str) -> str:
     hashes = [f"xxhash64({', '.join(map(value.format, route))})" for route in routes]
     return f"array({', '.join(hashes)})"
