@@ -1,22 +1,17 @@
 """CSV held in a text column.
 
-Spark's CSV source gives all files of a scan one layout and no line numbers. Uploads and form tables
-each have a header of their own, so they are split and joined with these expressions instead.
+Spark's CSV source gives all files of a scan one layout and no line numbers. Each upload has a header
+of its own and its order matters, so its lines are split with these expressions instead.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybox.functions.text import ColumnOrName, empty_as_null, find_all, quoted, quoted_pattern, unquoted
+from tallybox.functions.text import ColumnOrName, empty_as_null, find_all, quoted_pattern, unquoted
 
 _QUOTED = quoted_pattern('"')
 
 
-def csv_records(text: ColumnOrName) -> Column:
-    """The non-empty records of a CSV text whose quoted fields may span lines."""
-    return find_all(text, rf'(?:{_QUOTED}|[^"\n]++)++')
-
-
 def csv_fields(record: ColumnOrName) -> Column:
     """The fields of one record as they are written, quotes included."""
     return find_all(F.concat(record, F.lit(",")), f"({_QUOTED}|[^,]*+),", 1)
@@ -26,8 +21,3 @@ def csv_value(field: Column) -> Column:
     """What a field stands for: its text without the quoting, or null if that is empty."""
     is_quoted = field.startswith('"') & field.endswith('"')
     return empty_as_null(F.when(is_quoted, unquoted(field)).otherwise(field))
-
-
-def csv_record(values: Column) -> Column:
-    """One record for an array of values. Nulls become empty fields; all others are quoted."""
-    return F.array_join(F.transform(values, lambda value: quoted(value, '"')), ",", "")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybox.functions.text import SPACE, ColumnOrName, find_all, is_match, quoted, quoted_pattern, unquoted
+from tallybox.functions.text import NULL_MARK, SPACE, ColumnOrName, find_all, is_match, quoted, quoted_pattern, unquoted
 from tallybox.vocabulary import AMOUNT, BOX, MAPPING_COLUMNS, MAPPING_TABLE, POSITION_TABLE
 
 SELECT_ALL = "SELECT *"
@@ -31,15 +31,17 @@ _LOOKUP = _spaced(
 )
 
 
-def any_of(tested: str, values: Column) -> Column:
-    """``(tested = 'a' OR tested IS NULL)`` for an array of values, in their order."""
-    tests = F.transform(values, lambda value: F.concat(F.lit(f"{tested} = "), quoted(value, "'")))
-    return F.concat(F.lit("("), F.array_join(tests, " OR ", f"{tested} IS NULL"), F.lit(")"))
+def any_of(tested: str, values: str) -> Column:
+    """``(tested = 'a' OR tested IS NULL)`` for an array column of a filter's values, sorted by code point."""
+    subject = tested.replace("'", "\\'")
+    literal = r"concat('\'', replace(value, '\'', '\'\''), '\'')"
+    tests = f"transform(sort_array({values}), value -> IF(value = '{NULL_MARK}', ' IS NULL', ' = ' || {literal}))"
+    return F.expr(f"concat('({subject}', array_join({tests}, ' OR {subject}'), ')')")
 
 
-def where_clause(allowed: Column, tested: Mapping[str, str]) -> Column:
+def where_clause(tested: Mapping[str, str]) -> Column:
     """One :func:`any_of` group for each field of ``allowed`` that ``tested`` names, joined by AND."""
-    return F.concat_ws(" AND ", *[any_of(text, allowed[field]) for field, text in tested.items()])
+    return F.concat_ws(" AND ", *[any_of(text, f"allowed.{field}") for field, text in tested.items()])
 
 
 def text_list(values: ColumnOrName) -> Column:
@@ -76,11 +78,11 @@ def is_sum_script(script: ColumnOrName) -> Column:
 def script_groups(script: ColumnOrName) -> Column:
     """The groups of a sum script, each a ``column_name`` with its tested ``values``.
 
-    ``IS NULL`` gives a null value. The result is null if the script is not well-formed.
+    ``IS NULL`` gives the null mark. The result is null if the script is not well-formed.
     """
 
     def tested_value(test: Column) -> Column:
-        return F.when(test != "NULL", unquoted(test))
+        return F.when(test == "NULL", NULL_MARK).otherwise(unquoted(test))
 
     def described(group: Column) -> Column:
         return F.struct(

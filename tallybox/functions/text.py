@@ -9,6 +9,10 @@ ColumnOrName = Column | str
 SPACE = r"[ \t\r\n]"
 NOT_SPACE = r"[^ \t\r\n]"
 
+# Stands for null where null has to equal null and be a member of sets. Unicode keeps U+10FFFF free
+# for such internal use, and as the last code point it sorts after all text.
+NULL_MARK = "\U0010ffffnull"
+
 
 def find_all(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
     """The successive matches of ``pattern``, or one group of each."""
@@ -56,9 +60,19 @@ def quoted_pattern(quote: str) -> str:
     return f"(?:{quote}[^{quote}]*+{quote})++"
 
 
-def bare_value(value: ColumnOrName) -> Column:
-    """The code of a dimension value: ``k108 (Owed)`` gives ``k108``."""
-    return F.trim(F.substring_index(value, "(", 1))
+def unmarked(value: ColumnOrName) -> Column:
+    """The value, or null in the place of :data:`NULL_MARK`."""
+    return F.nullif(value, F.lit(NULL_MARK))
+
+
+def bare_value_sql(column: str) -> str:
+    """:func:`bare_value` as Spark SQL."""
+    return f"trim(substring_index({column}, '(', 1))"
+
+
+def bare_value(column: str) -> Column:
+    """The code in a dimension column: ``k108 (Owed)`` gives ``k108``."""
+    return F.expr(bare_value_sql(column))
 
 
 def label_of(value: ColumnOrName) -> Column:

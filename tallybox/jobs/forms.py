@@ -39,11 +39,12 @@ class FormArchive:
         forms = checkpoint(parse_forms(fresh))
         firsts = first_of_each_version(usable(forms).select("form_key", *FILE_ORDER))
         creators = self._ledger.unseen(firsts, ["form_key"]).select("file_name", F.lit(True).alias("creates"))
-        judged = forms.join(creators, "file_name", "left")
-        write_form_tables(judged.where("creates"), self.csv_folder)
+        write_form_tables(forms.join(creators, "file_name", "left_semi"), self.csv_folder)
 
         outcome = F.when(F.isnotnull("reason"), "UNUSABLE").when(F.col("creates"), "CREATED").otherwise("EXISTS")
-        read = judged.select(*FILE_ORDER, outcome.alias("outcome"), "form_key", "reason", F.array_size("boxes").alias("n_boxes"))
+        read = forms.join(creators, "file_name", "left").select(
+            *FILE_ORDER, outcome.alias("outcome"), "form_key", "reason", F.array_size("boxes").alias("n_boxes")
+        )
         ignored = fresh.where(~is_form_file()).select(*FILE_ORDER, F.lit("IGNORED").alias("outcome"))
         seen = read.unionByName(ignored, allowMissingColumns=True)
         self._ledger.append(seen.withColumn("run_no", F.lit(self._ledger.version + 1)))
@@ -55,8 +56,9 @@ class FormArchive:
     def account(self) -> DataFrame:
         """Each file's ``outcome`` and any ``reason``, with the run that stored its version and the rows stored."""
         ledger = self._ledger.read()
-        created = ledger.where("outcome = 'CREATED'").selectExpr("form_key", "run_no AS created_in_run", "bigint(n_boxes) AS n_rows")
-        return join_on(ledger.select("file_name", "outcome", "reason", "form_key"), created, ["form_key"], "left")
+        created = ledger.where("outcome = 'CREATED'")
+        versions = created.selectExpr("form_key", "run_no AS created_in_run", "bigint(n_boxes) AS n_rows")
+        return join_on(ledger.select("file_name", "outcome", "reason", "form_key"), versions, ["form_key"], "left")
 
 
 def ingest_form_folder(spark: SparkSession, folder: str, output: str) -> FormArchive:

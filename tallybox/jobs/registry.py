@@ -62,7 +62,7 @@ def compiled_entry() -> list[Column]:
 
 def publish_new_aggregates(current: DataFrame, mapping: DataFrame, registry: Registry) -> DataFrame:
     """Compile and publish the simple aggregates whose names the registry lacks; return the new entries."""
-    new = registry.table.unseen(simple_aggregates(current), [NAME])
+    new = checkpoint(registry.table.unseen(simple_aggregates(current), [NAME]))
     return registry.append(with_sum_scripts(new, mapping).select(compiled_entry()))
 
 

@@ -12,8 +12,10 @@ from tallybox.jobs.intake import last_uploaded, load_uploads
 from tallybox.jobs.registry import Registry, compiled_entry
 from tallybox.operators import arithmetic, medium, simple
 from tallybox.operators.equations import verdict, with_codes
+from tallybox.operators.positions import condensed
 from tallybox.operators.published import last_scripts
 from tallybox.operators.rendering import with_medium_scripts, with_sum_scripts
+from tallybox.session import checkpoint
 from tallybox.sources.files import Folder
 from tallybox.sources.stored import StoredTable
 from tallybox.vocabulary import NAME
@@ -73,11 +75,12 @@ class Release:
     def compute_values(self) -> None:
         """Store every aggregate's ``value`` and ``status``; simple ones also have an exact ``total``."""
         mapping = self._table("mapping").read()
-        sums = simple.values(with_codes(self._equations(SIMPLE)), mapping, self.positions)
+        positions = checkpoint(condensed(self.positions))
+        sums = simple.values(with_codes(self._equations(SIMPLE)), mapping, positions)
         values = sums.select(NAME, F.col("total").cast("double").alias("value"), "total", "status")
         for others in (
-            medium.values(self._equations(MEDIUM), mapping, self.positions, self.country_groups),
-            arithmetic.values(self._equations(COMPLEX), self.positions, self.country_groups),
+            medium.values(self._equations(MEDIUM), mapping, positions, self.country_groups),
+            arithmetic.values(self._equations(COMPLEX), positions, self.country_groups),
             self._equations(INVALID).select(NAME, F.col("verdict").alias("status")),
         ):
             values = values.unionByName(others, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from tallybox.operators.equations import last_given, simple_aggregates
 from tallybox.operators.forms import newest_of_each_form
 from tallybox.operators.positions import report
 from tallybox.operators.series import period_figures, with_changes
+from tallybox.session import checkpoint
 from tallybox.sources.form_xml import form_rows, parse_forms, read_form_files, usable
 from tallybox.sources.stored import Delivery, StoredTable, store
 from tallybox.vocabulary import MONEY, NAME, PERIOD, REPORT_TABLE
@@ -24,7 +25,7 @@ def preview_form_folder(folder: str, equations: DataFrame, positions: DataFrame)
     """Every simple aggregate as it would be if the newest forms in a folder were the whole mapping."""
     forms = usable(parse_forms(read_form_files(positions.sparkSession, folder)))
     aggregates = simple_aggregates(last_given(equations))
-    totals = simple.totals(aggregates, form_rows(newest_of_each_form(forms)), positions)
+    totals = simple.totals(aggregates, checkpoint(form_rows(newest_of_each_form(forms))), positions)
     return aggregates.select(NAME).join(totals, NAME, "left").fillna({"n_positions": 0})
 
 
@@ -69,10 +70,10 @@ class RunningValues:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, key=[NAME, PERIOD])
 
-    def merge(self, filters: DataFrame, positions: DataFrame, delivery: Delivery) -> None:
-        """Add positions under the aggregates' template filters, unless that delivery was added before."""
+    def merge(self, selection: simple.Selection, positions: DataFrame, delivery: Delivery) -> None:
+        """Add positions to the aggregates that select them, unless that delivery was added before."""
         label = F.lit(str(delivery))
-        added = period_figures(filters, positions).withColumns(
+        added = period_figures(selection, positions).withColumns(
             {"previous_total": F.lit(None).cast(MONEY), "action": F.lit("INSERTED"), "changed_by": label}
         )
         was_stored = F.col("changed_by") != label

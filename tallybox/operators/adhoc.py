@@ -1,15 +1,13 @@
 """Answering a single equation that somebody types in."""
 
-import functools
-import operator
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.functions.equations import MEDIUM_PATTERN, marker_of, scope_admits
 from tallybox.operators.equations import with_codes
-from tallybox.operators.matching import TEMPLATE
+from tallybox.operators.filters import TEMPLATE, Signature, pooled
 from tallybox.operators.simple import sum_positions
 from tallybox.vocabulary import BOX, MONEY, NAME
 
@@ -32,15 +30,13 @@ def equation_value(equation: str, mapping: DataFrame, positions: DataFrame) -> D
     One filter needs no join: its few values become a predicate on the scan of the positions.
     """
     typed = typed_aggregate(positions.sparkSession, equation).first()
-    values = [F.collect_set(F.struct(TEMPLATE.value(name)))[name].alias(name) for name in (BOX, *TEMPLATE.columns)]
-    allowed = mapping.where(F.col(BOX).isin(typed.codes)).agg(*values).first()
-
-    def is_allowed(name: str) -> Column:
-        listed = TEMPLATE.value(name).isin([value for value in allowed[name] if value is not None])
-        return listed | F.col(name).isNull() if None in allowed[name] else listed
-
-    in_scope = scope_admits(F.lit(typed.scope), marker_of(F.col("bank_group")))
-    return sum_positions(positions.where(functools.reduce(operator.and_, map(is_allowed, TEMPLATE.columns), in_scope))).select(
+    with_box = Signature((BOX, *TEMPLATE.columns), ignore_labels=True)
+    allowed = mapping.where(F.col(BOX).isin(typed.codes)).select(with_box.of_row()).agg(pooled(with_box)).first()[0]
+    signature = TEMPLATE.of_row()
+    passes = scope_admits(F.lit(typed.scope), marker_of(F.col("bank_group")))
+    for column in TEMPLATE.columns:
+        passes &= signature[column].isin(allowed[column])
+    return sum_positions(positions.where(passes)).select(
         F.lit(equation).alias("equation"),
         F.lit(len(allowed[BOX])).alias("n_mapped"),
         "n_positions",

@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from tallybox.operators.countries import TOTAL_GROUP, members
 from tallybox.operators.equations import named_boxes
 from tallybox.operators.positions import SKETCH_BITS
-from tallybox.operators.simple import (
-    sum_cells,
-    sum_positions,
-    template_filters,
-    template_keys,
-    template_matches,
-    totals,
-)
+from tallybox.operators.simple import Selection, sum_cells, sum_positions, template_keys, totals
 from tallybox.vocabulary import AMOUNT, BOX, NAME
 
 
@@ -72,5 +65,5 @@ def estimated_reporters(aggregates: DataFrame, mapping: DataFrame, positions: Da
     sketch = F.hll_sketch_agg("reporter_id", SKETCH_BITS).alias("reporters")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("reporters")).alias("n_reporters")
     cells = sum_positions(positions, *template_keys(), further=[sketch])
-    matches = template_matches(template_filters(aggregates, mapping), cells)
+    matches = Selection(aggregates, mapping).matches(cells)
     return sum_cells(matches, NAME, further=[estimate]).drop("total")

@@ -1,13 +1,15 @@
 """What parsed XML forms say about the mapping. ``forms`` are usable forms, one row per file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybox.functions.text import empty_as_null
+from tallybox.operators.filters import FULL_BARE, TEMPLATE, box_filters, value_differences
 from tallybox.operators.keyed import earliest, in_sequence, join_on, latest
-from tallybox.operators.matching import FULL, FULL_BARE, TEMPLATE, Signature, box_filters, value_differences
-from tallybox.sources.form_xml import FILE_ORDER, form_rows
-from tallybox.vocabulary import BOX, MAPPING_COLUMNS, NAME
+from tallybox.sources.form_xml import BOX_TABLE_FIELDS, FILE_ORDER, box_elements, form_rows
+from tallybox.vocabulary import BOX, DIMENSIONS, MAPPING_COLUMNS, NAME
+
+# One bit for each of two versions that are compared.
+_NEWER, _OLDER = 1, 2
 
 
 def first_of_each_version(forms: DataFrame) -> DataFrame:
@@ -42,51 +44,49 @@ def change_impact(aggregates: DataFrame, mapping: DataFrame, forms: DataFrame) -
 
 
 def version_changes(forms: DataFrame) -> DataFrame:
-    """The boxes that each version of a form adds, removes, relabels or recodes."""
-    versions = first_of_each_version(forms)
-    pairs = in_sequence(versions, ["form_name", "root_tag"], FILE_ORDER, ["version", "boxes"]).where("place > 1")
+    """The boxes that each version of a form adds, removes, relabels or recodes. Reads ``forms`` twice."""
+    versions = first_of_each_version(forms.drop(*BOX_TABLE_FIELDS))
+    pairs = in_sequence(versions, ["form_name", "root_tag"], FILE_ORDER, ["version", "file_name"]).where("place > 1")
+    files = F.create_map(F.lit(_NEWER), "file_name", F.lit(_OLDER), "previous.file_name")
     sides = pairs.select(
-        "form_key",
-        F.col("previous.version").alias("previous_version"),
-        F.explode(F.create_map(F.lit(True), "boxes", F.lit(False), "previous.boxes")).alias("is_newer", "boxes"),
+        "form_key", F.col("previous.version").alias("previous_version"), F.explode(files).alias("side", "file_name")
     )
-    is_newer = F.col("is_newer")
-
-    def differs(signature: Signature) -> Column:
-        row = signature.of_row()
-        newer, older = (F.sort_array(F.collect_set(F.when(side, row))) for side in (is_newer, ~is_newer))
-        return newer != older
-
-    change = (
-        F.when(F.bool_and(is_newer), "ADDED")
-        .when(F.bool_and(~is_newer), "REMOVED")
-        .when(differs(FULL_BARE), "RECODED")
-        .when(differs(FULL), "RELABELLED")
+    compared = sides.join(forms.select("file_name", *BOX_TABLE_FIELDS).hint("merge"), "file_name")
+    rows = form_rows(compared.repartition("form_key"), "form_key", "previous_version", "side").where(F.isnotnull(BOX))
+
+    # Which sides have each row as it is written, then each row without its labels, then the box at all.
+    box = ["form_key", BOX, "previous_version"]
+    side, on_one_side = F.bit_or("side").alias("side"), F.bool_or(F.col("side") != _NEWER + _OLDER)
+    boxes = (
+        rows.groupBy(*box, *DIMENSIONS)
+        .agg(side)
+        .groupBy(*box, FULL_BARE.of_row())
+        .agg(side, on_one_side.alias("differs"))
+        .groupBy(*box)
+        .agg(side, on_one_side.alias("recoded"), F.bool_or("differs").alias("differs"))
     )
-    return (
-        form_rows(sides, "form_key", "previous_version", "is_newer")
-        .where(F.isnotnull(BOX))
-        .groupBy("form_key", BOX, "previous_version")
-        .agg(change.alias("change"))
-        .where(F.isnotnull("change"))
+    change = (
+        F.when(F.col("side") == _NEWER, "ADDED")
+        .when(F.col("side") == _OLDER, "REMOVED")
+        .when(F.col("recoded"), "RECODED")
+        .otherwise("RELABELLED")
     )
+    return boxes.where("differs").select(*box, change.alias("change"))
 
 
 def attribute_inventory(forms: DataFrame) -> DataFrame:
     """Which attributes each form's boxes carry, how well they are filled and whether they are known."""
-    names = F.array_distinct(F.flatten(F.transform("boxes", F.map_keys)))
-    files = forms.select("form_name", F.explode(names).alias("attribute")).groupBy("form_name", "attribute").count()
+    attribute = ["form_name", "attribute"]
+    files = forms.select("form_name", F.explode("attributes").alias("attribute")).groupBy(attribute).count()
     elements = forms.groupBy("form_name").agg(F.sum(F.size("boxes")).alias("n_elements"))
-    value = empty_as_null("value")
     filled = (
-        forms.select("form_name", F.explode("boxes").alias("attributes"))
-        .select("form_name", F.explode("attributes").alias("attribute", "value"))
-        .groupBy("form_name", "attribute")
-        .agg(F.count(value).alias("n_filled"), F.count_distinct(value).alias("n_values"))
+        box_elements(forms)
+        .select("form_name", F.inline(F.arrays_zip("attributes", "values")).alias("attribute", "value"))
+        .groupBy(attribute)
+        .agg(F.count("value").alias("n_filled"), F.count_distinct("value").alias("n_values"))
     )
-    return join_on(files.join(filled, ["form_name", "attribute"]), elements, ["form_name"]).select(
-        "form_name",
-        "attribute",
+    return join_on(files.join(filled, attribute), elements, ["form_name"]).select(
+        *attribute,
         F.col("count").alias("n_files"),
         "n_filled",
         (F.col("n_elements") - F.col("n_filled")).alias("n_unfilled"),

@@ -13,11 +13,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     """An inner or left join in which null equals null and adaptive execution can split a hot key.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was
-    just grouped by the join key does not; joining on a struct of the keys sees to it that it does.
+    just grouped by the join key does not, except in a null-safe join, which partitions differently.
     """
-    key = F.struct(*keys)
-    joined = left.withColumn("_key", key).join(right.withColumn("_key", key).drop(*keys), "_key", how)
-    return joined.drop("_key")
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def _pick(

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybox.functions.text import bare_value, label_of
+from tallybox.functions.text import NULL_MARK, bare_value, label_of
 from tallybox.operators.equations import named_boxes
+from tallybox.operators.filters import Signature, allowed_values, box_filters
 from tallybox.operators.keyed import join_on
-from tallybox.operators.matching import Signature, allowed_values, box_filters
 from tallybox.vocabulary import BOX, CODED_DIMENSIONS, DIMENSIONS, MAPPING_COLUMNS, NAME, TEMPLATE_DIMENSIONS
 
 _PROFILED = Signature(("table_c", *CODED_DIMENSIONS), ignore_labels=True)
@@ -42,7 +42,7 @@ def dimensions_of(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
 def profile(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
     """For each aggregate and dimension, the bare values of its boxes and whether they are just one."""
     filters = box_filters(aggregates.select(NAME, "codes"), mapping, _PROFILED)
-    listed = allowed_values(filters, NAME).withColumn("bare_values", F.array_compact("values"))
+    listed = allowed_values(filters, NAME).withColumn("bare_values", F.sort_array(F.array_remove("values", NULL_MARK)))
     n_distinct = F.size("bare_values")
     return listed.select(
         NAME,
@@ -61,13 +61,14 @@ def conflicts(mapping: DataFrame) -> DataFrame:
         return F.min(F.struct(*values)) != F.max(F.struct(*values))
 
     conflicting = F.array_compact(F.array(*[F.when(differs(bare_value(name)), name) for name in sorted(DIMENSIONS)]))
+    repeated = mapping.where(F.isnotnull(BOX)).groupBy(BOX).count().where("count > 1")
     boxes = (
-        mapping.where(F.isnotnull(BOX))
+        join_on(mapping, repeated, [BOX], "left_semi")
         .groupBy(BOX)
         .agg(F.count("*").alias("n_rows"), differs(*DIMENSIONS).alias("differs"), conflicting.alias("conflicting"))
     )
     kind = F.when(F.size("conflicting") > 0, "CONFLICT").when(F.col("differs"), "LABEL").otherwise("REPEAT")
-    return boxes.where("n_rows > 1").select(BOX, "n_rows", kind.alias("kind"), "conflicting")
+    return boxes.select(BOX, "n_rows", kind.alias("kind"), "conflicting")
 
 
 def indistinct_boxes(mapping: DataFrame) -> DataFrame:

@@ -1,161 +1,114 @@
-"""Finding the positions of all aggregates in one join.
-
-A *filter* allows a set of values in each of several columns, and a position passes it if each of its
-values is allowed: OR within a column, AND across columns. Filters are rows with an ``allowed`` struct
-of arrays, each sorted with any null last; a null array allows everything. Positions are rows with a
-``signature`` struct of the same fields.
+"""Finding the positions that pass each of many filters, in one join.
 
 Testing every filter on every signature is quadratic. Listing all combinations that a filter allows
-is exponential: a few hundred boxes allow hundreds of millions. So each filter takes the *route*, a
-tuple of columns, on which it has few combinations; those become the keys of an equi-join, and the
-other columns are tested on what the join brings together. The route decides cost, never the result.
+is exponential: a few hundred boxes allow hundreds of millions. So only the combinations on a *route*,
+a few of the columns, become the keys of an equi-join, and the other columns are tested on what that
+join brings together. Routes decide the cost, never the result.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallybox.functions.text import bare_value
-from tallybox.operators.keyed import join_on
-from tallybox.vocabulary import BOX
+from tallybox.operators.filters import filter_columns
+from tallybox.session import checkpoint, join_hint, row_bytes
+from tallybox.vocabulary import BOX, DIMENSIONS, SHEET, TEMPLATE_DIMENSIONS
 
 Route = tuple[str, ...]
 
-# The most join keys that a filter may spend on each value of its route's first column.
-KEYS_PER_VALUE = 16
-
-
-@dataclass(frozen=True)
-class Signature:
-    """The columns on which boxes and positions are compared, most selective first."""
-
-    columns: tuple[str, ...]
-    ignore_labels: bool
-
-    def value(self, column: str) -> Column:
-        """One column of a mapping row or position, as it is compared."""
-        return bare_value(column).alias(column) if self.ignore_labels and column != BOX else F.col(column)
-
-    def of_row(self) -> Column:
-        """The ``signature`` of a mapping row or position."""
-        return F.struct(*map(self.value, self.columns)).alias("signature")
+# A stored script may leave out any column, so each column has to be able to carry the join alone.
+_ANY_COLUMN = [(column,) for column in DIMENSIONS]
 
-    @property
-    def routes(self) -> list[Route]:
-        """Narrow filters join on all columns, wider ones on the first three, the widest on the first."""
-        return [self.columns, self.columns[:3], self.columns[:1]]
+# A filter takes the first route that it fits. The coarse routes cost it about one key; the fine ones
+# cost more keys, but far fewer filters share each. mcy and cps have the longest code lists.
+COARSE_ROUTES = [(SHEET,), (BOX,), *_ANY_COLUMN[1:]]
+FINE_ROUTES = [(BOX,), TEMPLATE_DIMENSIONS, (SHEET, "mcy", "cps"), *_ANY_COLUMN]
 
+# A join key that more filters share than this is crowded.
+MAX_FILTERS_PER_KEY = 1000
 
-# The report template compares nine bare codes; published scripts compare all columns literally.
-TEMPLATE = Signature(("table_c", "mcy", "cps", "cud", "met", "rcp", "mcb", "bas", "rpr"), ignore_labels=True)
-FULL = Signature((BOX, "mcy", "cps", "table_c", "row_map", "col", "z", *TEMPLATE.columns[3:], "tya"), ignore_labels=False)
-FULL_BARE = Signature(FULL.columns, ignore_labels=True)
-
-
-def box_values(mapping: DataFrame, signature: Signature) -> DataFrame:
-    """One row per mapped box; ``box`` holds the distinct values that its rows have in each column."""
-    # Wrapping a value in a struct lets collect_set keep a null.
-    values = _struct("collect_set(struct(signature.{0})).{0}", signature.columns)
-    return mapping.where(F.isnotnull(BOX)).select(BOX, signature.of_row()).groupBy(BOX).agg(values.alias("box"))
-
-
-def box_filters(coded: DataFrame, mapping: DataFrame, signature: Signature) -> DataFrame:
-    """Replace the ``codes`` of each row by the filter that their mapping rows make up.
-
-    The other columns must identify the row. A row none of whose codes is mapped is left out.
-    The mapping is first reduced to one row per box, so a box with many rows multiplies nothing.
-    """
-    keys = [column for column in coded.columns if column != "codes"]
-    allowed = _struct("array_sort(array_distinct(flatten(boxes.{0})))", signature.columns)
-    return (
-        join_on(coded.select(*keys, F.explode("codes").alias(BOX)), box_values(mapping, signature), [BOX])
-        .groupBy(*keys)
-        .agg(F.collect_list("box").alias("boxes"))
-        .select(*keys, allowed.alias("allowed"))
-    )
-
-
-def allowed_values(filters: DataFrame, *keys: str) -> DataFrame:
-    """Filters in long form: one row per filter and ``column_name``, with the allowed ``values``."""
-    columns = [f"struct('{column}' AS column_name, allowed.{column} AS values)" for column in _columns(filters)]
-    return filters.selectExpr(*keys, f"inline(array({', '.join(columns)}))")
-
-
-def value_differences(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
-    """The values that only one of two filters with the same key allows; ``in_first`` tells which."""
-    both = first.select(key, "allowed", F.lit(True).alias("in_first")).union(second.select(key, "allowed", F.lit(False)))
-    return (
-        allowed_values(both, key, "in_first")
-        .select(key, "in_first", "column_name", F.explode("values").alias("value"))
-        .groupBy(key, "column_name", "value")
-        .agg(F.bool_or("in_first").alias("in_first"), F.count("*").alias("n_sides"))
-        .where("n_sides = 1")
-        .drop("n_sides")
-    )
-
-
-def route_of(routes: Sequence[Route]) -> Column:
-    """The index of the first route whose columns a filter restricts to few enough combinations."""
-
-    def fits(route: Route) -> str:
-        combinations = " * ".join(["1D", *(f"array_size(allowed.{column})" for column in route[1:])])
-        return f"allowed.{route[0]} IS NOT NULL AND {combinations} <= {KEYS_PER_VALUE}"
-
-    return F.expr(f"CASE {' '.join(f'WHEN {fits(route)} THEN {index}' for index, route in enumerate(routes))} END")
+# The most join keys that a filter may spend on each value of its route's first column.
+KEYS_PER_VALUE = 16
 
 
-def match(filters: DataFrame, rows: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Each pair of a filter and a row that passes it, once, with the other columns of both.
+class Matcher:
+    """Filters that were computed and measured once, ready to meet any number of positions.
 
-    Every filter must fit one of the routes. ``rows`` are shuffled once per route, so there should
-    be few of them per signature; see :func:`match_detail` for the other case.
+    They take the coarse routes unless that crowds some key, and the fine ones otherwise. They are
+    broadcast if they were measured to be small, and shuffled with the positions otherwise.
     """
-    keyed_rows = rows.selectExpr("*", f"posexplode({_route_keys(routes, 'signature.{}')}) AS (_route, _hash)")
-    passes = " AND ".join(_allows(f"allowed.{column}", f"signature.{column}") for column in _columns(filters))
-    return keyed_rows.join(_split(filters, routes), ["_hash", "_route"]).where(passes).drop("_hash", "_route", "allowed")
 
-
-def match_detail(filters: DataFrame, rows: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """:func:`match` for many rows per signature: only the distinct signatures are searched."""
-    return rows.join(match(filters, rows.select("signature").distinct(), routes), "signature")
+    def __init__(self, filters: DataFrame):
+        stored = checkpoint(filters)
+        self._columns = filter_columns(stored)
+        routes, parts, load = self._routed(stored, COARSE_ROUTES)
+        self.is_crowded = load.most_filters > MAX_FILTERS_PER_KEY
+        if self.is_crowded:
+            routes, parts, load = self._routed(stored, FINE_ROUTES)
+        self._routes_taken = {index: routes[index] for index in sorted(load.routes) or [0]}
+        self._parts = parts.hint(join_hint(filters.sparkSession, load.n_bytes))
+
+    def match(self, rows: DataFrame, detailed: bool = False) -> DataFrame:
+        """Each pair of a filter and a row that passes it, once, with the other columns of both.
+
+        ``detailed`` says that a signature may have many rows. If filters crowd as well, only the
+        distinct signatures are tested, and the rows join those that pass.
+        """
+        if not (detailed and self.is_crowded):
+            return self._passing(rows)
+        # The hash leads the join keys because Spark sorts numbers much faster than structs.
+        hashed = rows.withColumn("_signature_hash", F.xxhash64("signature"))
+        keys = ["_signature_hash", "signature"]
+        return hashed.join(self._passing(hashed.select(keys).distinct()), keys).drop("_signature_hash")
+
+    def _passing(self, rows: DataFrame) -> DataFrame:
+        keys = [
+            f"struct({index} AS _route, {_hash_sql(route, 'signature.{}')} AS _hash)"
+            for index, route in self._routes_taken.items()
+        ]
+        tests = [f"array_contains(allowed.{column}, signature.{column}) IS NOT FALSE" for column in self._columns]
+        candidates = rows.selectExpr("*", f"inline(array({', '.join(keys)}))").join(self._parts, ["_hash", "_route"])
+        return candidates.where(" AND ".join(tests)).drop("_hash", "_route", "allowed")
+
+    def _routed(self, filters: DataFrame, offered: Sequence[Route]) -> tuple[list[Route], DataFrame, Row]:
+        """The usable routes, the filters' parts on them, and a summary of the load that these put on a join."""
+        routes = [route for route in offered if set(route) <= set(self._columns)]
+        parts = _split(filters, routes)
+        keys = parts.groupBy("_route", "_hash").agg(F.count("*").alias("n"), F.sum(row_bytes(parts)).alias("bytes"))
+        load = keys.selectExpr(
+            "coalesce(max(n), 0) AS most_filters", "coalesce(sum(bytes), 0) AS n_bytes", "collect_set(_route) AS routes"
+        )
+        return routes, parts, load.first()
 
 
 def _split(filters: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Split each filter into disjoint ones that allow a single value in each column of its route.
+    """Split each filter into disjoint parts that allow a single value in each column of its route.
 
     As the parts are disjoint and are tested in full, a collision of their hashes does no harm.
     """
-    columns = _columns(filters)
-    keys = [column for column in filters.columns if column != "allowed"]
+    first_fit = " ".join(f"WHEN {_fits_sql(route)} THEN {index}" for index, route in enumerate(routes))
     picks, narrowed = [], []
-    for column in columns:
+    for column in filter_columns(filters):
         on_route = " OR ".join(f"_route = {index}" for index, route in enumerate(routes) if column in route)
         if on_route:
             picks.append(f"explode(IF({on_route}, allowed.{column}, array(NULL))) AS _{column}")
         kept = f"IF({on_route}, array(_{column}), allowed.{column})" if on_route else f"allowed.{column}"
         narrowed.append(f"{kept} AS {column}")
-    return (
-        filters.withColumn("_route", route_of(routes))
-        .selectExpr("*", *picks)
-        .selectExpr(*keys, "_route", f"{_route_keys(routes, '_{}')}[_route] AS _hash", f"struct({', '.join(narrowed)}) AS allowed")
+    parts = filters.selectExpr("*", f"CASE {first_fit} END AS _route").selectExpr("*", *picks)
+    return parts.selectExpr(
+        *[column for column in filters.columns if column != "allowed"],
+        "_route",
+        f"array({', '.join(_hash_sql(route, '_{}') for route in routes)})[_route] AS _hash",
+        f"struct({', '.join(narrowed)}) AS allowed",
     )
 
 
-def _allows(values: str, value: str) -> str:
-    ends_in_null = f"array_size({values}) > 0 AND try_element_at({values}, -1) IS NULL"
-    return f"coalesce(IF({value} IS NULL, {ends_in_null}, array_contains({values}, {value})), {values} IS NULL)"
-
-
-def _route_keys(routes: Sequence[Route], value: str) -> str:
-    hashes = [f"xxhash64({', '.join(map(value.format, route))})" for route in routes]
-    return f"array({', '.join(hashes)})"
-
-
-def _struct(expression: str, columns: Sequence[str]) -> Column:
-    return F.expr(f"struct({', '.join(f'{expression.format(column)} AS {column}' for column in columns)})")
+def _fits_sql(route: Route) -> str:
+    """Whether a filter restricts all columns of the route, to few enough combinations."""
+    combinations = " * ".join(["1D", *(f"array_size(allowed.{column})" for column in route[1:])])
+    return f"allowed.{route[0]} IS NOT NULL AND {combinations} <= {KEYS_PER_VALUE}"
 
 
-def _columns(filters: DataFrame) -> list[str]:
-    return filters.schema["allowed"].dataType.names
+def _hash_sql(route: Route, value: str) -> str:
+    return f"xxhash64({', '.join(map(value.format, route))})"

@@ -11,8 +11,7 @@ from tallybox.functions.equations import OPERATOR_PATTERN, bank_scope
 from tallybox.functions.grammar import CODE, CONTEXT, FACTOR, compact, context_group, is_factor_chain
 from tallybox.functions.text import find_all
 from tallybox.operators.countries import members
-from tallybox.operators.matching import TEMPLATE, box_filters
-from tallybox.operators.simple import sum_positions, template_keys, template_matches
+from tallybox.operators.simple import Selection, sum_positions, template_keys
 from tallybox.vocabulary import BOX, MONEY, NAME, PERIOD
 
 
@@ -93,7 +92,8 @@ def _contributions(
     """The signed ``amount`` that each cell of positions brings to each factor."""
     cells = sum_positions(positions, *template_keys(), "country", *by)
     return (
-        template_matches(box_filters(terms(aggregates), mapping, TEMPLATE), cells, detailed=True)
+        Selection(terms(aggregates), mapping, "place", "operator", "group_name", "sign")
+        .matches(cells, detailed=True)
         .join(members(country_groups).withColumn("listed", F.lit(True)), ["group_name", "country"], "left")
         .where(F.isnull("group_name") | F.col("listed"))
         .select(NAME, *by, "place", "operator", (F.col("total") * F.col("sign")).cast(MONEY).alias("amount"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallybox.functions.dates import utc_date
 from tallybox.functions.text import bare_value
+from tallybox.operators.filters import FULL_BARE, box_signatures
 from tallybox.operators.keyed import join_on
-from tallybox.operators.matching import FULL_BARE
+from tallybox.session import broadcast_if_small
 from tallybox.vocabulary import AMOUNT, BOX, DIMENSIONS, MONEY, PERIOD, REPORT_COLUMNS, TEMPLATE_DIMENSIONS
 
 # Distinct counts are sketched in 2 ** 14 registers, for a standard error of 0.8%.
@@ -29,24 +30,38 @@ def report(positions: DataFrame) -> DataFrame:
     )
 
 
+def condensed(positions: DataFrame) -> DataFrame:
+    """Far fewer rows that give every equation the same value: amounts summed over all that none looks at."""
+    dimensions = [bare_value(name).alias(name) for name in TEMPLATE_DIMENSIONS]
+    return positions.groupBy(BOX, "bank_group", "country", *dimensions).agg(F.sum(AMOUNT).alias(AMOUNT))
+
+
+def once_each(positions: DataFrame) -> DataFrame:
+    """Each position once, with the number of times that it was delivered as ``n_copies``.
+
+    Only the ids are counted. Whole rows are compared just for the few that came more than once.
+    """
+    counts = positions.groupBy("position_id").agg(F.count("*").alias("n_copies"))
+    repeats = broadcast_if_small(counts.where("n_copies > 1"))
+    single = positions.join(repeats, "position_id", "left_anti").withColumn("n_copies", F.lit(1))
+    return single.unionByName(positions.join(repeats, "position_id").distinct())
+
+
 def with_problems(positions: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each position once, with its ``n_copies`` and its first ``problem``, null if it has none.
 
     Only the distinct signatures meet the mapping, and only the faulty ones are joined back.
     """
-    signed = positions.withColumn("signature", FULL_BARE.of_row())
-    mapped = mapping.where(F.isnotnull(BOX))
-    unmatched = signed.select(BOX, "signature").distinct().join(mapped.select(FULL_BARE.of_row()).distinct(), "signature", "left_anti")
+    mapped = box_signatures(mapping, FULL_BARE).withColumn("fits", F.lit(True))
+    reported = positions.select(BOX, FULL_BARE.of_row()).distinct()
+    misfits = reported.join(mapped, [BOX, "signature"], "left").where(F.isnull("fits"))
+    known = mapping.select(BOX, F.lit(True).alias("known")).distinct()
     fault = F.when(F.isnull(BOX), "NO_BOX").when(F.isnull("known"), "UNKNOWN_BOX").otherwise("OFF_SIGNATURE")
-    faults = join_on(unmatched, mapped.select(BOX, F.lit(True).alias("known")).distinct(), [BOX], "left")
+    faults = join_on(misfits, known, [BOX], "left").select("signature", fault.alias("fault"))
 
-    counted = positions.groupBy(positions.columns).agg(F.count("*").alias("n_copies"))
     problem = F.coalesce("fault", F.when(F.isnull(AMOUNT), "NO_AMOUNT").when(F.col("n_copies") > 1, "REPEATED"))
-    return (
-        counted.withColumn("signature", FULL_BARE.of_row())
-        .join(faults.select("signature", fault.alias("fault")), "signature", "left")
-        .select(*counted.columns, problem.alias("problem"))
-    )
+    judged = once_each(positions).join(broadcast_if_small(faults), FULL_BARE.of_row() == F.col("signature"), "left")
+    return judged.select(*positions.columns, "n_copies", problem.alias("problem"))
 
 
 def daily_arrivals(positions: DataFrame, days_allowed: int = 30) -> DataFrame:

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from tallybox.functions.equations import distinct_codes, is_medium, parsed_equation
 from tallybox.functions.grammar import is_factor_chain, scoped_codes
 from tallybox.operators.keyed import join_on
-from tallybox.operators.matching import FULL, box_values
 from tallybox.operators.replies import FINAL_STAGE, LOOKUP_STAGE
-from tallybox.vocabulary import AMOUNT, BANK_SCOPES, BOX, MAPPING_TABLE, NAME, POSITION_TABLE, TEMPLATE_DIMENSIONS
+from tallybox.vocabulary import (
+    AMOUNT,
+    BANK_SCOPES,
+    BOX,
+    MAPPING_COLUMNS,
+    MAPPING_TABLE,
+    NAME,
+    POSITION_TABLE,
+    TEMPLATE_DIMENSIONS,
+)
 
 # A medium script is no SELECT *, so its replies are kept apart from those of the final stage.
 MEDIUM_STAGE = "medium"
@@ -65,9 +73,10 @@ def script_requests(current: DataFrame, mapping: DataFrame) -> DataFrame:
     medium = is_medium("equation")
     codes = F.when(~medium, distinct_codes("equation")).when(is_factor_chain("equation"), scoped_codes("equation")[BOX])
     named = current.select(NAME, "equation", F.explode(F.array_distinct(codes)).alias(BOX))
-    box = F.struct(*[F.sort_array(f"box.{column}").alias(column) for column in FULL.columns])
+    # A box is described by its distinct values per column. The struct lets collect_set keep a null.
+    values = [F.expr(f"sort_array(collect_set(struct({name})).{name}) AS {name}") for name in MAPPING_COLUMNS]
     return (
-        join_on(named, box_values(mapping, FULL).withColumn("box", box), [BOX])
+        join_on(named, mapping.groupBy(BOX).agg(F.struct(*values).alias("box")), [BOX])
         .groupBy(NAME, "equation")
         .agg(F.sort_array(F.collect_list("box")).alias("boxes"))
         .select(

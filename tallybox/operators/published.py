@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallybox.functions.equations import as_set
 from tallybox.functions.sql_text import script_groups
+from tallybox.functions.text import NULL_MARK, unmarked
+from tallybox.operators.filters import FULL, box_filters, value_differences
 from tallybox.operators.keyed import latest
-from tallybox.operators.matching import FULL, box_filters, match, route_of, value_differences
+from tallybox.operators.matching import Matcher
 from tallybox.operators.simple import sum_cells, sum_positions
 from tallybox.session import checkpoint
 from tallybox.vocabulary import BOX, NAME
@@ -18,9 +20,6 @@ from tallybox.vocabulary import BOX, NAME
 # Entries are ordered by the append that brought them, then by whichever of the other columns they have.
 _ORDER_COLUMNS = ("append_no", "entry_id", "batch_id", "reply_id", "entry_no")
 
-# A script may leave out any column, so each has to be able to carry the join on its own.
-_SCRIPT_ROUTES = [*FULL.routes, ("table_c", "mcy", "cps"), ("table_c",), *((name,) for name in FULL.columns[1:])]
-
 
 def entry_order(registry: DataFrame) -> Column:
     """A value that is greater for later entries."""
@@ -56,9 +55,14 @@ def publication_state(aggregates: DataFrame, registry: DataFrame) -> DataFrame:
 def predicates(registry: DataFrame) -> DataFrame:
     """One row per test in every well-formed script."""
     groups = registry.select("entry_id", NAME, F.posexplode(script_groups("sql_query")).alias("group_index", "group"))
-    tests = groups.select("*", F.posexplode("group.values").alias("test_index", "tested_value"))
-    return tests.selectExpr(
-        "entry_id", "group_index + 1 AS group_no", "test_index + 1 AS test_no", NAME, "group.column_name", "tested_value"
+    tests = groups.select("*", F.posexplode("group.values").alias("test_index", "value"))
+    return tests.select(
+        "entry_id",
+        (F.col("group_index") + 1).alias("group_no"),
+        (F.col("test_index") + 1).alias("test_no"),
+        NAME,
+        "group.column_name",
+        unmarked("value").alias("tested_value"),
     )
 
 
@@ -70,7 +74,7 @@ def audit(registry: DataFrame) -> DataFrame:
         .when(F.isnull("groups"), "MALFORMED")
         .when(F.isnull("equation.box_codes"), "NO_EQUATION")
         .when(F.size(on_boxes) == 0, "NO_BOX_FILTER")
-        .when(as_set(F.array_compact(F.flatten(on_boxes))) != as_set("equation.box_codes"), "WRONG_BOXES")
+        .when(as_set(F.array_remove(F.flatten(on_boxes), NULL_MARK)) != as_set("equation.box_codes"), "WRONG_BOXES")
         .otherwise("OK")
     )
     parsed = registry.withColumn("groups", script_groups("sql_query"))
@@ -129,14 +133,11 @@ def _script_filters(scripts: DataFrame) -> DataFrame:
 
     def allowed(name: str) -> Column:
         lists = _value_lists(name)
-        return F.array_sort(F.aggregate(lists, F.get(lists, 0), F.array_intersect)).alias(name)
+        return F.array_distinct(F.aggregate(lists, F.get(lists, 0), F.array_intersect)).alias(name)
 
     return scripts.select(NAME, F.struct(*map(allowed, FULL.columns)).alias("allowed"))
 
 
 def _filter_totals(filters: DataFrame, positions: DataFrame, *keys: str) -> DataFrame:
-    """Sum the positions that pass each filter, keying them only for the routes that some filter takes."""
-    filters = checkpoint(filters)
-    taken = filters.agg(F.collect_set(route_of(_SCRIPT_ROUTES))).first()[0]
-    routes = [_SCRIPT_ROUTES[index] for index in sorted(taken)] or FULL.routes
-    return sum_cells(match(filters, sum_positions(positions, FULL.of_row()), routes), *keys)
+    """Sum the positions that pass each filter."""
+    return sum_cells(Matcher(filters).match(sum_positions(positions, FULL.of_row())), *keys)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallybox.functions.equations import scope_groups
 from tallybox.functions.sql_text import SELECT_SUM, any_of, lookup_statement, text_list, where_clause
 from tallybox.operators.countries import members
+from tallybox.operators.filters import FULL, TEMPLATE, Signature, box_filters
 from tallybox.operators.keyed import join_on
-from tallybox.operators.matching import FULL, TEMPLATE, Signature, box_filters
 from tallybox.operators.medium import terms
 from tallybox.vocabulary import (
     ALL_BANKS,
@@ -49,7 +49,7 @@ def with_sum_scripts(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
 
     It is null if none of the codes is mapped.
     """
-    conditions = where_clause(F.col("allowed"), {column: column for column in SCRIPT_COLUMNS})
+    conditions = where_clause({column: column for column in SCRIPT_COLUMNS})
     script = F.concat(F.lit(f"{SELECT_SUM} FROM {POSITION_TABLE} WHERE "), conditions, F.lit(";"))
     return _with_script(aggregates, mapping, FULL, script)
 
@@ -57,7 +57,7 @@ def with_sum_scripts(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
 def with_template_scripts(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add ``sql_query``: the statement that lists a simple aggregate's rows of the position report."""
     bank_rules = [F.when(F.col("scope") == marker, rule) for marker, rule in TEMPLATE_BANK_RULES.items()]
-    conditions = where_clause(F.col("allowed"), REPORT_COLUMNS)
+    conditions = where_clause(REPORT_COLUMNS)
     script = F.concat_ws("", F.lit(f"select * from {REPORT_TABLE} where "), conditions, *bank_rules)
     return _with_script(aggregates, mapping, TEMPLATE, script)
 
@@ -85,7 +85,8 @@ def with_medium_scripts(aggregates: DataFrame, mapping: DataFrame, country_group
     )
     scripts = factors.groupBy(NAME, "scope").agg(
         F.sort_array(F.collect_list(F.struct("place", "operator", "sum"))).alias("factors"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sheets")))).alias("sheets"),
+        F.array_distinct(F.flatten(F.collect_list("sheets"))).alias("sheets"),
+        scope_groups(F.col("scope")).alias("bank_groups"),
     )
     return aggregates.join(scripts.select(NAME, _medium_sql().alias("sql_query")), NAME, "left")
 
@@ -93,7 +94,7 @@ def with_medium_scripts(aggregates: DataFrame, mapping: DataFrame, country_group
 def _term_sql() -> Column:
     """The sum of one term. Unmapped codes and unknown country groups select nothing."""
     in_group = F.concat(F.lit("country IN ("), "countries", F.lit(")"))
-    condition = F.concat_ws(" AND ", where_clause(F.col("allowed"), _BARE_IN_SQL), in_group)
+    condition = F.concat_ws(" AND ", where_clause(_BARE_IN_SQL), in_group)
     selects_nothing = F.isnull("allowed") | (F.isnotnull("group_name") & F.isnull("countries"))
     return F.format_string(f"coalesce(SUM({AMOUNT}) FILTER (WHERE %s), 0)", F.when(selects_nothing, "FALSE").otherwise(condition))
 
@@ -106,8 +107,8 @@ def _medium_sql() -> Column:
     def definition(factor: Column) -> Column:
         return F.format_string("    CAST(%s AS DOUBLE) AS f%d", factor["sum"], factor["place"] + 1)
 
-    sheets = F.when(F.size("sheets") > 0, any_of(_BARE_IN_SQL["table_c"], F.col("sheets"))).otherwise("FALSE")
-    banks = F.when(F.col("scope") != ALL_BANKS, any_of("bank_group", scope_groups(F.col("scope"))))
+    sheets = F.when(F.size("sheets") > 0, any_of(_BARE_IN_SQL["table_c"], "sheets")).otherwise("FALSE")
+    banks = F.when(F.col("scope") != ALL_BANKS, any_of("bank_group", "bank_groups"))
     script = F.format_string(
         f"SELECT %s AS value\nFROM (\n  SELECT\n%s\n  FROM {POSITION_TABLE}\n  WHERE %s\n) AS factors;",
         F.array_join(F.transform("factors", use), " "),

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybox.operators.simple import sum_cells, sum_positions, template_keys, template_matches
+from tallybox.operators.simple import Selection, sum_cells, sum_positions, template_keys
 from tallybox.vocabulary import NAME, PERIOD
 
 
-def period_figures(filters: DataFrame, positions: DataFrame) -> DataFrame:
-    """``n_positions``, ``total`` and ``last_received_at`` per template filter and period with matches."""
+def period_figures(selection: Selection, positions: DataFrame) -> DataFrame:
+    """``n_positions``, ``total`` and ``last_received_at`` per aggregate and period with matches."""
     cells = sum_positions(positions, *template_keys(), PERIOD, further=[F.max("received_at").alias("received_at")])
-    matches = template_matches(filters, cells, detailed=True)
+    matches = selection.matches(cells, detailed=True)
     return sum_cells(matches, NAME, PERIOD, further=[F.max("received_at").alias("last_received_at")])
 
 

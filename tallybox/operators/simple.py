@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tallybox.functions.equations import marker_of, scope_admits
 from tallybox.functions.text import ColumnOrName
 from tallybox.operators.equations import named_boxes
+from tallybox.operators.filters import FULL, FULL_BARE, TEMPLATE, box_filters, box_signatures
 from tallybox.operators.keyed import join_on
-from tallybox.operators.matching import FULL, FULL_BARE, TEMPLATE, box_filters, match, match_detail
-from tallybox.vocabulary import AMOUNT, BOX, NAME
+from tallybox.operators.matching import Matcher
+from tallybox.vocabulary import AMOUNT, BOX, NAME, SHEET
 
 
 def sum_positions(positions: DataFrame, *by: ColumnOrName, further: Sequence[Column] = ()) -> DataFrame:
@@ -32,26 +33,22 @@ def template_keys() -> list[Column]:
     return [TEMPLATE.of_row(), marker_of(F.col("bank_group")).alias("marker")]
 
 
-def template_filters(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The ``scope`` and template filter of each aggregate that has a mapped code."""
-    return box_filters(aggregates.select(NAME, "scope", "codes"), mapping, TEMPLATE)
+class Selection:
+    """Which positions each aggregate selects under the report template and its bank-group ``scope``."""
 
+    def __init__(self, aggregates: DataFrame, mapping: DataFrame, *keys: str):
+        """``keys`` name further columns that tell several rows of one aggregate apart."""
+        self._matcher = Matcher(box_filters(aggregates.select(NAME, *keys, "scope", "codes"), mapping, TEMPLATE))
 
-def template_matches(filters: DataFrame, rows: DataFrame, detailed: bool = False) -> DataFrame:
-    """Pair each filter with the ``rows`` whose :func:`template_keys` it and its ``scope`` admit.
-
-    ``detailed`` says that there are many rows per signature.
-    """
-    matches = (match_detail if detailed else match)(filters, rows, TEMPLATE.routes)
-    return matches.where(scope_admits(F.col("scope"), F.col("marker")))
+    def matches(self, rows: DataFrame, detailed: bool = False) -> DataFrame:
+        """Pair each aggregate with the ``rows`` whose :func:`template_keys` it admits; see :meth:`Matcher.match`."""
+        return self._matcher.match(rows, detailed).where(scope_admits(F.col("scope"), F.col("marker")))
 
 
 def totals(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame, *by: str) -> DataFrame:
     """``n_positions`` and ``total`` of each aggregate with matches, split by columns of the positions."""
     cells = sum_positions(positions, *template_keys(), *by)
-    # A box has about one signature, whereas a signature has many banks, countries and periods.
-    detailed = any(column != BOX for column in by)
-    return sum_cells(template_matches(template_filters(aggregates, mapping), cells, detailed), NAME, *by)
+    return sum_cells(Selection(aggregates, mapping).matches(cells, detailed=bool(by)), NAME, *by)
 
 
 def values(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame) -> DataFrame:
@@ -89,16 +86,20 @@ def full_signature_values(aggregates: DataFrame, mapping: DataFrame, positions:
     figures = aggregates.select(NAME)
     for signature, suffix in ((FULL, ""), (FULL_BARE, "_bare")):
         signed = cells.select(signature.of_row(), "n_positions", "total")
-        sums = sum_cells(match(box_filters(coded, mapping, signature), signed, signature.routes), NAME)
+        sums = sum_cells(Matcher(box_filters(coded, mapping, signature)).match(signed), NAME)
         figures = figures.join(sums.toDF(NAME, f"n_positions{suffix}", f"total{suffix}"), NAME, "left")
     return figures.fillna({"n_positions": 0, "n_positions_bare": 0})
 
 
 def exact_and_mixed(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame) -> DataFrame:
     """Split every aggregate into what fits one of its boxes and what only a mix of their values admits."""
-    box_signatures = mapping.select(BOX, TEMPLATE.of_row()).distinct()
-    own = named_boxes(aggregates).join(box_signatures, BOX).select(NAME, "signature", F.lit(True).alias("own")).distinct()
-    matches = template_matches(template_filters(aggregates, mapping), sum_positions(positions, *template_keys()))
+    own = (
+        named_boxes(aggregates)
+        .join(box_signatures(mapping, TEMPLATE), BOX)
+        .select(NAME, "signature", F.lit(True).alias("own"))
+        .distinct()
+    )
+    matches = Selection(aggregates, mapping).matches(sum_positions(positions, *template_keys()))
     measures = []
     for kind, applies in (("exact", F.isnotnull("own")), ("mixed", F.isnull("own"))):
         measures.append(F.sum(F.when(applies, F.col("n_positions"))).alias(f"n_{kind}"))
@@ -110,17 +111,17 @@ def exact_and_mixed(aggregates: DataFrame, mapping: DataFrame, positions: DataFr
 def drill_down(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame, shown: Sequence[str]) -> DataFrame:
     """One row per aggregate and position behind it, with the ``shown`` columns of the position."""
     rows = positions.select(*template_keys(), *shown)
-    return template_matches(template_filters(aggregates, mapping), rows, detailed=True).select(NAME, *shown)
+    return Selection(aggregates, mapping).matches(rows, detailed=True).select(NAME, *shown)
 
 
 def coverage(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame) -> DataFrame:
     """For each sheet, how many positions no aggregate picks up and how many several do."""
-    cells = sum_positions(positions, *template_keys(), "table_c")
+    cells = sum_positions(positions, *template_keys(), SHEET)
     # Every cell once for itself and once per match: counting the copies saves joining matches back.
-    copies = cells.unionByName(template_matches(template_filters(aggregates, mapping), cells).select(cells.columns))
+    copies = cells.unionByName(Selection(aggregates, mapping).matches(cells).select(cells.columns))
     counted = copies.groupBy(cells.columns).agg((F.count("*") - 1).alias("n_aggregates"))
     uncovered, shared = F.col("n_aggregates") == 0, F.col("n_aggregates") > 1
-    return counted.groupBy("table_c").agg(
+    return counted.groupBy(SHEET).agg(
         F.sum("n_positions").alias("n_positions"),
         F.sum(F.when(uncovered, F.col("n_positions")).otherwise(0)).alias("n_uncovered"),
         F.sum(F.when(shared, F.col("n_positions")).otherwise(0)).alias("n_shared"),

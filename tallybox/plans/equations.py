@@ -7,7 +7,7 @@ from tallybox.operators import equations, medium, nesting, overlap
 from tallybox.plans import inputs
 from tallybox.session import run_folder
 from tallybox.sources.entry_json import encode_uploads
-from tallybox.sources.tables import read_table
+from tallybox.sources.tables import read_table, read_texts
 from tallybox.vocabulary import NAME
 
 
@@ -28,7 +28,7 @@ def classify_equations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every equation, after storing the well-formed ones and quarantining the rest."""
-    intake = check_equations(read_table(spark, data_dir, "equation_list"), run_folder(spark, "equations"))
+    intake = check_equations(read_texts(spark, data_dir, "equation_list"), run_folder(spark, "equations"))
     return intake.everything().select("row_id", NAME, "verdict")
 
 

@@ -13,7 +13,7 @@ from tallybox.plans import inputs
 from tallybox.session import run_folder
 from tallybox.sources.catalog import folder_schemas, write_snapshot
 from tallybox.sources.stored import store
-from tallybox.sources.tables import read_table, read_tables
+from tallybox.sources.tables import read_table, read_tables, read_texts
 from tallybox.vocabulary import MAPPING_TABLE, POSITION_TABLE
 
 MID_2025 = datetime.datetime(2025, 7, 1, tzinfo=datetime.timezone.utc)
@@ -82,13 +82,13 @@ def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_forms_into_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the mapping after the boxes of the forms were merged into it."""
     stored = StoredMapping(spark, run_folder(spark, "mapping")).start_from(read_table(spark, data_dir, "box_mapping"))
-    stored.merge(read_table(spark, data_dir, "mapping_forms"))
+    stored.merge(read_texts(spark, data_dir, "mapping_forms"))
     return stored.read()
 
 
 def resume_form_ingest(spark: SparkSession, data_dir: str, first_run_at: datetime.datetime = MID_2025) -> DataFrame:
     """What became of each form file when those before a moment are ingested first and the rest later."""
-    files = read_table(spark, data_dir, "mapping_forms")
+    files = read_texts(spark, data_dir, "mapping_forms")
     archive = FormArchive(spark, run_folder(spark, "forms"))
     archive.ingest(files.where(F.col("modified_at") < first_run_at))
     archive.ingest(files)

@@ -11,7 +11,7 @@ from tallybox.operators import published, rendering, replies
 from tallybox.operators.equations import medium_aggregates, with_codes
 from tallybox.plans import inputs
 from tallybox.session import run_folder
-from tallybox.sources.tables import read_table, read_tables
+from tallybox.sources.tables import read_table, read_tables, read_texts
 from tallybox.vocabulary import NAME
 
 
@@ -36,22 +36,23 @@ def render_medium_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """All SQL statements in the chat model's replies, asked for or not."""
-    return replies.statements(read_table(spark, data_dir, "model_replies"))
+    return replies.statements(read_texts(spark, data_dir, "model_replies"))
 
 
 def reply_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, month by month, the chat model's statements were missing, surplus or misplaced."""
-    return replies.pairing_audit(read_table(spark, data_dir, "model_replies"))
+    return replies.pairing_audit(read_texts(spark, data_dir, "model_replies"))
 
 
 def run_lookup_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each lookup that the chat model wrote finds in the mapping, or why it cannot run."""
-    return run_lookups(*read_tables(spark, data_dir, "model_replies", "box_mapping"), run_folder(spark, "lookups"))
+    mapping = read_table(spark, data_dir, "box_mapping")
+    return run_lookups(read_texts(spark, data_dir, "model_replies"), mapping, run_folder(spark, "lookups"))
 
 
 def publish_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that the chat model's final replies add to a stored copy of the registry."""
-    entries = publish_replies(read_table(spark, data_dir, "model_replies"), inputs.registry_copy(spark, data_dir))
+    entries = publish_replies(read_texts(spark, data_dir, "model_replies"), inputs.registry_copy(spark, data_dir))
     return entries.select("reply_id", "entry_no", NAME, "equation.original_equation", "sql_query")
 
 
@@ -73,9 +74,9 @@ def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_all_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category, value and script of every uploaded aggregate, after a whole release was run."""
-    names = ("equation_files", "mapping_forms", "box_mapping", "box_positions", "country_groups")
-    registry = inputs.registry_copy(spark, data_dir)
-    return Release(*read_tables(spark, data_dir, *names), registry, run_folder(spark, "release")).run()
+    files = [read_texts(spark, data_dir, name) for name in ("equation_files", "mapping_forms")]
+    tables = read_tables(spark, data_dir, "box_mapping", "box_positions", "country_groups")
+    return Release(*files, *tables, inputs.registry_copy(spark, data_dir), run_folder(spark, "release")).run()
 
 
 def export_script_notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +92,12 @@ def published_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and values that stored scripts filter on, as a table that can be searched."""
-    return published.predicates(read_table(spark, data_dir, "script_registry"))
+    return published.predicates(read_texts(spark, data_dir, "script_registry"))
 
 
 def audit_registry_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored script is there, well-formed and about the boxes of its own equation."""
-    return published.audit(read_table(spark, data_dir, "script_registry"))
+    return published.audit(read_texts(spark, data_dir, "script_registry"))
 
 
 def stale_script_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallybox.jobs.values import RunningValues, TimeSeries, publish_simple_values
 from tallybox.operators import adhoc, arithmetic, breakdowns, medium, nesting, series, simple
 from tallybox.plans import inputs
-from tallybox.session import checkpoint, run_folder
+from tallybox.session import run_folder
 from tallybox.sources.stored import Delivery
 from tallybox.sources.tables import read_table, read_tables
 from tallybox.vocabulary import AMOUNT, BOX, PERIOD
@@ -80,11 +80,11 @@ def aggregate_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_position_refresh(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = SEPTEMBER_2025) -> DataFrame:
     """How the monthly figures stored at a cutoff are revised by merging in the positions received since."""
     aggregates, mapping, positions = inputs.for_simple_values(spark, data_dir)
-    filters = checkpoint(simple.template_filters(aggregates, mapping))
+    selection = simple.Selection(aggregates, mapping)
     stored = RunningValues(spark, run_folder(spark, "running-values"))
     on_time, late = F.col("received_at") < cutoff, Delivery("since cutoff")
-    stored.merge(filters, positions.where(on_time), Delivery("before cutoff"))
-    stored.merge(filters, positions.where(~on_time), late)
+    stored.merge(selection, positions.where(on_time), Delivery("before cutoff"))
+    stored.merge(selection, positions.where(~on_time), late)
     return stored.revisions(late)
 
 

@@ -1,4 +1,4 @@
-"""The Spark session and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, the shared folder for intermediate results, and the sizing of tasks and joins."""
 
 import sys
 import tempfile
@@ -6,7 +6,13 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+# The session setting for the largest side of a join that is broadcast after it has been measured.
+BROADCAST_LIMIT = "spark.tallybox.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,6 +57,43 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out the rows of a scan that has too few splits to keep all cores busy with costly rows.
+
+    Texts compress so well that a single Parquet row group can hold minutes of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes: its texts, and some bytes for each value."""
+
+    def size(value: str, data_type: DataType) -> str:
+        if isinstance(data_type, StructType):
+            return " + ".join(size(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+        if isinstance(data_type, ArrayType):
+            return f"24 + coalesce(octet_length(array_join({value}, '')) + 12L * array_size({value}), 0)"
+        return f"12 + coalesce(octet_length({value}), 0)" if isinstance(data_type, StringType) else "8"
+
+    return F.expr(" + ".join(["0L", *(size(f"`{field.name}`", field.dataType) for field in rows.schema)]))
+
+
+def join_hint(spark: SparkSession, n_bytes: int) -> str:
+    """How to join a side of a measured size: by broadcast within the limit, by sort and merge beyond it."""
+    limit = int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    return "broadcast" if n_bytes <= limit else "merge"
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join, so that the other side is shuffled only if it has to be.
+
+    Adaptive execution also finds small sides, but only after it has begun to shuffle the large one.
+    """
+    stored = checkpoint(rows)
+    return stored.hint(join_hint(rows.sparkSession, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

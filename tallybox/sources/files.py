@@ -22,6 +22,7 @@ from tallybox.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _READABLE_NAME_LENGTH = 80
+_FILES_PER_TASK = 2000
 
 
 class Folder:
@@ -75,12 +76,12 @@ def file_name_for(key: ColumnOrName, ending: str) -> Column:
 
 def list_files(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
     """``file_name`` and ``modified_at`` of the files in a folder, spread over tasks."""
-    times = Folder(folder).modification_times(subfolders)
-    listing = {
-        "file_name": pa.array(times.keys(), pa.string()),
-        "modified_at": pa.array(times.values(), pa.timestamp("us", "UTC")),
-    }
-    return spark.createDataFrame(pa.table(listing)).repartition(spark.sparkContext.defaultParallelism, "file_name")
+    files = list(Folder(folder).modification_times(subfolders).items())
+    n_tasks = max(spark.sparkContext.defaultParallelism, len(files) // _FILES_PER_TASK)
+    # Spark takes the size of an RDD as unknown. From the size of a local listing it would conclude
+    # that whatever is read from the files is small enough to broadcast.
+    listing = spark.createDataFrame(spark.sparkContext.parallelize(files, n_tasks), "file_name string, micros bigint")
+    return listing.select("file_name", F.timestamp_micros("micros").alias("modified_at"))
 
 
 def file_text(folder: str, file_name: ColumnOrName) -> Column:

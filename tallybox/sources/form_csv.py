@@ -1,13 +1,49 @@
-"""The CSV table of a form version: a row number, then every attribute that the form uses."""
+"""The CSV table of a form version: a row number, then every attribute that the form uses.
 
+Spark's CSV source gives all files of a scan one header. These files each have their own, so the tasks
+write and read them with the standard library.
+"""
+
+import csv
+import io
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tallybox.functions.csv_text import csv_fields, csv_record, csv_records, csv_value
+from tallybox.session import ship_with_tasks
 from tallybox.sources.files import file_name_for, file_text, write_files
-from tallybox.sources.form_xml import mapping_columns
+from tallybox.sources.form_xml import BOX_TABLE_FIELDS, box_elements
 from tallybox.vocabulary import MAPPING_COLUMNS
 
+ship_with_tasks(__name__)
+
+_TABLE = pa.struct(BOX_TABLE_FIELDS)
+
+
+def _as_text(table: dict) -> str:
+    text = io.StringIO()
+    numbered = ([row_no, *values] for row_no, values in enumerate(table["boxes"]))
+    csv.writer(text).writerows([["row_no", *table["attributes"]], *numbered])
+    return text.getvalue()
+
+
+def _as_table(text: str) -> dict:
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))
+    header, *records = csv.reader(io.StringIO(text, newline=""))
+    return {"attributes": header[1:], "boxes": [[value or None for value in record[1:]] for record in records]}
+
+
+@F.arrow_udf(from_arrow_type(pa.string()))
+def _encoded(tables: pa.Array) -> pa.Array:
+    return pa.array(map(_as_text, tables.to_pylist()), pa.string())
+
+
+@F.arrow_udf(from_arrow_type(_TABLE))
+def _decoded(texts: pa.Array) -> pa.Array:
+    return pa.array(map(_as_table, texts.to_pylist()), _TABLE)
+
 
 def _csv_name() -> Column:
     return file_name_for("form_key", ".csv")
@@ -15,33 +51,18 @@ def _csv_name() -> Column:
 
 def write_form_tables(forms: DataFrame, folder: str) -> None:
     """Write one CSV file per parsed form, unless the folder has one for its ``form_key``."""
-
-    def record(attributes: Column, row_no: Column) -> Column:
-        return F.array_prepend(F.transform("header", lambda name: attributes[name]), row_no.cast("string"))
-
-    header = F.array_distinct(F.flatten(F.transform("boxes", F.map_keys)))
-    records = F.array_prepend(F.transform("boxes", record), F.array_prepend("header", "row_no"))
-    content = F.concat(F.array_join(F.transform(records, csv_record), "\n"), F.lit("\n"))
-    files = forms.withColumn("header", header).select(_csv_name().alias("file_name"), content.alias("content"))
+    files = forms.select(_csv_name().alias("file_name"), _encoded(F.struct(*BOX_TABLE_FIELDS)).alias("content"))
     write_files(files, folder, replace=False)
 
 
 def read_form_tables(form_keys: DataFrame, folder: str) -> DataFrame:
     """The rows written for each ``form_key``: ``row_no``, the mapping columns and ``other_attributes``."""
-    files = form_keys.select("form_key", csv_records(file_text(folder, _csv_name())).alias("records"))
-    records = (
-        files.withColumn("header", F.transform(csv_fields(F.get("records", 0)), csv_value))
-        .select("form_key", "header", F.explode(F.slice("records", 2, F.size("records"))).alias("record"))
-        .withColumn("values", F.transform(csv_fields("record"), csv_value))
-    )
-    width = F.size("header")
-    rows = records.select(
-        "form_key",
-        F.get("values", 0).cast("int").alias("row_no"),
-        F.map_from_arrays(F.slice("header", 2, width), F.slice("values", 2, width)).alias("attributes"),
-    )
-    others = F.map_filter("attributes", lambda name, value: value.isNotNull() & ~name.isin(*MAPPING_COLUMNS))
-    listed = F.transform(F.map_entries(others), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
-    return rows.select(
-        "form_key", "row_no", *mapping_columns(F.col("attributes")), F.sort_array(listed).alias("other_attributes")
-    )
+    tables = form_keys.select("form_key", _decoded(file_text(folder, _csv_name())).alias("table"))
+    others = F.array_except("table.attributes", F.lit(list(MAPPING_COLUMNS))).alias("others")
+
+    def setting(name: Column) -> Column:
+        return F.concat(name, F.lit("="), F.element_at("values", F.array_position("attributes", name).cast("int")))
+
+    other_attributes = F.sort_array(F.array_compact(F.transform("others", setting))).alias("other_attributes")
+    rows = box_elements(tables.select("form_key", "table.*", others))
+    return rows.select("form_key", "row_no", *MAPPING_COLUMNS, other_attributes)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallybox.functions.text import empty_as_null
 from tallybox.session import ship_with_tasks
 from tallybox.sources.files import read_folder, watch_folder
 from tallybox.vocabulary import MAPPING_COLUMNS
@@ -28,12 +27,15 @@ FORM_KEY_FORMAT = "Form_%s_%s-%s"
 # The order in which form files count as older and newer.
 FILE_ORDER = ("modified_at", "file_name")
 
+# The boxes of a form as a table: the names of all attributes, and each box's values in their order.
+BOX_TABLE_FIELDS = {"attributes": pa.list_(pa.string()), "boxes": pa.list_(pa.list_(pa.string()))}
+
 _FORM = pa.struct(
     {
         "form_name": pa.string(),
         "version": pa.string(),
         "root_tag": pa.string(),
-        "boxes": pa.list_(pa.map_(pa.string(), pa.string())),
+        **BOX_TABLE_FIELDS,
         "reason": pa.string(),
     }
 )
@@ -52,11 +54,14 @@ def _describe(content: bytes | None) -> dict:
     missing = [name for name in (NAME_ATTRIBUTE, VERSION_ATTRIBUTE) if name not in root.attrib]
     if missing:
         return {"reason": f"the root element lacks {' and '.join(missing)}"}
+    boxes = [child.attrib for child in root if child.tag == BOX_TAG]
+    attributes = list(dict.fromkeys(name for box in boxes for name in box))
     return {
         "form_name": root.get(NAME_ATTRIBUTE),
         "version": root.get(VERSION_ATTRIBUTE),
         "root_tag": root.tag,
-        "boxes": [child.items() for child in root if child.tag == BOX_TAG],
+        "attributes": attributes,
+        "boxes": [[box.get(name) or None for name in attributes] for box in boxes],
     }
 
 
@@ -83,7 +88,8 @@ def is_form_file() -> Column:
 def parse_forms(files: DataFrame) -> DataFrame:
     """One row per form file with its ``form_key``, ``form_name``, ``version`` and ``root_tag``.
 
-    ``boxes`` holds the attributes of each box element directly under the root, in document order.
+    ``boxes`` has an array for each box element directly under the root, in document order. It holds a
+    value for each of the form's ``attributes``, null where that is missing or empty.
     For an unusable file all these are null, and ``reason`` says why.
     """
     # Marked so that the optimizer does not copy the call into filters and parse each file again.
@@ -103,12 +109,14 @@ def unusable(forms: DataFrame) -> DataFrame:
     return forms.where(F.col("reason").isNotNull()).select("file_name", "modified_at", "reason")
 
 
-def mapping_columns(attributes: Column) -> list[Column]:
-    """The mapping columns of one box element; a missing or empty attribute gives null."""
-    return [empty_as_null(attributes[column]).alias(column) for column in MAPPING_COLUMNS]
+def box_elements(forms: DataFrame) -> DataFrame:
+    """One row per box element: its form's columns, ``row_no`` from 0, all ``values`` and the mapping columns."""
+    places = ", ".join(f"int(array_position(attributes, '{column}')) - 1 AS {column}" for column in MAPPING_COLUMNS)
+    located = forms.selectExpr("*", f"struct({places}) AS places")
+    elements = located.selectExpr("*", "posexplode(boxes) AS (row_no, values)")
+    return elements.selectExpr("*", *[f"get(values, places.{column}) AS {column}" for column in MAPPING_COLUMNS])
 
 
 def form_rows(forms: DataFrame, *kept: str) -> DataFrame:
-    """One mapping row per box element, with its ``row_no`` from 0 and the ``kept`` columns of its form."""
-    boxes = forms.select(*kept, F.posexplode("boxes").alias("row_no", "attributes"))
-    return boxes.select(*kept, "row_no", *mapping_columns(F.col("attributes")))
+    """One mapping row per box element, with its ``row_no`` and the ``kept`` columns of its form."""
+    return box_elements(forms).select(*kept, "row_no", *MAPPING_COLUMNS)

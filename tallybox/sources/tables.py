@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybox.session import spread
 from tallybox.vocabulary import AMOUNT, MAPPING_COLUMNS
 
 PARSED_EQUATION = (
@@ -41,6 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.withColumnsRenamed(EQUATION_HEADERS)
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table whose texts are about to be parsed, making sure that all cores get some."""
+    rows = read_table(spark, data_dir, name)
+    return spread(rows, rows.columns[0])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -7,6 +7,7 @@ from tallybox.functions.equations import category, is_medium
 from tallybox.operators.equations import last_given, with_codes
 from tallybox.operators.keyed import latest
 from tallybox.operators.rendering import with_sum_scripts
+from tallybox.session import checkpoint, spread
 from tallybox.sources.equation_csv import RECORD_ORDER, equation_records
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.streaming.base import StreamJob
@@ -22,7 +23,7 @@ class LiveEquations(StreamJob):
         self.quarantine = StoredTable(spark, f"{output}/quarantine")
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        records = equation_records(batch)
+        records = checkpoint(equation_records(spread(batch, "file_name")))
         self.quarantine.append(records.where("status <> 'OK'"), delivery)
         complete = records.where("status = 'OK'").withColumn("n_records", F.lit(1))
         self._equations.merge(_newest_and_count(complete), _newest_and_count, delivery)

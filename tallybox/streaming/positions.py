@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.jobs.values import RunningValues
-from tallybox.operators.positions import daily_arrivals
-from tallybox.operators.simple import template_filters
-from tallybox.session import checkpoint
+from tallybox.operators.positions import daily_arrivals, once_each
+from tallybox.operators.simple import Selection
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.streaming.base import StreamJob
 
@@ -16,11 +15,11 @@ class LiveValues(StreamJob):
 
     def __init__(self, aggregates: DataFrame, mapping: DataFrame, output: str):
         super().__init__(mapping.sparkSession, output)
-        self._filters = checkpoint(template_filters(aggregates, mapping))
+        self._selection = Selection(aggregates, mapping)
         self._values = RunningValues(self.spark, f"{output}/values")
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        self._values.merge(self._filters, batch, delivery)
+        self._values.merge(self._selection, batch, delivery)
 
     def result(self) -> DataFrame:
         return self._values.read()
@@ -34,7 +33,7 @@ class PositionIntake(StreamJob):
         self.positions = StoredTable(spark, f"{output}/positions")
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        new = batch.dropDuplicates(["position_id"])
+        new = once_each(batch).drop("n_copies")
         if self.positions.exists():
             # Ids are load numbers, so their range lets the scan skip nearly all stored files.
             lowest, highest = batch.agg(F.min("position_id"), F.max("position_id")).first()

@@ -2,6 +2,7 @@
 
 NAME = "aggregate_name"
 BOX = "boxc"
+SHEET = "table_c"
 AMOUNT = "sum_numeric_position"
 PERIOD = "period_end"
 
