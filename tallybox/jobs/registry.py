@@ -103,7 +103,7 @@ def compact_and_recompile(current: DataFrame, mapping: DataFrame, registry: Regi
     Each entry's ``action`` says what this run did: ``INSERTED``, ``UPDATED`` or ``KEPT``.
     """
     stored = last_entries(registry.read())
-    known = stored.select(NAME, F.col("equation.box_codes").alias("stored_codes"), F.isnotnull("sql_query").alias("has_script"))
+    known = stored.selectExpr(NAME, "equation.box_codes AS stored_codes", "sql_query IS NOT NULL AS has_script")
     outdated = checkpoint(
         simple_aggregates(current)
         .join(known, NAME, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.operators import simple
-from tallybox.operators.equations import last_given, simple_aggregates
+from tallybox.operators.equations import simple_aggregates
 from tallybox.operators.forms import newest_of_each_form
 from tallybox.operators.positions import report
 from tallybox.operators.series import period_figures, with_changes
@@ -16,15 +16,15 @@ from tallybox.sources.stored import Delivery, StoredTable, store
 from tallybox.vocabulary import MONEY, NAME, PERIOD, REPORT_TABLE
 
 
-def publish_simple_values(equations: DataFrame, mapping: DataFrame, positions: DataFrame, output: str) -> DataFrame:
+def publish_simple_values(current: DataFrame, mapping: DataFrame, positions: DataFrame, output: str) -> DataFrame:
     """Compute every simple aggregate into the table at ``output``, replacing it, and read that back."""
-    return store(simple.values(simple_aggregates(last_given(equations)), mapping, positions), output)
+    return store(simple.values(simple_aggregates(current), mapping, positions), output)
 
 
-def preview_form_folder(folder: str, equations: DataFrame, positions: DataFrame) -> DataFrame:
+def preview_form_folder(folder: str, current: DataFrame, positions: DataFrame) -> DataFrame:
     """Every simple aggregate as it would be if the newest forms in a folder were the whole mapping."""
     forms = usable(parse_forms(read_form_files(positions.sparkSession, folder)))
-    aggregates = simple_aggregates(last_given(equations))
+    aggregates = simple_aggregates(current)
     totals = simple.totals(aggregates, checkpoint(form_rows(newest_of_each_form(forms))), positions)
     return aggregates.select(NAME).join(totals, NAME, "left").fillna({"n_positions": 0})
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybox.functions.equations import MEDIUM_PATTERN, marker_of, scope_admits
 from tallybox.operators.equations import with_codes
 from tallybox.operators.filters import TEMPLATE, Signature, pooled
+from tallybox.operators.rendering import with_template_scripts
 from tallybox.operators.simple import sum_positions
 from tallybox.vocabulary import BOX, MONEY, NAME
 
@@ -24,6 +25,11 @@ def typed_aggregate(spark: SparkSession, equation: str) -> DataFrame:
     return with_codes(spark.range(0, 1, 1, 1).select(text.alias(NAME), text.alias("equation")))
 
 
+def equation_script(equation: str, mapping: DataFrame) -> str | None:
+    """The statement that lists the equation's rows of the position report; None if no code is mapped."""
+    return with_template_scripts(typed_aggregate(mapping.sparkSession, equation), mapping).first().sql_query
+
+
 def equation_value(equation: str, mapping: DataFrame, positions: DataFrame) -> DataFrame:
     """One row with the equation's ``n_mapped`` codes, ``n_positions`` and ``total``.
 

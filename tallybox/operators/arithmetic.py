@@ -8,13 +8,14 @@ from tallybox.functions.equations import bank_scope, marker_of, scope_admits
 from tallybox.functions.grammar import formula, is_expression, scoped_codes
 from tallybox.operators.countries import members
 from tallybox.operators.keyed import join_on
-from tallybox.operators.simple import sum_cells, sum_positions
+from tallybox.operators.simple import sum_cells, sum_positions, total_where
 from tallybox.vocabulary import BOX, NAME
 
 
 def box_totals(positions: DataFrame, country_groups: DataFrame) -> DataFrame:
     """Totals per box, bank-group ``marker`` and set of country groups that they are a ``member_of``."""
-    memberships = members(country_groups).groupBy("country").agg(F.sort_array(F.collect_list("group_name")).alias("member_of"))
+    groups = F.sort_array(F.collect_list("group_name"))
+    memberships = members(country_groups).groupBy("country").agg(groups.alias("member_of"))
     by_country = sum_positions(positions, BOX, marker_of(F.col("bank_group")).alias("marker"), "country")
     member_of = F.coalesce("member_of", F.array()).alias("member_of")
     return sum_cells(join_on(by_country, memberships, ["country"], "left"), BOX, "marker", member_of)
@@ -32,7 +33,7 @@ def values(aggregates: DataFrame, positions: DataFrame, country_groups: DataFram
     operands = (
         occurrences.join(box_totals(positions, country_groups), BOX, "left")
         .groupBy(NAME, "place")
-        .agg(F.zeroifnull(F.sum(F.when(counts, F.col("total")))).alias("total"))
+        .agg(total_where(counts).alias("total"))
         .groupBy(NAME)
         .agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias("operands"))
     )

@@ -57,7 +57,8 @@ def top_reporters(aggregates: DataFrame, mapping: DataFrame, positions: DataFram
     weights = reporters.groupBy(NAME).agg(F.sum(F.abs("total")).alias("weight"))
     place = F.row_number().over(Window.partitionBy(NAME).orderBy(F.abs("total").desc(), "reporter_id"))
     leading = reporters.withColumn("place", place).where(F.col("place") <= places)
-    return leading.join(weights, NAME).select(NAME, "place", "reporter_id", "total", _share(F.abs("total"), F.col("weight")))
+    share = _share(F.abs("total"), F.col("weight"))
+    return leading.join(weights, NAME).select(NAME, "place", "reporter_id", "total", share)
 
 
 def estimated_reporters(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame) -> DataFrame:
@@ -65,5 +66,5 @@ def estimated_reporters(aggregates: DataFrame, mapping: DataFrame, positions: Da
     sketch = F.hll_sketch_agg("reporter_id", SKETCH_BITS).alias("reporters")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("reporters")).alias("n_reporters")
     cells = sum_positions(positions, *template_keys(), further=[sketch])
-    matches = Selection(aggregates, mapping).matches(cells)
+    matches = Selection.of(aggregates, mapping).matches(cells)
     return sum_cells(matches, NAME, further=[estimate]).drop("total")

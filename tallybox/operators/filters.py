@@ -75,9 +75,9 @@ def allowed_values(filters: DataFrame, *keys: str) -> DataFrame:
     return filters.selectExpr(*keys, f"inline(array({', '.join(rows)}))")
 
 
-def value_differences(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
-    """The values that only one of two filters with the same key lists; ``in_first`` tells which."""
-    both = first.select(key, F.col("allowed").alias("first")).join(second.select(key, "allowed"), key, "full")
+def value_differences(first: DataFrame, second: DataFrame, *keys: str) -> DataFrame:
+    """The values that only one of two filters with the same keys lists; ``in_first`` tells which."""
+    both = first.selectExpr(*keys, "allowed AS first").join(second.select(*keys, "allowed"), list(keys), "full")
     rows = [
         f"struct('{column}' AS column_name, first.{column} AS ours, allowed.{column} AS theirs)"
         for column in filter_columns(first)
@@ -85,9 +85,9 @@ def value_differences(first: DataFrame, second: DataFrame, key: str) -> DataFram
     ours, theirs = F.coalesce("ours", F.array()), F.coalesce("theirs", F.array())
     sides = F.create_map(F.lit(True), F.array_except(ours, theirs), F.lit(False), F.array_except(theirs, ours))
     return (
-        both.selectExpr(key, f"inline(array({', '.join(rows)}))")
+        both.selectExpr(*keys, f"inline(array({', '.join(rows)}))")
         .where(ours != theirs)
-        .select(key, "column_name", F.explode(sides).alias("in_first", "values"))
-        .select(key, "column_name", "in_first", F.explode("values").alias("value"))
+        .select(*keys, "column_name", F.explode(sides).alias("in_first", "values"))
+        .select(*keys, "column_name", "in_first", F.explode("values").alias("value"))
         .withColumn("value", unmarked("value"))
     )

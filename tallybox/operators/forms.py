@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybox.operators.filters import FULL_BARE, TEMPLATE, box_filters, value_differences
 from tallybox.operators.keyed import earliest, in_sequence, join_on, latest
+from tallybox.operators.simple import Selection, sum_positions, template_keys, total_where
 from tallybox.sources.form_xml import BOX_TABLE_FIELDS, FILE_ORDER, box_elements, form_rows
 from tallybox.vocabulary import BOX, DIMENSIONS, MAPPING_COLUMNS, NAME
 
@@ -29,12 +30,31 @@ def newest_box_rows(forms: DataFrame) -> DataFrame:
     return rows.join(suppliers, [BOX, *FILE_ORDER], "left_semi")
 
 
+def merged_mapping(mapping: DataFrame, forms: DataFrame) -> DataFrame:
+    """The mapping as it would be if the boxes of the forms took the place of its own."""
+    kept = join_on(mapping, form_rows(forms).select(BOX).distinct(), [BOX], "left_anti")
+    return kept.select(*MAPPING_COLUMNS).union(newest_box_rows(forms).select(*MAPPING_COLUMNS))
+
+
+def change_effect(aggregates: DataFrame, mapping: DataFrame, forms: DataFrame, positions: DataFrame) -> DataFrame:
+    """The simple aggregates whose total would change if the forms were merged, and by how much."""
+    coded = aggregates.select(NAME, "scope", "codes")
+    after, before = (
+        box_filters(coded, rows, TEMPLATE).withColumn("side", F.lit(side))
+        for side, rows in ((_NEWER, merged_mapping(mapping, forms)), (_OLDER, mapping))
+    )
+    matches = Selection(after.union(before)).matches(sum_positions(positions, *template_keys()))
+    compared = matches.groupBy(NAME).agg(
+        total_where(F.col("side") == _OLDER).alias("total_before"),
+        total_where(F.col("side") == _NEWER).alias("total_after"),
+    )
+    return compared.withColumn("difference", F.col("total_after") - F.col("total_before")).where("difference <> 0")
+
+
 def change_impact(aggregates: DataFrame, mapping: DataFrame, forms: DataFrame) -> DataFrame:
     """The filter values that each simple aggregate would gain or lose if the forms were merged."""
-    supplied = newest_box_rows(forms).select(*MAPPING_COLUMNS)
-    kept = join_on(mapping, form_rows(forms).select(BOX).distinct(), [BOX], "left_anti").select(*MAPPING_COLUMNS)
     coded = aggregates.select(NAME, "codes")
-    after, before = (box_filters(coded, rows, TEMPLATE) for rows in (kept.unionByName(supplied), mapping))
+    after, before = (box_filters(coded, rows, TEMPLATE) for rows in (merged_mapping(mapping, forms), mapping))
     return value_differences(after, before, NAME).select(
         NAME,
         F.col("column_name").alias("dimension"),

@@ -83,7 +83,8 @@ def indistinct_boxes(mapping: DataFrame) -> DataFrame:
 
 def box_usage(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame) -> DataFrame:
     """How often each box code is named, mapped and reported, and what it lacks first."""
-    counts = _counted_together([BOX], n_aggregates=named_boxes(aggregates), n_mapping_rows=mapping, n_positions=positions)
+    named = named_boxes(aggregates)
+    counts = _counted_together([BOX], n_aggregates=named, n_mapping_rows=mapping, n_positions=positions)
     status = (
         F.when(F.col("n_mapping_rows") == 0, "UNMAPPED")
         .when(F.col("n_aggregates") == 0, "UNUSED")
@@ -93,6 +94,21 @@ def box_usage(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame) -
     return counts.where(F.isnotnull(BOX)).withColumn("status", status)
 
 
+def proposed_rows(mapping: DataFrame, positions: DataFrame) -> DataFrame:
+    """A mapping row for each box that is reported but not mapped: the bare values that most of its positions have.
+
+    ``support`` is the share of the box's ``n_positions`` that agree with that row in every dimension.
+    """
+    reported = positions.where(F.isnotnull(BOX)).groupBy(BOX, *_bare(DIMENSIONS)).count()
+    # An anti join would be moved below the grouping, and would shuffle every position.
+    known = mapping.select(BOX, F.lit(True).alias("known")).distinct()
+    unmapped = join_on(reported, known, [BOX], "left").where(F.isnull("known"))
+    usual = F.max(F.struct("count", *DIMENSIONS)).alias("usual")
+    boxes = unmapped.groupBy(BOX).agg(usual, F.sum("count").alias("n_positions"))
+    support = (F.col("usual.count") / F.col("n_positions")).alias("support")
+    return boxes.select(BOX, *[f"usual.{name}" for name in DIMENSIONS], "n_positions", support)
+
+
 def label_dictionary(mapping: DataFrame, positions: DataFrame) -> DataFrame:
     """Every label of every code with its counts; the one that the mapping uses most is ``preferred``."""
 

@@ -42,7 +42,8 @@ class Matcher:
     def __init__(self, filters: DataFrame):
         stored = checkpoint(filters)
         self._columns = filter_columns(stored)
-        routes, parts, load = self._routed(stored, COARSE_ROUTES)
+        may_lack_sheet = stored.schema["allowed"].dataType[SHEET].nullable
+        routes, parts, load = self._routed(stored, COARSE_ROUTES if may_lack_sheet else COARSE_ROUTES[:1])
         self.is_crowded = load.most_filters > MAX_FILTERS_PER_KEY
         if self.is_crowded:
             routes, parts, load = self._routed(stored, FINE_ROUTES)

@@ -92,7 +92,7 @@ def _contributions(
     """The signed ``amount`` that each cell of positions brings to each factor."""
     cells = sum_positions(positions, *template_keys(), "country", *by)
     return (
-        Selection(terms(aggregates), mapping, "place", "operator", "group_name", "sign")
+        Selection.of(terms(aggregates), mapping, "place", "operator", "group_name", "sign")
         .matches(cells, detailed=True)
         .join(members(country_groups).withColumn("listed", F.lit(True)), ["group_name", "country"], "left")
         .where(F.isnull("group_name") | F.col("listed"))

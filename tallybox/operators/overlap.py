@@ -72,7 +72,8 @@ def overlaps(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
     names = join_on(listed, sets, ["boxes"]).select("set_id", block, F.col(NAME).alias("name"))
     for side in "xy":
         every_block = F.explode(F.sequence(F.lit(0), _n_blocks(f"n_names_{side}") - 1))
-        pairs = pairs.withColumn(f"block_{side}", every_block).join(_as_side(names, side), [f"set_id_{side}", f"block_{side}"])
+        pairs = pairs.withColumn(f"block_{side}", every_block)
+        pairs = pairs.join(_as_side(names, side), [f"set_id_{side}", f"block_{side}"])
     return _described(pairs.where("set_id_x <> set_id_y OR name_x < name_y"))
 
 
@@ -113,5 +114,5 @@ def _described(pairs: DataFrame) -> DataFrame:
         .otherwise("OVERLAP")
     )
     return pairs.withColumns({"a": F.least(*sides), "b": F.greatest(*sides)}).select(
-        F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"), "n_shared", "n_union", relation.alias("relation")
+        *[F.col(f"{end}.name").alias(f"name_{end}") for end in "ab"], "n_shared", "n_union", relation.alias("relation")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybox.functions.dates import utc_date
@@ -70,22 +70,28 @@ def daily_arrivals(positions: DataFrame, days_allowed: int = 30) -> DataFrame:
     return (
         positions.withColumn("received_day", utc_date("received_at"))
         .groupBy("received_day", "bank_group")
-        .agg(F.count("*").alias("n_positions"), F.count_if(is_late).alias("n_late"), F.sum(AMOUNT).cast(MONEY).alias("total"))
+        .agg(
+            F.count("*").alias("n_positions"),
+            F.count_if(is_late).alias("n_late"),
+            F.sum(AMOUNT).cast(MONEY).alias("total"),
+        )
     )
 
 
 def cardinalities(positions: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Per period and column, about how many distinct values there are and exactly how many nulls."""
-    profiles = [
-        F.struct(
+
+    def profile(name: str) -> Column:
+        # Values are hashed first because the sketch would pass over an empty string.
+        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
+        return F.struct(
             F.lit(name).alias("column_name"),
-            # Values are hashed first because the sketch would pass over an empty string.
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)).alias("n_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("n_distinct"),
             F.count_if(F.isnull(name)).alias("n_null"),
         )
-        for name in columns
-    ]
-    return positions.groupBy(PERIOD).agg(F.array(*profiles).alias("profiles")).select(PERIOD, F.inline("profiles"))
+
+    periods = positions.groupBy(PERIOD).agg(F.array(*map(profile, columns)).alias("profiles"))
+    return periods.select(PERIOD, F.inline("profiles"))
 
 
 def amount_ranges(positions: DataFrame, quantiles: Mapping[str, float] = USUAL_RANGE) -> DataFrame:

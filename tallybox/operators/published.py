@@ -7,13 +7,14 @@ at once, which takes one scan of the positions and cannot run anything that a sc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybox.functions.equations import as_set
-from tallybox.functions.sql_text import script_groups
+from tallybox.functions.equations import as_set, distinct_codes
+from tallybox.functions.sql_text import as_sum, script_groups
 from tallybox.functions.text import NULL_MARK, unmarked
 from tallybox.operators.filters import FULL, box_filters, value_differences
 from tallybox.operators.keyed import latest
 from tallybox.operators.matching import Matcher
-from tallybox.operators.simple import sum_cells, sum_positions
+from tallybox.operators.replies import ENTRY_KEY, FINAL_STAGE, answered_entries
+from tallybox.operators.simple import sum_cells, sum_positions, total_where
 from tallybox.session import checkpoint
 from tallybox.vocabulary import BOX, NAME
 
@@ -48,7 +49,10 @@ def publication_state(aggregates: DataFrame, registry: DataFrame) -> DataFrame:
     stored = registry.groupBy(NAME).agg(F.count("*").alias("n_entries"), last.alias("last"))
     state = F.when(F.isnull("n_entries"), "NEW").when(has_same_codes("last.box_codes"), "SAME").otherwise("CHANGED")
     return aggregates.join(stored, NAME, "left").select(
-        NAME, F.zeroifnull("n_entries").alias("n_entries"), F.col("last.entry_id").alias("last_entry_id"), state.alias("state")
+        NAME,
+        F.zeroifnull("n_entries").alias("n_entries"),
+        F.col("last.entry_id").alias("last_entry_id"),
+        state.alias("state"),
     )
 
 
@@ -68,7 +72,7 @@ def predicates(registry: DataFrame) -> DataFrame:
 
 def audit(registry: DataFrame) -> DataFrame:
     """A verdict on every entry: is its script there, well-formed and about its own equation's boxes?"""
-    on_boxes = _value_lists(BOX)
+    on_boxes = F.expr(_value_lists_sql(BOX))
     verdict = (
         F.when(F.isnull("sql_query"), "NO_SCRIPT")
         .when(F.isnull("groups"), "MALFORMED")
@@ -100,7 +104,7 @@ def reconcile(registry: DataFrame, mapping: DataFrame, positions: DataFrame) ->
     as_published = _script_filters(scripts).withColumn("side", F.lit("script"))
     as_mapped = box_filters(scripts.select(NAME, "codes"), mapping, FULL).withColumn("side", F.lit("mapping"))
     sums = _filter_totals(as_published.unionByName(as_mapped), positions, NAME, "side")
-    sides = [F.zeroifnull(F.sum(F.when(F.col("side") == side, F.col("total")))).alias(f"{side}_total") for side in ("script", "mapping")]
+    sides = [total_where(F.col("side") == side).alias(f"{side}_total") for side in ("script", "mapping")]
     compared = scripts.select(NAME).join(sums, NAME, "left").groupBy(NAME).agg(*sides)
     return compared.withColumn("difference", F.col("script_total") - F.col("mapping_total"))
 
@@ -108,9 +112,7 @@ def reconcile(registry: DataFrame, mapping: DataFrame, positions: DataFrame) ->
 def stale_values(registry: DataFrame, mapping: DataFrame) -> DataFrame:
     """The filter values on which each name's last script and today's mapping disagree."""
     scripts = _parsed_scripts(registry).dropna(subset=["groups", "codes"])
-    tested = F.struct(*[F.array_distinct(F.flatten(_value_lists(name))).alias(name) for name in FULL.columns])
-    as_mapped = box_filters(scripts.select(NAME, "codes"), mapping, FULL)
-    return value_differences(scripts.withColumn("allowed", tested), as_mapped, NAME).select(
+    return _departures(scripts, mapping, NAME).select(
         NAME,
         "column_name",
         F.col("value").alias("filter_value"),
@@ -118,24 +120,67 @@ def stale_values(registry: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def review_drafts(replies: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Whether the script that a chat model wrote for each entry filters on exactly its boxes' values.
+
+    The verdict is ``NO_STATEMENT``, ``MALFORMED``, ``DIFFERS`` or ``OK``. For ``DIFFERS``, the script leaves
+    out ``n_missing`` of the mapping's values and adds ``n_invented``, in the ``columns`` listed.
+    """
+    entries = answered_entries(replies.where(F.col("stage") == FINAL_STAGE))
+    drafts = checkpoint(
+        entries.select(
+            *ENTRY_KEY,
+            NAME,
+            F.isnotnull("statement").alias("answered"),
+            distinct_codes("equation").alias("codes"),
+            script_groups(as_sum("statement")).alias("groups"),
+        )
+    )
+    findings = (
+        _departures(drafts.where(F.isnotnull("groups")), mapping, *ENTRY_KEY)
+        .groupBy(*ENTRY_KEY)
+        .agg(
+            F.count_if(~F.col("in_first")).alias("n_missing"),
+            F.count_if("in_first").alias("n_invented"),
+            F.sort_array(F.collect_set("column_name")).alias("columns"),
+        )
+    )
+    verdict = (
+        F.when(~F.col("answered"), "NO_STATEMENT")
+        .when(F.isnull("groups"), "MALFORMED")
+        .when(F.isnotnull("columns"), "DIFFERS")
+        .otherwise("OK")
+    )
+    reviewed = drafts.join(findings, list(ENTRY_KEY), "left")
+    return reviewed.select(*ENTRY_KEY, NAME, verdict.alias("verdict"), "n_missing", "n_invented", "columns")
+
+
+def _departures(scripts: DataFrame, mapping: DataFrame, *keys: str) -> DataFrame:
+    """The values that only a script's ``groups`` test (``in_first``) or only the boxes of its ``codes`` have."""
+    tested = FULL.struct(lambda column: f"flatten({_value_lists_sql(column)})")
+    as_mapped = box_filters(scripts.select(*keys, "codes"), mapping, FULL)
+    return value_differences(scripts.withColumn("allowed", tested), as_mapped, *keys)
+
+
 def _parsed_scripts(registry: DataFrame) -> DataFrame:
     codes = F.array_distinct("equation.box_codes").alias("codes")
-    return checkpoint(last_scripts(registry).select(NAME, "entry_id", codes, script_groups("sql_query").alias("groups")))
+    groups = script_groups("sql_query").alias("groups")
+    return checkpoint(last_scripts(registry).select(NAME, "entry_id", codes, groups))
 
 
-def _value_lists(column: str) -> Column:
+def _value_lists_sql(column: str) -> str:
     """The tested values of each of the ``groups`` that is on one column."""
-    return F.filter("groups", lambda group: group["column_name"] == column)["values"]
+    return f"filter(groups, tested -> tested.column_name = '{column}').values"
 
 
 def _script_filters(scripts: DataFrame) -> DataFrame:
     """The filter of each script. Several groups on one column allow what all of them do."""
 
-    def allowed(name: str) -> Column:
-        lists = _value_lists(name)
-        return F.array_distinct(F.aggregate(lists, F.get(lists, 0), F.array_intersect)).alias(name)
+    def allowed_sql(column: str) -> str:
+        lists = _value_lists_sql(column)
+        return f"aggregate({lists}, get({lists}, 0), (so_far, listed) -> array_intersect(so_far, listed))"
 
-    return scripts.select(NAME, F.struct(*map(allowed, FULL.columns)).alias("allowed"))
+    return scripts.select(NAME, FULL.struct(allowed_sql).alias("allowed"))
 
 
 def _filter_totals(filters: DataFrame, positions: DataFrame, *keys: str) -> DataFrame:

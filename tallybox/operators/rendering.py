@@ -71,7 +71,8 @@ def with_medium_scripts(aggregates: DataFrame, mapping: DataFrame, country_group
     all_terms = terms(aggregates)
     term_keys = [NAME, "place", "sign"]
     filters = box_filters(all_terms.select(*term_keys, "codes"), mapping, TEMPLATE)
-    countries = members(country_groups).groupBy("group_name").agg(text_list(F.sort_array(F.collect_list("country"))).alias("countries"))
+    listed = text_list(F.sort_array(F.collect_list("country")))
+    countries = members(country_groups).groupBy("group_name").agg(listed.alias("countries"))
     described = join_on(all_terms, countries, ["group_name"], "left").join(filters, term_keys, "left")
 
     sign = F.col("sign")
@@ -96,13 +97,15 @@ def _term_sql() -> Column:
     in_group = F.concat(F.lit("country IN ("), "countries", F.lit(")"))
     condition = F.concat_ws(" AND ", where_clause(_BARE_IN_SQL), in_group)
     selects_nothing = F.isnull("allowed") | (F.isnotnull("group_name") & F.isnull("countries"))
-    return F.format_string(f"coalesce(SUM({AMOUNT}) FILTER (WHERE %s), 0)", F.when(selects_nothing, "FALSE").otherwise(condition))
+    selected = F.when(selects_nothing, "FALSE").otherwise(condition)
+    return F.format_string(f"coalesce(SUM({AMOUNT}) FILTER (WHERE %s), 0)", selected)
 
 
 def _medium_sql() -> Column:
     def use(factor: Column) -> Column:
-        layout = F.when(factor["place"] == 0, "f%2$d").when(factor["operator"] == "/", "/ nullif(f%2$d, 0)").otherwise("%s f%d")
-        return F.printf(layout, factor["operator"], factor["place"] + 1)
+        place, operator = factor["place"], factor["operator"]
+        layout = F.when(place == 0, "f%2$d").when(operator == "/", "/ nullif(f%2$d, 0)").otherwise("%s f%d")
+        return F.printf(layout, operator, place + 1)
 
     def definition(factor: Column) -> Column:
         return F.format_string("    CAST(%s AS DOUBLE) AS f%d", factor["sum"], factor["place"] + 1)

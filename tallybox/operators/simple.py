@@ -28,6 +28,11 @@ def sum_cells(cells: DataFrame, *by: ColumnOrName, further: Sequence[Column] = (
     return cells.groupBy(*by).agg(F.sum("n_positions").alias("n_positions"), F.sum("total").alias("total"), *further)
 
 
+def total_where(applies: Column) -> Column:
+    """An aggregate that adds up the ``total`` of some cells; a sum of nothing is 0."""
+    return F.zeroifnull(F.sum(F.when(applies, F.col("total"))))
+
+
 def template_keys() -> list[Column]:
     """All that the template looks at in a position: its ``signature`` and bank-group ``marker``."""
     return [TEMPLATE.of_row(), marker_of(F.col("bank_group")).alias("marker")]
@@ -36,9 +41,13 @@ def template_keys() -> list[Column]:
 class Selection:
     """Which positions each aggregate selects under the report template and its bank-group ``scope``."""
 
-    def __init__(self, aggregates: DataFrame, mapping: DataFrame, *keys: str):
-        """``keys`` name further columns that tell several rows of one aggregate apart."""
-        self._matcher = Matcher(box_filters(aggregates.select(NAME, *keys, "scope", "codes"), mapping, TEMPLATE))
+    def __init__(self, filters: DataFrame):
+        self._matcher = Matcher(filters)
+
+    @classmethod
+    def of(cls, aggregates: DataFrame, mapping: DataFrame, *keys: str) -> "Selection":
+        """The selection under a mapping. ``keys`` name further columns that tell an aggregate's rows apart."""
+        return cls(box_filters(aggregates.select(NAME, *keys, "scope", "codes"), mapping, TEMPLATE))
 
     def matches(self, rows: DataFrame, detailed: bool = False) -> DataFrame:
         """Pair each aggregate with the ``rows`` whose :func:`template_keys` it admits; see :meth:`Matcher.match`."""
@@ -48,7 +57,7 @@ class Selection:
 def totals(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame, *by: str) -> DataFrame:
     """``n_positions`` and ``total`` of each aggregate with matches, split by columns of the positions."""
     cells = sum_positions(positions, *template_keys(), *by)
-    return sum_cells(Selection(aggregates, mapping).matches(cells, detailed=bool(by)), NAME, *by)
+    return sum_cells(Selection.of(aggregates, mapping).matches(cells, detailed=bool(by)), NAME, *by)
 
 
 def values(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame) -> DataFrame:
@@ -99,7 +108,7 @@ def exact_and_mixed(aggregates: DataFrame, mapping: DataFrame, positions: DataFr
         .select(NAME, "signature", F.lit(True).alias("own"))
         .distinct()
     )
-    matches = Selection(aggregates, mapping).matches(sum_positions(positions, *template_keys()))
+    matches = Selection.of(aggregates, mapping).matches(sum_positions(positions, *template_keys()))
     measures = []
     for kind, applies in (("exact", F.isnotnull("own")), ("mixed", F.isnull("own"))):
         measures.append(F.sum(F.when(applies, F.col("n_positions"))).alias(f"n_{kind}"))
@@ -111,14 +120,14 @@ def exact_and_mixed(aggregates: DataFrame, mapping: DataFrame, positions: DataFr
 def drill_down(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame, shown: Sequence[str]) -> DataFrame:
     """One row per aggregate and position behind it, with the ``shown`` columns of the position."""
     rows = positions.select(*template_keys(), *shown)
-    return Selection(aggregates, mapping).matches(rows, detailed=True).select(NAME, *shown)
+    return Selection.of(aggregates, mapping).matches(rows, detailed=True).select(NAME, *shown)
 
 
 def coverage(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame) -> DataFrame:
     """For each sheet, how many positions no aggregate picks up and how many several do."""
     cells = sum_positions(positions, *template_keys(), SHEET)
     # Every cell once for itself and once per match: counting the copies saves joining matches back.
-    copies = cells.unionByName(Selection(aggregates, mapping).matches(cells).select(cells.columns))
+    copies = cells.unionByName(Selection.of(aggregates, mapping).matches(cells).select(cells.columns))
     counted = copies.groupBy(cells.columns).agg((F.count("*") - 1).alias("n_aggregates"))
     uncovered, shared = F.col("n_aggregates") == 0, F.col("n_aggregates") > 1
     return counted.groupBy(SHEET).agg(

@@ -62,7 +62,8 @@ matches AS (
     SELECT aggregate_name, p.*
     FROM (SELECT *, unnest(table_c_pool) AS sheet FROM pools) JOIN bare_positions p ON sheet = bare_table_c
     WHERE {each("list_contains({0}_pool, bare_{0})", TEMPLATE, " AND ")}
-        AND CASE scope WHEN 'BSOC' THEN bank_group IN ('BSOC', 'BKSX') WHEN 'HSBB' THEN bank_group = 'HSBB' ELSE true END
+        AND CASE scope WHEN 'BSOC' THEN bank_group IN ('BSOC', 'BKSX')
+            WHEN 'HSBB' THEN bank_group = 'HSBB' ELSE true END
 )"""
 
 

@@ -56,6 +56,11 @@ def box_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.box_usage(aggregates, *read_tables(spark, data_dir, "box_mapping", "box_positions"))
 
 
+def propose_box_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mapping row for each box that banks report but the mapping lacks, read off what they report."""
+    return mapping.proposed_rows(*read_tables(spark, data_dir, "box_mapping", "box_positions"))
+
+
 def schema_snapshot(
     spark: SparkSession, data_dir: str, wanted: Sequence[str] = (MAPPING_TABLE, POSITION_TABLE)
 ) -> DataFrame:
@@ -79,6 +84,12 @@ def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.change_impact(inputs.simple(spark, data_dir), boxes, inputs.forms(spark, data_dir))
 
 
+def mapping_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The simple aggregates whose total would change if the forms were merged, and by how much."""
+    aggregates, boxes, positions = inputs.for_simple_values(spark, data_dir)
+    return forms.change_effect(aggregates, boxes, inputs.forms(spark, data_dir), positions)
+
+
 def merge_forms_into_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the mapping after the boxes of the forms were merged into it."""
     stored = StoredMapping(spark, run_folder(spark, "mapping")).start_from(read_table(spark, data_dir, "box_mapping"))

@@ -80,3 +80,13 @@ FROM uses
 WHERE boxc IS NOT NULL
 GROUP BY boxc
 """
+
+PROPOSED_MAPPING_ROWS = f"""
+WITH reported AS (
+    SELECT boxc, {each(BARE + " AS {0}", DIMENSIONS)} FROM box_positions ANTI JOIN box_mapping USING (boxc)
+    WHERE boxc IS NOT NULL
+)
+SELECT * EXCLUDE (n), (sum(n) OVER (PARTITION BY boxc))::BIGINT AS n_positions, n / n_positions AS support
+FROM (SELECT *, count(*) AS n FROM reported GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY boxc ORDER BY n DESC, {each("{0} DESC NULLS LAST", DIMENSIONS)}) = 1
+"""

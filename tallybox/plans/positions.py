@@ -17,7 +17,8 @@ def build_position_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that would be summed wrongly or not at all, after separating them from the sound ones."""
-    intake = check_positions(*read_tables(spark, data_dir, "box_positions", "box_mapping"), run_folder(spark, "positions"))
+    tables = read_tables(spark, data_dir, "box_positions", "box_mapping")
+    intake = check_positions(*tables, run_folder(spark, "positions"))
     return intake.quarantined().select("position_id", BOX, "problem", "n_copies")
 
 

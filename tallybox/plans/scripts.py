@@ -44,6 +44,12 @@ def reply_pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.pairing_audit(read_texts(spark, data_dir, "model_replies"))
 
 
+def review_model_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each script that the chat model wrote agrees with the mapping, before it is published."""
+    mapping = read_table(spark, data_dir, "box_mapping")
+    return published.review_drafts(read_texts(spark, data_dir, "model_replies"), mapping)
+
+
 def run_lookup_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each lookup that the chat model wrote finds in the mapping, or why it cannot run."""
     mapping = read_table(spark, data_dir, "box_mapping")

@@ -12,9 +12,10 @@ SELECT aggregate_name, len(codes)::INT AS n_codes,
 FROM (SELECT *, {CODES.format("equation")} AS written FROM aggregates)
 """
 
+_REPORT_NAMES = {"met": "Metrics", "mcy": "main_category", "bas": "Base", "table_c": "tab_value"}
 _TEMPLATE_GROUPS = ", ".join(
-    group_text(*pair.split(":"))
-    for pair in "met:Metrics rcp:RCP mcy:main_category bas:Base table_c:tab_value cud:CUD cps:CPS rpr:RPR mcb:MCB".split()
+    group_text(column, _REPORT_NAMES.get(column, column.upper()))
+    for column in ("met", "rcp", "mcy", "bas", "table_c", "cud", "cps", "rpr", "mcb")
 )
 
 TEMPLATE_SCRIPTS = f"""
@@ -150,7 +151,8 @@ tests AS (
 # The figures of the last scripts: a signature counts if it passes as many groups as the script has.
 _SCRIPT_FIGURES = f"""
 signatures AS MATERIALIZED (
-    SELECT row_number() OVER () AS signature_no, {each("{0}", COLUMNS)}, count(*) AS n, sum(sum_numeric_position) AS amount
+    SELECT row_number() OVER () AS signature_no, {each("{0}", COLUMNS)},
+        count(*) AS n, sum(sum_numeric_position) AS amount
     FROM box_positions GROUP BY {each("{0}", COLUMNS)}
 ),
 cells AS ({each("SELECT signature_no, '{0}' AS column_name, [{0}] AS v FROM signatures", COLUMNS, " UNION ALL ")}),

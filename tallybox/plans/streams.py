@@ -19,7 +19,8 @@ def stream_equation_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publish_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scripts of the aggregates that the registry lacks, compiled as their equations arrive."""
-    job = LiveScripts(*read_tables(spark, data_dir, "box_mapping", "script_registry"), run_folder(spark, "live-scripts"))
+    tables = read_tables(spark, data_dir, "box_mapping", "script_registry")
+    job = LiveScripts(*tables, run_folder(spark, "live-scripts"))
     return job.catch_up(stream_table(spark, data_dir, "equation_list"))
 
 

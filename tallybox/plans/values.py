@@ -19,8 +19,8 @@ SEPTEMBER_2025 = datetime.datetime(2025, 9, 1, tzinfo=datetime.timezone.utc)
 
 def simple_aggregate_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total and status of every simple aggregate, stored as a result table."""
-    tables = read_tables(spark, data_dir, "equation_list", "box_mapping", "box_positions")
-    return publish_simple_values(*tables, run_folder(spark, "simple-values"))
+    tables = read_tables(spark, data_dir, "box_mapping", "box_positions")
+    return publish_simple_values(inputs.current(spark, data_dir), *tables, run_folder(spark, "simple-values"))
 
 
 def adhoc_equation_value(spark: SparkSession, data_dir: str, equation: str = EXAMPLE_EQUATION) -> DataFrame:
@@ -80,7 +80,7 @@ def aggregate_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_position_refresh(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = SEPTEMBER_2025) -> DataFrame:
     """How the monthly figures stored at a cutoff are revised by merging in the positions received since."""
     aggregates, mapping, positions = inputs.for_simple_values(spark, data_dir)
-    selection = simple.Selection(aggregates, mapping)
+    selection = simple.Selection.of(aggregates, mapping)
     stored = RunningValues(spark, run_folder(spark, "running-values"))
     on_time, late = F.col("received_at") < cutoff, Delivery("since cutoff")
     stored.merge(selection, positions.where(on_time), Delivery("before cutoff"))

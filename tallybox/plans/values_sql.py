@@ -79,7 +79,8 @@ SELECT aggregate_name, position_id, reporter_id, bank_group, period_end, boxc, s
 
 SHEET_COVERAGE = f"""
 WITH {MATCHES}
-SELECT table_c, count(*) AS n_positions, count(*) FILTER (n IS NULL) AS n_uncovered, count(*) FILTER (n > 1) AS n_shared,
+SELECT table_c, count(*) AS n_positions, count(*) FILTER (n IS NULL) AS n_uncovered,
+    count(*) FILTER (n > 1) AS n_shared,
     sum(sum_numeric_position) FILTER (n IS NULL) AS uncovered_total
 FROM bare_positions LEFT JOIN (SELECT row_no, count(*) AS n FROM matches GROUP BY ALL) USING (row_no)
 GROUP BY ALL

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 # The session setting for the largest side of a join that is broadcast after it has been measured.
 BROADCAST_LIMIT = "spark.tallybox.maxBroadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +20,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -82,7 +83,8 @@ def row_bytes(rows: DataFrame) -> Column:
 def join_hint(spark: SparkSession, n_bytes: int) -> str:
     """How to join a side of a measured size: by broadcast within the limit, by sort and merge beyond it."""
     limit = int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    return "broadcast" if n_bytes <= limit else "merge"
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return "merge" if switched_off or n_bytes > limit else "broadcast"
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallybox.sources.files import Folder
 
@@ -15,9 +15,8 @@ SNAPSHOT_FILE = "schemas.json"
 def folder_schemas(spark: SparkSession, data_dir: str, wanted: Collection[str]) -> dict[str, StructType]:
     """The stored schemas of those ``<name>.parquet`` tables of a folder that are wanted."""
     available = {entry.base_name for entry in Folder(data_dir).entries()}
-    return {
-        name: spark.read.parquet(f"{data_dir}/{name}.parquet").schema for name in wanted if f"{name}.parquet" in available
-    }
+    found = [name for name in wanted if f"{name}.parquet" in available]
+    return {name: spark.read.parquet(f"{data_dir}/{name}.parquet").schema for name in found}
 
 
 def catalog_schemas(spark: SparkSession, database: str, wanted: Collection[str]) -> dict[str, StructType]:
@@ -31,14 +30,12 @@ def catalog_schemas(spark: SparkSession, database: str, wanted: Collection[str])
 
 def schema_document(schemas: Mapping[str, StructType]) -> str:
     """One JSON document from table name to the name, type and comment of each column."""
-    described = {
-        table: [
-            {"col_name": column.name, "data_type": column.dataType.simpleString(), "comment": column.metadata.get("comment")}
-            for column in schema
-        ]
-        for table, schema in schemas.items()
-    }
-    return json.dumps(described, indent=2)
+
+    def described(column: StructField) -> dict:
+        data_type = column.dataType.simpleString()
+        return {"col_name": column.name, "data_type": data_type, "comment": column.metadata.get("comment")}
+
+    return json.dumps({table: list(map(described, schema)) for table, schema in schemas.items()}, indent=2)
 
 
 def write_snapshot(spark: SparkSession, schemas: Mapping[str, StructType], folder: str) -> DataFrame:

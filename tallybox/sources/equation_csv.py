@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybox.functions.csv_text import csv_fields, csv_value
 from tallybox.functions.text import is_blank
-from tallybox.sources.files import read_folder, watch_folder
+from tallybox.sources.files import read_folder, stream_folder
 from tallybox.sources.tables import EQUATION_HEADERS
 from tallybox.vocabulary import NAME
 
@@ -18,9 +18,9 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, folder, subfolders=True).withColumnRenamed("modified_at", "uploaded_at")
 
 
-def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files that appear in a folder as a stream, in the columns of :func:`read_uploads`."""
-    return watch_folder(spark, folder, ".csv").withColumnRenamed("modified_at", "uploaded_at")
+    return stream_folder(spark, folder, ".csv").withColumnRenamed("modified_at", "uploaded_at")
 
 
 def equation_records(uploads: DataFrame) -> DataFrame:
@@ -35,6 +35,7 @@ def equation_records(uploads: DataFrame) -> DataFrame:
     places = F.array(*[F.array_position(header, title).cast("int") for title in EQUATION_HEADERS])
     has_header = F.coalesce(F.array_min("places") > 0, F.lit(False))
     data_lines = F.when(has_header, F.slice("lines", 2, F.size("lines"))).otherwise(F.array(F.lit(None)))
+    record_no = F.when(has_header, F.col("index") + 1).otherwise(0)
     values = [
         csv_value(F.get("fields", F.col("places")[index] - 1)).alias(column)
         for index, column in enumerate(EQUATION_HEADERS.values())
@@ -50,6 +51,6 @@ def equation_records(uploads: DataFrame) -> DataFrame:
         .withColumn("places", places)
         .select("file_name", "uploaded_at", "places", F.posexplode(data_lines).alias("index", "line"))
         .withColumn("fields", csv_fields("line"))
-        .select("file_name", "uploaded_at", F.when(has_header, F.col("index") + 1).otherwise(0).alias("record_no"), *values)
+        .select("file_name", "uploaded_at", record_no.alias("record_no"), *values)
         .withColumn("status", status)
     )

@@ -21,6 +21,9 @@ from tallybox.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# By default a file stream ignores a late file that is dated a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 _READABLE_NAME_LENGTH = 80
 _FILES_PER_TASK = 2000
 
@@ -102,15 +105,16 @@ def read_folder(spark: SparkSession, folder: str, ending: str = "", subfolders:
     return list_files(spark, folder, subfolders).withColumn("content", file_text(folder, wanted))
 
 
-def watch_folder(spark: SparkSession, folder: str, ending: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, ending: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files with an ending as a stream, in the columns of :func:`read_folder`.
 
-    A file is taken once, so it has to be complete when it appears. Empty files are passed over.
+    A file is taken once, so it has to be complete when it appears. Spark passes over empty files and
+    those whose names begin with a dot or an underscore.
     """
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(f"{folder}/*{ending}")
     )
     return files.select(

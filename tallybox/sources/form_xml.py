@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallybox.session import ship_with_tasks
-from tallybox.sources.files import read_folder, watch_folder
+from tallybox.sources.files import read_folder, stream_folder
 from tallybox.vocabulary import MAPPING_COLUMNS
 
 ship_with_tasks(__name__)
@@ -75,9 +75,9 @@ def read_form_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, folder, FORM_ENDING)
 
 
-def watch_form_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_form_files(spark: SparkSession, folder: str) -> DataFrame:
     """The XML files of a form folder as a stream."""
-    return watch_folder(spark, folder, FORM_ENDING)
+    return stream_folder(spark, folder, FORM_ENDING)
 
 
 def is_form_file() -> Column:

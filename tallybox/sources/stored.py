@@ -6,7 +6,7 @@ up the table. Nothing is overwritten or removed. A table has one writer at a tim
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,14 @@ _PART = "part_no"
 # An upsert rewrites the table once reading it would have to merge more parts than this.
 _MAX_MERGED_PARTS = 16
 
+_WRITES_PER_BATCH = 100
+
 
 @dataclass
 class _Manifest:
     version: int = 0
+    file_format: str = "parquet"
+    key: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     parts: list[int] = field(default_factory=list)
     withdrawn: list[str] = field(default_factory=list)
@@ -45,7 +49,8 @@ class Delivery:
 class StoredTable:
     """A table at ``path`` that changes by whole writes.
 
-    With a ``key``, rows written later supersede all earlier rows that have the same key.
+    With a ``key``, rows written later supersede all earlier rows that have the same key. Readers need
+    only the path: the manifest records the key, the format and the schema.
     """
 
     def __init__(
@@ -83,10 +88,15 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return self._read(self._manifest())
 
-    def watch(self) -> DataFrame:
-        """A stream of all rows written to the table. Rewritten and retried rows come again."""
-        schema = self.read().schema
-        return self.spark.readStream.schema(schema).format(self._file_format).load(self._data).drop(_PART)
+    def stream_writes(self) -> DataFrame:
+        """A stream with one row for each completed write. A stream of the data files would see stopped ones too."""
+        reader = self.spark.readStream.schema("parts array<int>").option("maxFilesPerTrigger", _WRITES_PER_BATCH)
+        return reader.json(f"{self.path}/manifests").select(F.element_at("parts", -1).alias(_PART))
+
+    def rows_written(self, writes: DataFrame) -> DataFrame:
+        """The rows that one batch of :meth:`stream_writes` brought, whatever became of them later."""
+        parts = sorted(write[_PART] for write in writes.collect())
+        return self._read(replace(self._manifest(), parts=parts, key=[], withdrawn=[]))
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows. Columns that the table lacks are added to it, and are null in earlier rows."""
@@ -136,13 +146,13 @@ class StoredTable:
         schema = StructType.fromJson(manifest.schema)
         columns = [F.col(f"`{name}`") for name in schema.names]
         reader = self.spark.read.schema(schema.add(_PART, "integer")).option("basePath", self._data)
-        rows = reader.load([f"{self._data}/{_PART}={part}" for part in manifest.parts], self._file_format)
+        rows = reader.load([f"{self._data}/{_PART}={part}" for part in manifest.parts], manifest.file_format)
         for condition in manifest.withdrawn:
             rows = rows.where(f"({condition}) IS NOT TRUE")
-        if self.key and len(manifest.parts) > 1:
+        if manifest.key and len(manifest.parts) > 1:
             updates = rows.where(F.col(_PART) > manifest.parts[0])
-            newest = updates.groupBy(*self.key).agg(F.max(_PART).alias("newest_part"))
-            rows = join_on(rows, newest, self.key, "left").where(f"newest_part IS NULL OR newest_part = {_PART}")
+            newest = updates.groupBy(*manifest.key).agg(F.max(_PART).alias("newest_part"))
+            rows = join_on(rows, newest, manifest.key, "left").where(f"newest_part IS NULL OR newest_part = {_PART}")
         return rows.select(columns)
 
     def _write(self, rows: DataFrame, manifest: _Manifest, delivery: Delivery | None) -> None:
@@ -155,10 +165,14 @@ class StoredTable:
         rows.write.save(f"{self._data}/{_PART}={part}", self._file_format, partitionBy=self._partition_by)
 
         manifest.version += 1
+        manifest.file_format, manifest.key = self._file_format, self.key
         manifest.schema = schema.jsonValue()
         manifest.parts.append(part)
         if delivery is not None:
             manifest.applied[delivery.source] = delivery.number
+        self._publish(manifest)
+
+    def _publish(self, manifest: _Manifest) -> None:
         self._manifests.create()
         self._manifests.write(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
 

@@ -1,8 +1,12 @@
-"""The input tables of a data folder, one ``<name>.parquet`` file or directory each."""
+"""The input tables. A data folder holds one ``<name>.parquet`` file or directory for each."""
+
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybox.session import spread
+from tallybox.sources.files import ANY_FILE_AGE
+from tallybox.sources.stored import StoredTable
 from tallybox.vocabulary import AMOUNT, MAPPING_COLUMNS
 
 PARSED_EQUATION = (
@@ -35,6 +39,13 @@ SCHEMAS = {
 # Equation lists head their columns in the plural; everywhere else they are singular.
 EQUATION_HEADERS = {"aggregate_names": "aggregate_name", "equations": "equation"}
 
+CATALOG_PREFIX = "table:"
+
+# What a streaming job follows: a stream of rows, or the writes to a stored table.
+Feed = DataFrame | StoredTable
+
+_FILES_PER_BATCH = 1000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table under its declared schema."""
@@ -53,8 +64,31 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> Feed:
     """Read one input table as a stream that takes in files as they are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # A stream cannot be pointed at a single file, but it can at a glob that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").withColumnsRenamed(EQUATION_HEADERS)
+    return open_stream(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def open_table(spark: SparkSession, location: str) -> DataFrame:
+    """Read ``table:NAME`` from the catalog, a table that a job has stored, or Parquet files."""
+    if location.startswith(CATALOG_PREFIX):
+        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+    elif (stored := StoredTable(spark, location)).exists():
+        rows = stored.read()
+    else:
+        rows = spark.read.parquet(location)
+    return rows.withColumnsRenamed(EQUATION_HEADERS)
+
+
+def open_stream(spark: SparkSession, location: str, name: str) -> Feed:
+    """:func:`open_table` for a streaming job. Parquet files must have the schema of the input table ``name``."""
+    reader = spark.readStream.options(maxFilesPerTrigger=_FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
+    if location.startswith(CATALOG_PREFIX):
+        rows = reader.table(location.removeprefix(CATALOG_PREFIX))
+    elif (stored := StoredTable(spark, location)).exists():
+        return stored
+    else:
+        # A stream cannot be pointed at a single file, but it can at a glob that matches one.
+        folder, last = posixpath.split(location.rstrip("/"))
+        rows = reader.schema(SCHEMAS[name]).parquet(posixpath.join(folder, f"{{{last}}}"))
+    return rows.withColumnsRenamed(EQUATION_HEADERS)

@@ -5,7 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybox.sources.stored import Delivery
+from tallybox.jobs.intake import accepted_only
+from tallybox.sources.stored import Delivery, StoredTable
+from tallybox.sources.tables import Feed
 
 
 class StreamJob(ABC):
@@ -29,13 +31,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has made of all batches so far."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, feed: Feed, interval: str | None = None) -> StreamingQuery:
         """Start the job: for good, with an ``interval`` such as ``1 minute``, or else until it has caught up."""
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, Delivery("stream", number)))
+        is_stored = isinstance(feed, StoredTable)
+
+        def take(batch: DataFrame, number: int) -> None:
+            self.apply(accepted_only(feed.rows_written(batch)) if is_stored else batch, Delivery("stream", number))
+
+        writer = (feed.stream_writes() if is_stored else feed).writeStream.foreachBatch(take)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, feed: Feed) -> DataFrame:
         """Take in all that has arrived since the last run, and return the :meth:`result`."""
-        self.start(stream).awaitTermination()
-        return self.result()
+        self.start(feed).awaitTermination()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # No file has ever arrived, so no batch has made the tables yet.
+            self.apply(self.spark.createDataFrame([], feed.schema), Delivery("empty start"))
+            return self.result()

@@ -35,7 +35,8 @@ class LiveEquations(StreamJob):
 
 def _newest_and_count(records: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*RECORD_ORDER, "equation")).alias("newest")
-    return records.groupBy(NAME).agg(newest, F.sum("n_records").alias("n_records")).select(NAME, "newest.*", "n_records")
+    names = records.groupBy(NAME).agg(newest, F.sum("n_records").alias("n_records"))
+    return names.select(NAME, "newest.*", "n_records")
 
 
 class LiveScripts(StreamJob):

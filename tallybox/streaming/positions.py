@@ -15,7 +15,7 @@ class LiveValues(StreamJob):
 
     def __init__(self, aggregates: DataFrame, mapping: DataFrame, output: str):
         super().__init__(mapping.sparkSession, output)
-        self._selection = Selection(aggregates, mapping)
+        self._selection = Selection.of(aggregates, mapping)
         self._values = RunningValues(self.spark, f"{output}/values")
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallybox.session import build_session
+from tallybox.sources.tables import read_table
 from tests.support import awkward
 from tests.support.build import write_table
 
@@ -24,10 +25,14 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.master": "local[4]",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -45,6 +50,30 @@ def awkward_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def table(spark, awkward_dir):
+    """Reads one of the awkward tables."""
+    return lambda name: read_table(spark, awkward_dir, name)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes settings of the session for the length of one test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -53,6 +82,11 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
 @pytest.fixture
 def data_dir(request):
     if request.param in ("awkward", "empty"):

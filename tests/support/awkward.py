@@ -64,7 +64,7 @@ EQUATIONS = [
     ("middling", "W1 + W2 + W3 + W4"),
     ("nearly", "W1 + W2 + W3 + W9"),
     ("context", "[ CountryGroup: ZONE14(A1 + A2) ]"),
-    ('a/b, "c" 5%', "A1 + A2"),
+    ('a/b, "c" 5%', "A1\u00a0+\u00a0A2"),
     ("withdrawn", "A1"),
     ("withdrawn", None),
     ("empty", ""),
@@ -76,7 +76,7 @@ EQUATIONS = [
     ("reversed", ") A1 ("),
     ("crossed", "[(A1])"),
     ("hollow", "A1 + ()"),
-    ("newline", "A1 + A2 "),
+    ("newline", "A1 + A2\u2028"),
     ("chain1", "chain2 + chain3 + A1"),
     ("chain2", "HSBB chain3 + A2"),
     ("chain3", "chain4 + A3 + minus1"),
@@ -108,7 +108,11 @@ EQUATIONS = [
 
 def _positions():
     chance = random.Random(7)
-    off_mapping = [box("A1", mcy="k1", cud="gbp"), box("a1", mcy="k1 (loans)", cud="eur"), box("A2", mcy="k2", mcb=None)]
+    off_mapping = [
+        box("A1", mcy="k1", cud="gbp"),
+        box("a1", mcy="k1 (loans)", cud="eur"),
+        box("A2", mcy="k2", mcb=None),
+    ]
     mixed = [box("W1", table_c=f"S{n % 2}", mcy=f"m{n % 9}", cps=f"c{n % 6}", cud=f"u{n % 5}") for n in range(60)]
     rows = [
         position(
@@ -128,11 +132,15 @@ def _positions():
 
 FORMS = [
     form_file("a.xml", moment(1), form_text("A", "1.1", MAPPING[:10] + [{"boxc": "", "note": "no box"}, {}])),
-    form_file("a copy.xml", moment(1), form_text("A", "1.1", [{**MAPPING[0], "note": 'a,"b"\nc', "row_no": "9"}, *MAPPING[2:9]])),
+    form_file(
+        "a copy.xml",
+        moment(1),
+        form_text("A", "1.1", [{**MAPPING[0], "note": 'a,"b"\nc', "row_no": "9"}, *MAPPING[2:9]]),
+    ),
     form_file(
         "_a:2.xml",
         moment(7),
-        '﻿<?xml version="1.0" encoding="UTF-8"?>'
+        '\ufeff<?xml version="1.0" encoding="UTF-8"?>'
         + form_text(
             "A",
             "1.10",
@@ -154,9 +162,37 @@ FORMS = [
 ]
 
 UPLOADS = [
-    upload("1.csv", moment(1), "new,A5", '"a, ""b""",A1 + A3', ",A1", "short", "long,A6,surplus", " \t", " x , A2 ", '"",""'),
-    upload("2.csv", moment(1), "A1 + A2,x,new\r", "\r", "A1 - A2,,minus\r", "Gone1,,lost", header="﻿equations,note,aggregate_names\r"),
-    upload("0.csv", moment(2), "pair,A3", "flip,A1", "flip,A1 / A2", "deep,(A1 + 2) * 3", "bad,A1 +", header='\n"aggregate_names","equations"'),
+    upload(
+        "1.csv",
+        moment(1),
+        "new,A5",
+        '"a, ""b""",A1 + A3',
+        ",A1",
+        "short",
+        "long,A6,surplus",
+        " \t",
+        " x , A2 ",
+        '"",""',
+    ),
+    upload(
+        "2.csv",
+        moment(1),
+        "A1 + A2,x,new\r",
+        "\r",
+        "A1 - A2,,minus\r",
+        "Gone1,,lost",
+        header="\ufeffequations,note,aggregate_names\r",
+    ),
+    upload(
+        "0.csv",
+        moment(2),
+        "pair,A3",
+        "flip,A1",
+        "flip,A1 / A2",
+        "deep,(A1 + 2) * 3",
+        "bad,A1 +",
+        header='\n"aggregate_names","equations"',
+    ),
     upload("wrong.csv", moment(3), "new,A1", header="aggregate_names, equations"),
     upload("_empty.csv", moment(3), header=""),
     upload("header only.csv", moment(3)),
@@ -170,7 +206,12 @@ REGISTRY = [
     entry(3, "Pair", "A1", SUM_WHERE + "(table_c = 'T1') AND (mcy = 'k1') AND (cps = 'x0');"),
     entry(4, "Pair", "A1 + A2", None),
     entry(5, "hsbb", "A3", SUM_WHERE + f"(mcy = \"{_QUOTED_LABEL}\") AND (mcb IS NULL OR MCB = 'None');"),
-    entry(6, "nulls", "A6", "SELECT\tSUM ( sum_numeric_position )FROM box_positions WHERE(boxc='A6'OR boxc IS\nNULL)AND(z='x0') ;"),
+    entry(
+        6,
+        "nulls",
+        "A6",
+        "SELECT\tSUM ( sum_numeric_position )FROM box_positions WHERE(boxc='A6'OR boxc IS\nNULL)AND(z='x0') ;",
+    ),
     entry(7, "twice", "A1 + A2", SUM_WHERE + "(boxc = 'A1' OR boxc = 'A2') AND (boxc = 'A2');"),
     entry(8, "never", "A1", SUM_WHERE + "(boxc = 'A1') AND (mcb = 'x0') AND (mcb IS NULL);"),
     entry(9, "../up", None, SUM_WHERE + "(mcy = '' OR mcy = 'NULL' OR mcy IS NULL);"),
@@ -191,11 +232,26 @@ REGISTRY = [
 
 _LOOKUP = "SELECT * FROM box_mapping WHERE boxc IN "
 REPLIES = [
-    reply(1, "lookup", [("a", "A1 + A2"), ("b", "A3"), (None, None)], f"```{_LOOKUP}('A1', 'A2','A1');\n{_LOOKUP}('a3');```"),
-    reply(2, "lookup", [("a", "A1"), ("b", "A2")], f"I SELECT these: {_LOOKUP}('A1');SELECT*FROM box_mapping\nWHERE boxc IN('it''s' , '') ;"),
+    reply(
+        1,
+        "lookup",
+        [("a", "A1 + A2"), ("b", "A3"), (None, None)],
+        f"```{_LOOKUP}('A1', 'A2','A1');\n{_LOOKUP}('a3');```",
+    ),
+    reply(
+        2,
+        "lookup",
+        [("a", "A1"), ("b", "A2")],
+        f"I SELECT these: {_LOOKUP}('A1');SELECT*FROM box_mapping\nWHERE boxc IN('it''s' , '') ;",
+    ),
     reply(3, "lookup", [("a", "A1"), ("a", "A1")], f"{_LOOKUP}(); {_LOOKUP}(\"A1\"); {_LOOKUP}('A1');"),
     reply(4, "lookup", [("a", "A1")], None),
-    reply(5, "final", [("pair", "A1"), ("b", None), ("c", "A11")], "SELECT * FROM (SELECT * FROM t) 'A1';SELECT 1; SELECT *\n';' select * x;"),
+    reply(
+        5,
+        "final",
+        [("pair", "A1"), ("b", None), ("c", "A11")],
+        "SELECT * FROM (SELECT * FROM t) 'A1';SELECT 1; SELECT *\n';' select * x;",
+    ),
     reply(6, "final", [], "SELECT * FROM t;"),
     reply(7, "final", [(None, "A1")], "Sorry. SELECT * FROM t"),
     reply(8, "other", [("a", "A1")], "SELECT 'A11';"),

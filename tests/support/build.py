@@ -53,18 +53,22 @@ def parsed(equation):
 
 def entry(entry_id, name, equation, script):
     """A registry entry."""
-    return {"entry_id": entry_id, "aggregate_name": name, "equation": equation and parsed(equation), "sql_query": script}
+    stored = equation and parsed(equation)
+    return {"entry_id": entry_id, "aggregate_name": name, "equation": stored, "sql_query": script}
 
 
 def reply(reply_id, stage, pairs, text):
     """A reply to some (name, equation) pairs."""
     entries = [{"aggregate_name": name, "equation": equation} for name, equation in pairs]
-    return {"reply_id": reply_id, "stage": stage, "replied_at": moment(1 + reply_id % 2), "entries": entries, "reply": text}
+    replied_at = moment(1 + reply_id % 2)
+    return {"reply_id": reply_id, "stage": stage, "replied_at": replied_at, "entries": entries, "reply": text}
 
 
 def form_text(name, version, boxes, tag="mapping", extra=""):
-    elements = [" ".join(f"{key}={quoteattr(value)}" for key, value in row.items() if value is not None) for row in boxes]
-    children = "".join(f"<boxCodeMapping {attributes}/>" for attributes in elements)
+    def attributes(row):
+        return " ".join(f"{key}={quoteattr(value)}" for key, value in row.items() if value is not None)
+
+    children = "".join(f"<boxCodeMapping {attributes(row)}/>" for row in boxes)
     return f"<{tag} formName={quoteattr(name)} version={quoteattr(version)}>{children}{extra}</{tag}>"
 
 

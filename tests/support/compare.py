@@ -1,6 +1,8 @@
 """Comparing results without regard to the order of rows."""
 
+import contextlib
 import datetime
+import io
 import math
 from decimal import Decimal
 from pathlib import Path
@@ -61,3 +63,11 @@ def assert_same_rows(actual, expected):
     for found, wanted in zip(_ordered(actual), _ordered(expected), strict=False):
         assert all(_agree(found[name], wanted[name]) for name in wanted), f"\nfound  {found}\nwanted {wanted}"
     assert len(actual) == len(expected)
+
+
+def executed_plan(frame):
+    """The physical plan that Spark ended up with after computing the rows."""
+    frame.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]

@@ -94,7 +94,8 @@ def medium_factors(equation):
     factors = []
     for operator, operand in parse(equation) or []:
         opening, group, inner = ("(", None, [("+", operand)]) if isinstance(operand, str) else operand
-        if opening != "(" or any(sign in "*/" or not isinstance(code, str) or code[0].isdigit() for sign, code in inner):
+        is_sum = all(sign in "+-" and isinstance(code, str) and not code[0].isdigit() for sign, code in inner)
+        if opening != "(" or not is_sum:
             return None
         factors.append((operator, group, inner))
     return factors or None
@@ -126,7 +127,8 @@ class Books:
 
     def __init__(self, data_dir, mapping=None):
         self.positions = table_rows(data_dir, "box_positions")
-        self._mapping = grouped(table_rows(data_dir, "box_mapping") if mapping is None else mapping, lambda row: row["boxc"])
+        mapping_rows = table_rows(data_dir, "box_mapping") if mapping is None else mapping
+        self._mapping = grouped(mapping_rows, lambda row: row["boxc"])
         by_signature = grouped(self.positions, lambda row: tuple(bare(row[name]) for name in TEMPLATE))
         self._by_sheet = grouped(by_signature.items(), lambda item: item[0][0])
         self._members = {(row["group_name"], row["country"]) for row in table_rows(data_dir, "country_groups")}
@@ -256,5 +258,6 @@ def aggregate_families(data_dir):
             family |= newest
             newest = {other for name in newest for box in boxes[name] for _, other in users[box]} - family
         left -= family
-        shared = {"family": min(family), "n_aggregates": len(family), "n_boxes": len(set().union(*map(boxes.get, family)))}
+        used = set().union(*map(boxes.get, family))
+        shared = {"family": min(family), "n_aggregates": len(family), "n_boxes": len(used)}
         yield from ({"aggregate_name": name, **shared} for name in family)

@@ -4,11 +4,12 @@ import csv
 import datetime
 import json
 import re
+from decimal import Decimal
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 from tests.support.compare import table_rows
-from tests.support.plain_equations import TEMPLATE, Books, bare, codes_of, grouped, is_medium, simple
+from tests.support.plain_equations import TEMPLATE, Books, amount_of, bare, codes_of, grouped, is_medium, simple
 
 COLUMNS = ("boxc", "table_c", "row_map", "col", "z", "met", "cud", "tya", "mcy", "bas", "cps", "rcp", "rpr", "mcb")
 SELECT_SUM = "SELECT SUM(sum_numeric_position)"
@@ -16,7 +17,7 @@ SELECT_SUM = "SELECT SUM(sum_numeric_position)"
 
 def load_equation_files(data_dir):
     for file in sorted(table_rows(data_dir, "equation_files"), key=lambda row: (row["uploaded_at"], row["file_name"])):
-        lines = file["content"].removeprefix("﻿").replace("\r\n", "\n").split("\n")
+        lines = file["content"].removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
         header, *records = list(csv.reader(line for line in lines if line.strip(" \t\r"))) or [[]]
         found = [(0, None, None, "BAD_HEADER")]
         if {"aggregate_names", "equations"} <= set(header):
@@ -24,7 +25,8 @@ def load_equation_files(data_dir):
             for number, fields in enumerate(records, 1):
                 padded = fields + [""] * len(header)
                 name, equation = (padded[header.index(title)] or None for title in ("aggregate_names", "equations"))
-                found.append((number, name, equation, "OK" if name and equation else "NO_EQUATION" if name else "NO_NAME"))
+                status = "OK" if name and equation else "NO_EQUATION" if name else "NO_NAME"
+                found.append((number, name, equation, status))
         for values in found:
             described = dict(zip(("record_no", "aggregate_name", "equation", "status"), values, strict=True))
             yield {"file_name": file["file_name"], **described}
@@ -80,7 +82,7 @@ def _form_files(data_dir):
         except ExpatError:
             continue
         if file["named_right"] and root.hasAttribute("formName") and root.hasAttribute("version"):
-            file |= {"name": root.getAttribute("formName"), "version": root.getAttribute("version"), "tag": root.tagName}
+            file.update(name=root.getAttribute("formName"), version=root.getAttribute("version"), tag=root.tagName)
             file["form_key"] = "Form_{name}_{version}-{tag}".format(**file)
             children = [child for child in root.childNodes if child.nodeName == "boxCodeMapping"]
             file["elements"] = [dict(child.attributes.items()) for child in children]
@@ -162,6 +164,15 @@ def mapping_change_impact(data_dir):
             yield {"aggregate_name": name, "dimension": column, "bare_value": value, "change": change}
 
 
+def mapping_change_effect(data_dir):
+    books = Books(data_dir), Books(data_dir, merge_forms_into_mapping(data_dir))
+    for name, equation in simple(data_dir).items():
+        amounts = [amount_of(under.matching(codes_of(equation), equation)) for under in books]
+        before, after = (Decimal(int(amount * 100)) / 100 for amount in amounts)
+        if before != after:
+            yield {"aggregate_name": name, "total_before": before, "total_after": after, "difference": after - before}
+
+
 def form_version_diff(data_dir):
     def definition(rows, spelling):
         return {tuple(map(spelling, row.values())) for row in rows}
@@ -176,7 +187,8 @@ def form_version_diff(data_dir):
                     continue
                 else:
                     change = "RELABELLED" if definition(old[box], bare) == definition(new[box], bare) else "RECODED"
-                yield {"form_key": newer["form_key"], "boxc": box, "previous_version": older["version"], "change": change}
+                changed = {"form_key": newer["form_key"], "boxc": box}
+                yield {**changed, "previous_version": older["version"], "change": change}
 
 
 def form_attribute_inventory(data_dir):

@@ -36,6 +36,7 @@ STATED_IN_SQL = {
     mapping.mapping_conflicts: mapping_sql.MAPPING_CONFLICTS,
     mapping.indistinct_boxes: mapping_sql.INDISTINCT_BOXES,
     mapping.box_usage: mapping_sql.BOX_USAGE,
+    mapping.propose_box_mappings: mapping_sql.PROPOSED_MAPPING_ROWS,
     positions.build_position_report: positions_sql.POSITION_REPORT,
     positions.validate_positions: positions_sql.POSITION_PROBLEMS,
     scripts.render_lookup_statements: scripts_sql.LOOKUP_STATEMENTS,
@@ -79,6 +80,7 @@ STATED_IN_PYTHON = {
     mapping.form_version_diff: plain_files.form_version_diff,
     mapping.form_attribute_inventory: plain_files.form_attribute_inventory,
     mapping.mapping_change_impact: plain_files.mapping_change_impact,
+    mapping.mapping_change_effect: plain_files.mapping_change_effect,
     mapping.merge_forms_into_mapping: plain_files.merge_forms_into_mapping,
     scripts.append_entry_batches: plain_files.append_entry_batches,
     streams.stream_equation_uploads: plain_files.stream_equation_uploads,
