@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallybox.cli.commands import COMMANDS
 from tallybox.cli.inputs import TABLE_OPTIONS, Inputs, UsageError
 from tallybox.operators.adhoc import MediumEquationError
+from tallybox.sources.tables import CATALOG_PREFIX
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -27,7 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
-    if options.save:
+    if options.save.startswith(CATALOG_PREFIX):
+        result.write.saveAsTable(options.save.removeprefix(CATALOG_PREFIX), options.format)
+    elif options.save:
         result.write.save(options.save, options.format)
     elif options.rows:
         result.show(options.rows, truncate=options.width)
@@ -40,7 +43,7 @@ def _shared_options() -> argparse.ArgumentParser:
     for table, option in TABLE_OPTIONS.items():
         inputs.add_argument(option, dest=table, metavar="TABLE", help=f"in the place of {table}.parquet")
     result = shared.add_argument_group("result")
-    result.add_argument("--save", metavar="FOLDER", help="write all of the result to a new folder, not to the screen")
+    result.add_argument("--save", default="", metavar="TARGET", help="write all rows to a new folder or table:NAME")
     result.add_argument("--format", choices=["parquet", "orc", "json"], default="parquet", help="of the saved files")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show (default: 20)")
     result.add_argument("--width", type=int, default=60, help="how much of a value to show, 0 for all (default: 60)")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybox.functions.text import ColumnOrName
 from tallybox.session import checkpoint
+from tallybox.sizing import broadcast_if_small
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,6 +21,23 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, keys: list[str], partners_per_task: int) -> DataFrame:
+    """An inner join in which the ``partners`` of a crowded key are dealt out to several tasks. Reads them twice.
+
+    Adaptive execution splits a partition by its bytes, and overlooks one that is small but makes many pairs.
+    """
+    shares = partners.groupBy(keys).agg(F.ceil(F.count("*") / partners_per_task).alias("_n_salts"))
+    crowded = broadcast_if_small(shares.where("_n_salts > 1"))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(crowded, keys, "left").withColumn("_salt", salt).drop("_n_salts")
+
+    copies = salted(rows, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    dealt = salted(partners, F.pmod(F.xxhash64(*partners.columns), n_salts))
+    return copies.join(dealt.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], by: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallybox.operators.filters import filter_columns
-from tallybox.session import checkpoint, join_hint, row_bytes
+from tallybox.operators.keyed import salted_join
+from tallybox.session import checkpoint
+from tallybox.sizing import may_broadcast, row_bytes
 from tallybox.vocabulary import BOX, DIMENSIONS, SHEET, TEMPLATE_DIMENSIONS
 
 Route = tuple[str, ...]
@@ -31,12 +33,15 @@ MAX_FILTERS_PER_KEY = 1000
 # The most join keys that a filter may spend on each value of its route's first column.
 KEYS_PER_VALUE = 16
 
+_JOIN_KEY = ["_hash", "_route"]
+
 
 class Matcher:
     """Filters that were computed and measured once, ready to meet any number of positions.
 
     They take the coarse routes unless that crowds some key, and the fine ones otherwise. They are
-    broadcast if they were measured to be small, and shuffled with the positions otherwise.
+    broadcast if they were measured to be small. Otherwise they are shuffled with the positions, and
+    the keys that are still crowded are salted.
     """
 
     def __init__(self, filters: DataFrame):
@@ -48,7 +53,8 @@ class Matcher:
         if self.is_crowded:
             routes, parts, load = self._routed(stored, FINE_ROUTES)
         self._routes_taken = {index: routes[index] for index in sorted(load.routes) or [0]}
-        self._parts = parts.hint(join_hint(filters.sparkSession, load.n_bytes))
+        self._parts = parts
+        self._is_small = may_broadcast(filters.sparkSession, load.n_bytes)
 
     def match(self, rows: DataFrame, detailed: bool = False) -> DataFrame:
         """Each pair of a filter and a row that passes it, once, with the other columns of both.
@@ -61,7 +67,8 @@ class Matcher:
         # The hash leads the join keys because Spark sorts numbers much faster than structs.
         hashed = rows.withColumn("_signature_hash", F.xxhash64("signature"))
         keys = ["_signature_hash", "signature"]
-        return hashed.join(self._passing(hashed.select(keys).distinct()), keys).drop("_signature_hash")
+        passing = checkpoint(self._passing(hashed.select(keys).distinct()))
+        return salted_join(hashed, passing, keys, MAX_FILTERS_PER_KEY).drop("_signature_hash")
 
     def _passing(self, rows: DataFrame) -> DataFrame:
         keys = [
@@ -69,14 +76,21 @@ class Matcher:
             for index, route in self._routes_taken.items()
         ]
         tests = [f"array_contains(allowed.{column}, signature.{column}) IS NOT FALSE" for column in self._columns]
-        candidates = rows.selectExpr("*", f"inline(array({', '.join(keys)}))").join(self._parts, ["_hash", "_route"])
-        return candidates.where(" AND ".join(tests)).drop("_hash", "_route", "allowed")
+        candidates = self._with_parts(rows.selectExpr("*", f"inline(array({', '.join(keys)}))"))
+        return candidates.where(" AND ".join(tests)).drop(*_JOIN_KEY, "allowed")
+
+    def _with_parts(self, keyed_rows: DataFrame) -> DataFrame:
+        if self._is_small:
+            return keyed_rows.join(F.broadcast(self._parts), _JOIN_KEY)
+        if self.is_crowded:
+            return salted_join(keyed_rows, self._parts, _JOIN_KEY, MAX_FILTERS_PER_KEY)
+        return keyed_rows.join(self._parts.hint("merge"), _JOIN_KEY)
 
     def _routed(self, filters: DataFrame, offered: Sequence[Route]) -> tuple[list[Route], DataFrame, Row]:
         """The usable routes, the filters' parts on them, and a summary of the load that these put on a join."""
         routes = [route for route in offered if set(route) <= set(self._columns)]
         parts = _split(filters, routes)
-        keys = parts.groupBy("_route", "_hash").agg(F.count("*").alias("n"), F.sum(row_bytes(parts)).alias("bytes"))
+        keys = parts.groupBy(_JOIN_KEY).agg(F.count("*").alias("n"), F.sum(row_bytes(parts)).alias("bytes"))
         load = keys.selectExpr(
             "coalesce(max(n), 0) AS most_filters", "coalesce(sum(bytes), 0) AS n_bytes", "collect_set(_route) AS routes"
         )

@@ -9,7 +9,7 @@ from tallybox.functions.dates import utc_date
 from tallybox.functions.text import bare_value
 from tallybox.operators.filters import FULL_BARE, box_signatures
 from tallybox.operators.keyed import join_on
-from tallybox.session import broadcast_if_small
+from tallybox.sizing import broadcast_if_small
 from tallybox.vocabulary import AMOUNT, BOX, DIMENSIONS, MONEY, PERIOD, REPORT_COLUMNS, TEMPLATE_DIMENSIONS
 
 # Distinct counts are sketched in 2 ** 14 registers, for a standard error of 0.8%.

@@ -4,7 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybox.session import spread
+from tallybox.sizing import spread
 from tallybox.sources.files import ANY_FILE_AGE
 from tallybox.sources.stored import StoredTable
 from tallybox.vocabulary import AMOUNT, MAPPING_COLUMNS

@@ -7,7 +7,8 @@ from tallybox.functions.equations import category, is_medium
 from tallybox.operators.equations import last_given, with_codes
 from tallybox.operators.keyed import latest
 from tallybox.operators.rendering import with_sum_scripts
-from tallybox.session import checkpoint, spread
+from tallybox.session import checkpoint
+from tallybox.sizing import spread
 from tallybox.sources.equation_csv import RECORD_ORDER, equation_records
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.streaming.base import StreamJob

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybox.operators.forms import newest_of_each_form
-from tallybox.session import checkpoint, spread
+from tallybox.session import checkpoint
+from tallybox.sizing import spread
 from tallybox.sources.form_xml import form_rows, parse_forms, unusable, usable
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.streaming.base import StreamJob

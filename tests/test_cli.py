@@ -45,7 +45,8 @@ def test_from_folders_of_files_to_values_and_notebooks(spark, run, tmp_path):
 
 def test_queries_are_listed_and_run_by_name(run, awkward_dir):
     assert [line.split()[0] for line in run("list-queries").splitlines()] == list(QUERIES)
-    assert "summation" in run(f"query parse_equations --data {awkward_dir}")
+    run(f"query parse_equations --data {awkward_dir} --save table:parsed")
+    assert "summation" in run("show table:parsed")
 
 
 def test_an_equation_is_answered_with_its_statement(run, awkward_dir):

@@ -3,12 +3,13 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallybox.operators.keyed import in_sequence, join_on
+from tallybox.operators.keyed import in_sequence, join_on, salted_join
 from tests.support.compare import executed_plan, tuples_of
 
 
 def _skewed(spark, n_rows):
-    return spark.range(0, n_rows, 1, 8).selectExpr("id", "IF(id % 2 = 0, NULL, id % 101) AS key", "md5(string(id)) text")
+    ids = spark.range(0, n_rows, 1, 8)
+    return ids.selectExpr("id", "IF(id % 2 = 0, NULL, id % 101) AS key", "md5(string(id)) AS text")
 
 
 def test_a_hot_key_is_split_even_when_it_is_null_and_meets_its_own_summary(spark, settings):
@@ -27,6 +28,16 @@ def test_a_hot_key_is_split_even_when_it_is_null_and_meets_its_own_summary(spark
     assert joined.where("key IS NULL AND count = 5000").count() == 5000
 
 
+def test_the_pairs_of_a_crowded_key_are_all_made_and_are_shared_by_all_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(20).selectExpr("id AS row_no", "IF(id < 10, 0, id) AS key")
+    partners = spark.range(1000).selectExpr("id AS partner_no", "IF(id < 15, id, 0) AS key")
+    pairs = salted_join(rows, partners, ["key"], partners_per_task=10)
+    assert tuples_of(pairs) == tuples_of(rows.join(partners, "key"))
+    per_task = [count for _, count in tuples_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
 def test_a_sequence_cut_into_slices_equals_a_plain_window(spark, settings):
     settings({"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = _skewed(spark, 600)

@@ -8,7 +8,7 @@ from tallybox.operators import matching
 from tallybox.operators.filters import FULL, TEMPLATE
 from tallybox.operators.matching import Matcher
 from tallybox.plans import positions, positions_sql, scripts, scripts_sql, values, values_sql
-from tallybox.session import BROADCAST_LIMIT
+from tallybox.sizing import BROADCAST_LIMIT
 from tests.support.compare import assert_same_rows, executed_plan, rows_of, sql_rows, tuples_of
 
 

@@ -1,5 +1,7 @@
 """Every query with an exact result, against DuckDB or a plain Python version, on whole data folders."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallybox.plans import (
@@ -91,11 +93,20 @@ STATED_IN_PYTHON = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The coming rows of each selected query. Small Spark jobs mostly wait, so several run at a time."""
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {query: pool.submit(lambda run: rows_of(run(spark, data_dir)), query) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_agrees_with_sql(spark, data_dir, query):
-    assert_same_rows(rows_of(query(spark, data_dir)), sql_rows(data_dir, STATED_IN_SQL[query]))
+def test_query_agrees_with_sql(runs, data_dir, query):
+    assert_same_rows(runs[query].result(), sql_rows(data_dir, STATED_IN_SQL[query]))
 
 
 @pytest.mark.parametrize("query", STATED_IN_PYTHON)
-def test_query_agrees_with_plain_python(spark, data_dir, query):
-    assert_same_rows(rows_of(query(spark, data_dir)), list(STATED_IN_PYTHON[query](data_dir)))
+def test_query_agrees_with_plain_python(runs, data_dir, query):
+    assert_same_rows(runs[query].result(), list(STATED_IN_PYTHON[query](data_dir)))

@@ -98,4 +98,5 @@ def test_notebooks_follow_a_stored_registry_and_ignore_an_append_that_was_stoppe
 
 
 def test_a_job_that_has_seen_no_file_has_an_empty_result(spark, tmp_path):
-    assert LiveEquations(spark, tmp_path / "out").catch_up(stream_uploads(spark, lay_out(tmp_path / "in", []))).isEmpty()
+    uploads = stream_uploads(spark, lay_out(tmp_path / "in", []))
+    assert LiveEquations(spark, tmp_path / "out").catch_up(uploads).isEmpty()
