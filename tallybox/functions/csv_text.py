@@ -7,17 +7,16 @@ of its own and its order matters, so its lines are split with these expressions
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybox.functions.text import ColumnOrName, empty_as_null, find_all, quoted_pattern, unquoted
+from tallybox.functions.text import empty_as_null, find_all, quoted_pattern, unquoted
 
 _QUOTED = quoted_pattern('"')
 
 
-def csv_fields(record: ColumnOrName) -> Column:
-    """The fields of one record as they are written, quotes included."""
-    return find_all(F.concat(record, F.lit(",")), f"({_QUOTED}|[^,]*+),", 1)
+def csv_values(record: Column) -> Column:
+    """The fields of one record without their quoting; an empty one is null."""
 
+    def value(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.endswith('"')
+        return empty_as_null(F.when(is_quoted, unquoted(field)).otherwise(field))
 
-def csv_value(field: Column) -> Column:
-    """What a field stands for: its text without the quoting, or null if that is empty."""
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return empty_as_null(F.when(is_quoted, unquoted(field)).otherwise(field))
+    return F.transform(find_all(F.concat(record, F.lit(",")), f"({_QUOTED}|[^,]*+),", 1), value)

@@ -1,16 +1,22 @@
 """Answering a single equation that somebody types in."""
 
+import functools
+import operator
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.functions.equations import MEDIUM_PATTERN, marker_of, scope_admits
+from tallybox.functions.text import NULL_MARK
 from tallybox.operators.equations import with_codes
 from tallybox.operators.filters import TEMPLATE, Signature, pooled
 from tallybox.operators.rendering import with_template_scripts
 from tallybox.operators.simple import sum_positions
-from tallybox.vocabulary import BOX, MONEY, NAME
+from tallybox.vocabulary import BOX, MONEY, NAME, SHEET
+
+# With more sheets than this, hardly any part of a file could be skipped.
+_MAX_PUSHED_SHEETS = 50
 
 
 class MediumEquationError(ValueError):
@@ -42,9 +48,17 @@ def equation_value(equation: str, mapping: DataFrame, positions: DataFrame) -> D
     passes = scope_admits(F.lit(typed.scope), marker_of(F.col("bank_group")))
     for column in TEMPLATE.columns:
         passes &= signature[column].isin(allowed[column])
-    return sum_positions(positions.where(passes)).select(
+    return sum_positions(positions.where(_may_be_on(allowed[SHEET]) & passes)).select(
         F.lit(equation).alias("equation"),
         F.lit(len(allowed[BOX])).alias("n_mapped"),
         "n_positions",
         F.col("total").cast(MONEY),
     )
+
+
+def _may_be_on(sheets: list[str]) -> Column:
+    """A loose test of the sheet. Unlike a test of its bare value, it lets Parquet skip whole row groups."""
+    if len(sheets) > _MAX_PUSHED_SHEETS:
+        return F.lit(True)
+    tests = [F.isnull(SHEET) if sheet == NULL_MARK else F.col(SHEET).contains(sheet) for sheet in sheets]
+    return functools.reduce(operator.or_, tests, F.lit(False))

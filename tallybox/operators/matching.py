@@ -33,6 +33,10 @@ MAX_FILTERS_PER_KEY = 1000
 # The most join keys that a filter may spend on each value of its route's first column.
 KEYS_PER_VALUE = 16
 
+# How many filters share one copy of a crowded key's rows. Detailed rows are many, and are copied less.
+_FILTERS_PER_SALT = 16
+_FILTERS_PER_DETAIL_SALT = 512
+
 _JOIN_KEY = ["_hash", "_route"]
 
 
@@ -68,7 +72,7 @@ class Matcher:
         hashed = rows.withColumn("_signature_hash", F.xxhash64("signature"))
         keys = ["_signature_hash", "signature"]
         passing = checkpoint(self._passing(hashed.select(keys).distinct()))
-        return salted_join(hashed, passing, keys, MAX_FILTERS_PER_KEY).drop("_signature_hash")
+        return salted_join(hashed, passing, keys, _FILTERS_PER_DETAIL_SALT).drop("_signature_hash")
 
     def _passing(self, rows: DataFrame) -> DataFrame:
         keys = [
@@ -83,7 +87,7 @@ class Matcher:
         if self._is_small:
             return keyed_rows.join(F.broadcast(self._parts), _JOIN_KEY)
         if self.is_crowded:
-            return salted_join(keyed_rows, self._parts, _JOIN_KEY, MAX_FILTERS_PER_KEY)
+            return salted_join(keyed_rows, self._parts, _JOIN_KEY, _FILTERS_PER_SALT)
         return keyed_rows.join(self._parts.hint("merge"), _JOIN_KEY)
 
     def _routed(self, filters: DataFrame, offered: Sequence[Route]) -> tuple[list[Route], DataFrame, Row]:

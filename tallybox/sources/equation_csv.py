@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybox.functions.csv_text import csv_fields, csv_value
+from tallybox.functions.csv_text import csv_values
 from tallybox.functions.text import is_blank
 from tallybox.sources.files import read_folder, stream_folder
 from tallybox.sources.tables import EQUATION_HEADERS
@@ -31,13 +31,12 @@ def equation_records(uploads: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace("content", r"\A\uFEFF", "")
     lines = F.filter(F.split(text, r"\r?\n"), lambda line: ~is_blank(line))
-    header = F.transform(csv_fields(F.get("lines", 0)), csv_value)
-    places = F.array(*[F.array_position(header, title).cast("int") for title in EQUATION_HEADERS])
+    places = F.array(*[F.array_position(F.get("records", 0), title).cast("int") for title in EQUATION_HEADERS])
     has_header = F.coalesce(F.array_min("places") > 0, F.lit(False))
-    data_lines = F.when(has_header, F.slice("lines", 2, F.size("lines"))).otherwise(F.array(F.lit(None)))
+    data_records = F.when(has_header, F.slice("records", 2, F.size("records"))).otherwise(F.array(F.lit(None)))
     record_no = F.when(has_header, F.col("index") + 1).otherwise(0)
     values = [
-        csv_value(F.get("fields", F.col("places")[index] - 1)).alias(column)
+        F.get("fields", F.col("places")[index] - 1).alias(column)
         for index, column in enumerate(EQUATION_HEADERS.values())
     ]
     status = (
@@ -46,11 +45,11 @@ def equation_records(uploads: DataFrame) -> DataFrame:
         .when(F.col("equation").isNull(), "NO_EQUATION")
         .otherwise("OK")
     )
+    # Fields are split before the rows are, or the optimizer would copy the splitting into later filters.
     return (
-        uploads.select("file_name", "uploaded_at", lines.alias("lines"))
+        uploads.select("file_name", "uploaded_at", F.transform(lines, csv_values).alias("records"))
         .withColumn("places", places)
-        .select("file_name", "uploaded_at", "places", F.posexplode(data_lines).alias("index", "line"))
-        .withColumn("fields", csv_fields("line"))
+        .select("file_name", "uploaded_at", "places", F.posexplode(data_records).alias("index", "fields"))
         .select("file_name", "uploaded_at", record_no.alias("record_no"), *values)
         .withColumn("status", status)
     )

@@ -1,11 +1,13 @@
 """The command line, with the output of one job as the input of the next."""
 
 import shlex
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallybox.cli import main
 from tallybox.plans.index import QUERIES
+from tests.support import awkward
 from tests.support.build import box, deliver, form_file, form_text, frame, lay_out, moment, position, upload
 from tests.support.compare import tuples_of
 
@@ -43,6 +45,42 @@ def test_from_folders_of_files_to_values_and_notebooks(spark, run, tmp_path):
     assert spark.sql(notebook.read_text().replace("box_positions", "reported")).first()[0] == 10
 
 
+def test_every_other_job_runs_from_the_command_line(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallybox.cli.inputs.build_session", lambda: spark)
+    # A made-up chat model in the place of the endpoint.
+    monkeypatch.setattr("tallybox.cli.commands.ChatEndpoint", lambda *settings: lambda *question: "SELECT 1;")
+    uploads, forms = lay_out(tmp_path / "uploads", awkward.UPLOADS), lay_out(tmp_path / "forms", awkward.FORMS[:2])
+    commands = {
+        "release": [uploads, forms, "{out}/registry", "{out}/release"],
+        "ask": ["A1 + A2"],
+        "ingest-forms": [forms, "{out}"],
+        "preview-forms": [forms],
+        "check-equations": ["{out}"],
+        "check-positions": ["{out}"],
+        "draft": ["scripts", "{out}", "--url", "https://chat.invalid", "--model", "made-up"],
+        "run-lookups": ["{out}"],
+        "publish-replies": ["{out}"],
+        "publish-batches": ["{out}/registry", "{out}/quarantine"],
+        "compact-registry": ["{out}"],
+        "compute-series": ["{out}", "--period", "2025-03-31"],
+        "add-delivery": ["march", "{out}"],
+        "build-report": ["{out}"],
+        "describe-tables": ["{out}", "box_mapping"],
+        "watch-uploads": [uploads, "{out}"],
+        "watch-forms": [forms, "{out}"],
+        **{f"watch-{subject}": ["{out}"] for subject in ("equations", "registry", "values", "positions")},
+    }
+
+    def gives_rows(command):
+        arguments = [argument.format(out=tmp_path / command) for argument in commands[command]]
+        saved = f"{tmp_path}/results/{command}"
+        status = main([command, *arguments, "--data", awkward_dir, "--save", saved])
+        return status == 0 and not spark.read.parquet(saved).isEmpty()
+
+    with ThreadPoolExecutor(6) as pool:
+        assert dict(zip(commands, pool.map(gives_rows, commands), strict=True)) == dict.fromkeys(commands, True)
+
+
 def test_queries_are_listed_and_run_by_name(run, awkward_dir):
     assert [line.split()[0] for line in run("list-queries").splitlines()] == list(QUERIES)
     run(f"query parse_equations --data {awkward_dir} --save table:parsed")

@@ -27,8 +27,9 @@ from tests.support.build import (
     position,
     upload,
 )
-from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.compare import assert_same_rows, executed_plan, rows_of, tuples_of
 from tests.support.failures import assert_untouched, files_under, stopped_before_publishing
+from tests.support.plain_equations import Books
 
 LOANS, BONDS = box("A1", mcy="k1 (Loans)"), box("A2", mcy="k2")
 
@@ -84,6 +85,13 @@ def test_a_typed_equation_is_answered_even_if_unmapped_but_not_if_medium(spark,
         adhoc.equation_value("A1 - A2", mapping, positions)
 
 
+def test_a_typed_equation_pushes_its_sheets_to_the_scan_and_loses_nothing(awkward_dir, table, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    answer = adhoc.equation_value("A6 + W1", table("box_mapping"), table("box_positions"))
+    assert "StringContains(table_c,S1)" in executed_plan(answer)
+    assert answer.first().n_positions == len(Books(awkward_dir).matching({"A6", "W1"}, "A6 + W1"))
+
+
 def test_uploads_are_split_into_accepted_and_quarantined_records(spark, awkward_dir, tmp_path):
     intake = load_upload_folder(spark, lay_out(tmp_path / "in", awkward.UPLOADS), tmp_path / "out")
     records = list(plain_files.load_equation_files(awkward_dir))
