@@ -34,6 +34,7 @@ _LOOKUP = _spaced(
 def any_of(tested: str, values: str) -> Column:
     """``(tested = 'a' OR tested IS NULL)`` for an array column of a filter's values, sorted by code point."""
     subject = tested.replace("'", "\\'")
+    # The value between apostrophes, inner ones doubled. As SQL, a script's many groups cost one call each.
     literal = r"concat('\'', replace(value, '\'', '\'\''), '\'')"
     tests = f"transform(sort_array({values}), value -> IF(value = '{NULL_MARK}', ' IS NULL', ' = ' || {literal}))"
     return F.expr(f"concat('({subject}', array_join({tests}, ' OR {subject}'), ')')")

@@ -51,6 +51,7 @@ class Matcher:
     def __init__(self, filters: DataFrame):
         stored = checkpoint(filters)
         self._columns = filter_columns(stored)
+        # Filters made of boxes always list their sheets, and are spared the code for the other routes.
         may_lack_sheet = stored.schema["allowed"].dataType[SHEET].nullable
         routes, parts, load = self._routed(stored, COARSE_ROUTES if may_lack_sheet else COARSE_ROUTES[:1])
         self.is_crowded = load.most_filters > MAX_FILTERS_PER_KEY
