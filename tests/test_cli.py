@@ -2,6 +2,7 @@
 
 import shlex
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -87,6 +88,11 @@ def test_queries_are_listed_and_run_by_name(run, awkward_dir):
     assert "summation" in run("show table:parsed")
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in page] == []
+
+
 def test_an_equation_is_answered_with_its_statement(run, awkward_dir):
     statement = run(f"ask 'HSBB (A1 + A5)' --script --data {awkward_dir}")
     assert "(main_category = 'k1' OR main_category = 'k5' OR main_category = 'k6')" in statement

@@ -78,6 +78,21 @@ def test_a_file_that_reaches_the_upload_folder_months_late_is_counted_but_displa
     assert tuples_of(rows) == [("a", "A9", "simple", "new 100%.csv", 2)]
 
 
+def test_a_job_with_an_interval_keeps_taking_in_files(spark, tmp_path):
+    job, folder = LiveEquations(spark, tmp_path / "out"), lay_out(tmp_path / "in", [])
+    query = job.start(stream_uploads(spark, folder), "200 milliseconds")
+    try:
+        for month in (1, 2):
+            lay_out(tmp_path, [upload("draft", moment(month), f"a,A{month}")])
+            (tmp_path / "draft").rename(f"{folder}/{month}.csv")
+            # Twice, because the first call may be answered by a look that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert tuples_of(job.result(), "equation", "n_records") == [(f"A{month}", month)]
+    finally:
+        query.stop()
+
+
 def test_the_form_folder_is_watched_without_its_subfolders(spark, tmp_path):
     names = {"F": "f.xml", "G": "old/g.xml", "H": "h.XML"}
     files = [form_file(path, moment(), form_text(form, "1", [box(f"{form}1")])) for form, path in names.items()]
