@@ -5,6 +5,7 @@ pass, so that neither the plan nor the work lost with an executor grows.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ ship_with_tasks(__name__)
 
 # How many Arrow batches of edges a task holds at once.
 _BATCHES_IN_MEMORY = 50
+# The more edges a task sees together, the fewer passes are needed.
+_EDGES_PER_TASK = 500_000
 
 
 def _chained(first: DataFrame, second: DataFrame, along: Callable[[Column, Column], Column]) -> DataFrame:
@@ -73,9 +76,12 @@ def components(edges: DataFrame) -> DataFrame:
     changes with each pass, so the graph shrinks by a constant factor whatever its shape.
     """
     passes = []
+    node_type = edges.schema["source"].dataType.simpleString()
     remaining = checkpoint(edges.where("source <> target"))
-    while not remaining.isEmpty():
-        proposals = remaining.mapInPandas(_proposer(len(passes)), "node string, leader string, rank bigint")
+    while n_edges := remaining.count():
+        proposals = remaining.coalesce(math.ceil(n_edges / _EDGES_PER_TASK)).mapInPandas(
+            _proposer(len(passes)), f"node {node_type}, leader {node_type}, rank bigint"
+        )
         leaders = checkpoint(proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader")))
         passes.append(leaders)
         for end in ("source", "target"):
@@ -95,7 +101,7 @@ def _proposer(pass_no: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
         while held := list(itertools.islice(batches, _BATCHES_IN_MEMORY)):
             edges = pd.concat(held)
             ends, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-            ranks = pd.util.hash_array(nodes, hash_key=f"{pass_no:016d}", categorize=False).view(np.int64)
+            ranks = pd.util.hash_array(pd.util.hash_array(nodes, categorize=False) + pass_no).view(np.int64)
             by_rank = np.argsort(ranks)
             leaders = by_rank[_lowest_connected(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))]
             yield pd.DataFrame({"node": nodes[by_rank], "leader": nodes[leaders], "rank": ranks[leaders]})

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallybox/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system and the full path that Spark's own readers and writers take ``location`` to mean."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system, file_system.makeQualified(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

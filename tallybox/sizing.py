@@ -11,6 +11,11 @@ BROADCAST_LIMIT = "spark.tallybox.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out the rows of a scan that has too few splits to keep all cores busy with costly rows.
 
@@ -26,6 +31,9 @@ def row_bytes(rows: DataFrame) -> Column:
     def size(value: str, data_type: DataType) -> str:
         if isinstance(data_type, StructType):
             return " + ".join(size(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+        if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+            item_size = size("item", data_type.elementType)
+            return f"24 + coalesce(aggregate({value}, 0L, (n, item) -> n + 16 + {item_size}), 0)"
         if isinstance(data_type, ArrayType):
             return f"24 + coalesce(octet_length(array_join({value}, '')) + 12L * array_size({value}), 0)"
         return f"12 + coalesce(octet_length({value}), 0)" if isinstance(data_type, StringType) else "8"

@@ -5,6 +5,7 @@ choose their own file names. Here every file has to be accounted for and has a n
 tasks reach the files through Arrow's file systems: a shared mount, HDFS or an object store.
 """
 
+import contextlib
 import posixpath
 import re
 import uuid
@@ -17,26 +18,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tallybox.functions.text import ColumnOrName
-from tallybox.session import ship_with_tasks
+from tallybox.session import hadoop_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # By default a file stream ignores a late file that is dated a week before the newest one.
 ANY_FILE_AGE = "36500d"
 
+_DRAFT_ENDING = ".draft"
 _READABLE_NAME_LENGTH = 80
 _FILES_PER_TASK = 2000
 
 
 class Folder:
-    """A folder named by a local path or a URI."""
+    """A folder that can be handed to tasks. A path without a scheme lies on Spark's default file system."""
 
     def __init__(self, location: str):
-        path = re.sub("^file:(//)?", "", str(location))
-        if "://" in path:
-            self._system, self._path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+        uri = hadoop_path(SparkSession.active(), str(location))[1].toUri()
+        if uri.getScheme() == "file":
+            self._system, self._path = fs.LocalFileSystem(), uri.getPath()
         else:
-            self._system, self._path = fs.LocalFileSystem(), posixpath.abspath(path)
+            self._system, self._path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri.toASCIIString()))
 
     def create(self) -> None:
         """Make sure that the folder exists."""
@@ -55,18 +57,30 @@ class Folder:
         """Whether there is a file of that name."""
         return self._system.get_file_info(f"{self._path}/{name}").is_file
 
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any position."""
+        return self._system.open_input_file(f"{self._path}/{name}")
+
     def read(self, name: str) -> bytes:
         """The content of a file."""
-        with self._system.open_input_file(f"{self._path}/{name}") as file:
+        with self.open(name) as file:
             return file.read()
 
-    def write(self, name: str, text: str) -> None:
+    @contextlib.contextmanager
+    def writing(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file under a draft name first, so that nobody ever sees half of it."""
-        draft = f"{self._path}/.{uuid.uuid4().hex}.draft"
+        if subfolder := posixpath.dirname(name):
+            self._system.create_dir(f"{self._path}/{subfolder}")
+        draft = f"{self._path}/.{uuid.uuid4().hex}{_DRAFT_ENDING}"
         with self._system.open_output_stream(draft, compression=None) as file:
-            file.write(text.encode())
+            yield file
         self._system.move(draft, f"{self._path}/{name}")
 
+    def write(self, name: str, text: str) -> None:
+        """Write a whole text file."""
+        with self.writing(name) as file:
+            file.write(text.encode())
+
 
 def file_name_for(key: ColumnOrName, ending: str) -> Column:
     """A file name for any text: a readable part, then a digest that tells all keys apart.
