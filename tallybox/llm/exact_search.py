@@ -2,8 +2,8 @@
 
 The rows of a tile are sorted by length and cut into buckets, which are visited longest first. The k-th
 best score of a query so far, divided by its length and the bucket's greatest, is the cosine that a row
-must reach there. Above 1, the query is finished. If it confines a coordinate of the row to one side of
-zero, rows are pruned by coordinates, and otherwise by length. The products of the rest are computed.
+must reach there. Above 1, the query is finished. If it cannot be reached without the query's largest
+coordinates, rows are pruned by those, and otherwise by length. The products of the rest are computed.
 """
 
 from collections.abc import Iterator
@@ -70,6 +70,8 @@ class BucketSearch:
         self._best_scores = np.full((len(queries.ids), k), _LOWEST)
         self._best_rows = np.full((len(queries.ids), k), self._nobody)
         self._focus = np.argsort(-np.abs(self._queries.directions), axis=1)[:, :_FOCUS_COORDINATES]
+        self._in_focus = np.take_along_axis(self._queries.directions, self._focus, axis=1)
+        self._beyond_focus = _remaining_length(self._in_focus)
 
     def run(self) -> Hits:
         """The best rows of every query."""
@@ -79,9 +81,8 @@ class BucketSearch:
             if not len(active):
                 break
             cosines = self._best_scores[active, -1] / np.maximum(reach[active], 1)
-            lows, highs = self._feasible_coordinates(active, cosines)
-            selective = (cosines > 0) & ((lows > 0) | (highs < 0)).any(axis=1)
-            self._prune_by_coordinates(active[selective], bucket, lows[selective], highs[selective])
+            selective = cosines > self._beyond_focus[active]
+            self._prune_by_coordinates(active[selective], bucket, cosines[selective])
             self._prune_by_length(active[~selective], bucket)
         queries, places = np.nonzero(self._best_rows != self._nobody)
         return Hits(queries, self._best_rows[queries, places], self._best_scores[queries, places])
@@ -93,25 +94,18 @@ class BucketSearch:
         start = 0
         while start < len(order):
             n_similar = np.searchsorted(negated, _SHORTEST_IN_BUCKET * negated[start], side="right") - start
-            size = max(_SMALLEST_BUCKET, min(n_similar, start // 2, _LARGEST_BUCKET))
+            size = max(_SMALLEST_BUCKET, min(n_similar, start, _LARGEST_BUCKET))
             yield order[start : start + size]
             start += size
 
-    def _feasible_coordinates(self, queries: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of each focus coordinate among the directions that reach the cosine with their query."""
-        to_axis = np.arccos(np.clip(self._queries.directions[queries[:, None], self._focus[queries]], -1, 1))
-        allowed = np.arccos(np.clip(cosines, -1, 1))[:, None]
-        return np.cos(np.minimum(to_axis + allowed, np.pi)) - _SLACK, np.cos(np.maximum(to_axis - allowed, 0)) + _SLACK
-
-    def _prune_by_coordinates(
-        self, queries: np.ndarray, bucket: np.ndarray, lows: np.ndarray, highs: np.ndarray
-    ) -> None:
+    def _prune_by_coordinates(self, queries: np.ndarray, bucket: np.ndarray, cosines: np.ndarray) -> None:
+        """The focus coordinates give their exact share of the cosine, and Cauchy-Schwarz bounds that of the others."""
         if len(queries):
             coordinates, found = self._rows.directions[bucket].T, []
-            for query, low, high in zip(queries, lows[:, :, None], highs[:, :, None]):
+            for query, cosine in zip(queries, cosines):
                 focused = coordinates[self._focus[query]]
-                feasible = ((focused >= low) & (focused <= high)).all(axis=0)
-                found.append(self._verified(np.array([query]), bucket[feasible]))
+                at_most = self._in_focus[query] @ focused + self._beyond_focus[query] * _remaining_length(focused.T)
+                found.append(self._verified(np.array([query]), bucket[at_most + _SLACK >= cosine]))
             self._keep_best(Hits(*map(np.concatenate, zip(*found))))
 
     def _prune_by_length(self, queries: np.ndarray, bucket: np.ndarray) -> None:
@@ -145,3 +139,8 @@ class BucketSearch:
         order = np.lexsort((rows, ~scores, queries))
         best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
         self._best_rows[changed], self._best_scores[changed] = rows[best], scores[best]
+
+
+def _remaining_length(coordinates: np.ndarray) -> np.ndarray:
+    """The length that unit vectors have left beside some of their coordinates."""
+    return np.sqrt(np.maximum(0, 1 - (coordinates * coordinates).sum(axis=1)))
