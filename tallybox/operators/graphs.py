@@ -1,7 +1,8 @@
 """Graph computations on ``source`` and ``target`` edges, with no limit on depth.
 
-Each takes a number of passes that is logarithmic in the longest chain, and checkpoints after every
-pass, so that neither the plan nor the work lost with an executor grows.
+None lists the pairs of nodes that reach each other: what they hold stays within a small multiple of the
+edges and the result. Chains and circles take a logarithmic number of passes. Every pass ends in a
+checkpoint, so that neither the plan nor the work lost with an executor grows.
 """
 
 import itertools
@@ -23,26 +24,8 @@ _BATCHES_IN_MEMORY = 50
 # The more edges a task sees together, the fewer passes are needed.
 _EDGES_PER_TASK = 500_000
 
-
-def _chained(first: DataFrame, second: DataFrame, along: Callable[[Column, Column], Column]) -> DataFrame:
-    """Each link of ``first`` continued by each of ``second``, their ``weight`` combined by ``along``."""
-    head = first.select("source", F.col("target").alias("via"), F.col("weight").alias("head"))
-    tail = second.select(F.col("source").alias("via"), "target", F.col("weight").alias("tail"))
-    return head.join(tail, "via").select("source", "target", along(F.col("head"), F.col("tail")).alias("weight"))
-
-
-def reachable(edges: DataFrame) -> DataFrame:
-    """All pairs connected by one or more distinct edges; ``weight`` is the fewest edges needed.
-
-    Only the paths of exactly the length covered so far are extended, which doubles that length.
-    """
-    paths = checkpoint(edges.select("source", "target", F.lit(1).alias("weight")))
-    covered = 1
-    while not (longest := paths.where(F.col("weight") == covered)).isEmpty():
-        extended = paths.unionByName(_chained(longest, paths, lambda head, tail: head + tail))
-        paths = checkpoint(extended.groupBy("source", "target").agg(F.min("weight").alias("weight")))
-        covered *= 2
-    return paths
+# Paths skip over nodes with this many open links, as long as the links have not grown by more than the factor.
+_MOST_LINKS_SKIPPED, _MOST_GROWTH = 4, 2
 
 
 def fold_paths(
@@ -51,21 +34,101 @@ def fold_paths(
     """For each node, combine the weights of all paths that start there, without listing the paths.
 
     ``edges`` have a ``weight``; ``own`` gives a ``weight`` to the ``source`` nodes in which a path may
-    end. Weights are combined ``along`` a path and aggregated ``across`` paths. A node that reaches a
-    circle is ``circular`` and has no weight. Nodes from which no path starts are left out.
+    end. Weights are combined ``along`` a path and aggregated ``across`` paths, separately for any further
+    columns of ``own``. A node that reaches a circle has a row that is ``circular``, without a weight.
+    Nodes from which no path starts are left out.
 
-    Finished paths are links to a null target. Each pass continues the open links by all links, so
-    that they span twice as many edges. Once a pass finishes no further node, the rest never will.
+    Finished paths are links to a null target. Each pass replaces the links into a node by that node's own
+    links, unless it has many open ones: a hub waits until the nodes below it are finished. Once a pass
+    finishes no further node, the rest never will.
     """
+    ends = [column for column in own.columns if column not in ("source", "weight")]
     is_open = F.col("target").isNotNull()
     links = checkpoint(edges.unionByName(own, allowMissingColumns=True))
-    n_before = None
-    while (n_open := links.where(is_open).select("source").distinct().count()) not in (0, n_before):
-        extended = links.where(~is_open).unionByName(_chained(links, links, along))
-        links = checkpoint(extended.groupBy("source", "target").agg(across(F.col("weight")).alias("weight")))
-        n_before = n_open
+    n_before = n_edges = None
+    while True:
+        degrees = links.where(is_open).groupBy(F.col("source").alias("via")).count()
+        n_open, n_links = degrees.agg(F.count("*"), F.sum("count")).first()
+        if n_open in (0, n_before):
+            break
+        n_before, n_edges = n_open, n_edges or n_links
+        hubs = degrees.where(F.col("count") > (_MOST_LINKS_SKIPPED if n_links <= _MOST_GROWTH * n_edges else 1))
+        onward = (
+            links.selectExpr("source AS via", "target", *ends, "weight AS tail", "false AS waits")
+            .join(hubs, "via", "left_anti")
+            .unionByName(hubs.selectExpr("via", "via AS target", "true AS waits"), allowMissingColumns=True)
+        )
+        weight = F.when(F.col("waits"), F.col("head")).otherwise(along(F.col("head"), F.col("tail")))
+        heads = links.where(is_open).selectExpr("source", "target AS via", "weight AS head")
+        continued = join_on(heads, onward, ["via"]).select("source", "target", *ends, weight.alias("weight"))
+        merged = links.where(~is_open).unionByName(continued).groupBy("source", "target", *ends)
+        links = checkpoint(merged.agg(across(F.col("weight")).alias("weight")))
     circular = F.bool_or(is_open)
-    return links.groupBy("source").agg(circular.alias("circular"), F.when(~circular, F.max("weight")).alias("weight"))
+    weight = F.when(~circular, F.max("weight"))
+    return links.groupBy("source", *ends).agg(circular.alias("circular"), weight.alias("weight"))
+
+
+def least_reached(edges: DataFrame, own: DataFrame, after: Callable[[Column, Column], Column]) -> DataFrame:
+    """For each ``source`` and ``item``, the least ``value`` that the node has of its ``own`` or can reach.
+
+    ``after`` says what a value is worth from some number of edges away. Values travel back along the edges,
+    and along one shortcut per node whose length doubles with every pass, until none improves.
+    """
+    steps = edges.select("source", "target", F.lit(1).alias("length"))
+    leading_on = join_on(steps, steps.selectExpr("source AS target").distinct(), ["target"], "left_semi")
+    shortcuts = leading_on.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("length"))
+    known, n_edges = checkpoint(own.selectExpr("source", "item", "value", "true AS is_new")), edges.count()
+    while not (news := known.where("is_new")).isEmpty():
+        shortcuts, offers = checkpoint(shortcuts), known.withColumn("is_new", F.lit(False))
+        for links, values in ((steps, news), (shortcuts, known)):
+            reached = join_on(links, values.withColumnRenamed("source", "target"), ["target"])
+            offers = offers.union(reached.select("source", "item", after(F.col("value"), F.col("length")), F.lit(True)))
+        best = offers.groupBy("source", "item").agg(F.min(F.struct("value", "is_new")).alias("best"))
+        known = checkpoint(best.select("source", "item", "best.*"))
+        doubled = join_on(shortcuts, shortcuts.selectExpr("source AS target", "target AS beyond"), ["target"])
+        shortcuts = doubled.where(F.col("length") <= n_edges // 2).selectExpr(
+            "source", "beyond AS target", "2 * length AS length"
+        )
+    return known.drop("is_new")
+
+
+def on_circles(edges: DataFrame) -> DataFrame:
+    """Each ``source`` that reaches itself.
+
+    Every node is labelled with the best-ranked node that it reaches and the best-ranked one that reaches
+    it. An edge on a circle has the same labels at both ends, so all others go. If its two labels are the
+    same node, it does lie on a circle. The remaining edges are labelled again, under a new ranking.
+    """
+    found, remaining = edges.select("source").limit(0), checkpoint(edges.select("source", "target"))
+    for round_no in itertools.count():
+        if remaining.isEmpty():
+            return found.distinct()
+        # The edges and their reverses, as two separate graphs, so that one search labels both ways.
+        forward, backward = (
+            remaining.select(_directed(first, way).alias("source"), _directed(second, way).alias("target"))
+            for way, (first, second) in enumerate((("source", "target"), ("target", "source")))
+        )
+        nodes = remaining.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+        own = nodes.select(
+            F.explode(F.array(_directed("node", 0), _directed("node", 1))).alias("source"),
+            F.lit(0).alias("item"),
+            F.struct(F.xxhash64(F.lit(round_no), "node"), "node").alias("value"),
+        )
+        labels = (
+            least_reached(forward.union(backward), own, lambda value, length: value)
+            .groupBy("source.node")
+            .agg(F.array(F.min_by("value.node", "source.way"), F.max_by("value.node", "source.way")))
+        )
+        for end in ("source", "target"):
+            remaining = join_on(remaining, labels.toDF(end, f"{end}_labels"), [end])
+        alike = remaining.where("source_labels = target_labels")
+        judged = checkpoint(alike.selectExpr("source", "target", "source_labels[0] = source_labels[1] AS is_sure"))
+        found = found.union(judged.where("is_sure").select("source"))
+        remaining = judged.where("NOT is_sure").drop("is_sure")
+
+
+def _directed(node: str, way: int) -> Column:
+    return F.struct(F.lit(way).alias("way"), F.col(node).alias("node"))
 
 
 def components(edges: DataFrame) -> DataFrame:

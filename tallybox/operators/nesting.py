@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybox.operators.equations import named_boxes
-from tallybox.operators.graphs import fold_paths, reachable
+from tallybox.operators.graphs import fold_paths, least_reached, on_circles
 from tallybox.operators.keyed import join_on
 from tallybox.operators.simple import totals
 from tallybox.session import checkpoint
 from tallybox.vocabulary import BOX, MONEY, NAME
 
+# Type of the number of paths from one aggregate to another.
+PATH_COUNT = "decimal(38,0)"
+
 
 def _names_as_codes(aggregates: DataFrame) -> DataFrame:
     return aggregates.select(F.col(NAME).alias(BOX))
@@ -21,16 +24,32 @@ def dependencies(aggregates: DataFrame) -> DataFrame:
     return named.select(F.col(NAME).alias("source"), F.col(BOX).alias("target"))
 
 
+def _own_boxes(aggregates: DataFrame) -> DataFrame:
+    return join_on(named_boxes(aggregates), _names_as_codes(aggregates), [BOX], "left_anti")
+
+
 def flatten(aggregates: DataFrame) -> DataFrame:
     """The box codes that each aggregate reaches, with the fewest other aggregates passed as ``depth``."""
-    own = join_on(named_boxes(aggregates), _names_as_codes(aggregates), [BOX], "left_anti")
-    inherited = reachable(dependencies(aggregates)).join(own.withColumnRenamed(NAME, "target"), "target")
-    return (
-        own.select(NAME, BOX, F.lit(0).alias("depth"))
-        .union(inherited.select("source", BOX, "weight"))
-        .groupBy(NAME, BOX)
-        .agg(F.min("depth").alias("depth"))
-    )
+    aggregates = checkpoint(aggregates.select(NAME, "codes"))
+    edges = checkpoint(dependencies(aggregates))
+    own = _own_boxes(aggregates).withColumn("depth", F.lit(0)).toDF("source", "item", "value")
+    # Most aggregates neither name another nor are named, and stay out of the passes.
+    linked = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    reached = least_reached(edges, own.join(linked, "source", "left_semi"), lambda depth, length: depth + length)
+    return reached.union(own.join(linked, "source", "left_anti")).toDF(NAME, BOX, "depth")
+
+
+def parts(aggregates: DataFrame) -> DataFrame:
+    """Each aggregate as plain sums: the own ``scope`` and ``codes`` of all that it reaches, itself included.
+
+    ``weight`` is how many times such a sum counts. None of the aggregates may reach a circle.
+    """
+    codes = _own_boxes(aggregates).groupBy(NAME).agg(F.sort_array(F.collect_list(BOX)).alias("codes"))
+    once = F.lit(1).cast(PATH_COUNT).alias("weight")
+    own = aggregates.select(NAME, "scope", once).join(codes, NAME).withColumnRenamed(NAME, "source")
+    edges = dependencies(aggregates).select("*", once)
+    sums = fold_paths(edges, own, lambda head, tail: (head * tail).cast(PATH_COUNT), F.sum)
+    return sums.select(F.col("source").alias(NAME), "scope", "codes", "weight")
 
 
 def execution_order(aggregates: DataFrame) -> DataFrame:
@@ -44,7 +63,7 @@ def execution_order(aggregates: DataFrame) -> DataFrame:
 
     # Only edges into circular aggregates, from aggregates that are named themselves, can lie on a circle.
     into_circular = join_on(edges, levels.where("circular").selectExpr("source AS target"), ["target"], "left_semi")
-    circles = reachable(into_circular.join(ends, "source", "left_semi")).where("source = target")
+    circles = on_circles(into_circular.join(ends, "source", "left_semi"))
     findings = (
         edges.groupBy("source")
         .agg(F.count("*").cast("int").alias("n_references"))

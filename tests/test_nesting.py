@@ -1,13 +1,15 @@
 """Aggregates that name other aggregates or share boxes, in long chains and around hubs."""
 
 import itertools
+import random
 from decimal import Decimal
 
 import pytest
 
-from tallybox.operators import nesting, overlap
+from tallybox.operators import graphs, nesting, overlap
 from tallybox.operators.equations import last_given, simple_aggregates
-from tallybox.operators.graphs import components
+from tallybox.operators.graphs import components, on_circles
+from tallybox.session import checkpoint
 from tests.support.build import box, equation_rows, frame, position
 from tests.support.compare import tuples_of
 
@@ -44,7 +46,48 @@ def test_what_many_paths_reach_counts_once_per_path_without_listing_them(spark):
     assert totals["left60"] == Decimal(2**60) / 100
 
 
-def test_components_join_up_across_tasks(spark, settings):
+@pytest.fixture
+def checkpoint_sizes(monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        sizes.append((stored := checkpoint(rows)).count())
+        return stored
+
+    monkeypatch.setattr(graphs, "checkpoint", counted)
+    return sizes
+
+
+def test_a_circle_and_a_hub_take_neither_quadratic_space_nor_linear_time(spark, checkpoint_sizes):
+    n = 1000
+    circle = [(f"ring{i}", f"ring{(i + 1) % n}") for i in range(n)] + [("ring0", "ring1 + A1")]
+    hub = [("hub1", " + ".join(f"leaf{i}" for i in range(n)))]
+    hub += [pair for i in range(n) for pair in ((f"user{i}", "hub1"), (f"leaf{i}", "A1"))]
+    aggregates = checkpoint(_aggregates(spark, [*circle, *hub]))
+    tables = frame(spark, "box_mapping", [box("A1")]), frame(spark, "box_positions", [position(1, box("A1"), 1)])
+
+    levels = tuples_of(nesting.execution_order(aggregates).groupBy("status", "level").count())
+    assert levels == [("CYCLE", None, n), ("OK", 0, n), ("OK", 1, 1), ("OK", 2, n)]
+    depths = dict(tuples_of(nesting.flatten(aggregates), "aggregate_name", "depth"))
+    assert (len(depths), depths["ring1"], depths["user7"]) == (3 * n + 1, n - 1, 2)
+    assert dict(tuples_of(nesting.values(aggregates, *tables), "aggregate_name", "total"))["user7"] == n
+    assert max(checkpoint_sizes) <= 6 * n
+    assert len(checkpoint_sizes) < 100
+
+
+def test_circles_are_told_from_the_paths_between_them(spark):
+    generator = random.Random(0)
+    edges = {(generator.randrange(60), generator.randrange(60)) for _ in range(75)} | {(70, 70), (70, 71), (71, 72)}
+    edges |= {(72, 73), (73, 72)}
+    reached = set(edges)
+    while further := {(a, d) for a, b in reached for c, d in edges if b == c} - reached:
+        reached |= further
+    found = on_circles(spark.createDataFrame(list(edges), "source int, target int"))
+    assert {node for (node,) in found.collect()} == {a for a, b in reached if a == b}
+
+
+def test_components_join_up_across_tasks(spark, settings, monkeypatch):
+    monkeypatch.setattr(graphs, "_EDGES_PER_TASK", 50)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     edges = spark.range(600).repartition(4).selectExpr("string(id) AS source", "string(id + 3) AS target")
     members = components(edges).selectExpr("int(node) % 3 AS chain", "leader").groupBy("chain", "leader").count()
