@@ -1,7 +1,9 @@
-"""Exact evaluation of formulas.
+"""Evaluation of formulas in which a ``?`` stands for each operand.
 
-Whether a divisor such as ``(A / 3 * 3 - A)`` is zero cannot be told in doubles or in decimals of a
-fixed scale, and Spark has no rational type. This last step of a calculation therefore runs in Python.
+Nearly all are sums, or products and quotients of sums. Those are worked out with built-in functions:
+the sums exactly, the rest in doubles, where nothing can cancel any more. But whether a divisor such as
+``(A / 3 * 3 - A)`` is zero cannot be told in doubles or in decimals of a fixed scale, and Spark has no
+rational type. The remaining formulas therefore go to Python.
 """
 
 import math
@@ -11,13 +13,51 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tallybox.functions.text import find_all, is_match
 from tallybox.session import ship_with_tasks
+from tallybox.vocabulary import MONEY
 
 ship_with_tasks(__name__)
 
+_SUM = r"\?(?:[+-]\?)*+"
+# Longer numbers and chains could leave the range of doubles on the way to a result that lies within it.
+_FACTOR = rf"(?:\?|[0-9]{{1,18}}+(?:\.[0-9]{{1,18}}+)?+|\({_SUM}\)|\(\({_SUM}\)\))"
+_PRODUCT = rf"{_FACTOR}(?:[*/]{_FACTOR}){{0,7}}+"
+_ONE_SUM = rf"{_SUM}|[?+()]++"
+
+
+def is_plain(formula: Column) -> Column:
+    """Whether :func:`plain_value` can work out the formula."""
+    return is_match(formula, f"{_ONE_SUM}|{_PRODUCT}")
+
+
+def plain_value(formula: Column, operands: Column) -> Column:
+    """The value of a formula that :func:`is_plain`; null if it divides by zero."""
+    bracketed = F.concat(F.lit("("), F.translate(formula, "()", ""), F.lit(")"))
+    chain = F.concat(F.lit("*"), F.when(is_match(formula, _ONE_SUM), bracketed).otherwise(formula))
+
+    def state(n_used: Column, product: Column) -> Column:
+        return F.struct(n_used.alias("n_used"), product.alias("product"))
+
+    def step(before: Column, factor: Column) -> Column:
+        text = F.substr(factor, F.lit(2))
+        marks = find_all(text, r"-?\?")
+        amounts = F.slice(operands, before["n_used"] + 1, F.size(marks))
+        signed = F.zip_with(marks, amounts, lambda mark, amount: F.when(mark == "?", amount).otherwise(-amount))
+        total = F.aggregate(signed, F.lit(0).cast(MONEY), lambda so_far, amount: (so_far + amount).cast(MONEY))
+        value = F.when(F.size(marks) > 0, total.cast("double")).otherwise(text.cast("double"))
+        product = before["product"]
+        product = F.when(factor.startswith("*"), product * value).otherwise(F.try_divide(product, value))
+        return state(before["n_used"] + F.size(marks), product)
+
+    factors = find_all(chain, f"[*/]{_FACTOR}")
+    # Adding zero turns a negative zero into zero.
+    return F.aggregate(factors, state(F.lit(0), F.lit(1.0)), step, lambda end: end["product"] + 0.0)
+
 
 def evaluate(formula: str, operands: Iterable[Decimal]) -> float | None:
     """The value of a well-formed formula with one operand for each ``?``; None if it divides by zero."""
@@ -52,7 +92,7 @@ def evaluate(formula: str, operands: Iterable[Decimal]) -> float | None:
 
 
 @F.arrow_udf(DoubleType())
-def formula_value(formulas: pa.Array, operands: pa.Array) -> pa.Array:
-    """:func:`evaluate` over two columns; a null formula gives null."""
+def exact_value(formulas: pa.Array, operands: pa.Array) -> pa.Array:
+    """:func:`evaluate` over two columns."""
     rows = zip(formulas.to_pylist(), operands.to_pylist(), strict=True)
-    return pa.array([evaluate(text, values or ()) if text else None for text, values in rows], pa.float64())
+    return pa.array([evaluate(text, values or ()) for text, values in rows], pa.float64())

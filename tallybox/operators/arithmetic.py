@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybox.functions.arithmetic import formula_value
+from tallybox.functions.arithmetic import exact_value, is_plain, plain_value
 from tallybox.functions.equations import bank_scope, marker_of, scope_admits
 from tallybox.functions.grammar import formula, is_expression, scoped_codes
 from tallybox.operators.countries import members
 from tallybox.operators.keyed import join_on
 from tallybox.operators.simple import sum_cells, sum_positions, total_where
+from tallybox.session import checkpoint
 from tallybox.vocabulary import BOX, NAME
 
 
@@ -37,10 +38,9 @@ def values(aggregates: DataFrame, positions: DataFrame, country_groups: DataFram
         .groupBy(NAME)
         .agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias("operands"))
     )
-    status = F.when(F.isnull("formula"), "INVALID").when(F.isnull("value"), "DIV_ZERO").otherwise("OK")
-    return (
-        aggregates.select(NAME, F.when(valid, formula("equation")).alias("formula"))
-        .join(operands, NAME, "left")
-        .withColumn("value", formula_value("formula", "operands"))
-        .select(NAME, "value", status.alias("status"))
-    )
+    formulas = aggregates.select(NAME, F.when(valid, formula("equation")).alias("formula"))
+    formulas, text = checkpoint(formulas.join(operands, NAME, "left")), F.col("formula")
+    plain = formulas.where(text.isNull() | is_plain(text)).withColumn("value", plain_value(text, F.col("operands")))
+    compound = formulas.where(~is_plain(text)).withColumn("value", exact_value(text, "operands"))
+    status = F.when(text.isNull(), "INVALID").when(F.isnull("value"), "DIV_ZERO").otherwise("OK")
+    return plain.union(compound).select(NAME, "value", status.alias("status"))
