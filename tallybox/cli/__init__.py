@@ -10,9 +10,23 @@ from pyspark.sql import DataFrame
 
 from tallybox.cli.commands import COMMANDS
 from tallybox.cli.inputs import TABLE_OPTIONS, Inputs, UsageError
+from tallybox.functions.sql_text import TableNameError
+from tallybox.jobs.registry import AppendOnlyError
 from tallybox.operators.adhoc import MediumEquationError
+from tallybox.sources.stored import ConcurrentWriteError
 from tallybox.sources.tables import CATALOG_PREFIX
 
+# What a user can put right without reading a traceback.
+_REPORTED_ERRORS = (
+    AnalysisException,
+    AppendOnlyError,
+    ConcurrentWriteError,
+    FileNotFoundError,
+    MediumEquationError,
+    TableNameError,
+    UsageError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -21,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = options.run(Inputs(options), options)
         if result is not None:
             _deliver(result, options)
-    except (UsageError, MediumEquationError, FileNotFoundError, AnalysisException) as error:
+    except _REPORTED_ERRORS as error:
         print(f"tallybox: {error}", file=sys.stderr)
         return 1
     return 0

@@ -19,8 +19,8 @@ from tallybox.operators.simple import Selection
 from tallybox.plans.index import QUERIES
 from tallybox.sources import catalog
 from tallybox.sources.chat import ChatEndpoint
-from tallybox.sources.equation_csv import read_uploads, stream_uploads
-from tallybox.sources.form_xml import read_form_files, stream_form_files
+from tallybox.sources.equation_csv import read_uploads, upload_source
+from tallybox.sources.form_xml import form_source, read_form_files
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.sources.tables import Feed, open_table
 from tallybox.streaming.base import StreamJob
@@ -28,6 +28,7 @@ from tallybox.streaming.equations import LiveEquations, LiveScripts
 from tallybox.streaming.forms import LiveMapping
 from tallybox.streaming.notebooks import LiveNotebooks
 from tallybox.streaming.positions import LiveValues, PositionIntake
+from tallybox.vocabulary import REPORT_TABLE
 
 Command = Callable[[Inputs, Namespace], DataFrame | None]
 Argument = tuple[str, dict]
@@ -49,7 +50,7 @@ def _argument(name: str, meaning: str, **settings: object) -> Argument:
 
 _UPLOADS = _argument("uploads", "folder of uploaded CSV files")
 _FORMS = _argument("forms", "folder of XML forms")
-_REGISTRY = _argument("registry", "folder of the stored script registry; a new one starts from --entries")
+_REGISTRY = _argument("registry", "folder or table:NAME of the script registry; a new one starts from --entries")
 _OUTPUT = _argument("output", "folder that the job keeps its results in, from run to run")
 _INTERVAL = _argument("--interval", "keep running and look this often, e.g. '1 minute' (default: stop once caught up)")
 
@@ -78,13 +79,19 @@ def show(inputs: Inputs, options: Namespace) -> DataFrame:
 @_command(
     _argument("equation", "such as 'BSOC (ABbox1 + ABbox2)'"),
     _argument("--script", "print its report statement and do not read the positions", action="store_true"),
+    _argument("--report-table", "the table that this statement selects from", default=REPORT_TABLE, metavar="NAME"),
+    _argument("--explain", "show its mapping rows or what each value adds", choices=["boxes", "bare-boxes", "values"]),
 )
 def ask(inputs: Inputs, options: Namespace) -> DataFrame | None:
-    """Answer one simple equation."""
+    """Answer one simple equation, or show the working behind it."""
+    equation, mapping = options.equation, inputs.table("box_mapping")
     if options.script:
-        print(adhoc.equation_script(options.equation, inputs.table("box_mapping")) or "-- no code is mapped")
+        print(adhoc.equation_script(equation, mapping, options.report_table) or "-- no code is mapped")
         return None
-    return adhoc.equation_value(options.equation, *inputs.tables("box_mapping", "box_positions"))
+    if options.explain in ("boxes", "bare-boxes"):
+        return adhoc.equation_boxes(equation, mapping, labels=options.explain == "boxes")
+    answer = adhoc.equation_profile if options.explain else adhoc.equation_value
+    return answer(equation, mapping, inputs.table("box_positions"))
 
 
 @_command(_FORMS, _OUTPUT)
@@ -132,6 +139,13 @@ def publish_uploads(inputs: Inputs, options: Namespace) -> DataFrame:
     return registry.publish_upload_folder(inputs.spark, options.uploads, mapping, inputs.registry(options.registry))
 
 
+@_command(_REGISTRY)
+def publish_equations(inputs: Inputs, options: Namespace) -> DataFrame:
+    """Compile and publish a script for each new simple aggregate in --equations."""
+    mapping = inputs.table("box_mapping")
+    return registry.publish_new_aggregates(inputs.current(), mapping, inputs.registry(options.registry))
+
+
 @_command(
     _argument("stage", "what the model is to write", choices=["lookups", "scripts"]),
     _OUTPUT,
@@ -157,17 +171,23 @@ def run_lookups(inputs: Inputs, options: Namespace) -> DataFrame:
     return lookups.run_lookups(*inputs.tables("model_replies", "box_mapping"), options.output)
 
 
-@_command(_REGISTRY)
+@_command(_REGISTRY, _argument("--reviewed", "publish only scripts that agree with --mapping", action="store_true"))
 def publish_replies(inputs: Inputs, options: Namespace) -> DataFrame:
-    """Publish the scripts in a chat model's final replies."""
-    return registry.publish_replies(inputs.table("model_replies"), inputs.registry(options.registry))
+    """Publish the scripts in a chat model's replies."""
+    mapping = inputs.table("box_mapping") if options.reviewed else None
+    replies, stored = inputs.table("model_replies"), inputs.registry(options.registry)
+    return registry.publish_replies(replies, stored, reviewed_against=mapping)
 
 
-@_command(_REGISTRY, _argument("quarantine", "folder for the batches that cannot be decoded"))
+@_command(
+    _REGISTRY,
+    _argument("quarantine", "folder for the batches that cannot be decoded"),
+    _argument("--origin", "a name for the sender, if several number their batches independently"),
+)
 def publish_batches(inputs: Inputs, options: Namespace) -> DataFrame:
     """Publish the scripts in JSON batches."""
     batches = inputs.table("entry_batches")
-    return registry.publish_batches(batches, inputs.registry(options.registry), options.quarantine)
+    return registry.publish_batches(batches, inputs.registry(options.registry), options.quarantine, options.origin)
 
 
 @_command(_REGISTRY)
@@ -184,6 +204,13 @@ def export_notebooks(inputs: Inputs, options: Namespace) -> DataFrame:
     return export.export_registry(inputs.table("script_registry"), options.output).names_without_script()
 
 
+@_command(_argument("workspace_folder", "where the notebooks are to go, e.g. /Shared/Aggregates"), _OUTPUT)
+def prepare_import(inputs: Inputs, options: Namespace) -> DataFrame:
+    """Write a workspace import request per aggregate in --entries, and list those that get none."""
+    requests = export.WorkspaceImport(inputs.spark, options.workspace_folder, options.output)
+    return requests.prepare(inputs.table("script_registry")).refused()
+
+
 @_command(_OUTPUT)
 def compute_values(inputs: Inputs, options: Namespace) -> DataFrame:
     """Store the total and status of every simple aggregate."""
@@ -246,19 +273,19 @@ def _follow(job: StreamJob, feed: Feed, options: Namespace) -> DataFrame:
 @_command(_UPLOADS, _OUTPUT, _INTERVAL)
 def watch_uploads(inputs: Inputs, options: Namespace) -> DataFrame:
     """Keep each aggregate's newest equation as files are uploaded."""
-    return _follow(LiveEquations(inputs.spark, options.output), stream_uploads(inputs.spark, options.uploads), options)
+    return _follow(LiveEquations(inputs.spark, options.output), upload_source(inputs.spark, options.uploads), options)
 
 
 @_command(_FORMS, _OUTPUT, _INTERVAL)
 def watch_forms(inputs: Inputs, options: Namespace) -> DataFrame:
     """Keep the mapping rows of each form's newest file as files arrive."""
-    return _follow(LiveMapping(inputs.spark, options.output), stream_form_files(inputs.spark, options.forms), options)
+    return _follow(LiveMapping(inputs.spark, options.output), form_source(inputs.spark, options.forms), options)
 
 
 @_command(_OUTPUT, _INTERVAL)
 def watch_equations(inputs: Inputs, options: Namespace) -> DataFrame:
     """Compile scripts as equations arrive, for the aggregates that --entries lacks."""
-    job = LiveScripts(*inputs.tables("box_mapping", "script_registry"), options.output)
+    job = LiveScripts(*inputs.tables("box_mapping", "script_registry"), options.output, inputs.position_table())
     return _follow(job, inputs.stream("equation_list"), options)
 
 

@@ -9,8 +9,7 @@ from tallybox.jobs.intake import accepted_only, last_uploaded
 from tallybox.jobs.registry import Registry
 from tallybox.operators.equations import last_given
 from tallybox.session import build_session
-from tallybox.sources.stored import StoredTable
-from tallybox.sources.tables import Feed, open_stream, open_table
+from tallybox.sources.tables import CATALOG_PREFIX, Feed, growing_table, open_stream, open_table
 
 TABLE_OPTIONS = {
     "equation_list": "--equations",
@@ -63,10 +62,16 @@ class Inputs:
         equations = self.table("equation_list")
         return last_given(equations) if "row_id" in equations.columns else last_uploaded(equations)
 
-    def registry(self, path: str) -> Registry:
-        """The stored registry at ``path``. A new one starts with the given entries, if there are any."""
-        is_seeded = self._is_given("script_registry") and not StoredTable(self.spark, path).exists()
-        return Registry(self.spark, path, self.table("script_registry") if is_seeded else None)
+    def position_table(self) -> str | None:
+        """The name for scripts to select from, if the positions were given as a catalog table."""
+        location = self._options.box_positions or ""
+        return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
+
+    def registry(self, location: str) -> Registry:
+        """The registry at ``location``. A new one starts with the given entries, if there are any."""
+        is_seeded = self._is_given("script_registry") and not growing_table(self.spark, location).exists()
+        initial = self.table("script_registry") if is_seeded else None
+        return Registry(self.spark, location, initial, self.position_table())
 
     def _is_given(self, name: str) -> bool:
         return bool(getattr(self._options, name) or self._options.data)

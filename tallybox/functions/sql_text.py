@@ -1,5 +1,6 @@
 """Writing and recognising the few statement shapes that aggregates are published in."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -11,6 +12,12 @@ from tallybox.vocabulary import AMOUNT, BOX, MAPPING_COLUMNS, MAPPING_TABLE, POS
 SELECT_ALL = "SELECT *"
 SELECT_SUM = f"SELECT SUM({AMOUNT})"
 
+_NAME_PART = r"(?:[A-Za-z0-9_]+|`[^`\\]+`)"
+
+
+class TableNameError(ValueError):
+    """A text that was given as the name of a table cannot be one."""
+
 
 def _spaced(*parts: str) -> str:
     """A pattern for tokens with any white space before each; words must not run together."""
@@ -23,7 +30,8 @@ _TEST = f"(?:{_spaced('=', _TEXT)}|{_spaced('IS', 'NULL')})"
 _FIRST_COLUMN = rf"\b(?<column>(?i:{'|'.join(MAPPING_COLUMNS)}))\b"
 _SAME_COLUMN = r"\b(?i:\k<column>)\b"
 _GROUP = _spaced(r"\(", _FIRST_COLUMN, _TEST, f"(?:{_spaced('OR', _SAME_COLUMN, _TEST)})*+", r"\)")
-_SUM_HEAD = _spaced("SELECT", "SUM", r"\(", AMOUNT, r"\)", "FROM", POSITION_TABLE, "WHERE")
+_SUM_FROM = _spaced("SELECT", "SUM", r"\(", AMOUNT, r"\)", "FROM")
+_SUM_HEAD = _SUM_FROM + _spaced(POSITION_TABLE, "WHERE")
 _SUM_SCRIPT = _SUM_HEAD + f"(?:{_GROUP}(?:{_spaced('AND', '(?=[(])')}|{_spaced('(?=;)')}))++;{SPACE}*+"
 _LOOKUP = _spaced(
     *("SELECT", r"\*", "FROM", MAPPING_TABLE, "WHERE", BOX, "IN"),
@@ -61,6 +69,38 @@ def as_sum(statement: ColumnOrName) -> Column:
     return F.replace(statement, F.lit(SELECT_ALL), F.lit(SELECT_SUM))
 
 
+def table_name(name: str) -> str:
+    """A table's name, qualified or not, once it is known to be safe inside a statement."""
+    if not re.fullmatch(rf"{_NAME_PART}(?:\.{_NAME_PART})*", name):
+        raise TableNameError(f"{name!r} is not the name of a table")
+    return name
+
+
+def for_table(script: ColumnOrName, table: str | None) -> Column:
+    """A sum script made to run as it stands in Spark SQL on ``table``; without a table, the script itself.
+
+    Sum scripts are standard SQL, but Spark reads a backslash as an escape. Other texts stay as they are.
+    """
+    if table is None:
+        return F.coalesce(script)
+    conditions = F.regexp_replace(script, rf"\A{_SUM_HEAD}", "")
+    rewritten = F.concat(F.lit(f"{SELECT_SUM} FROM {table_name(table)} WHERE"), with_escapes(conditions))
+    return F.coalesce(F.when(is_sum_script(script), rewritten), script)
+
+
+def in_standard_form(script: Column, table: Column) -> Column:
+    """The reverse of :func:`for_table`, for each row's own ``table``, which may be null."""
+    head = F.concat(F.lit(f"{SELECT_SUM} FROM "), table, F.lit(" WHERE"))
+    conditions = F.replace(F.substr(script, F.length(head) + 1), F.lit("\\\\"), F.lit("\\"))
+    standard = F.concat(F.lit(f"{SELECT_SUM} FROM {POSITION_TABLE} WHERE"), conditions)
+    return F.when(script.startswith(head), standard).otherwise(script)
+
+
+def with_escapes(statement: Column) -> Column:
+    """A statement whose backslashes, which only its quoted values can hold, are escaped for Spark SQL."""
+    return F.replace(statement, F.lit("\\"), F.lit("\\\\"))
+
+
 def is_lookup(statement: ColumnOrName) -> Column:
     """Whether a statement has the shape of a :func:`lookup_statement`."""
     return is_match(statement, _LOOKUP)

@@ -14,6 +14,11 @@ NOT_SPACE = r"[^ \t\r\n]"
 NULL_MARK = "\U0010ffffnull"
 
 
+def identifier(name: str) -> str:
+    """Any column name, quoted so that Spark takes dots and backticks in it literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def find_all(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
     """The successive matches of ``pattern``, or one group of each."""
     return F.regexp_extract_all(text, F.lit(pattern), group)

@@ -1,12 +1,15 @@
 """Having a chat model draft lookups and scripts, and keeping what it replies."""
 
+import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybox.operators.prompts import PROMPT_VERSION, batched, instructions_for, lookup_requests, script_requests
-from tallybox.operators.replies import complete
+from tallybox.operators.replies import ORIGIN, complete
+from tallybox.scratch import Scratch
 from tallybox.sources.chat import ChatModel, answer
 from tallybox.sources.stored import StoredTable
 from tallybox.vocabulary import NAME
@@ -17,8 +20,9 @@ class Drafter:
     """Asks ``model`` in batches and appends each prompt and reply to the table ``replies``.
 
     That table has the columns of ``model_replies``, so its statements can be audited, run and
-    published. At most ``lanes`` questions are open at a time. A further run asks only for the
-    equations that are new or whose reply did not hold one statement per entry.
+    published. At most ``lanes`` questions are open at a time. Replies are stored after every
+    ``entries_per_round`` or so, so a stop loses few. A further run asks only for the equations that
+    are new or whose reply did not hold one statement per entry.
     """
 
     model: ChatModel
@@ -26,6 +30,7 @@ class Drafter:
     lanes: int = 8
     max_entries: int = 8
     max_characters: int = 32_000
+    entries_per_round: int = 10_000
 
     def draft_lookups(self, current: DataFrame) -> None:
         """Ask for the mapping lookup of each aggregate."""
@@ -36,12 +41,20 @@ class Drafter:
         self._ask(script_requests(current, mapping))
 
     def _ask(self, requests: DataFrame) -> None:
-        last_id = 0
         if self.replies.exists():
-            kept = self.replies.read()
-            last_id = kept.agg(F.max("reply_id")).first()[0] or 0
-            settled = complete(kept).select("stage", F.inline("entries"))
+            settled = complete(self.replies.read()).select("stage", F.inline("entries"))
             requests = requests.join(settled, ["stage", NAME, "equation"], "left_anti")
+        with Scratch(self.replies.spark, "requests") as scratch:
+            requests = scratch.store(requests)
+            n_rounds = max(1, math.ceil(requests.count() / self.entries_per_round))
+            # Stored in order, so that each round reads little but its own requests.
+            dealt = requests.withColumn("round_no", F.pmod(F.hash(NAME), F.lit(n_rounds)))
+            dealt = scratch.store(dealt.orderBy("round_no"))
+            for round_no in range(n_rounds):
+                self._ask_round(dealt.where(F.col("round_no") == round_no))
+
+    def _ask_round(self, requests: DataFrame) -> None:
+        last_id, origin = self._last_reply()
         prompts = batched(requests, self.lanes, self.max_entries, self.max_characters)
         answered = prompts.withColumn("answer", answer(self.model, instructions_for(F.col("stage")), "prompt"))
         self.replies.append(
@@ -53,5 +66,15 @@ class Drafter:
                 "answer.*",
                 "prompt",
                 F.lit(PROMPT_VERSION).alias("prompt_version"),
+                F.lit(origin).alias(ORIGIN),
             )
         )
+
+    def _last_reply(self) -> tuple[int, str]:
+        """The highest id so far, and the name that tells this table's ids from another's wherever it is moved."""
+        last_id = origin = None
+        if self.replies.exists():
+            kept = self.replies.read()
+            named = F.col(ORIGIN) if ORIGIN in kept.columns else F.lit(None)
+            last_id, origin = kept.agg(F.max("reply_id"), F.max(named)).first()
+        return last_id or 0, origin or f"drafts-{uuid.uuid4().hex}"

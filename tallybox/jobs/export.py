@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.functions.text import base64_text
-from tallybox.operators.published import last_scripts
+from tallybox.operators.keyed import latest
+from tallybox.operators.published import entry_order, last_scripts
+from tallybox.session import checkpoint
 from tallybox.sources.files import file_name_for, file_text, write_files
 from tallybox.sources.stored import StoredTable
 from tallybox.vocabulary import NAME
@@ -32,13 +34,9 @@ class NotebookExport:
 
     def export(self, registry: DataFrame) -> None:
         """Export the last script of each name. The import requests are stored, not sent."""
-        scripts = last_scripts(registry.drop("equation"))
+        scripts = last_scripts(registry.drop("equation", "formula"))
         self.write_scripts(scripts)
-        request = F.struct(
-            F.concat(F.lit(f"{self.script_folder}/"), _file_name()).alias("path"),
-            base64_text("sql_query").alias("content"),
-            *[F.lit(value).alias(name) for name, value in IMPORT_OPTIONS.items()],
-        )
+        request = _request(F.concat(F.lit(f"{self.script_folder}/"), _file_name()))
         self._requests.replace(scripts.select(NAME, "entry_id", request.alias("request")))
         names = registry.where(F.isnotnull(NAME)).groupBy(NAME).agg(F.count("sql_query").alias("n_scripts"))
         self._unscripted.replace(names.where("n_scripts = 0").select(NAME))
@@ -59,6 +57,43 @@ class NotebookExport:
         return self._unscripted.read()
 
 
+class WorkspaceImport:
+    """Requests that put one notebook per aggregate, under its own name, into a ``workspace_folder``.
+
+    They are stored in ``output`` as lines of JSON, each the whole body of a request. Nothing is sent.
+    """
+
+    def __init__(self, spark: SparkSession, workspace_folder: str, output: str):
+        self._path = F.concat(F.lit(workspace_folder.rstrip("/") + "/"), NAME)
+        self._requests = StoredTable(spark, f"{output}/requests", file_format="json")
+        self._names = StoredTable(spark, f"{output}/names")
+
+    def prepare(self, registry: DataFrame) -> "WorkspaceImport":
+        """Write the request for the last script of each name that can be the name of a notebook."""
+        has_script = F.isnotnull("sql_query")
+        named = registry.where(F.isnotnull(NAME)).select(NAME, "entry_id", "sql_query", entry_order(registry))
+        is_bad = F.col(NAME).isin("", ".", "..") | F.col(NAME).contains("/")
+        status = F.when(~has_script, "NO_SCRIPT").when(is_bad, "BAD_NAME").otherwise("OK")
+        last = checkpoint(latest(named, [NAME], [has_script, "entry_order"]).withColumn("status", status))
+        self._requests.replace(last.where("status = 'OK'").select(F.inline(F.array(_request(self._path)))))
+        self._names.replace(last.select(NAME, F.when(has_script, F.col("entry_id")).alias("entry_id"), "status"))
+        return self
+
+    def refused(self) -> DataFrame:
+        """The names that have no request, with the ``status`` ``NO_SCRIPT`` or ``BAD_NAME``."""
+        return self._names.read().where("status <> 'OK'")
+
+    def report(self) -> DataFrame:
+        """Every name with its ``status`` and the fields of its request as they were stored."""
+        joined = self._names.read().join(self._requests.read(), self._path == F.col("path"), "left")
+        return joined.select(NAME, "entry_id", "status", "path", "format", "language", "content", "overwrite")
+
+
+def _request(path: Column) -> Column:
+    options = [F.lit(value).alias(name) for name, value in IMPORT_OPTIONS.items()]
+    return F.struct(path.alias("path"), base64_text("sql_query").alias("content"), *options)
+
+
 def _file_name() -> Column:
     return file_name_for(NAME, ".sql")
 

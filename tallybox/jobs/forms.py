@@ -6,16 +6,9 @@ from pyspark.sql import functions as F
 from tallybox.operators.forms import first_of_each_version, newest_box_rows
 from tallybox.operators.keyed import join_on
 from tallybox.session import checkpoint
+from tallybox.sources.files import FileSource
 from tallybox.sources.form_csv import read_form_tables, write_form_tables
-from tallybox.sources.form_xml import (
-    FILE_ORDER,
-    form_rows,
-    is_form_file,
-    parse_forms,
-    read_form_files,
-    unusable,
-    usable,
-)
+from tallybox.sources.form_xml import FILE_ORDER, form_rows, form_source, is_form_file, parse_forms, unusable, usable
 from tallybox.sources.stored import StoredTable
 from tallybox.vocabulary import BOX, MAPPING_COLUMNS
 
@@ -31,12 +24,13 @@ class FormArchive:
         self.csv_folder = f"{path}/csv"
         self._ledger = StoredTable(spark, f"{path}/ledger")
 
-    def ingest(self, files: DataFrame) -> None:
-        """Take in the files that are new or were changed since an earlier run saw them."""
-        fresh = self._ledger.unseen(files, FILE_ORDER)
-        if self._ledger.exists() and fresh.isEmpty():
+    def ingest(self, files: DataFrame | FileSource) -> None:
+        """Take in the files that are new or were changed since an earlier run saw them. No others are opened."""
+        in_folder = isinstance(files, FileSource)
+        fresh = self._ledger.unseen(files.listing() if in_folder else files, FILE_ORDER)
+        if self._ledger.exists() and (fresh := checkpoint(fresh)).isEmpty():
             return
-        forms = checkpoint(parse_forms(fresh))
+        forms = checkpoint(parse_forms(files.with_content(fresh) if in_folder else fresh))
         firsts = first_of_each_version(usable(forms).select("form_key", *FILE_ORDER))
         creators = self._ledger.unseen(firsts, ["form_key"]).select("file_name", F.lit(True).alias("creates"))
         write_form_tables(forms.join(creators, "file_name", "left_semi"), self.csv_folder)
@@ -64,7 +58,7 @@ class FormArchive:
 def ingest_form_folder(spark: SparkSession, folder: str, output: str) -> FormArchive:
     """Bring the archive at ``output`` up to date with the XML files that lie directly in ``folder``."""
     archive = FormArchive(spark, output)
-    archive.ingest(read_form_files(spark, folder))
+    archive.ingest(form_source(spark, folder))
     return archive
 
 

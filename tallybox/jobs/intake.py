@@ -12,12 +12,12 @@ from tallybox.sources.equation_csv import RECORD_ORDER, equation_records, read_u
 from tallybox.sources.stored import StoredTable
 from tallybox.vocabulary import NAME
 
-_DISPOSITION = "disposition"
+DISPOSITION = "disposition"
 
 
 def accepted_only(rows: DataFrame) -> DataFrame:
     """The rows of a table, less those that are quarantined if it is the table of an :class:`Intake`."""
-    return rows.where(F.col(_DISPOSITION) == "accepted").drop(_DISPOSITION) if _DISPOSITION in rows.columns else rows
+    return rows.where(F.col(DISPOSITION) == "accepted").drop(DISPOSITION) if DISPOSITION in rows.columns else rows
 
 
 @dataclass(frozen=True)
@@ -29,11 +29,11 @@ class Intake:
 
     @property
     def _table(self) -> StoredTable:
-        return StoredTable(self.spark, self.path, partition_by=[_DISPOSITION])
+        return StoredTable(self.spark, self.path, partition_by=[DISPOSITION])
 
     def replace(self, rows: DataFrame, is_accepted: Column) -> "Intake":
         """Store ``rows`` in the place of those of an earlier run."""
-        self._table.replace(rows.withColumn(_DISPOSITION, F.when(is_accepted, "accepted").otherwise("quarantined")))
+        self._table.replace(rows.withColumn(DISPOSITION, F.when(is_accepted, "accepted").otherwise("quarantined")))
         return self
 
     def accepted(self) -> DataFrame:
@@ -42,11 +42,11 @@ class Intake:
 
     def quarantined(self) -> DataFrame:
         """The rows that were held back."""
-        return self._table.read().where(F.col(_DISPOSITION) == "quarantined").drop(_DISPOSITION)
+        return self._table.read().where(F.col(DISPOSITION) == "quarantined").drop(DISPOSITION)
 
     def everything(self) -> DataFrame:
         """Both kinds of rows."""
-        return self._table.read().drop(_DISPOSITION)
+        return self._table.read().drop(DISPOSITION)
 
 
 def load_uploads(uploads: DataFrame, output: str) -> Intake:

@@ -1,35 +1,55 @@
-"""The stored script registry and the jobs that publish to it."""
+"""The script registry and the jobs that publish to it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.functions.equations import category, parsed_equation
-from tallybox.functions.sql_text import as_sum
-from tallybox.jobs.intake import last_uploaded
+from tallybox.functions.sql_text import as_sum, for_table
+from tallybox.jobs.intake import DISPOSITION, last_uploaded
 from tallybox.operators.equations import simple_aggregates
-from tallybox.operators.published import has_same_codes, last_entries
+from tallybox.operators.keyed import absent_from, join_on
+from tallybox.operators.published import has_same_codes, last_entries, review_drafts
 from tallybox.operators.rendering import with_sum_scripts
-from tallybox.operators.replies import ENTRY_KEY, FINAL_STAGE, answered_entries
+from tallybox.operators.replies import ENTRY_KEY, FINAL_STAGE, MEDIUM_STAGE, ORIGIN, answered_entries, entry_columns
 from tallybox.session import checkpoint
-from tallybox.sources.entry_json import batch_entries, further_fields, payload_objects
+from tallybox.sources.entry_json import batch_entries, field_columns, payload_objects
 from tallybox.sources.equation_csv import equation_records, read_uploads
-from tallybox.sources.stored import StoredTable
-from tallybox.sources.tables import SCHEMAS
+from tallybox.sources.stored import PART, StoredTable
+from tallybox.sources.tables import SCHEMAS, growing_table
 from tallybox.vocabulary import NAME
 
 # Raise this with every change to the text of compiled scripts.
-SCRIPT_VERSION = 1
+SCRIPT_VERSION = 2
+
+# What tells where an entry came from.
+_RECEIPT = {ORIGIN: "string", "batch_id": "bigint", "reply_id": "bigint", "entry_no": "int"}
+
+# The columns that have a meaning in a registry; a batch cannot set them.
+_OWN_COLUMNS = (
+    *("entry_id", "append_no", "created_at", "category", "action", "script_version", "position_table", "formula"),
+    *(PART, DISPOSITION, *_RECEIPT),
+)
 
-# The columns that the registry fills itself; a batch cannot set them.
-_OWN_COLUMNS = {"entry_id", "append_no", "batch_id", "reply_id", "entry_no", "created_at", "category", "action"}
+
+class AppendOnlyError(RuntimeError):
+    """The registry is a catalog table, from which this package removes nothing."""
 
 
 class Registry:
     """The scripts published so far. New entries go in new files, and may bring new columns."""
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        """Open the registry at ``path``; if there is none, start one with the ``initial`` entries."""
-        self.table = StoredTable(spark, path)
+    def __init__(
+        self, spark: SparkSession, location: str, initial: DataFrame | None = None, position_table: str | None = None
+    ):
+        """Open the registry in a folder or in ``table:NAME``; if there is none, start one with the ``initial`` entries.
+
+        With a ``position_table``, new scripts name that table and run as they stand in Spark SQL.
+        """
+        self.position_table = position_table
+        self.table = growing_table(spark, location)
+        self._receipts = StoredTable(spark, f"{location}/receipts") if isinstance(self.table, StoredTable) else None
         if not self.table.exists():
             self.table.append(spark.createDataFrame([], SCHEMAS["script_registry"]) if initial is None else initial)
 
@@ -43,15 +63,32 @@ class Registry:
         self.table.append(self.stamped(entries))
         return self.read().where(F.col("append_no") == append_no)
 
+    def replace(self, entries: DataFrame) -> None:
+        """Make ``entries`` the whole registry. Replies and batches that it held still count as published."""
+        if self._receipts is None:
+            raise AppendOnlyError(f"{self.table.name} is a catalog table and only grows; keep a registry in a folder")
+        present = self.read()
+        lacking = {name: F.lit(None).cast(kind) for name, kind in _RECEIPT.items() if name not in present.columns}
+        receipts = present.withColumns(lacking).select(*_RECEIPT).where(F.isnotnull("entry_no"))
+        self._receipts.append(self._receipts.unseen(receipts, list(_RECEIPT)))
+        self.table.replace(entries)
+
+    def unpublished(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """The rows whose ``origin`` and ``ids`` no entry has or ever had."""
+        rows = absent_from(rows, self.read(), [ORIGIN, *ids])
+        return rows if self._receipts is None else self._receipts.unseen(rows, [ORIGIN, *ids])
+
     def stamped(self, entries: DataFrame) -> DataFrame:
-        """Entries with the number of the next write, its time and their category."""
-        return entries.withColumns(
-            {
-                "append_no": F.lit(self.table.version + 1),
-                "created_at": F.current_timestamp(),
-                "category": category("equation.original_equation"),
-            }
-        )
+        """Entries with the number of the next write, its time, their category and the table that they name."""
+        stamps = {
+            "append_no": F.lit(self.table.version + 1),
+            "created_at": F.current_timestamp(),
+            "category": category("equation.original_equation"),
+        }
+        if self.position_table:
+            stamps["position_table"] = F.lit(self.position_table)
+            stamps["sql_query"] = for_table("sql_query", self.position_table)
+        return entries.withColumns(stamps)
 
 
 def compiled_entry() -> list[Column]:
@@ -62,7 +99,7 @@ def compiled_entry() -> list[Column]:
 
 def publish_new_aggregates(current: DataFrame, mapping: DataFrame, registry: Registry) -> DataFrame:
     """Compile and publish the simple aggregates whose names the registry lacks; return the new entries."""
-    new = checkpoint(registry.table.unseen(simple_aggregates(current), [NAME]))
+    new = checkpoint(absent_from(simple_aggregates(current), registry.read(), [NAME]))
     return registry.append(with_sum_scripts(new, mapping).select(compiled_entry()))
 
 
@@ -71,30 +108,47 @@ def publish_upload_folder(spark: SparkSession, folder: str, mapping: DataFrame,
     return publish_new_aggregates(last_uploaded(equation_records(read_uploads(spark, folder))), mapping, registry)
 
 
-def publish_replies(replies: DataFrame, registry: Registry, stage: str = FINAL_STAGE) -> DataFrame:
-    """Publish the statements of the replies not yet published, turned into sums; return the new entries."""
-    fresh = registry.table.unseen(replies.where(F.col("stage") == stage), ["reply_id"])
-    entries = answered_entries(fresh).select(
-        *ENTRY_KEY, NAME, parsed_equation(F.col("equation")).alias("equation"), as_sum("statement").alias("sql_query")
-    )
-    if "prompt_version" in replies.columns:
-        entries = entries.join(replies.select("reply_id", "prompt_version"), "reply_id")
-    return registry.append(entries)
-
+def publish_replies(
+    replies: DataFrame,
+    registry: Registry,
+    stages: Sequence[str] = (FINAL_STAGE, MEDIUM_STAGE),
+    reviewed_against: DataFrame | None = None,
+) -> DataFrame:
+    """Publish the statements of replies, those that list positions turned into sums; return the new entries.
 
-def publish_batches(batches: DataFrame, registry: Registry, quarantine_path: str) -> DataFrame:
+    No entry of a reply is published twice. Replies are told apart by their id and, if they have one, their
+    ``origin``. With a mapping to be ``reviewed_against``, only the scripts that agree with it are published.
+    """
+    chosen = replies.where(F.col("stage").isin(*stages))
+    entries = answered_entries(chosen)
+    if reviewed_against is not None:
+        approved = review_drafts(chosen, reviewed_against).where("verdict = 'OK'")
+        entries = join_on(entries, approved, entry_columns(entries), "left_semi")
+    if ORIGIN not in entries.columns:
+        entries = entries.withColumn(ORIGIN, F.lit(None).cast("string"))
+    content = {"equation": parsed_equation(F.col("equation")), "sql_query": as_sum("statement")}
+    return registry.append(registry.unpublished(entries, ENTRY_KEY).withColumns(content).drop("stage", "statement"))
+
+
+def publish_batches(
+    batches: DataFrame, registry: Registry, quarantine_path: str, origin: str | None = None
+) -> DataFrame:
     """Publish the entries of the JSON batches not yet published; return the new entries.
 
     A field that the registry lacks becomes a text column. Undecodable batches go to a quarantine table.
+    Senders who number their batches independently need an ``origin`` each.
     """
-    fresh = registry.table.unseen(batches, ["batch_id"]).dropDuplicates(["batch_id"])
+    sender = F.lit(origin).cast("string")
+    fresh = registry.unpublished(batches.withColumn(ORIGIN, sender), ["batch_id"]).dropDuplicates(["batch_id"])
     decoded = checkpoint(fresh.withColumn("objects", payload_objects(F.col("payload"))))
-    quarantine = StoredTable(batches.sparkSession, quarantine_path, key=["batch_id"])
+    quarantine = StoredTable(batches.sparkSession, quarantine_path, key=[ORIGIN, "batch_id"])
     quarantine.upsert(decoded.where(F.isnull("objects")).drop("objects"))
 
-    types = {name.lower(): data_type for name, data_type in registry.read().dtypes}
-    further = {name: types.get(name.lower(), "string") for name in further_fields(decoded, _OWN_COLUMNS)}
-    return registry.append(batch_entries(decoded, further).withColumn("sql_query", as_sum("sql_query")))
+    stored = dict(registry.read().dtypes)
+    # A text cannot fill a nested column.
+    reserved = [*_OWN_COLUMNS, *(name for name, data_type in stored.items() if "<" in data_type)]
+    entries = batch_entries(decoded, field_columns(decoded, stored, reserved))
+    return registry.append(entries.withColumns({"sql_query": as_sum("sql_query"), ORIGIN: sender}))
 
 
 def compact_and_recompile(current: DataFrame, mapping: DataFrame, registry: Registry) -> None:
@@ -112,4 +166,4 @@ def compact_and_recompile(current: DataFrame, mapping: DataFrame, registry: Regi
     action = F.when(F.isnull("has_script"), "INSERTED").otherwise("UPDATED").alias("action")
     compiled = registry.stamped(with_sum_scripts(outdated, mapping).select(*compiled_entry(), action))
     kept = stored.join(outdated, NAME, "left_anti").withColumn("action", F.lit("KEPT"))
-    registry.table.replace(kept.unionByName(compiled, allowMissingColumns=True))
+    registry.replace(kept.unionByName(compiled, allowMissingColumns=True))

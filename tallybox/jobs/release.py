@@ -10,15 +10,17 @@ from tallybox.functions.grammar import is_factor_chain
 from tallybox.jobs.forms import StoredMapping
 from tallybox.jobs.intake import last_uploaded, load_uploads
 from tallybox.jobs.registry import Registry, compiled_entry
-from tallybox.operators import arithmetic, medium, simple
+from tallybox.operators import arithmetic, medium, nesting, simple
 from tallybox.operators.equations import verdict, with_codes
+from tallybox.operators.formulas import NESTED, medium_formulas, nested_formulas, simple_formulas
+from tallybox.operators.keyed import absent_from
 from tallybox.operators.positions import condensed
 from tallybox.operators.published import last_scripts
-from tallybox.operators.rendering import with_medium_scripts, with_sum_scripts
+from tallybox.operators.rendering import formula_script
 from tallybox.session import checkpoint
 from tallybox.sources.files import Folder
 from tallybox.sources.stored import StoredTable
-from tallybox.vocabulary import NAME
+from tallybox.vocabulary import BOX, NAME, POSITION_TABLE
 
 COMPLEX = "complex"
 INVALID = "invalid"
@@ -28,9 +30,10 @@ INVALID = "invalid"
 class Release:
     """A release into the folder ``output``.
 
-    Equations go their way by category: ``simple`` and ``medium`` ones get a script and are valued
-    through the mapping; ``complex`` ones, with nested brackets or numbers, are valued as arithmetic
-    on box totals; ``invalid`` ones are listed with their verdict as status.
+    Equations go their way by category. ``simple`` and ``medium`` ones, and ``nested`` sums that name other
+    sums of the release, are valued through the mapping and get a script that gives the same value.
+    ``complex`` ones, with nested brackets or numbers, are valued as arithmetic on box totals. ``invalid``
+    ones are listed with their verdict as status, and nested sums that reach a circle as ``CIRCULAR``.
 
     Each finished step leaves a mark in the folder, and :meth:`run` starts at the first step without
     one. Every step is safe to repeat. New input takes a new output folder.
@@ -63,8 +66,11 @@ class Release:
             .when(is_factor_chain("equation"), MEDIUM)
             .otherwise(COMPLEX)
         )
-        routed = last_uploaded(records).withColumn("verdict", verdict()).withColumn("category", category)
-        self._table("equations").replace(routed)
+        routed = checkpoint(last_uploaded(records).withColumn("verdict", verdict()).withColumn("category", category))
+        edges = nesting.dependencies(with_codes(routed.where(F.col("category") == SIMPLE)))
+        nested = edges.select(F.col("source").alias(NAME), F.lit(NESTED).alias("nested")).distinct()
+        rerouted = routed.join(nested, NAME, "left").withColumn("category", F.coalesce("nested", "category"))
+        self._table("equations").replace(rerouted.drop("nested"))
 
     def merge_forms(self) -> None:
         """Fix the mapping of this release: the given one, with the boxes of the forms merged in."""
@@ -73,10 +79,11 @@ class Release:
         self._table("mapping").replace(merged.read())
 
     def compute_values(self) -> None:
-        """Store every aggregate's ``value`` and ``status``; simple ones also have an exact ``total``."""
+        """Store every aggregate's ``value`` and ``status``; sums also have an exact ``total``."""
         mapping = self._table("mapping").read()
         positions = checkpoint(condensed(self.positions))
-        sums = simple.values(with_codes(self._equations(SIMPLE)), mapping, positions)
+        sums = simple.values(with_codes(self._equations(SIMPLE)), mapping, positions).select(NAME, "total", "status")
+        sums = sums.union(self._nested_values(mapping, positions))
         values = sums.select(NAME, F.col("total").cast("double").alias("value"), "total", "status")
         for others in (
             medium.values(self._equations(MEDIUM), mapping, positions, self.country_groups),
@@ -86,14 +93,35 @@ class Release:
             values = values.unionByName(others, allowMissingColumns=True)
         self._table("values").replace(values)
 
+    def _nested_values(self, mapping: DataFrame, positions: DataFrame) -> DataFrame:
+        sums = with_codes(self._equations(SIMPLE, NESTED))
+        unmapped = absent_from(nesting.flatten(sums), mapping, [BOX])
+        partial = unmapped.select(NAME, F.lit(True).alias("partial")).distinct()
+        status = (
+            F.when(F.col("circular"), "CIRCULAR")
+            .when(F.isnull("total"), "OVERFLOW")
+            .when(F.col("partial"), "PARTIAL")
+            .otherwise("OK")
+        )
+        nested = nesting.values(sums, mapping, positions).join(self._equations(NESTED), NAME, "left_semi")
+        return nested.join(partial, NAME, "left").select(NAME, "total", status.alias("status"))
+
     def publish_scripts(self) -> None:
         """Store this release's scripts and publish those that differ from their name's last one."""
         mapping = self._table("mapping").read()
-        sums = with_sum_scripts(with_codes(self._equations(SIMPLE)), mapping).select(compiled_entry())
-        formulas = with_medium_scripts(self._equations(MEDIUM), mapping, self.country_groups).select(compiled_entry())
+        without_value = self._table("values").read().where("status IN ('CIRCULAR', 'OVERFLOW')")
+        sums = with_codes(self._equations(SIMPLE, NESTED).join(without_value, NAME, "left_anti"))
+        parts = nesting.parts(checkpoint(sums)).join(self._equations(NESTED), NAME, "left_semi")
+        formulas = (
+            simple_formulas(with_codes(self._equations(SIMPLE)), mapping)
+            .union(nested_formulas(parts, mapping))
+            .union(medium_formulas(self._equations(MEDIUM), mapping, self.country_groups))
+        )
+        script = formula_script(self.registry.position_table or POSITION_TABLE)
+        written = self._table("equations").read().join(formulas, NAME).withColumn("sql_query", script)
         scripts = self._table("scripts")
-        scripts.replace(sums.unionByName(formulas).where(F.isnotnull("sql_query")))
-        published = last_scripts(self.registry.read().drop("equation"))
+        scripts.replace(written.select(*compiled_entry(), "formula"))
+        published = last_scripts(self.registry.read().drop("equation", "formula"))
         self.registry.append(scripts.read().join(published, [NAME, "sql_query"], "left_anti"))
 
     def summary(self) -> DataFrame:
@@ -109,5 +137,5 @@ class Release:
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.positions.sparkSession, f"{self.output}/{name}")
 
-    def _equations(self, category: str) -> DataFrame:
-        return self._table("equations").read().where(F.col("category") == category)
+    def _equations(self, *categories: str) -> DataFrame:
+        return self._table("equations").read().where(F.col("category").isin(*categories))

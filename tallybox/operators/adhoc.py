@@ -4,16 +4,18 @@ import functools
 import operator
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybox.functions.equations import MEDIUM_PATTERN, marker_of, scope_admits
-from tallybox.functions.text import NULL_MARK
-from tallybox.operators.equations import with_codes
+from tallybox.functions.text import NULL_MARK, bare_value
+from tallybox.operators.equations import named_boxes, with_codes
 from tallybox.operators.filters import TEMPLATE, Signature, pooled
+from tallybox.operators.keyed import join_on
+from tallybox.operators.mapping import PROFILED, without_labels
 from tallybox.operators.rendering import with_template_scripts
-from tallybox.operators.simple import sum_positions
-from tallybox.vocabulary import BOX, MONEY, NAME, SHEET
+from tallybox.operators.simple import sum_cells, sum_positions
+from tallybox.vocabulary import BOX, DIMENSIONS, MONEY, NAME, REPORT_TABLE, SHEET
 
 # With more sheets than this, hardly any part of a file could be skipped.
 _MAX_PUSHED_SHEETS = 50
@@ -31,29 +33,71 @@ def typed_aggregate(spark: SparkSession, equation: str) -> DataFrame:
     return with_codes(spark.range(0, 1, 1, 1).select(text.alias(NAME), text.alias("equation")))
 
 
-def equation_script(equation: str, mapping: DataFrame) -> str | None:
+def equation_script(equation: str, mapping: DataFrame, report_table: str = REPORT_TABLE) -> str | None:
     """The statement that lists the equation's rows of the position report; None if no code is mapped."""
-    return with_template_scripts(typed_aggregate(mapping.sparkSession, equation), mapping).first().sql_query
+    typed = typed_aggregate(mapping.sparkSession, equation)
+    return with_template_scripts(typed, mapping, report_table).first().sql_query
 
 
 def equation_value(equation: str, mapping: DataFrame, positions: DataFrame) -> DataFrame:
-    """One row with the equation's ``n_mapped`` codes, ``n_positions`` and ``total``.
+    """One row with the equation's ``n_mapped`` codes, ``n_positions`` and ``total``."""
+    typed = typed_aggregate(positions.sparkSession, equation).first()
+    allowed = _allowed(typed, mapping)
+    return sum_positions(_matching(typed, allowed, positions)).select(
+        F.lit(equation).alias("equation"),
+        F.lit(len(allowed[BOX])).alias("n_mapped"),
+        "n_positions",
+        F.col("total").cast(MONEY),
+    )
 
-    One filter needs no join: its few values become a predicate on the scan of the positions.
+
+def equation_boxes(equation: str, mapping: DataFrame, labels: bool = True) -> DataFrame:
+    """The distinct mapping rows of the equation's codes. A code without any has one row that is not ``mapped``."""
+    typed = typed_aggregate(mapping.sparkSession, equation)
+    rows = _mapping_rows(typed.first(), mapping)
+    shown = (rows if labels else without_labels(rows)).distinct().withColumn("mapped", F.lit(True))
+    return named_boxes(typed).join(shown, BOX, "left").fillna({"mapped": False}).select(BOX, "mapped", *DIMENSIONS)
+
+
+def equation_profile(equation: str, mapping: DataFrame, positions: DataFrame) -> DataFrame:
+    """The working behind :func:`equation_value`: one row per ``dimension`` and ``bare_value`` of its boxes.
+
+    It has the ``boxes`` that give the value, its ``spellings`` with labels, the number of the dimension's
+    values, and the ``n_positions`` and ``total`` that the value brings to the figure.
     """
     typed = typed_aggregate(positions.sparkSession, equation).first()
+    key = ["dimension", "bare_value"]
+
+    def by_value(rows: DataFrame, *kept: str) -> DataFrame:
+        texts = rows.unpivot(list(kept), list(PROFILED.columns), "dimension", "text")
+        return texts.withColumn("bare_value", bare_value("text"))
+
+    boxes, spellings = (F.sort_array(F.collect_set(column)) for column in (BOX, "text"))
+    values = by_value(_mapping_rows(typed, mapping), BOX).groupBy(key)
+    profile = values.agg(boxes.alias("boxes"), spellings.alias("spellings")).withColumn(
+        "n_distinct", F.count("bare_value").over(Window.partitionBy("dimension")).cast("int")
+    )
+    cells = sum_positions(_matching(typed, _allowed(typed, mapping), positions), *PROFILED.columns)
+    figures = sum_cells(by_value(cells, "n_positions", "total"), *key)
+    return join_on(profile, figures, key, "left").fillna({"n_positions": 0})
+
+
+def _mapping_rows(typed: Row, mapping: DataFrame) -> DataFrame:
+    return mapping.where(F.col(BOX).isin(typed.codes)).select(BOX, *DIMENSIONS)
+
+
+def _allowed(typed: Row, mapping: DataFrame) -> Row:
     with_box = Signature((BOX, *TEMPLATE.columns), ignore_labels=True)
-    allowed = mapping.where(F.col(BOX).isin(typed.codes)).select(with_box.of_row()).agg(pooled(with_box)).first()[0]
+    return _mapping_rows(typed, mapping).select(with_box.of_row()).agg(pooled(with_box)).first()[0]
+
+
+def _matching(typed: Row, allowed: Row, positions: DataFrame) -> DataFrame:
+    """One filter needs no join: its few values become a predicate on the scan of the positions."""
     signature = TEMPLATE.of_row()
     passes = scope_admits(F.lit(typed.scope), marker_of(F.col("bank_group")))
     for column in TEMPLATE.columns:
         passes &= signature[column].isin(allowed[column])
-    return sum_positions(positions.where(_may_be_on(allowed[SHEET]) & passes)).select(
-        F.lit(equation).alias("equation"),
-        F.lit(len(allowed[BOX])).alias("n_mapped"),
-        "n_positions",
-        F.col("total").cast(MONEY),
-    )
+    return positions.where(_may_be_on(allowed[SHEET]) & passes)
 
 
 def _may_be_on(sheets: list[str]) -> Column:

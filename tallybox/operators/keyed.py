@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybox.functions.text import ColumnOrName
+from tallybox.functions.text import ColumnOrName, identifier
 from tallybox.session import checkpoint
 from tallybox.sizing import broadcast_if_small
 
@@ -21,6 +21,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def absent_from(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that no ``known`` row equals in ``columns``. A column that ``known`` lacks is null there."""
+    seen = known.select(*[column if column in known.columns else F.lit(None).alias(column) for column in columns])
+    return join_on(rows, seen.distinct(), columns, "left_anti")
+
+
 def salted_join(rows: DataFrame, partners: DataFrame, keys: list[str], partners_per_task: int) -> DataFrame:
     """An inner join in which the ``partners`` of a crowded key are dealt out to several tasks. Reads them twice.
 
@@ -41,7 +47,7 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: list[str], partners_
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], by: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    rest = F.struct(*[f"`{column}`" for column in rows.columns if column not in keys])
+    rest = F.struct(*[identifier(column) for column in rows.columns if column not in keys])
     return rows.groupBy(*keys).agg(by(rest, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 

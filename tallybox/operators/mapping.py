@@ -11,7 +11,7 @@ from tallybox.operators.filters import Signature, allowed_values, box_filters
 from tallybox.operators.keyed import join_on
 from tallybox.vocabulary import BOX, CODED_DIMENSIONS, DIMENSIONS, MAPPING_COLUMNS, NAME, TEMPLATE_DIMENSIONS
 
-_PROFILED = Signature(("table_c", *CODED_DIMENSIONS), ignore_labels=True)
+PROFILED = Signature(("table_c", *CODED_DIMENSIONS), ignore_labels=True)
 
 
 def _bare(columns: Sequence[str]) -> list[Column]:
@@ -41,7 +41,7 @@ def dimensions_of(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def profile(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
     """For each aggregate and dimension, the bare values of its boxes and whether they are just one."""
-    filters = box_filters(aggregates.select(NAME, "codes"), mapping, _PROFILED)
+    filters = box_filters(aggregates.select(NAME, "codes"), mapping, PROFILED)
     listed = allowed_values(filters, NAME).withColumn("bare_values", F.sort_array(F.array_remove("values", NULL_MARK)))
     n_distinct = F.size("bare_values")
     return listed.select(

@@ -109,12 +109,12 @@ def _evaluate(wanted: DataFrame, contributions: DataFrame, *by: str) -> DataFram
         .groupBy(*factor)
         .agg(F.sum("amount").cast("double").alias("value"))
         .groupBy(NAME, *by)
-        .agg(_fold(F.sort_array(F.collect_list(F.struct("place", "operator", "value")))).alias("value"))
+        .agg(fold_factors(F.sort_array(F.collect_list(F.struct("place", "operator", "value")))).alias("value"))
     )
 
 
-def _fold(ordered: Column) -> Column:
-    """Work through factors with the usual precedence. A zero divisor makes the result null."""
+def fold_factors(ordered: Column) -> Column:
+    """Work through each ``operator`` and ``value`` with the usual precedence. A zero divisor makes the result null."""
 
     def state(finished: Column, product: Column) -> Column:
         return F.struct(finished.alias("finished"), product.alias("product"))

@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybox.functions.dates import utc_date
-from tallybox.functions.text import bare_value
+from tallybox.functions.text import bare_value, identifier
 from tallybox.operators.filters import FULL_BARE, box_signatures
 from tallybox.operators.keyed import join_on
-from tallybox.sizing import broadcast_if_small
-from tallybox.vocabulary import AMOUNT, BOX, DIMENSIONS, MONEY, PERIOD, REPORT_COLUMNS, TEMPLATE_DIMENSIONS
+from tallybox.session import checkpoint
+from tallybox.skew import SALT, Salting
+from tallybox.vocabulary import AMOUNT, BOX, DIMENSIONS, MONEY, PERIOD, REPORT_COLUMNS, SHEET, TEMPLATE_DIMENSIONS
 
 # Distinct counts are sketched in 2 ** 14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -36,32 +37,55 @@ def condensed(positions: DataFrame) -> DataFrame:
     return positions.groupBy(BOX, "bank_group", "country", *dimensions).agg(F.sum(AMOUNT).alias(AMOUNT))
 
 
-def once_each(positions: DataFrame) -> DataFrame:
-    """Each position once, with the number of times that it was delivered as ``n_copies``.
-
-    Only the ids are counted. Whole rows are compared just for the few that came more than once.
-    """
-    counts = positions.groupBy("position_id").agg(F.count("*").alias("n_copies"))
-    repeats = broadcast_if_small(counts.where("n_copies > 1"))
-    single = positions.join(repeats, "position_id", "left_anti").withColumn("n_copies", F.lit(1))
-    return single.unionByName(positions.join(repeats, "position_id").distinct())
-
-
 def with_problems(positions: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each position once, with its ``n_copies`` and its first ``problem``, null if it has none.
 
-    Only the distinct signatures meet the mapping, and only the faulty ones are joined back.
+    A first pass counts the distinct signatures, and only those meet the mapping. Then the positions are
+    shuffled once, by signature, those of a crowded one dealt out by their id. That brings each to its
+    verdict and to its copies alike.
     """
+    key = ["_digest", "_second_digest"]
+
+    def digested(rows: DataFrame, signature: Column) -> DataFrame:
+        return rows.withColumns({name: F.xxhash64(F.lit(name), signature) for name in key})
+
     mapped = box_signatures(mapping, FULL_BARE).withColumn("fits", F.lit(True))
-    reported = positions.select(BOX, FULL_BARE.of_row()).distinct()
-    misfits = reported.join(mapped, [BOX, "signature"], "left").where(F.isnull("fits"))
-    known = mapping.select(BOX, F.lit(True).alias("known")).distinct()
-    fault = F.when(F.isnull(BOX), "NO_BOX").when(F.isnull("known"), "UNKNOWN_BOX").otherwise("OFF_SIGNATURE")
-    faults = join_on(misfits, known, [BOX], "left").select("signature", fault.alias("fault"))
+    reported = positions.groupBy(BOX, FULL_BARE.of_row()).count().join(mapped, [BOX, "signature"], "left")
+    known = mapping.where(F.isnotnull(BOX)).select(BOX, F.lit(True).alias("known")).distinct()
+    fault = (
+        F.when(F.isnull(BOX), "NO_BOX").when(F.isnull("known"), "UNKNOWN_BOX").when(F.isnull("fits"), "OFF_SIGNATURE")
+    )
+    verdicts = digested(join_on(reported, known, [BOX], "left"), F.col("signature"))
+    verdicts = checkpoint(verdicts.select(*key, "count", fault.alias("fault")))
 
+    salting = Salting(verdicts, key, "count", verdicts.agg(F.sum("count")).first()[0] or 0)
+    dealt = salting.dealt(digested(positions, FULL_BARE.of_row()), F.col("position_id"))
+    judged = dealt.join(salting.repeated(verdicts.drop("count")).hint("merge"), [*key, SALT])
+    counted = judged.groupBy(*map(identifier, judged.columns)).agg(F.count("*").alias("n_copies"))
     problem = F.coalesce("fault", F.when(F.isnull(AMOUNT), "NO_AMOUNT").when(F.col("n_copies") > 1, "REPEATED"))
-    judged = once_each(positions).join(broadcast_if_small(faults), FULL_BARE.of_row() == F.col("signature"), "left")
-    return judged.select(*positions.columns, "n_copies", problem.alias("problem"))
+    return counted.select(*map(identifier, positions.columns), "n_copies", problem.alias("problem"))
+
+
+def missing_returns(positions: DataFrame) -> DataFrame:
+    """Each period in which a reporter left out a sheet that it had filed before.
+
+    ``last_period`` and ``last_total`` are those of the latest earlier return, and ``n_missed`` counts the
+    periods since. The periods are those that anybody reported; the calendar bounds their list.
+    """
+    returns = checkpoint(
+        positions.dropna(subset=["reporter_id", SHEET, PERIOD])
+        .groupBy("reporter_id", SHEET, F.col(PERIOD).alias("last_period"))
+        .agg(F.sum(AMOUNT).cast(MONEY).alias("last_total"))
+    )
+    periods = returns.select("last_period").distinct().agg(F.sort_array(F.collect_list("last_period"))).scalar()
+    next_period = F.lead("last_period").over(Window.partitionBy("reporter_id", SHEET).orderBy("last_period"))
+    gap = F.expr("filter(periods, period -> period > last_period AND (period < next_period) IS NOT FALSE)")
+    return (
+        returns.withColumn("next_period", next_period)
+        .withColumn("periods", periods)
+        .select("*", F.posexplode(gap).alias("index", PERIOD))
+        .select("reporter_id", SHEET, PERIOD, "last_period", (F.col("index") + 1).alias("n_missed"), "last_total")
+    )
 
 
 def daily_arrivals(positions: DataFrame, days_allowed: int = 30) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybox.functions.equations import distinct_codes, is_medium, parsed_equation
 from tallybox.functions.grammar import is_factor_chain, scoped_codes
 from tallybox.operators.keyed import join_on
-from tallybox.operators.replies import FINAL_STAGE, LOOKUP_STAGE
+from tallybox.operators.replies import FINAL_STAGE, LOOKUP_STAGE, MEDIUM_STAGE
 from tallybox.vocabulary import (
     AMOUNT,
     BANK_SCOPES,
@@ -22,9 +22,6 @@ from tallybox.vocabulary import (
     TEMPLATE_DIMENSIONS,
 )
 
-# A medium script is no SELECT *, so its replies are kept apart from those of the final stage.
-MEDIUM_STAGE = "medium"
-
 # Raise this with every change to the instructions or the briefs.
 PROMPT_VERSION = 1
 

@@ -2,18 +2,20 @@
 
 Stored scripts are never handed to Spark as SQL. They are turned back into filters and evaluated all
 at once, which takes one scan of the positions and cannot run anything that a script should not do.
+An entry that carries a ``formula`` is valued from that, and one with a ``position_table`` may name that table.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybox.functions.equations import as_set, distinct_codes
-from tallybox.functions.sql_text import as_sum, script_groups
+from tallybox.functions.sql_text import as_sum, in_standard_form, script_groups
 from tallybox.functions.text import NULL_MARK, unmarked
 from tallybox.operators.filters import FULL, box_filters, value_differences
-from tallybox.operators.keyed import latest
+from tallybox.operators.formulas import formula_values
+from tallybox.operators.keyed import join_on, latest
 from tallybox.operators.matching import Matcher
-from tallybox.operators.replies import ENTRY_KEY, FINAL_STAGE, answered_entries
+from tallybox.operators.replies import FINAL_STAGE, MEDIUM_STAGE, ORIGIN, answered_entries, entry_columns
 from tallybox.operators.simple import sum_cells, sum_positions, total_where
 from tallybox.session import checkpoint
 from tallybox.vocabulary import BOX, NAME
@@ -24,10 +26,27 @@ _ORDER_COLUMNS = ("append_no", "entry_id", "batch_id", "reply_id", "entry_no")
 
 def entry_order(registry: DataFrame) -> Column:
     """A value that is greater for later entries."""
-    numbers = [F.col(name) if name in registry.columns else F.lit(None) for name in _ORDER_COLUMNS]
+    numbers = [_optional(registry, name) for name in _ORDER_COLUMNS]
     return F.array(*numbers).cast("array<bigint>").alias("entry_order")
 
 
+def entry_key(registry: DataFrame) -> Column:
+    """A text that names an entry for good: its id if it came with the registry, else its append and place there."""
+    append_no, entry_no = _optional(registry, "append_no"), _optional(registry, "entry_no")
+    source = [_optional(registry, name).cast("string") for name in (ORIGIN, "entry_id", "batch_id", "reply_id")]
+    appended = F.concat_ws("/", append_no.cast("string"), *source, F.coalesce(entry_no.cast("string"), NAME))
+    return F.when(append_no.isNull(), F.col("entry_id").cast("string")).otherwise(appended).alias("entry_key")
+
+
+def _optional(registry: DataFrame, name: str) -> Column:
+    return F.col(name) if name in registry.columns else F.lit(None)
+
+
+def _groups(registry: DataFrame) -> Column:
+    """The groups of each entry's sum script, whichever table it was written for."""
+    return script_groups(in_standard_form(F.col("sql_query"), _optional(registry, "position_table")))
+
+
 def last_entries(registry: DataFrame) -> DataFrame:
     """The last entry of each name."""
     return latest(registry.where(F.isnotnull(NAME)), [NAME], [entry_order(registry)])
@@ -57,8 +76,9 @@ def publication_state(aggregates: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def predicates(registry: DataFrame) -> DataFrame:
-    """One row per test in every well-formed script."""
-    groups = registry.select("entry_id", NAME, F.posexplode(script_groups("sql_query")).alias("group_index", "group"))
+    """One row per test in every well-formed sum script."""
+    numbered = F.posexplode(_groups(registry)).alias("group_index", "group")
+    groups = registry.select("entry_id", entry_key(registry), NAME, numbered)
     tests = groups.select("*", F.posexplode("group.values").alias("test_index", "value"))
     return tests.select(
         "entry_id",
@@ -67,6 +87,7 @@ def predicates(registry: DataFrame) -> DataFrame:
         NAME,
         "group.column_name",
         unmarked("value").alias("tested_value"),
+        "entry_key",
     )
 
 
@@ -75,33 +96,43 @@ def audit(registry: DataFrame) -> DataFrame:
     on_boxes = F.expr(_value_lists_sql(BOX))
     verdict = (
         F.when(F.isnull("sql_query"), "NO_SCRIPT")
+        .when(_optional(registry, "formula").isNotNull(), "OK")
         .when(F.isnull("groups"), "MALFORMED")
         .when(F.isnull("equation.box_codes"), "NO_EQUATION")
         .when(F.size(on_boxes) == 0, "NO_BOX_FILTER")
         .when(as_set(F.array_remove(F.flatten(on_boxes), NULL_MARK)) != as_set("equation.box_codes"), "WRONG_BOXES")
         .otherwise("OK")
     )
-    parsed = registry.withColumn("groups", script_groups("sql_query"))
-    return parsed.select("entry_id", NAME, "prompt_version", verdict.alias("verdict"))
+    parsed = registry.withColumn("groups", _groups(registry))
+    return parsed.select("entry_id", NAME, "prompt_version", verdict.alias("verdict"), entry_key(registry))
 
 
 def script_values(registry: DataFrame, positions: DataFrame) -> DataFrame:
-    """The figure of each name's last script, or status ``ERROR`` if that cannot run."""
+    """The figure of each name's last script, or status ``ERROR`` if that cannot run.
+
+    ``total`` is the figure as an amount, and ``value`` as a double, which ratios need.
+    """
     scripts = _parsed_scripts(registry)
-    runs = F.isnotnull("groups")
-    return scripts.join(_filter_totals(_script_filters(scripts.where(runs)), positions, NAME), NAME, "left").select(
+    sums = _filter_totals(_script_filters(scripts.where(F.isnotnull("groups")), NAME), positions, NAME)
+    figures = sums.withColumn("value", F.col("total").cast("double"))
+    if "formula" in registry.columns:
+        figures = figures.unionByName(formula_values(scripts.where(F.isnotnull("formula")), positions))
+    runs = F.isnotnull("groups") | F.isnotnull("formula")
+    return scripts.join(figures, NAME, "left").select(
         NAME,
         "entry_id",
         F.when(runs, "OK").otherwise("ERROR").alias("status"),
         F.when(runs, F.zeroifnull("n_positions")).alias("n_positions"),
         "total",
+        "value",
+        "entry_key",
     )
 
 
 def reconcile(registry: DataFrame, mapping: DataFrame, positions: DataFrame) -> DataFrame:
-    """The figure of each well-formed last script beside what its codes give under today's mapping."""
+    """The figure of each well-formed last sum script beside what its codes give under today's mapping."""
     scripts = _parsed_scripts(registry).where(F.isnotnull("groups"))
-    as_published = _script_filters(scripts).withColumn("side", F.lit("script"))
+    as_published = _script_filters(scripts, NAME).withColumn("side", F.lit("script"))
     as_mapped = box_filters(scripts.select(NAME, "codes"), mapping, FULL).withColumn("side", F.lit("mapping"))
     sums = _filter_totals(as_published.unionByName(as_mapped), positions, NAME, "side")
     sides = [total_where(F.col("side") == side).alias(f"{side}_total") for side in ("script", "mapping")]
@@ -112,7 +143,8 @@ def reconcile(registry: DataFrame, mapping: DataFrame, positions: DataFrame) ->
 def stale_values(registry: DataFrame, mapping: DataFrame) -> DataFrame:
     """The filter values on which each name's last script and today's mapping disagree."""
     scripts = _parsed_scripts(registry).dropna(subset=["groups", "codes"])
-    return _departures(scripts, mapping, NAME).select(
+    tested = scripts.withColumn("allowed", FULL.struct(lambda column: f"flatten({_value_lists_sql(column)})"))
+    return value_differences(tested, box_filters(scripts.select(NAME, "codes"), mapping, FULL), NAME).select(
         NAME,
         "column_name",
         F.col("value").alias("filter_value"),
@@ -121,24 +153,29 @@ def stale_values(registry: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def review_drafts(replies: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Whether the script that a chat model wrote for each entry filters on exactly its boxes' values.
+    """Whether the script that a chat model wrote for each entry admits exactly its boxes' values.
 
-    The verdict is ``NO_STATEMENT``, ``MALFORMED``, ``DIFFERS`` or ``OK``. For ``DIFFERS``, the script leaves
-    out ``n_missing`` of the mapping's values and adds ``n_invented``, in the ``columns`` listed.
+    The verdict is ``NO_STATEMENT``, ``MALFORMED``, ``DIFFERS`` or ``OK``, and ``UNCHECKED`` for a medium script,
+    which has no fixed shape. A script that differs does not let ``n_missing`` of the mapping's values
+    through and adds ``n_invented``, in the ``columns`` listed.
     """
-    entries = answered_entries(replies.where(F.col("stage") == FINAL_STAGE))
+    entries = answered_entries(replies.where(F.col("stage").isin(FINAL_STAGE, MEDIUM_STAGE)))
+    key, is_sum = entry_columns(entries), F.col("stage") == FINAL_STAGE
     drafts = checkpoint(
         entries.select(
-            *ENTRY_KEY,
+            *key,
+            "stage",
             NAME,
             F.isnotnull("statement").alias("answered"),
             distinct_codes("equation").alias("codes"),
-            script_groups(as_sum("statement")).alias("groups"),
+            F.when(is_sum, script_groups(as_sum("statement"))).alias("groups"),
         )
     )
+    is_parsed = F.isnotnull("groups")
+    as_mapped = box_filters(drafts.where(is_parsed).select(*key, "codes"), mapping, FULL)
     findings = (
-        _departures(drafts.where(F.isnotnull("groups")), mapping, *ENTRY_KEY)
-        .groupBy(*ENTRY_KEY)
+        value_differences(_script_filters(drafts.where(is_parsed), *key), as_mapped, *key)
+        .groupBy(key)
         .agg(
             F.count_if(~F.col("in_first")).alias("n_missing"),
             F.count_if("in_first").alias("n_invented"),
@@ -147,25 +184,20 @@ def review_drafts(replies: DataFrame, mapping: DataFrame) -> DataFrame:
     )
     verdict = (
         F.when(~F.col("answered"), "NO_STATEMENT")
-        .when(F.isnull("groups"), "MALFORMED")
+        .when(~is_sum, "UNCHECKED")
+        .when(~is_parsed, "MALFORMED")
         .when(F.isnotnull("columns"), "DIFFERS")
         .otherwise("OK")
     )
-    reviewed = drafts.join(findings, list(ENTRY_KEY), "left")
-    return reviewed.select(*ENTRY_KEY, NAME, verdict.alias("verdict"), "n_missing", "n_invented", "columns")
-
-
-def _departures(scripts: DataFrame, mapping: DataFrame, *keys: str) -> DataFrame:
-    """The values that only a script's ``groups`` test (``in_first``) or only the boxes of its ``codes`` have."""
-    tested = FULL.struct(lambda column: f"flatten({_value_lists_sql(column)})")
-    as_mapped = box_filters(scripts.select(*keys, "codes"), mapping, FULL)
-    return value_differences(scripts.withColumn("allowed", tested), as_mapped, *keys)
+    nothing = {"n_missing": F.lit(0), "n_invented": F.lit(0), "columns": F.array()}
+    details = [F.when(is_parsed, F.coalesce(name, none)).alias(name) for name, none in nothing.items()]
+    return join_on(drafts, findings, key, "left").select(*key, NAME, verdict.alias("verdict"), *details)
 
 
 def _parsed_scripts(registry: DataFrame) -> DataFrame:
     codes = F.array_distinct("equation.box_codes").alias("codes")
-    groups = script_groups("sql_query").alias("groups")
-    return checkpoint(last_scripts(registry).select(NAME, "entry_id", codes, groups))
+    parts = _groups(registry).alias("groups"), _optional(registry, "formula").alias("formula")
+    return checkpoint(last_scripts(registry).select(NAME, "entry_id", entry_key(registry), codes, *parts))
 
 
 def _value_lists_sql(column: str) -> str:
@@ -173,14 +205,14 @@ def _value_lists_sql(column: str) -> str:
     return f"filter(groups, tested -> tested.column_name = '{column}').values"
 
 
-def _script_filters(scripts: DataFrame) -> DataFrame:
+def _script_filters(scripts: DataFrame, *keys: str) -> DataFrame:
     """The filter of each script. Several groups on one column allow what all of them do."""
 
     def allowed_sql(column: str) -> str:
         lists = _value_lists_sql(column)
         return f"aggregate({lists}, get({lists}, 0), (so_far, listed) -> array_intersect(so_far, listed))"
 
-    return scripts.select(NAME, FULL.struct(allowed_sql).alias("allowed"))
+    return scripts.select(*keys, FULL.struct(allowed_sql).alias("allowed"))
 
 
 def _filter_totals(filters: DataFrame, positions: DataFrame, *keys: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybox.functions.equations import scope_groups
-from tallybox.functions.sql_text import SELECT_SUM, any_of, lookup_statement, text_list, where_clause
-from tallybox.operators.countries import members
+from tallybox.functions.equations import MEDIUM, SIMPLE, scope_groups
+from tallybox.functions.sql_text import SELECT_SUM, lookup_statement, table_name, text_list, where_clause, with_escapes
+from tallybox.functions.text import NULL_MARK, quoted
 from tallybox.operators.filters import FULL, TEMPLATE, Signature, box_filters
-from tallybox.operators.keyed import join_on
-from tallybox.operators.medium import terms
+from tallybox.operators.formulas import medium_formulas
 from tallybox.vocabulary import (
     ALL_BANKS,
     AMOUNT,
@@ -18,6 +17,7 @@ from tallybox.vocabulary import (
     POSITION_TABLE,
     REPORT_COLUMNS,
     REPORT_TABLE,
+    SHEET,
     TEMPLATE_DIMENSIONS,
 )
 
@@ -30,7 +30,7 @@ TEMPLATE_BANK_RULES = {
     "HSBB": " AND (Bank_Group ='HSBB')",
 }
 
-# How a medium script takes the label off each dimension of a position.
+# How the script of a formula takes the label off each dimension of a position.
 _BARE_IN_SQL = {name: f"trim(split_part({name}, '(', 1))" for name in TEMPLATE_DIMENSIONS}
 
 
@@ -54,69 +54,71 @@ def with_sum_scripts(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
     return _with_script(aggregates, mapping, FULL, script)
 
 
-def with_template_scripts(aggregates: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add ``sql_query``: the statement that lists a simple aggregate's rows of the position report."""
+def with_template_scripts(aggregates: DataFrame, mapping: DataFrame, table: str = REPORT_TABLE) -> DataFrame:
+    """Add ``sql_query``: the statement that lists a simple aggregate's rows of the position report ``table``."""
     bank_rules = [F.when(F.col("scope") == marker, rule) for marker, rule in TEMPLATE_BANK_RULES.items()]
     conditions = where_clause(REPORT_COLUMNS)
-    script = F.concat_ws("", F.lit(f"select * from {REPORT_TABLE} where "), conditions, *bank_rules)
+    script = F.concat_ws("", F.lit(f"select * from {table_name(table)} where "), conditions, *bank_rules)
     return _with_script(aggregates, mapping, TEMPLATE, script)
 
 
-def with_medium_scripts(aggregates: DataFrame, mapping: DataFrame, country_groups: DataFrame) -> DataFrame:
-    """Add ``sql_query``: Spark SQL that gives a medium aggregate's ``value`` in one scan of the positions.
+def with_medium_scripts(
+    aggregates: DataFrame, mapping: DataFrame, country_groups: DataFrame, table: str = POSITION_TABLE
+) -> DataFrame:
+    """Add ``sql_query``: the :func:`formula_script` of a medium aggregate; null if the equation is malformed."""
+    formulas = medium_formulas(aggregates, mapping, country_groups)
+    return aggregates.join(formulas.select(NAME, formula_script(table).alias("sql_query")), NAME, "left")
 
-    Each factor is a conditional sum with its countries written out, and a zero divisor gives null.
-    The script is null if the equation is malformed.
-    """
-    all_terms = terms(aggregates)
-    term_keys = [NAME, "place", "sign"]
-    filters = box_filters(all_terms.select(*term_keys, "codes"), mapping, TEMPLATE)
-    listed = text_list(F.sort_array(F.collect_list("country")))
-    countries = members(country_groups).groupBy("group_name").agg(listed.alias("countries"))
-    described = join_on(all_terms, countries, ["group_name"], "left").join(filters, term_keys, "left")
-
-    sign = F.col("sign")
-    factors = (
-        described.withColumn("term", _term_sql())
-        .groupBy(NAME, "scope", "place", "operator")
-        .agg(
-            F.concat_ws(" - ", *[F.max(F.when(side, F.col("term"))) for side in (sign > 0, sign < 0)]).alias("sum"),
-            F.flatten(F.collect_list("allowed.table_c")).alias("sheets"),
-        )
-    )
-    scripts = factors.groupBy(NAME, "scope").agg(
-        F.sort_array(F.collect_list(F.struct("place", "operator", "sum"))).alias("factors"),
-        F.array_distinct(F.flatten(F.collect_list("sheets"))).alias("sheets"),
-        scope_groups(F.col("scope")).alias("bank_groups"),
-    )
-    return aggregates.join(scripts.select(NAME, _medium_sql().alias("sql_query")), NAME, "left")
 
+def formula_script(table: str = POSITION_TABLE) -> Column:
+    """Spark SQL that gives the ``value`` of each row's ``formula`` in one scan of the positions in ``table``.
 
-def _term_sql() -> Column:
-    """The sum of one term. Unmapped codes and unknown country groups select nothing."""
-    in_group = F.concat(F.lit("country IN ("), "countries", F.lit(")"))
-    condition = F.concat_ws(" AND ", where_clause(_BARE_IN_SQL), in_group)
-    selects_nothing = F.isnull("allowed") | (F.isnotnull("group_name") & F.isnull("countries"))
-    selected = F.when(selects_nothing, "FALSE").otherwise(condition)
-    return F.format_string(f"coalesce(SUM({AMOUNT}) FILTER (WHERE %s), 0)", selected)
-
+    Each term is a conditional sum with its bank groups and countries written out. A zero divisor gives null.
+    """
+    factors, rule, source = F.col("formula.factors"), F.col("formula.rule"), F.lit(table_name(table))
+    terms = F.flatten(factors["terms"])
+    sheets = F.array_distinct(F.flatten(F.array_compact(terms["allowed"][SHEET])))
+    on_sheets = F.when(F.size(sheets) > 0, _any_of(_BARE_IN_SQL[SHEET], sheets)).otherwise("FALSE")
 
-def _medium_sql() -> Column:
-    def use(factor: Column) -> Column:
-        place, operator = factor["place"], factor["operator"]
+    def use(factor: Column, place: Column) -> Column:
+        operator = factor["operator"]
         layout = F.when(place == 0, "f%2$d").when(operator == "/", "/ nullif(f%2$d, 0)").otherwise("%s f%d")
         return F.printf(layout, operator, place + 1)
 
-    def definition(factor: Column) -> Column:
-        return F.format_string("    CAST(%s AS DOUBLE) AS f%d", factor["sum"], factor["place"] + 1)
+    def definition(factor: Column, place: Column) -> Column:
+        layout = F.when(rule == MEDIUM, "    CAST(%s AS DOUBLE) AS f%d").otherwise("    %s AS f%d")
+        return F.printf(layout, F.array_join(F.transform(factor["terms"], weighted), ""), place + 1)
+
+    def weighted(term: Column, place: Column) -> Column:
+        sign = F.when(term["weight"] < 0, " - ").when(place > 0, " + ")
+        times = F.when(F.abs(term["weight"]) != 1, F.concat(F.abs(term["weight"]).cast("string"), F.lit(" * ")))
+        total = f"SUM({AMOUNT}) FILTER (WHERE %s)"
+        # A simple aggregate without any amount has no value; as a part of something else it counts as 0.
+        layout = F.when(rule == SIMPLE, total).otherwise(f"coalesce({total}, 0)")
+        return F.concat_ws("", sign, times, F.printf(layout, _condition(term)))
 
-    sheets = F.when(F.size("sheets") > 0, any_of(_BARE_IN_SQL["table_c"], "sheets")).otherwise("FALSE")
-    banks = F.when(F.col("scope") != ALL_BANKS, any_of("bank_group", "bank_groups"))
     script = F.format_string(
-        f"SELECT %s AS value\nFROM (\n  SELECT\n%s\n  FROM {POSITION_TABLE}\n  WHERE %s\n) AS factors;",
-        F.array_join(F.transform("factors", use), " "),
-        F.array_join(F.transform("factors", definition), ",\n"),
-        F.concat_ws(" AND ", sheets, banks),
+        "SELECT %s AS value\nFROM (\n  SELECT\n%s\n  FROM %s\n  WHERE %s\n) AS factors;",
+        F.array_join(F.transform(factors, use), " "),
+        F.array_join(F.transform(factors, definition), ",\n"),
+        source,
+        on_sheets,
     )
-    # Backslashes can only come from quoted values, where Spark SQL would read them as escapes.
-    return F.replace(script, F.lit("\\"), F.lit("\\\\"))
+    return with_escapes(script)
+
+
+def _condition(term: Column) -> Column:
+    """Which positions a term sums. Unmapped codes and unknown country groups select nothing."""
+    tests = [_any_of(text, term["allowed"][column]) for column, text in _BARE_IN_SQL.items()]
+    banks = F.when(term["scope"] != ALL_BANKS, _any_of("bank_group", scope_groups(term["scope"])))
+    countries = F.concat(F.lit("country IN ("), text_list(term["countries"]), F.lit(")"))
+    selects_nothing = F.isnull(term["allowed"]) | (F.array_size(term["countries"]) == 0)
+    return F.when(selects_nothing, "FALSE").otherwise(F.concat_ws(" AND ", *tests, banks, countries))
+
+
+def _any_of(tested: str, values: Column) -> Column:
+    def test(value: Column) -> Column:
+        return F.when(value == NULL_MARK, " IS NULL").otherwise(F.concat(F.lit(" = "), quoted(value, "'")))
+
+    tests = F.array_join(F.transform(F.sort_array(values), test), f" OR {tested}")
+    return F.concat(F.lit(f"({tested}"), tests, F.lit(")"))

@@ -12,18 +12,41 @@ from tallybox.vocabulary import BOX, MAPPING_COLUMNS, MAPPING_TABLE, NAME
 
 LOOKUP_STAGE = "lookup"
 FINAL_STAGE = "final"
+# A medium script is no SELECT *, so its replies are kept apart from those of the final stage.
+MEDIUM_STAGE = "medium"
 ENTRY_KEY = ("reply_id", "entry_no")
 
-# A statement in a reply of the lookup stage and of the final stage.
+# Replies to this package's own prompts say which table of drafts they come from, and which prompt they answer.
+ORIGIN = "origin"
+_DRAFT_COLUMNS = (ORIGIN, "prompt_version")
+
+# A statement in a reply of the lookup stage and of the final stage. It ends at its first semicolon.
 LOOKUP_STATEMENT = r"(?s)SELECT.*?;"
 FINAL_STATEMENT = r"(?s)SELECT \*.*?;"
 
+# The package's own prompts say how to quote, so there a semicolon within quotes ends nothing.
+_TO_UNQUOTED_SEMICOLON = r"""(?:[^;'"]++|'[^']*+'|"[^"]*+")*+;"""
+
+
+def entry_columns(rows: DataFrame) -> list[str]:
+    """The columns that tell the entries of some replies apart."""
+    return [ORIGIN, *ENTRY_KEY] if ORIGIN in rows.columns else list(ENTRY_KEY)
+
 
 def _with_statements(replies: DataFrame) -> DataFrame:
-    reply = F.coalesce("reply", F.lit(""))
-    is_final = F.col("stage") == FINAL_STAGE
-    found = F.when(is_final, find_all(reply, FINAL_STATEMENT)).otherwise(find_all(reply, LOOKUP_STATEMENT))
-    return replies.withColumn("statements", found)
+    def found(final_pattern: str, other_pattern: str) -> Column:
+        reply, is_final = F.coalesce("reply", F.lit("")), F.col("stage") == FINAL_STAGE
+        return F.when(is_final, find_all(reply, final_pattern)).otherwise(find_all(reply, other_pattern))
+
+    listed = found(FINAL_STATEMENT, LOOKUP_STATEMENT)
+    if "prompt_version" in replies.columns:
+        in_drafts = found(rf"SELECT \*{_TO_UNQUOTED_SEMICOLON}", f"SELECT{_TO_UNQUOTED_SEMICOLON}")
+        listed = F.when(F.isnull("prompt_version"), listed).otherwise(in_drafts)
+    return replies.withColumn("statements", listed)
+
+
+def _draft_columns(replies: DataFrame) -> list[str]:
+    return [column for column in _DRAFT_COLUMNS if column in replies.columns]
 
 
 def _side_by_side(replies: DataFrame) -> DataFrame:
@@ -31,12 +54,14 @@ def _side_by_side(replies: DataFrame) -> DataFrame:
     zipped = _with_statements(replies).select(
         "reply_id",
         "stage",
+        *_draft_columns(replies),
         F.size("entries").alias("n_entries"),
         F.posexplode(F.arrays_zip("entries", "statements")).alias("index", "pair"),
     )
     return zipped.selectExpr(
         "reply_id",
         "stage",
+        *_draft_columns(replies),
         "index + 1 AS number",
         "index < n_entries AS was_asked",
         "pair.entries.*",
@@ -52,8 +77,8 @@ def statements(replies: DataFrame) -> DataFrame:
 
 def answered_entries(replies: DataFrame) -> DataFrame:
     """Every entry with its ``equation`` and its ``statement``, which is null if the statements ran out."""
-    asked = _side_by_side(replies).where("was_asked")
-    return asked.select("reply_id", F.col("number").alias("entry_no"), "stage", NAME, "equation", "statement")
+    asked = _side_by_side(replies).where("was_asked").withColumnRenamed("number", "entry_no")
+    return asked.select(*ENTRY_KEY, "stage", NAME, "equation", "statement", *_draft_columns(replies))
 
 
 def complete(replies: DataFrame) -> DataFrame:

@@ -79,12 +79,12 @@ def group_text(column: str, written_as: str) -> str:
     return f"'(' || array_to_string([{test} FOR v IN {values}], ' OR ') || ')'"
 
 
-_SCRIPT_GROUPS = ", ".join(group_text(column, column) for column in ("table_c", "boxc", *DIMENSIONS[1:]))
+SCRIPT_GROUPS = ", ".join(group_text(column, column) for column in ("table_c", "boxc", *DIMENSIONS[1:]))
 
 SUM_SCRIPTS = f"""
 compiled AS (
     SELECT aggregate_name,
-        'SELECT SUM(sum_numeric_position) FROM box_positions WHERE ' || concat_ws(' AND ', {_SCRIPT_GROUPS}) || ';'
+        'SELECT SUM(sum_numeric_position) FROM box_positions WHERE ' || concat_ws(' AND ', {SCRIPT_GROUPS}) || ';'
             AS script
     FROM named JOIN box_mapping USING (boxc)
     GROUP BY aggregate_name

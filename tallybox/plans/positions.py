@@ -22,6 +22,11 @@ def validate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.quarantined().select("position_id", BOX, "problem", "n_copies")
 
 
+def missing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets that banks filed earlier but not for a later period, so that a gap is not read as a fall."""
+    return positions.missing_returns(read_table(spark, data_dir, "box_positions"))
+
+
 def approx_dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each column has per period, to watch for drift in the reporting."""
     return positions.cardinalities(read_table(spark, data_dir, "box_positions"))

@@ -24,3 +24,18 @@ SELECT position_id, boxc,
 FROM (SELECT *, count(*) AS n_copies FROM box_positions GROUP BY ALL)
 WHERE problem IS NOT NULL
 """
+
+MISSING_RETURNS = """
+WITH filed AS (
+    SELECT reporter_id, table_c, period_end, sum(sum_numeric_position) AS total FROM box_positions
+    WHERE reporter_id IS NOT NULL AND table_c IS NOT NULL AND period_end IS NOT NULL
+    GROUP BY ALL
+),
+numbered AS (SELECT *, dense_rank() OVER (ORDER BY period_end) AS period_no FROM filed)
+SELECT reporter_id, table_c, later.period_end, max(earlier.period_end) AS last_period,
+    (later.period_no - max(earlier.period_no))::INT AS n_missed, arg_max_null(total, earlier.period_no) AS last_total
+FROM numbered earlier
+JOIN (SELECT DISTINCT period_end, period_no FROM numbered) later ON earlier.period_no <= later.period_no
+GROUP BY reporter_id, table_c, later.period_end, later.period_no
+HAVING n_missed > 0
+"""

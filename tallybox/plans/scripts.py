@@ -1,17 +1,28 @@
 """Queries that write, publish, export and check SQL scripts."""
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybox.jobs.export import export_registry
+from tallybox.jobs.export import WorkspaceImport, export_registry
 from tallybox.jobs.lookups import run_lookups
-from tallybox.jobs.registry import compact_and_recompile, publish_batches, publish_replies
+from tallybox.jobs.registry import (
+    Registry,
+    compact_and_recompile,
+    publish_batches,
+    publish_new_aggregates,
+    publish_replies,
+)
 from tallybox.jobs.release import Release
 from tallybox.operators import published, rendering, replies
-from tallybox.operators.equations import medium_aggregates, with_codes
+from tallybox.operators.equations import last_given, medium_aggregates, with_codes
 from tallybox.plans import inputs
+from tallybox.plans.mapping import MID_2025
 from tallybox.session import run_folder
-from tallybox.sources.tables import read_table, read_tables, read_texts
+from tallybox.sources.catalog import CatalogTable
+from tallybox.sources.tables import CATALOG_PREFIX, read_table, read_tables, read_texts
 from tallybox.vocabulary import NAME
 
 
@@ -58,7 +69,8 @@ def run_lookup_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that the chat model's final replies add to a stored copy of the registry."""
-    entries = publish_replies(read_texts(spark, data_dir, "model_replies"), inputs.registry_copy(spark, data_dir))
+    registry = inputs.registry_copy(spark, data_dir)
+    entries = publish_replies(read_texts(spark, data_dir, "model_replies"), registry, [replies.FINAL_STAGE])
     return entries.select("reply_id", "entry_no", NAME, "equation.original_equation", "sql_query")
 
 
@@ -71,6 +83,29 @@ def append_entry_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.read().select(*identity, *content)
 
 
+def publish_catalog_registry(
+    spark: SparkSession,
+    data_dir: str,
+    position_table: str = "stats.positions",
+    registry_table: str | None = None,
+    first_run_at: datetime.datetime = MID_2025,
+) -> DataFrame:
+    """A registry in the catalog after two runs have published scripts that name the user's position table.
+
+    The first run sees the equations uploaded before a moment, the second all. Unless a ``registry_table``
+    is named, a new one is made, with its files in the shared folder.
+    """
+    equations, mapping, entries = read_tables(spark, data_dir, "equation_list", "box_mapping", "script_registry")
+    if registry_table is None:
+        registry_table = f"script_registry_{uuid.uuid4().hex}"
+        CatalogTable(spark, registry_table, run_folder(spark, "registry")).append(entries)
+    registry = Registry(spark, CATALOG_PREFIX + registry_table, entries, position_table)
+    for known in (equations.where(F.col("uploaded_at") < first_run_at), equations):
+        publish_new_aggregates(last_given(known), mapping, registry)
+    run_no = F.zeroifnull(F.col("append_no") - 1).alias("run_no")
+    return spark.table(registry_table).select(NAME, run_no, "equation.original_equation", "sql_query")
+
+
 def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the registry, cut down to one entry per aggregate and brought up to date."""
     registry = inputs.registry_copy(spark, data_dir)
@@ -90,6 +125,14 @@ def export_script_notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_registry(read_table(spark, data_dir, "script_registry"), run_folder(spark, "export")).notebooks()
 
 
+def workspace_import_requests(
+    spark: SparkSession, data_dir: str, workspace_folder: str = "/Workspace/Shared/Aggregate Scripts"
+) -> DataFrame:
+    """The request that would import each published aggregate into a workspace folder, or why it has none."""
+    requests = WorkspaceImport(spark, workspace_folder, run_folder(spark, "import-requests"))
+    return requests.prepare(read_table(spark, data_dir, "script_registry")).report()
+
+
 def published_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each aggregate is in the registry, and whether its boxes have changed since."""
     aggregates = with_codes(inputs.current(spark, data_dir))
@@ -98,12 +141,12 @@ def published_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and values that stored scripts filter on, as a table that can be searched."""
-    return published.predicates(read_texts(spark, data_dir, "script_registry"))
+    return published.predicates(read_texts(spark, data_dir, "script_registry")).drop("entry_key")
 
 
 def audit_registry_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored script is there, well-formed and about the boxes of its own equation."""
-    return published.audit(read_texts(spark, data_dir, "script_registry"))
+    return published.audit(read_texts(spark, data_dir, "script_registry")).drop("entry_key")
 
 
 def stale_script_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +156,8 @@ def stale_script_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_registry_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure of every published script, and which scripts cannot run."""
-    return published.script_values(*read_tables(spark, data_dir, "script_registry", "box_positions"))
+    figures = published.script_values(*read_tables(spark, data_dir, "script_registry", "box_positions"))
+    return figures.drop("value", "entry_key")
 
 
 def reconcile_published_values(spark: SparkSession, data_dir: str) -> DataFrame:

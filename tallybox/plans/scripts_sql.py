@@ -1,6 +1,6 @@
 """The queries about scripts and replies, in DuckDB's SQL."""
 
-from tallybox.plans.inputs_sql import AGGREGATES, CODES, COLUMNS, SUM_SCRIPTS, each, group_text
+from tallybox.plans.inputs_sql import AGGREGATES, CODES, COLUMNS, SCRIPT_GROUPS, SUM_SCRIPTS, each, group_text
 from tallybox.plans.values_sql import all_column_matches
 
 LOOKUP_STATEMENTS = f"""
@@ -225,3 +225,47 @@ SELECT *, 'SCRIPT' AS only_in FROM (FROM tested EXCEPT FROM mapped)
 UNION ALL
 SELECT *, 'MAPPING' FROM (FROM mapped EXCEPT FROM tested)
 """
+
+CATALOG_REGISTRY = rf"""
+WITH seen AS (
+    SELECT aggregate_names AS aggregate_name, run_no, arg_max_null(equations, row_id) AS equation
+    FROM equation_list, (VALUES (1), (2)) runs(run_no)
+    WHERE aggregate_names IS NOT NULL AND (run_no = 2 OR epoch_us(uploaded_at) < epoch_us(TIMESTAMP '2025-07-01'))
+    GROUP BY ALL
+),
+added AS (
+    SELECT aggregate_name, min(run_no) AS run_no, arg_min(equation, run_no) AS equation
+    FROM seen ANTI JOIN script_registry USING (aggregate_name)
+    WHERE NOT regexp_matches(equation, '[*/-]')
+    GROUP BY aggregate_name
+),
+conditions AS (
+    SELECT aggregate_name, concat_ws(' AND ', {SCRIPT_GROUPS}) AS text
+    FROM (SELECT aggregate_name, unnest({CODES.format("equation")}) AS boxc FROM added) JOIN box_mapping USING (boxc)
+    GROUP BY aggregate_name
+)
+SELECT aggregate_name, 0 AS run_no, equation.original_equation, sql_query FROM script_registry
+UNION ALL
+SELECT aggregate_name, run_no, equation,
+    'SELECT SUM(sum_numeric_position) FROM stats.positions WHERE ' || replace(text, '\', '\\') || ';'
+FROM added LEFT JOIN conditions USING (aggregate_name)
+"""
+
+IMPORT_REQUESTS = """
+WITH names AS (
+    SELECT aggregate_name, max(entry_id) FILTER (sql_query IS NOT NULL) AS entry_id,
+        arg_max(sql_query, entry_id) AS text
+    FROM script_registry WHERE aggregate_name IS NOT NULL GROUP BY aggregate_name
+),
+judged AS (
+    SELECT *, CASE WHEN text IS NULL THEN 'NO_SCRIPT'
+        WHEN aggregate_name IN ('', '.', '..') OR contains(aggregate_name, '/') THEN 'BAD_NAME' ELSE 'OK' END AS status
+    FROM names
+),
+requests AS (
+    SELECT aggregate_name, '/Workspace/Shared/Aggregate Scripts/' || aggregate_name AS path, 'SOURCE' AS format,
+        'SQL' AS language, to_base64(encode(text)) AS content, true AS overwrite
+    FROM judged WHERE status = 'OK'
+)
+SELECT * EXCLUDE (text) FROM judged LEFT JOIN requests USING (aggregate_name)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.jobs.values import RunningValues, TimeSeries, publish_simple_values
-from tallybox.operators import adhoc, arithmetic, breakdowns, medium, nesting, series, simple
+from tallybox.operators import adhoc, arithmetic, breakdowns, medium, nesting, revisions, series, simple
 from tallybox.plans import inputs
 from tallybox.session import run_folder
 from tallybox.sources.stored import Delivery
@@ -14,6 +14,7 @@ from tallybox.sources.tables import read_table, read_tables
 from tallybox.vocabulary import AMOUNT, BOX, PERIOD
 
 EXAMPLE_EQUATION = "BSOC (HPHJLbox1 + HPHJLbox5)"
+EXPLAINED_EQUATION = "BSOC (HPHJLbox1 + HPHJLbox5 + HPHJLbox900)"
 SEPTEMBER_2025 = datetime.datetime(2025, 9, 1, tzinfo=datetime.timezone.utc)
 
 
@@ -28,6 +29,11 @@ def adhoc_equation_value(spark: SparkSession, data_dir: str, equation: str = EXA
     return adhoc.equation_value(equation, *read_tables(spark, data_dir, "box_mapping", "box_positions"))
 
 
+def explain_adhoc_equation(spark: SparkSession, data_dir: str, equation: str = EXPLAINED_EQUATION) -> DataFrame:
+    """The dimension values behind one typed-in simple equation, and what each adds to its figure."""
+    return adhoc.equation_profile(equation, *read_tables(spark, data_dir, "box_mapping", "box_positions"))
+
+
 def medium_aggregate_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of every aggregate with differences, products, quotients or country contexts."""
     return medium.values(*inputs.for_medium_values(spark, data_dir))
@@ -88,6 +94,11 @@ def late_position_refresh(spark: SparkSession, data_dir: str, cutoff: datetime.d
     return stored.revisions(late)
 
 
+def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's figures as of its release day, and their revision by late data and by redefinition."""
+    return revisions.release_revisions(*read_tables(spark, data_dir, "equation_list", "box_mapping", "box_positions"))
+
+
 def aggregate_trend_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each simple aggregate's newest figure beside what its trend predicts, as a check before release."""
     return series.trend_check(simple.totals(*inputs.for_simple_values(spark, data_dir), PERIOD))

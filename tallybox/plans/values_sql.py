@@ -3,6 +3,7 @@
 from tallybox.plans.inputs_sql import (
     AGGREGATES,
     BARE,
+    CODES,
     COLUMNS,
     DEPENDENCIES,
     DIMENSIONS,
@@ -180,3 +181,56 @@ SELECT aggregate_name,
 FROM totals
 QUALIFY place <= 3
 """
+
+_PROFILED = ("table_c", *DIMENSIONS[4:])
+_DIMENSION_TEXTS = f"unnest([{each(repr('{0}'), _PROFILED)}]) AS dimension, unnest([{each('{0}', _PROFILED)}]) AS text"
+
+EXAMPLE_EQUATION_PROFILE = f"""
+WITH {AGGREGATES},
+typed AS (SELECT 'typed' AS aggregate_name, 'BSOC' AS scope, unnest(['HPHJLbox1', 'HPHJLbox5', 'HPHJLbox900']) AS boxc),
+{matches_of("typed")},
+profile AS (
+    SELECT dimension, {BARE.format("text")} AS bare_value, list_sort(list(DISTINCT boxc)) AS boxes,
+        list_sort(list_distinct(list(text))) AS spellings
+    FROM (SELECT boxc, {_DIMENSION_TEXTS} FROM box_mapping SEMI JOIN typed USING (boxc))
+    GROUP BY ALL
+),
+figures AS (
+    SELECT dimension AS summed, {BARE.format("text")} AS value, {FIGURES}
+    FROM (SELECT position_id, sum_numeric_position, {_DIMENSION_TEXTS} FROM matches)
+    GROUP BY ALL
+)
+SELECT profile.*, (count(bare_value) OVER (PARTITION BY dimension))::INT AS n_distinct,
+    coalesce(n_positions, 0) AS n_positions, total
+FROM profile LEFT JOIN figures ON dimension = summed AND bare_value IS NOT DISTINCT FROM value
+"""
+
+RELEASE_REVISIONS = f"""
+WITH {AGGREGATES},
+wordings AS (
+    SELECT DISTINCT equations AS aggregate_name, unnest({CODES.format("equations")}) AS boxc,
+        CASE WHEN equations LIKE '%BSOC%' THEN 'BSOC' WHEN equations LIKE '%HSBB%' THEN 'HSBB' ELSE 'ALL' END AS scope
+    FROM equation_list
+),
+{matches_of("wordings")},
+periods AS (SELECT DISTINCT period_end, epoch_us((period_end + 31)::TIMESTAMP) AS released FROM box_positions),
+figures AS (
+    SELECT aggregate_name AS equation, period_end,
+        sum(sum_numeric_position) FILTER (epoch_us(received_at) < released) AS early,
+        sum(sum_numeric_position) FILTER (epoch_us(received_at) >= released) AS late,
+        sum(sum_numeric_position) AS whole
+    FROM matches JOIN periods USING (period_end)
+    GROUP BY ALL
+),
+known AS (
+    SELECT aggregate_names AS aggregate_name, period_end, arg_max_null(equations, row_id) AS equation
+    FROM equation_list JOIN periods ON epoch_us(uploaded_at) < released
+    GROUP BY ALL
+)
+SELECT aggregate_name, known.period_end, coalesce(old.early, 0) AS released_total, coalesce(old.late, 0) AS late_total,
+    coalesce(new.whole, 0) - coalesce(old.whole, 0) AS definition_effect, coalesce(new.whole, 0) AS current_total
+FROM known JOIN sums USING (aggregate_name)
+LEFT JOIN figures old ON old.equation = known.equation AND old.period_end = known.period_end
+LEFT JOIN figures new ON new.equation = sums.equation AND new.period_end = known.period_end
+WHERE NOT regexp_matches(known.equation, '[*/-]') AND coalesce(old.period_end, new.period_end) IS NOT NULL
+"""

@@ -25,6 +25,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """Hide Spark's estimate of rows that are about to grow, or it would broadcast what they become."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row takes: its texts, and some bytes for each value."""
 

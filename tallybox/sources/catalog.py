@@ -1,4 +1,4 @@
-"""Descriptions of tables, as context for whoever writes scripts against them."""
+"""Tables of the session's catalog: growing one, and describing them for whoever writes scripts against them."""
 
 import json
 from collections.abc import Collection, Mapping
@@ -7,10 +7,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallybox.functions.sql_text import table_name
+from tallybox.functions.text import identifier
+from tallybox.session import checkpoint
 from tallybox.sources.files import Folder
 
 SNAPSHOT_FILE = "schemas.json"
 
+_VERSION_PROPERTY = "tallybox.version"
+
+
+class CatalogTable:
+    """A table that plain SQL selects by name, and that grows by appends as a stored table does.
+
+    An append is as atomic as the table's format makes it. A new table is put at ``location``, if given.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+        self.spark = spark
+        self.name = table_name(name)
+        self._options = {"path": str(location)} if location else {}
+
+    @property
+    def version(self) -> int:
+        """The number of writes begun; whatever the table held before the first append counts as one."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()) if self.exists() else None
+        return 0 if properties is None else int(properties.get(_VERSION_PROPERTY, 1))
+
+    def exists(self) -> bool:
+        """Whether the catalog has the table."""
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.spark.table(self.name)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Columns that the table lacks are added to it, and are null in earlier rows."""
+        if not self.exists():
+            rows.write.saveAsTable(self.name, **self._options)
+            return
+        # The rows may depend on the table, so they are computed before it changes.
+        rows, present = checkpoint(rows), {name.lower() for name in self.read().columns}
+        if added := [field for field in rows.schema.toNullable() if field.name.lower() not in present]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{self.version + 1}')")
+        given = {name.lower() for name in rows.columns}
+        columns = [F.col(identifier(name)) if name.lower() in given else F.lit(None) for name in self.read().columns]
+        rows.select(columns).write.insertInto(self.name)
+
 
 def folder_schemas(spark: SparkSession, data_dir: str, wanted: Collection[str]) -> dict[str, StructType]:
     """The stored schemas of those ``<name>.parquet`` tables of a folder that are wanted."""

@@ -1,10 +1,12 @@
 """JSON batches of entries, the format in which the stages hand scripts on."""
 
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybox.functions.equations import parsed_equation
-from tallybox.functions.text import is_match
 from tallybox.sources.tables import PARSED_EQUATION
 from tallybox.vocabulary import NAME
 
@@ -14,8 +16,10 @@ EQUATION_FIELD = "Equation"
 SCRIPT_FIELD = "SQL_Query"
 OPTIONAL_FIELDS = {"prompt_version": "int", "desk": "string"}
 
-# More field names than this are taken for data in the place of names, not for a growing schema.
-MAX_NEW_FIELDS = 1000
+# Put before the name of a field that cannot have a column of that name.
+CLASH_PREFIX = "batch_"
+# The column that keeps, by field, the values that their own column could not take.
+UNPLACED = "unplaced_fields"
 
 
 def encode_uploads(equations: DataFrame) -> DataFrame:
@@ -61,30 +65,56 @@ def payload_objects(payload: Column) -> Column:
     return F.get(F.filter(decoded, lambda entries: F.forall(entries, F.isnotnull)), 0)
 
 
-def further_fields(batches: DataFrame, reserved: set[str]) -> list[str]:
-    """The fields of the batches' ``objects`` that have no agreed meaning and can name a column."""
-    agreed = [name.lower() for name in (NAME_FIELD, EQUATION_FIELD, SCRIPT_FIELD, *OPTIONAL_FIELDS, *reserved)]
-    names = F.array_distinct(F.flatten(F.transform("objects", F.map_keys)))
-    found = (
-        batches.select(F.explode(names).alias("name"))
-        .where(is_match("name", r"[\w -]+") & ~F.lower("name").isin(agreed))
-        .groupBy(F.lower("name"))
-        .agg(F.min("name").alias("spelling"))
-        .take(MAX_NEW_FIELDS + 1)
-    )
-    if len(found) > MAX_NEW_FIELDS:
-        raise ValueError(f"The batches bring more than {MAX_NEW_FIELDS} new fields")
-    return sorted(row.spelling for row in found)
+class FieldColumn(NamedTuple):
+    """A column of the registry, and the fields of a batch that fill it."""
+
+    name: str
+    data_type: str
+    fields: list[str]
 
 
-def batch_entries(batches: DataFrame, further: dict[str, str]) -> DataFrame:
-    """One row per object of each batch, with a column of the given type for each ``further`` field."""
+def field_columns(batches: DataFrame, stored: Mapping[str, str], reserved: Collection[str]) -> list[FieldColumn]:
+    """A column for every optional or unknown field of the batches' ``objects``.
+
+    Columns do not differ by case, so spellings of one name share a column, the ``stored`` one if there is
+    one. A field whose name is ``reserved``, or another spelling of an agreed one, gets :data:`CLASH_PREFIX`.
+    """
+    agreed = [NAME_FIELD, EQUATION_FIELD, SCRIPT_FIELD, *OPTIONAL_FIELDS]
+    taken = {_caseless(name) for name in ("", UNPLACED, *agreed, *reserved)}
+    columns = {_caseless(name): FieldColumn(name, data_type, []) for name, data_type in stored.items()}
+    names = batches.select(F.explode(F.array_distinct(F.flatten(F.transform("objects", F.map_keys))))).distinct()
+    for field in sorted({name for (name,) in names.collect()} - set(agreed)):
+        name = field
+        while _caseless(name) in taken:
+            name = CLASH_PREFIX + name
+        columns.setdefault(_caseless(name), FieldColumn(name, "string", [])).fields.append(field)
+    optional = [FieldColumn(name, data_type, [name]) for name, data_type in OPTIONAL_FIELDS.items()]
+    return [*optional, *(column for column in columns.values() if column.fields)]
+
+
+def batch_entries(batches: DataFrame, columns: list[FieldColumn]) -> DataFrame:
+    """One row per object of each batch. No value is lost.
+
+    If an object has a name in two spellings, or a value is not of its column's type, see :data:`UNPLACED`.
+    """
     fields = F.col("fields")
+    values, unplaced = [], []
+    for name, data_type, spellings in columns:
+        value = F.coalesce(*[fields[spelling] for spelling in spellings]).try_cast(data_type)
+        values.append(value.alias(name))
+        if len(spellings) > 1 or data_type != "string":
+            unplaced += [F.when(~fields[one].eqNullSafe(value.cast("string")), one) for one in spellings]
+    left_over = F.map_filter(fields, lambda field, text: text.isNotNull() & F.array_contains(F.array(*unplaced), field))
     return batches.select("batch_id", F.posexplode("objects").alias("index", "fields")).select(
         "batch_id",
         (F.col("index") + 1).alias("entry_no"),
         fields[NAME_FIELD].alias(NAME),
         F.try_parse_json(fields[EQUATION_FIELD]).try_cast(PARSED_EQUATION).alias("equation"),
         fields[SCRIPT_FIELD].alias("sql_query"),
-        *[fields[name].try_cast(data_type).alias(name) for name, data_type in (OPTIONAL_FIELDS | further).items()],
+        *values,
+        F.when(F.size(left_over) > 0, left_over).alias(UNPLACED),
     )
+
+
+def _caseless(name: str) -> str:
+    return name.upper().lower()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybox.functions.csv_text import csv_values
 from tallybox.functions.text import is_blank
-from tallybox.sources.files import read_folder, stream_folder
+from tallybox.sources.files import FileSource
 from tallybox.sources.tables import EQUATION_HEADERS
 from tallybox.vocabulary import NAME
 
@@ -13,14 +13,14 @@ from tallybox.vocabulary import NAME
 RECORD_ORDER = ("uploaded_at", "file_name", "record_no")
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under a folder as ``file_name``, ``uploaded_at`` and ``content``."""
-    return read_folder(spark, folder, subfolders=True).withColumnRenamed("modified_at", "uploaded_at")
+def upload_source(spark: SparkSession, folder: str) -> FileSource:
+    """All files under a folder, whatever their names. A streaming job can follow it."""
+    return FileSource(spark, folder, subfolders=True, time_column="uploaded_at")
 
 
-def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files that appear in a folder as a stream, in the columns of :func:`read_uploads`."""
-    return stream_folder(spark, folder, ".csv").withColumnRenamed("modified_at", "uploaded_at")
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of :func:`upload_source` as ``file_name``, ``uploaded_at`` and ``content``."""
+    return upload_source(spark, folder).read()
 
 
 def equation_records(uploads: DataFrame) -> DataFrame:

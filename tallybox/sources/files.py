@@ -6,10 +6,12 @@ tasks reach the files through Arrow's file systems: a shared mount, HDFS or an o
 """
 
 import contextlib
+import functools
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,13 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tallybox.functions.text import ColumnOrName
-from tallybox.session import hadoop_path, ship_with_tasks
+from tallybox.session import checkpoint, hadoop_path, ship_with_tasks
+from tallybox.sizing import of_unknown_size
 
 ship_with_tasks(__name__)
 
-# By default a file stream ignores a late file that is dated a week before the newest one.
-ANY_FILE_AGE = "36500d"
-
 _DRAFT_ENDING = ".draft"
 _READABLE_NAME_LENGTH = 80
 _FILES_PER_TASK = 2000
@@ -48,10 +48,20 @@ class Folder:
         """The files and folders that lie directly in this one."""
         return self._system.get_file_info(fs.FileSelector(self._path, allow_not_found=missing_ok))
 
-    def modification_times(self, subfolders: bool) -> dict[str, int]:
-        """When each file was last changed, in microseconds since 1970, by its path within the folder."""
-        entries = self._system.get_file_info(fs.FileSelector(self._path, recursive=subfolders))
-        return {posixpath.relpath(file.path, self._path): file.mtime_ns // 1000 for file in entries if file.is_file}
+    def listing(self, subfolder: str) -> Iterator[pa.RecordBatch]:
+        """The files and folders that lie directly in a subfolder, by their paths within this folder."""
+        entries = self._system.get_file_info(fs.FileSelector(posixpath.join(self._path, subfolder).rstrip("/")))
+        for start in range(0, len(entries), _FILES_PER_TASK):
+            rows = [
+                (posixpath.join(subfolder, entry.base_name), entry.mtime_ns // 1000 if entry.is_file else None)
+                for entry in entries[start : start + _FILES_PER_TASK]
+                if entry.is_file or entry.type == fs.FileType.Directory
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct({"path": "string", "micros": "int64"})))
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._system.get_file_info(self._path).type == fs.FileType.Directory
 
     def has(self, name: str) -> bool:
         """Whether there is a file of that name."""
@@ -92,13 +102,24 @@ def file_name_for(key: ColumnOrName, ending: str) -> Column:
 
 
 def list_files(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
-    """``file_name`` and ``modified_at`` of the files in a folder, spread over tasks."""
-    files = list(Folder(folder).modification_times(subfolders).items())
-    n_tasks = max(spark.sparkContext.defaultParallelism, len(files) // _FILES_PER_TASK)
-    # Spark takes the size of an RDD as unknown. From the size of a local listing it would conclude
-    # that whatever is read from the files is small enough to broadcast.
-    listing = spark.createDataFrame(spark.sparkContext.parallelize(files, n_tasks), "file_name string, micros bigint")
-    return listing.select("file_name", F.timestamp_micros("micros").alias("modified_at"))
+    """``file_name`` and ``modified_at`` of the files in a folder. Tasks list its subfolders, level by level."""
+    source, cores = Folder(folder), spark.sparkContext.defaultParallelism
+    if not source.exists():
+        raise FileNotFoundError(f"The folder {folder} does not exist")
+
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for subfolder in batch["path"].to_pylist():
+                yield from source.listing(subfolder)
+
+    pending, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias("path")), []
+    while pending is not None:
+        entries = checkpoint(pending.mapInArrow(list_each, "path string, micros bigint"))
+        levels.append(entries.where("micros IS NOT NULL"))
+        folders = entries.where("micros IS NULL")
+        pending = folders.repartition(cores) if subfolders and not folders.isEmpty() else None
+    files = functools.reduce(DataFrame.union, levels)
+    return files.select(F.col("path").alias("file_name"), F.timestamp_micros("micros").alias("modified_at"))
 
 
 def file_text(folder: str, file_name: ColumnOrName) -> Column:
@@ -113,29 +134,32 @@ def file_text(folder: str, file_name: ColumnOrName) -> Column:
     return read.asNondeterministic()(file_name).cast("string")
 
 
-def read_folder(spark: SparkSession, folder: str, ending: str = "", subfolders: bool = False) -> DataFrame:
-    """:func:`list_files` with each file's ``content``; files with another ending are not opened."""
-    wanted = F.when(F.col("file_name").endswith(ending), F.col("file_name"))
-    return list_files(spark, folder, subfolders).withColumn("content", file_text(folder, wanted))
-
+@dataclass(frozen=True)
+class FileSource:
+    """Which files of a folder a job reads. Batch and streaming jobs share it, so they see the same files.
 
-def stream_folder(spark: SparkSession, folder: str, ending: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files with an ending as a stream, in the columns of :func:`read_folder`.
-
-    A file is taken once, so it has to be complete when it appears. Spark passes over empty files and
-    those whose names begin with a dot or an underscore.
+    Files without the ``ending`` are listed but not opened.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(f"{folder}/*{ending}")
-    )
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+
+    spark: SparkSession
+    folder: str
+    ending: str = ""
+    subfolders: bool = False
+    time_column: str = "modified_at"
+
+    def listing(self) -> DataFrame:
+        """The ``file_name`` and time of each file that is there now."""
+        return list_files(self.spark, self.folder, self.subfolders).withColumnRenamed("modified_at", self.time_column)
+
+    def with_content(self, listed: DataFrame) -> DataFrame:
+        """Add the ``content`` of some of the listed files. Only these are opened."""
+        wanted = F.when(F.col("file_name").endswith(self.ending), F.col("file_name"))
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, listed.count() // _FILES_PER_TASK)
+        return of_unknown_size(listed.repartition(n_tasks)).withColumn("content", file_text(self.folder, wanted))
+
+    def read(self) -> DataFrame:
+        """All files with their ``content``."""
+        return self.with_content(self.listing())
 
 
 def write_files(files: DataFrame, folder: str, replace: bool) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallybox.session import ship_with_tasks
-from tallybox.sources.files import read_folder, stream_folder
+from tallybox.sources.files import FileSource
 from tallybox.vocabulary import MAPPING_COLUMNS
 
 ship_with_tasks(__name__)
@@ -70,14 +70,14 @@ def _described(contents: pa.Array) -> pa.Array:
     return pa.array([_describe(content) for content in contents.to_pylist()], _FORM)
 
 
-def read_form_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a form folder, without subfolders, as ``file_name``, ``modified_at`` and ``content``."""
-    return read_folder(spark, folder, FORM_ENDING)
+def form_source(spark: SparkSession, folder: str) -> FileSource:
+    """The files of a form folder, without subfolders. A streaming job can follow it."""
+    return FileSource(spark, folder, FORM_ENDING)
 
 
-def stream_form_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The XML files of a form folder as a stream."""
-    return stream_folder(spark, folder, FORM_ENDING)
+def read_form_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of :func:`form_source` as ``file_name``, ``modified_at`` and ``content``."""
+    return form_source(spark, folder).read()
 
 
 def is_form_file() -> Column:

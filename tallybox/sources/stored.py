@@ -1,7 +1,8 @@
 """Output tables that stay readable, and can be written again, whenever a job is stopped.
 
 Each write goes to a new folder, and a small manifest written afterwards names the folders that make
-up the table. Nothing is overwritten or removed. A table has one writer at a time.
+up the table. Nothing is overwritten or removed. A table has one writer at a time; a write that finds
+that another has been completed since it began fails.
 """
 
 import json
@@ -12,21 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybox.operators.keyed import join_on
+from tallybox.functions.text import identifier
+from tallybox.operators.keyed import absent_from, join_on
 from tallybox.session import checkpoint
 from tallybox.sources.files import Folder
 
-_PART = "part_no"
+# The column that numbers the folders of a table. No stored column can have this name.
+PART = "part_no"
 
-# An upsert rewrites the table once reading it would have to merge more parts than this.
+# An upsert first compacts the table once reading it would have to merge more parts than this.
 _MAX_MERGED_PARTS = 16
 
 _WRITES_PER_BATCH = 100
 
+# What a write does to the rows before it: it leaves them, supersedes some or all, or only moves them.
+_ADDS, _SUPERSEDES, _COMPACTS = "adds", "supersedes", "compacts"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has changed the table. The write had no effect and can be repeated."""
+
 
 @dataclass
 class _Manifest:
     version: int = 0
+    effect: str = _ADDS
     file_format: str = "parquet"
     key: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
@@ -34,13 +45,21 @@ class _Manifest:
     withdrawn: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
 
+    def emptied(self) -> "_Manifest":
+        """The same point in the table's history, without any rows or columns."""
+        return _Manifest(version=self.version, applied=self.applied)
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """Names a write, so that repeating it has no effect. Numbers of one source must rise."""
+    """Names a write, so that repeating it has no effect. Numbers of one source must rise.
+
+    One that ``restarts`` stands for all of its source so far, and takes the place of what a table holds.
+    """
 
     source: str
     number: int = 0
+    restarts: bool = False
 
     def __str__(self) -> str:
         return f"{self.source}#{self.number}"
@@ -88,84 +107,106 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return self._read(self._manifest())
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """Only those partitions of the table that ``rows`` would be written to."""
+        stored = self.read()
+        for column in self._partition_by:
+            values = [value for (value,) in rows.select(column).distinct().collect()]
+            stored = stored.where(F.col(column).isin(values) | (F.isnull(column) & F.lit(None in values)))
+        return stored
+
     def stream_writes(self) -> DataFrame:
         """A stream with one row for each completed write. A stream of the data files would see stopped ones too."""
-        reader = self.spark.readStream.schema("parts array<int>").option("maxFilesPerTrigger", _WRITES_PER_BATCH)
-        return reader.json(f"{self.path}/manifests").select(F.element_at("parts", -1).alias(_PART))
+        reader = self.spark.readStream.option("maxFilesPerTrigger", _WRITES_PER_BATCH)
+        manifests = reader.json(f"{self.path}/manifests", "version int, effect string, parts array<int>")
+        return manifests.select("version", "effect", F.element_at("parts", -1).alias(PART))
 
-    def rows_written(self, writes: DataFrame) -> DataFrame:
-        """The rows that one batch of :meth:`stream_writes` brought, whatever became of them later."""
-        parts = sorted(write[_PART] for write in writes.collect())
-        return self._read(replace(self._manifest(), parts=parts, key=[], withdrawn=[]))
+    def changes(self, writes: DataFrame) -> tuple[DataFrame, bool]:
+        """The rows that one batch of :meth:`stream_writes` added, and whether a follower has to start afresh.
+
+        It has to if earlier rows were superseded. The rows are then the whole table as of that batch.
+        """
+        listed = sorted(writes.collect())
+        if any(write.effect == _SUPERSEDES and write.version > 1 for write in listed):
+            return self._read(self._manifest_named(_manifest_name(listed[-1].version))), True
+        parts = [write[PART] for write in listed if write.effect != _COMPACTS]
+        return self._read(replace(self._manifest(), parts=parts, key=[], withdrawn=[])), False
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows. Columns that the table lacks are added to it, and are null in earlier rows."""
-        self._write(rows, self._manifest(), delivery)
+        self._write(rows, self._manifest(), _SUPERSEDES if self.key else _ADDS, delivery)
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make ``rows`` the whole table."""
-        current = self._manifest()
-        self._write(rows, _Manifest(version=current.version, applied=current.applied), delivery)
+        self._write(rows, self._manifest().emptied(), _SUPERSEDES, delivery)
 
     def replace_where(self, rows: DataFrame, condition: str) -> None:
         """Put ``rows`` in the place of those that meet an SQL condition, leaving the others untouched."""
         current = self._manifest()
         if current.parts:
-            current.withdrawn.append(f"{_PART} <= {current.parts[-1]} AND ({condition})")
-        self._write(rows, current, None)
+            current.withdrawn.append(f"{PART} <= {current.parts[-1]} AND ({condition})")
+        self._write(rows, current, _SUPERSEDES, None)
 
     def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Replace the rows of each key in ``rows``. Mostly, only these rows have to be written."""
-        if not self.key:
-            raise ValueError(f"The table at {self.path} has no key to upsert by")
-        if len(self._manifest().parts) >= _MAX_MERGED_PARTS:
-            self.replace(self.read())
-        self.append(rows, delivery)
+        self._write(rows, self._ready_for_upsert(), _SUPERSEDES, delivery)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: Delivery) -> None:
         """Upsert what ``combine`` makes of ``changes``, one row per key, and the stored rows of those keys."""
         if self.has_applied(delivery):
             return
-        if self.exists():
+        current = self._ready_for_upsert()
+        if current.parts and not delivery.restarts:
             changes = checkpoint(changes)
-            affected = join_on(self.read(), changes.select(*self.key), self.key, "left_semi")
+            affected = join_on(self._read(current), changes.select(*self.key), self.key, "left_semi")
             changes = combine(affected.unionByName(changes))
-        self.upsert(changes, delivery)
+        self._write(changes, current, _SUPERSEDES, delivery)
 
     def unseen(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Those of ``rows`` that no stored row equals in ``columns``."""
-        if not self.exists() or not set(columns) <= set(self.read().columns):
-            return rows
-        return join_on(rows, self.read().select(*columns).distinct(), columns, "left_anti")
+        return absent_from(rows, self.read(), columns) if self.exists() else rows
+
+    def _ready_for_upsert(self) -> _Manifest:
+        if not self.key:
+            raise ValueError(f"The table at {self.path} has no key to upsert by")
+        if len((current := self._manifest()).parts) < _MAX_MERGED_PARTS:
+            return current
+        self._write(self._read(current), current.emptied(), _COMPACTS, None)
+        return self._manifest()
 
     def _manifest(self) -> _Manifest:
         names = [entry.base_name for entry in self._manifests.entries(missing_ok=True) if entry.extension == "json"]
-        return _Manifest(**json.loads(self._manifests.read(max(names)))) if names else _Manifest()
+        return self._manifest_named(max(names)) if names else _Manifest()
+
+    def _manifest_named(self, name: str) -> _Manifest:
+        return _Manifest(**json.loads(self._manifests.read(name)))
 
     def _read(self, manifest: _Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        columns = [F.col(f"`{name}`") for name in schema.names]
-        reader = self.spark.read.schema(schema.add(_PART, "integer")).option("basePath", self._data)
-        rows = reader.load([f"{self._data}/{_PART}={part}" for part in manifest.parts], manifest.file_format)
+        columns = [identifier(name) for name in schema.names]
+        reader = self.spark.read.schema(schema.add(PART, "integer")).option("basePath", self._data)
+        rows = reader.load([f"{self._data}/{PART}={part}" for part in manifest.parts], manifest.file_format)
         for condition in manifest.withdrawn:
             rows = rows.where(f"({condition}) IS NOT TRUE")
         if manifest.key and len(manifest.parts) > 1:
-            updates = rows.where(F.col(_PART) > manifest.parts[0])
-            newest = updates.groupBy(*manifest.key).agg(F.max(_PART).alias("newest_part"))
-            rows = join_on(rows, newest, manifest.key, "left").where(f"newest_part IS NULL OR newest_part = {_PART}")
+            updates = rows.where(F.col(PART) > manifest.parts[0])
+            newest = updates.groupBy(*manifest.key).agg(F.max(PART).alias("newest_part"))
+            rows = join_on(rows, newest, manifest.key, "left").where(f"newest_part IS NULL OR newest_part = {PART}")
         return rows.select(columns)
 
-    def _write(self, rows: DataFrame, manifest: _Manifest, delivery: Delivery | None) -> None:
+    def _write(self, rows: DataFrame, manifest: _Manifest, effect: str, delivery: Delivery | None) -> None:
         if self.has_applied(delivery):
             return
+        if delivery is not None and delivery.restarts:
+            manifest, effect = manifest.emptied(), _SUPERSEDES
         schema = _merged(StructType.fromJson(manifest.schema), rows.schema)
         # The folder of a write that was stopped is in no manifest, and its number is not used again.
         taken = [entry.base_name.partition("=")[2] for entry in Folder(self._data).entries(missing_ok=True)]
         part = 1 + max((int(number) for number in taken if number.isdigit()), default=0)
-        rows.write.save(f"{self._data}/{_PART}={part}", self._file_format, partitionBy=self._partition_by)
+        rows.write.save(f"{self._data}/{PART}={part}", self._file_format, partitionBy=self._partition_by)
 
         manifest.version += 1
-        manifest.file_format, manifest.key = self._file_format, self.key
+        manifest.effect, manifest.file_format, manifest.key = effect, self._file_format, self.key
         manifest.schema = schema.jsonValue()
         manifest.parts.append(part)
         if delivery is not None:
@@ -174,7 +215,13 @@ class StoredTable:
 
     def _publish(self, manifest: _Manifest) -> None:
         self._manifests.create()
-        self._manifests.write(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        if self._manifests.has(name := _manifest_name(manifest.version)):
+            raise ConcurrentWriteError(f"The table at {self.path} was changed by another writer")
+        self._manifests.write(name, json.dumps(asdict(manifest)))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

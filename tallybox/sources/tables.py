@@ -5,7 +5,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybox.sizing import spread
-from tallybox.sources.files import ANY_FILE_AGE
+from tallybox.sources.catalog import CatalogTable
+from tallybox.sources.files import FileSource
 from tallybox.sources.stored import StoredTable
 from tallybox.vocabulary import AMOUNT, MAPPING_COLUMNS
 
@@ -41,10 +42,12 @@ EQUATION_HEADERS = {"aggregate_names": "aggregate_name", "equations": "equation"
 
 CATALOG_PREFIX = "table:"
 
-# What a streaming job follows: a stream of rows, or the writes to a stored table.
-Feed = DataFrame | StoredTable
+# What a streaming job follows: a stream of rows, the writes to a stored table, or the files of a folder.
+Feed = DataFrame | StoredTable | FileSource
 
 _FILES_PER_BATCH = 1000
+# By default a file stream ignores a late file that is dated a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,9 +83,16 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
     return rows.withColumnsRenamed(EQUATION_HEADERS)
 
 
+def growing_table(spark: SparkSession, location: str) -> CatalogTable | StoredTable:
+    """The table to append to at ``table:NAME`` or in a folder. It need not exist yet."""
+    if str(location).startswith(CATALOG_PREFIX):
+        return CatalogTable(spark, location.removeprefix(CATALOG_PREFIX))
+    return StoredTable(spark, location)
+
+
 def open_stream(spark: SparkSession, location: str, name: str) -> Feed:
     """:func:`open_table` for a streaming job. Parquet files must have the schema of the input table ``name``."""
-    reader = spark.readStream.options(maxFilesPerTrigger=_FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(maxFilesPerTrigger=_FILES_PER_BATCH, maxFileAge=_ANY_FILE_AGE)
     if location.startswith(CATALOG_PREFIX):
         rows = reader.table(location.removeprefix(CATALOG_PREFIX))
     elif (stored := StoredTable(spark, location)).exists():

@@ -1,11 +1,15 @@
 """What all streaming jobs share."""
 
+import functools
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybox.jobs.intake import accepted_only
+from tallybox.session import checkpoint
+from tallybox.sources.files import FileSource, Folder
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.sources.tables import Feed
 
@@ -17,6 +21,9 @@ class StreamJob(ABC):
     therefore the stored table itself. Each micro-batch is an ordinary batch job, with pre-aggregation
     and skew handling, and its writes carry its number so that a replay after a stop has no effect.
     The stream's checkpoint lies in ``output`` and belongs with the tables there.
+
+    If rows of a followed table are replaced, the job starts afresh from the new table. A file in a
+    followed folder is taken once, by its name, so it has to be complete when it appears.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -33,12 +40,14 @@ class StreamJob(ABC):
 
     def start(self, feed: Feed, interval: str | None = None) -> StreamingQuery:
         """Start the job: for good, with an ``interval`` such as ``1 minute``, or else until it has caught up."""
-        is_stored = isinstance(feed, StoredTable)
-
-        def take(batch: DataFrame, number: int) -> None:
-            self.apply(accepted_only(feed.rows_written(batch)) if is_stored else batch, Delivery("stream", number))
-
-        writer = (feed.stream_writes() if is_stored else feed).writeStream.foreachBatch(take)
+        if isinstance(feed, StoredTable):
+            writer = feed.stream_writes().writeStream.foreachBatch(functools.partial(self._take_writes, feed))
+        elif isinstance(feed, FileSource):
+            # Spark's file streams pass over empty files and those named like hidden ones, so this one is only a clock.
+            ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            writer = ticks.writeStream.foreachBatch(lambda *_: self._take_new_files(feed))
+        else:
+            writer = feed.writeStream.foreachBatch(lambda batch, number: self.apply(batch, Delivery("stream", number)))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
@@ -51,3 +60,25 @@ class StreamJob(ABC):
             # No file has ever arrived, so no batch has made the tables yet.
             self.apply(self.spark.createDataFrame([], feed.schema), Delivery("empty start"))
             return self.result()
+
+    def _take_writes(self, table: StoredTable, writes: DataFrame, number: int) -> None:
+        rows, restarts = table.changes(writes)
+        self.apply(accepted_only(rows), Delivery("stream", number, restarts))
+
+    def _take_new_files(self, source: FileSource) -> None:
+        """Files enter a ledger before they are read, so a batch that was stopped is repeated with the same files."""
+        ledger = StoredTable(self.spark, f"{self.output}/files_seen")
+        finished = Folder(f"{self.output}/finished_batches")
+        finished.create()
+
+        def finish_last_batch() -> None:
+            if (number := ledger.version) and not finished.has(str(number)):
+                listed = ledger.read().where(F.col("batch_no") == number).drop("batch_no")
+                self.apply(source.with_content(listed), Delivery("folder", number))
+                finished.write(str(number), "")
+
+        finish_last_batch()
+        new = checkpoint(ledger.unseen(source.listing(), ["file_name"]))
+        if not (ledger.exists() and new.isEmpty()):
+            ledger.append(new.withColumn("batch_no", F.lit(ledger.version + 1)))
+            finish_last_batch()

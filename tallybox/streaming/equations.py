@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.functions.equations import category, is_medium
+from tallybox.functions.sql_text import for_table
 from tallybox.operators.equations import last_given, with_codes
 from tallybox.operators.keyed import latest
 from tallybox.operators.rendering import with_sum_scripts
@@ -43,9 +44,10 @@ def _newest_and_count(records: DataFrame) -> DataFrame:
 class LiveScripts(StreamJob):
     """The script of each aggregate that the registry lacks, from a stream of equations."""
 
-    def __init__(self, mapping: DataFrame, registry: DataFrame, output: str):
+    def __init__(self, mapping: DataFrame, registry: DataFrame, output: str, position_table: str | None = None):
         super().__init__(mapping.sparkSession, output)
         self._mapping = mapping
+        self._script = for_table("sql_query", position_table).alias("sql_query")
         self._published = registry.select(NAME).distinct()
         self._scripts = StoredTable(self.spark, f"{output}/scripts", key=[NAME])
 
@@ -53,7 +55,7 @@ class LiveScripts(StreamJob):
         new = last_given(batch).join(self._published, NAME, "left_anti")
         # A medium equation has no sum script, but it still supersedes an earlier simple one.
         aggregates = with_codes(new.withColumn("equation", F.when(~is_medium("equation"), F.col("equation"))))
-        scripts = with_sum_scripts(aggregates, self._mapping).select(NAME, "row_id", "sql_query")
+        scripts = with_sum_scripts(aggregates, self._mapping).select(NAME, "row_id", self._script)
         self._scripts.merge(scripts, lambda rows: latest(rows, [NAME], ["row_id"]), delivery)
 
     def result(self) -> DataFrame:

@@ -4,32 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.jobs.export import NotebookExport
-from tallybox.operators.keyed import latest
+from tallybox.operators.keyed import absent_from, latest
 from tallybox.operators.published import entry_order
+from tallybox.session import checkpoint
+from tallybox.sizing import broadcast_if_small
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.streaming.base import StreamJob
 from tallybox.vocabulary import NAME
 
+_N_BUCKETS = 32
+
 
 class LiveNotebooks(StreamJob):
     """One script file per aggregate that always holds its last entry.
 
     Files are written before their entries are recorded as seen, so a replayed batch writes the same
-    files again. An entry that comes twice, as after the registry was compacted, counts once.
+    files again. An entry that comes twice counts once. A batch meets only the earlier entries of its own names.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.export = NotebookExport(spark, output)
-        self._seen = StoredTable(spark, f"{output}/entries")
+        self._seen = StoredTable(spark, f"{output}/entries", partition_by=["name_bucket"])
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        entries = batch.dropna(subset=[NAME, "sql_query"]).select(NAME, "entry_id", entry_order(batch), "sql_query")
-        fresh = self._seen.unseen(entries, [NAME, "entry_order"])
-        rivals = fresh.unionByName(self._seen.read(), allowMissingColumns=True) if self._seen.exists() else fresh
+        bucket = F.pmod(F.hash(NAME), F.lit(_N_BUCKETS)).alias("name_bucket")
+        scripted = batch.where(F.isnotnull(NAME) & F.isnotnull("sql_query"))
+        fresh = rivals = scripted.select(NAME, bucket, "entry_id", entry_order(batch), "sql_query")
+        if self._seen.exists() and not delivery.restarts:
+            names = broadcast_if_small(fresh.select(NAME).distinct())
+            earlier = checkpoint(self._seen.read_beside(fresh).join(names, NAME, "left_semi"))
+            fresh = absent_from(fresh, earlier, [NAME, "entry_order"])
+            rivals = fresh.unionByName(earlier, allowMissingColumns=True)
         # Entries seen earlier are stored without their script; where one of them is last, nothing is written.
         self.export.write_scripts(latest(rivals, [NAME], ["entry_order"]).where(F.isnotnull("sql_query")))
-        self._seen.append(fresh.drop("sql_query").distinct(), delivery)
+        self._seen.append(fresh.drop("sql_query").distinct().hint("rebalance", "name_bucket"), delivery)
 
     def result(self) -> DataFrame:
         last = F.max_by("entry_id", "entry_order").alias("entry_id")

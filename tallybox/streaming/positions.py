@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.jobs.values import RunningValues
-from tallybox.operators.positions import daily_arrivals, once_each
+from tallybox.operators.positions import daily_arrivals
 from tallybox.operators.simple import Selection
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.streaming.base import StreamJob
 
+# Ids are load numbers, so those of a batch lie in few ranges. Ranges wrap around, which bounds the folders.
+IDS_PER_RANGE = 2**22
+_N_RANGES = 4096
+
 
 class LiveValues(StreamJob):
     """Running figures for every simple aggregate and period. The filters are worked out once, at the start."""
@@ -26,20 +30,21 @@ class LiveValues(StreamJob):
 
 
 class PositionIntake(StreamJob):
-    """A table that holds each position once, however far apart its deliveries are."""
+    """A table that holds each position once, however far apart its deliveries are.
+
+    It is divided by ``id_range``, and a batch is compared only with the ranges that it has ids in.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.positions = StoredTable(spark, f"{output}/positions")
+        self.positions = StoredTable(spark, f"{output}/positions", partition_by=["id_range"])
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        new = once_each(batch).drop("n_copies")
-        if self.positions.exists():
-            # Ids are load numbers, so their range lets the scan skip nearly all stored files.
-            lowest, highest = batch.agg(F.min("position_id"), F.max("position_id")).first()
-            nearby = self.positions.read().where(F.col("position_id").between(lowest, highest))
-            new = new.join(nearby, "position_id", "left_anti")
-        self.positions.append(new, delivery)
+        ranged = batch.withColumn("id_range", F.expr(f"int(pmod(position_id div {IDS_PER_RANGE}, {_N_RANGES}))"))
+        new = ranged.distinct()
+        if self.positions.exists() and not delivery.restarts:
+            new = new.join(self.positions.read_beside(ranged), "position_id", "left_anti")
+        self.positions.append(new.hint("rebalance", "id_range"), delivery)
 
     def result(self) -> DataFrame:
         return daily_arrivals(self.positions.read())

@@ -23,6 +23,18 @@ def stopped_before_publishing(table_path):
         yield
 
 
+@contextmanager
+def unreadable(paths):
+    """Deliberately corrupt some files for a while, to show that the enclosed job does not read them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def files_under(folder):
     """Each file with its content and time of change, to show that a later run left it alone."""
     return {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}

@@ -43,7 +43,7 @@ def test_from_folders_of_files_to_values_and_notebooks(spark, run, tmp_path):
     run(f"publish-uploads {uploads} {tmp_path}/registry {tables} --rows 0")
     run(f"export-notebooks {tmp_path}/export --entries {tmp_path}/registry --rows 0")
     (notebook,) = (tmp_path / "export/notebooks").iterdir()
-    assert spark.sql(notebook.read_text().replace("box_positions", "reported")).first()[0] == 10
+    assert spark.sql(notebook.read_text()).first()[0] == 10
 
 
 def test_every_other_job_runs_from_the_command_line(spark, awkward_dir, tmp_path, monkeypatch):
@@ -60,6 +60,8 @@ def test_every_other_job_runs_from_the_command_line(spark, awkward_dir, tmp_path
         "check-positions": ["{out}"],
         "draft": ["scripts", "{out}", "--url", "https://chat.invalid", "--model", "made-up"],
         "run-lookups": ["{out}"],
+        "publish-equations": ["table:published"],
+        "prepare-import": ["/Shared", "{out}"],
         "publish-replies": ["{out}"],
         "publish-batches": ["{out}/registry", "{out}/quarantine"],
         "compact-registry": ["{out}"],

@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from tallybox.jobs.drafting import Drafter
+from tallybox.jobs.registry import Registry, publish_replies
 from tallybox.operators.equations import last_given
 from tallybox.operators.prompts import INSTRUCTIONS
 from tallybox.operators.published import review_drafts
@@ -62,17 +63,48 @@ def test_scripts_are_asked_for_by_category_with_their_mapping_rows(spark, tmp_pa
     assert [found["boxc"] for found in json.loads(kept["medium"]["prompt"])["boxes"]] == [["A1"], ["A£2"]]
 
 
-def test_the_review_finds_what_a_draft_left_out_or_invented(spark):
+def test_the_review_finds_what_a_draft_left_out_or_invented_and_holds_it_back(spark, tmp_path):
     boxes = [box("A1", mcy="k1 (it's)"), box("A2", mcy=None)]
     sound = sum_script(boxes).replace(SELECT_SUM, "SELECT *")
     drafts = [sound, sound.replace(" OR mcy IS NULL", "").replace("z = 'x0'", "z = 'x9'"), "SELECT * FROM t;"]
-    replies = frame(spark, "model_replies", [reply(1, "final", [("a", "A1 + A2")] * 4, "\n".join(drafts))])
-    assert tuples_of(review_drafts(replies, frame(spark, "box_mapping", boxes)).drop("reply_id", "aggregate_name")) == [
-        (1, "OK", None, None, None),
+    drafts.append(sound.replace(" OR mcy IS NULL", ") AND (mcy IS NULL"))
+    replies = frame(spark, "model_replies", [reply(1, "final", [("a", "A1 + A2")] * 5, "\n".join(drafts))])
+    mapping = frame(spark, "box_mapping", boxes)
+    assert tuples_of(review_drafts(replies, mapping).drop("reply_id", "aggregate_name")) == [
+        (1, "OK", 0, 0, []),
         (2, "DIFFERS", 2, 1, ["mcy", "z"]),
         (3, "MALFORMED", None, None, None),
-        (4, "NO_STATEMENT", None, None, None),
+        (4, "DIFFERS", 2, 0, ["mcy"]),
+        (5, "NO_STATEMENT", None, None, None),
     ]
+    published = publish_replies(replies, Registry(spark, tmp_path), reviewed_against=mapping)
+    assert tuples_of(published, "entry_no") == [(1,)]
+
+
+def test_drafts_of_two_folders_and_both_categories_are_published_whole(spark, tmp_path):
+    boxes, ratio = [box("A1", mcy='k1 (Funds; it\'s 3")')], "SELECT 1 AS value WHERE 'a;b' > '';"
+    scripts = {INSTRUCTIONS["final"]: sum_script(boxes).replace(SELECT_SUM, "SELECT *"), INSTRUCTIONS["medium"]: ratio}
+    current, registry = _current(spark, [("sum", "A1"), ("ratio", "A1 / A1")]), Registry(spark, tmp_path / "registry")
+    for folder in ("first", "second"):
+        drafter = Drafter(lambda instructions, _: scripts[instructions], StoredTable(spark, tmp_path / folder), lanes=1)
+        drafter.draft_scripts(current, frame(spark, "box_mapping", boxes))
+        published = publish_replies(drafter.replies.read(), registry)
+        assert tuples_of(published, "aggregate_name", "sql_query") == [("ratio", ratio), ("sum", sum_script(boxes))]
+    assert publish_replies(drafter.replies.read(), registry).isEmpty()
+
+
+def test_a_stop_keeps_the_replies_of_earlier_rounds(spark, tmp_path):
+    def model(instructions, prompt):
+        if list(tmp_path.glob("manifests/*.json")):
+            raise RuntimeError("stopped by the test")
+        return "SELECT 1;" * len(prompt.splitlines())
+
+    current, replies = _current(spark, [(f"a{n}", f"A{n}") for n in range(20)]), StoredTable(spark, tmp_path)
+    with pytest.raises(Exception, match="stopped by the test"):
+        Drafter(model, replies, lanes=2, entries_per_round=10).draft_lookups(current)
+    assert 0 < answered_entries(replies.read()).count() < 20
+    Drafter(_naming_model(), replies, lanes=2).draft_lookups(current)
+    assert tuples_of(answered_entries(replies.read()), "aggregate_name") == tuples_of(current, "aggregate_name")
 
 
 def _refusal(status):

@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 from tallybox.jobs.forms import StoredMapping, ingest_form_folder
+from tallybox.sources.files import FileSource
 from tests.support import awkward, plain_files
 from tests.support.build import box, form_file, form_text, frame, lay_out, moment
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -65,3 +66,17 @@ def test_a_merge_can_be_stopped_and_repeated_and_an_older_file_changes_nothing(s
     merged = [("F1", "new", "REPLACED"), ("F2", "x0", "KEPT"), ("F3", "x0", "INSERTED")]
     assert tuples_of(stored.read(), "boxc", "z", "action") == merged
     assert tuples_of(stored.quarantined(), "file_name", "z") == [("cut.xml", None), ("new.xml", "lost")]
+
+
+def test_a_second_ingest_opens_only_the_new_files(spark, tmp_path, monkeypatch):
+    opened, with_content = [], FileSource.with_content
+
+    def recorded(source, listed):
+        opened.append(tuples_of(listed, "file_name"))
+        return with_content(source, listed)
+
+    monkeypatch.setattr(FileSource, "with_content", recorded)
+    for name in "FG":
+        folder = lay_out(tmp_path / "in", [form_file(f"{name}.xml", moment(), form_text(name, "1", []))])
+        ingest_form_folder(spark, folder, tmp_path / "out")
+    assert opened == [[("F.xml",)], [("G.xml",)]]

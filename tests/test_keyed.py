@@ -4,6 +4,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallybox.operators.keyed import in_sequence, join_on, salted_join
+from tallybox.sizing import BROADCAST_LIMIT
+from tallybox.skew import SALT, Salting, lookup
 from tests.support.compare import executed_plan, tuples_of
 
 
@@ -45,3 +47,13 @@ def test_a_sequence_cut_into_slices_equals_a_plain_window(spark, settings):
     plain = rows.select("id", F.row_number().over(window), F.lag("id").over(window), F.lead("id").over(window))
     sliced = in_sequence(rows, ["key"], ["id"], ["id"]).selectExpr("id", "place", "previous.id a", "following.id b")
     assert tuples_of(sliced) == tuples_of(plain)
+
+
+def test_a_crowded_key_is_dealt_out_and_still_finds_its_row(spark, settings):
+    settings({BROADCAST_LIMIT: 0})
+    rows = spark.range(900).selectExpr("id", "IF(id < 600, 0, id) AS k")
+    table = rows.groupBy("k").count().selectExpr("k", "count", "-k AS v")
+    dealt = Salting(table, ["k"], "count", 900).dealt(rows, F.col("id"))
+    assert max(n for (n,) in tuples_of(dealt.groupBy("k", SALT).count(), "count")) < 150
+    found = lookup(rows, table, ["k"], "count", F.col("id"))
+    assert tuples_of(found, "id", "v") == tuples_of(rows.selectExpr("id", "-k"))

@@ -72,6 +72,11 @@ STATED_IN_SQL = {
     values.aggregate_country_shares: values_sql.COUNTRY_SHARES,
     values.aggregate_box_contributions: values_sql.BOX_CONTRIBUTIONS,
     values.aggregate_top_reporters: values_sql.TOP_REPORTERS,
+    values.explain_adhoc_equation: values_sql.EXAMPLE_EQUATION_PROFILE,
+    values.release_revisions: values_sql.RELEASE_REVISIONS,
+    positions.missing_returns: positions_sql.MISSING_RETURNS,
+    scripts.publish_catalog_registry: scripts_sql.CATALOG_REGISTRY,
+    scripts.workspace_import_requests: scripts_sql.IMPORT_REQUESTS,
 }
 
 STATED_IN_PYTHON = {

@@ -6,19 +6,24 @@ from pathlib import Path
 
 import pytest
 
-from tallybox.jobs.export import export_registry
+from tallybox.functions.sql_text import TableNameError
+from tallybox.jobs.export import WorkspaceImport, export_registry
+from tallybox.jobs.lookups import run_lookups
 from tallybox.jobs.registry import (
+    AppendOnlyError,
     Registry,
     compact_and_recompile,
     publish_batches,
+    publish_new_aggregates,
     publish_replies,
     publish_upload_folder,
 )
 from tallybox.operators.equations import last_given
+from tallybox.operators.published import audit, script_values
 from tallybox.plans.equations import encode_entries_json
 from tallybox.sources.stored import StoredTable
 from tests.support import awkward, plain_files
-from tests.support.build import entry, frame, lay_out, parsed
+from tests.support.build import box, entry, equation_rows, frame, lay_out, parsed, position, reply
 from tests.support.compare import assert_same_rows, rows_of, table_rows, tuples_of
 from tests.support.failures import assert_untouched, files_under, stopped_before_publishing
 from tests.support.plain_equations import grouped
@@ -76,6 +81,79 @@ def test_compacting_can_be_stopped_and_a_second_run_changes_no_script(table, reg
     assert compact() == first
 
 
+def test_compacting_does_not_make_replies_or_batches_new_again(table, registry, tmp_path):
+    def publish():
+        replies = publish_replies(table("model_replies"), registry)
+        return replies.count(), publish_batches(table("entry_batches"), registry, tmp_path / "quarantine").count()
+
+    assert min(publish()) > 0
+    keys = tuples_of(audit(registry.read()), "entry_key")
+    assert (None,) not in keys and len(set(keys)) == len(keys)
+    n_before = registry.read().where("entry_no IS NOT NULL").count()
+    compact_and_recompile(last_given(table("equation_list")), table("box_mapping"), registry)
+    assert registry.read().where("entry_no IS NOT NULL").count() < n_before
+    assert set(tuples_of(audit(registry.read().where("action = 'KEPT'")), "entry_key")) < set(keys)
+    assert publish() == (0, 0)
+
+
+def _publish_objects(spark, registry, folder, *objects, origin=None):
+    batches = frame(spark, "entry_batches", [{"batch_id": 1, "payload": json.dumps(objects)}])
+    return rows_of(publish_batches(batches, registry, folder / "quarantine", origin).orderBy("entry_no"))
+
+
+def test_every_field_of_a_batch_keeps_its_value(spark, table, registry, tmp_path):
+    odd = {"desk.region": "a", "größe": "b", "tick`": "c", "Priority": "d", "category": "e", "Desk": "f", "": "g"}
+    both = {"Priority": "high", "priority": "low", "prompt_version": "seventh"}
+    first, second, third = _publish_objects(
+        spark, registry, tmp_path, {"aggregate_name": "odd", **odd}, {"priority": "h"}, both
+    )
+    columns = ["desk.region", "größe", "tick`", "Priority", "batch_category", "batch_Desk", "batch_"]
+    assert [first[column] for column in columns] == list(odd.values())
+    assert (second["Priority"], second["unplaced_fields"], third["Priority"]) == ("h", None, "high")
+    assert dict(third["unplaced_fields"]) == {"priority": "low", "prompt_version": "seventh"}
+    assert _publish_objects(spark, registry, tmp_path, {"PRIORITY": "i"}, origin="other")[0]["Priority"] == "i"
+
+    compact_and_recompile(last_given(table("equation_list")), table("box_mapping"), registry)
+    (kept,) = rows_of(registry.read().where("aggregate_name = 'odd'"))
+    assert [kept[column] for column in columns] == list(odd.values())
+
+
+def test_the_number_of_new_fields_has_no_limit(spark, registry, tmp_path):
+    fields = {f"field{n}": str(n) for n in range(1001)}
+    assert fields.items() <= _publish_objects(spark, registry, tmp_path, fields)[0].items()
+
+
+def test_a_catalog_registry_grows_and_its_scripts_run_on_the_named_table(spark):
+    loans = box("A1", mcy="k1 (it's a\\b)")
+    mapping, positions = frame(spark, "box_mapping", [loans]), frame(spark, "box_positions", [position(1, loans, 5)])
+    spark.sql("CREATE DATABASE IF NOT EXISTS stats")
+    positions.write.saveAsTable("stats.positions")
+    registry = Registry(spark, "table:stats.scripts", position_table="stats.positions")
+    for names in ("a", "ab", "ab"):
+        current = frame(spark, "equation_list", equation_rows((name, "A1") for name in names))
+        publish_new_aggregates(current, mapping, registry)
+
+    entries = spark.sql("SELECT * FROM stats.scripts")
+    assert tuples_of(entries, "aggregate_name", "append_no", "category") == [("a", 2, "simple"), ("b", 3, "simple")]
+    assert spark.sql(entries.first().sql_query).first()[0] == 5
+    assert tuples_of(script_values(entries, positions), "status", "total") == [("OK", 5)] * 2
+    with pytest.raises(AppendOnlyError):
+        registry.replace(entries)
+    with pytest.raises(TableNameError):
+        Registry(spark, "table:stats.scripts; SELECT 1")
+
+
+def test_import_requests_are_whole_lines_of_json(spark, tmp_path):
+    scripts = [("a b", "old"), ("a b", "é"), ("a b", None), ("..", "x"), ("c/d", "x"), ("none", None)]
+    entries = frame(spark, "script_registry", [entry(n, name, "A1", text) for n, (name, text) in enumerate(scripts)])
+    requests = WorkspaceImport(spark, "/Shared/", tmp_path).prepare(entries)
+    lines = [line for file in tmp_path.glob("requests/data/*/*.json") for line in file.read_text().splitlines()]
+    assert list(map(json.loads, lines)) == [
+        {"path": "/Shared/a b", "content": "w6k=", "format": "SOURCE", "language": "SQL", "overwrite": True}
+    ]
+    assert tuples_of(requests.refused()) == [("..", 3, "BAD_NAME"), ("c/d", 4, "BAD_NAME"), ("none", None, "NO_SCRIPT")]
+
+
 def test_each_name_gets_a_file_of_its_own_inside_the_export(spark, data_dir, tmp_path):
     entries = sorted(table_rows(data_dir, "script_registry"), key=lambda row: row["entry_id"])
     named = [row for row in entries if row["aggregate_name"] is not None]
@@ -111,3 +189,12 @@ def test_encoded_uploads_decode_to_their_parsed_equations(spark, data_dir):
         equations = {row["aggregate_names"]: row["equations"] for row in uploads[batch["uploaded_at"]]}
         assert batch["aggregate_names"] == list(equations)
         assert json.loads(batch["payload"]) == [described(*pair) for pair in equations.items()]
+
+
+def test_the_rows_that_lookups_find_are_stored(spark, tmp_path):
+    boxes = [box("A1", mcy="k1"), box("A1", mcy=None), box("A2")]
+    text = "SELECT * FROM box_mapping WHERE boxc IN ('A1', 'Gone1'); SELECT * FROM elsewhere;"
+    replies = frame(spark, "model_replies", [reply(4, "lookup", [("a", "A1"), ("b", "A2")], text)])
+    run_lookups(replies, frame(spark, "box_mapping", boxes), tmp_path)
+    expected = [{"reply_id": 4, "entry_no": 1, "aggregate_name": "a", **row} for row in boxes[:2]]
+    assert_same_rows(rows_of(StoredTable(spark, tmp_path / "rows").read()), expected)

@@ -1,12 +1,17 @@
 """Stored tables and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
+from tallybox.scratch import Scratch
 from tallybox.session import run_folder, shared_folder
 from tallybox.sources import stored
-from tallybox.sources.stored import Delivery, StoredTable
+from tallybox.sources.files import Folder
+from tallybox.sources.stored import ConcurrentWriteError, Delivery, StoredTable
 from tests.support.compare import tuples_of
 from tests.support.failures import assert_untouched, files_under, stopped_before_publishing
 
@@ -51,6 +56,45 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     assert (tuples_of(first), tuples_of(second)) == ([("a", 1)], [("b", 2)])
 
 
+def test_a_write_fails_if_another_was_completed_since_it_began(spark, tmp_path):
+    table, rival = (StoredTable(spark, tmp_path, key=["k"]) for _ in range(2))
+    table.upsert(_rows(spark, "('a', 1)"))
+
+    def overtaken(rows):
+        rival.upsert(_rows(spark, "('b', 2)"))
+        return rows
+
+    with pytest.raises(ConcurrentWriteError):
+        table.merge(_rows(spark, "('c', 3)"), overtaken, Delivery("feed"))
+    assert tuples_of(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_a_follower_gets_nothing_from_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_MAX_MERGED_PARTS", 1)
+    table = StoredTable(spark, tmp_path, key=["k"])
+    for values in ("('a', 1)", "('b', 2)"):
+        table.upsert(_rows(spark, values))
+    writes = spark.read.json(f"{tmp_path}/manifests").selectExpr("version", "effect", "parts[0] AS part_no")
+    rows, restarts = table.changes(writes.where("version = 2"))
+    assert (table.version, tuples_of(rows), restarts) == (3, [], False)
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, settings):
+    # A made-up cluster file system, which is never contacted.
+    settings({"fs.defaultFS": "viewfs://cluster/", "fs.viewfs.mounttable.cluster.link./data": "file:///"})
+    with mock.patch("tallybox.sources.files.fs.FileSystem") as file_systems:
+        file_systems.from_uri.return_value = None, None
+        Folder("/data/out")
+    file_systems.from_uri.assert_called_once_with("viewfs://cluster/data/out")
+
+
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with Scratch(spark, "trial") as scratch:
+        (file,) = scratch.store(_rows(spark, "('a', 1)")).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).parents[1].exists()
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert run_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -2,19 +2,34 @@
 
 import pytest
 
+from tallybox.jobs.intake import check_positions, load_upload_folder
 from tallybox.jobs.registry import Registry
+from tallybox.operators.equations import simple_aggregates
 from tallybox.plans import inputs, streams_sql
-from tallybox.sources.equation_csv import stream_uploads
-from tallybox.sources.form_xml import stream_form_files
+from tallybox.sources.equation_csv import upload_source
+from tallybox.sources.form_xml import form_source
+from tallybox.sources.stored import Delivery
 from tallybox.sources.tables import open_stream, stream_table
 from tallybox.streaming.equations import LiveEquations, LiveScripts
 from tallybox.streaming.forms import LiveMapping
 from tallybox.streaming.notebooks import LiveNotebooks
-from tallybox.streaming.positions import LiveValues, PositionIntake
+from tallybox.streaming.positions import IDS_PER_RANGE, LiveValues, PositionIntake
 from tests.support import awkward, plain_files
-from tests.support.build import box, deliver, entry, form_file, form_text, frame, lay_out, moment, upload
+from tests.support.build import (
+    box,
+    deliver,
+    entry,
+    equation_rows,
+    form_file,
+    form_text,
+    frame,
+    lay_out,
+    moment,
+    position,
+    upload,
+)
 from tests.support.compare import assert_same_rows, rows_of, sql_rows, tuples_of
-from tests.support.failures import stopped_before_publishing
+from tests.support.failures import stopped_before_publishing, unreadable
 
 
 @pytest.fixture
@@ -74,20 +89,21 @@ def test_position_intake_drops_copies_within_and_across_deliveries(spark, awkwar
 def test_a_file_that_reaches_the_upload_folder_months_late_is_counted_but_displaces_nothing(spark, tmp_path):
     job = LiveEquations(spark, tmp_path / "out")
     for file in (upload("new 100%.csv", moment(9), "a,A9"), upload("late.csv", moment(1), "a,A1")):
-        rows = job.catch_up(stream_uploads(spark, lay_out(tmp_path / "in", [file])))
+        rows = job.catch_up(upload_source(spark, lay_out(tmp_path / "in", [file])))
     assert tuples_of(rows) == [("a", "A9", "simple", "new 100%.csv", 2)]
 
 
 def test_a_job_with_an_interval_keeps_taking_in_files(spark, tmp_path):
     job, folder = LiveEquations(spark, tmp_path / "out"), lay_out(tmp_path / "in", [])
-    query = job.start(stream_uploads(spark, folder), "200 milliseconds")
+    query = job.start(upload_source(spark, folder), "200 milliseconds")
     try:
         for month in (1, 2):
             lay_out(tmp_path, [upload("draft", moment(month), f"a,A{month}")])
             (tmp_path / "draft").rename(f"{folder}/{month}.csv")
-            # Twice, because the first call may be answered by a look that began before the file was there.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            # Two more, because one look may have begun before the file was there.
+            looks = len(query.recentProgress) + 2
+            while len(query.recentProgress) < looks:
+                query.awaitTermination(0.1)
             assert tuples_of(job.result(), "equation", "n_records") == [(f"A{month}", month)]
     finally:
         query.stop()
@@ -96,7 +112,7 @@ def test_a_job_with_an_interval_keeps_taking_in_files(spark, tmp_path):
 def test_the_form_folder_is_watched_without_its_subfolders(spark, tmp_path):
     names = {"F": "f.xml", "G": "old/g.xml", "H": "h.XML"}
     files = [form_file(path, moment(), form_text(form, "1", [box(f"{form}1")])) for form, path in names.items()]
-    rows = LiveMapping(spark, tmp_path / "out").catch_up(stream_form_files(spark, lay_out(tmp_path / "in", files)))
+    rows = LiveMapping(spark, tmp_path / "out").catch_up(form_source(spark, lay_out(tmp_path / "in", files)))
     assert tuples_of(rows, "boxc") == [("F1",)]
 
 
@@ -113,5 +129,56 @@ def test_notebooks_follow_a_stored_registry_and_ignore_an_append_that_was_stoppe
 
 
 def test_a_job_that_has_seen_no_file_has_an_empty_result(spark, tmp_path):
-    uploads = stream_uploads(spark, lay_out(tmp_path / "in", []))
+    uploads = upload_source(spark, lay_out(tmp_path / "in", []))
     assert LiveEquations(spark, tmp_path / "out").catch_up(uploads).isEmpty()
+
+
+def test_a_watched_upload_folder_gives_what_the_batch_loader_gives_even_after_a_stop(spark, tmp_path):
+    names = ("a.csv", "_b.csv", "C.CSV", ".d", "deep/e.csv")
+    files = [upload(name, moment(), f"{name},A1", "lost,") for name in names]
+    files.append(upload("empty.csv", moment(), header=""))
+    folder, job = lay_out(tmp_path / "in", files[:2]), LiveEquations(spark, tmp_path / "out")
+    with stopped_before_publishing(tmp_path / "out/equations"):
+        job.catch_up(upload_source(spark, folder))
+    rows = job.catch_up(upload_source(spark, lay_out(folder, files[2:])))
+
+    loaded = load_upload_folder(spark, folder, tmp_path / "loaded")
+    assert tuples_of(rows, "file_name", "n_records") == sorted((name, 1) for name in names)
+    assert tuples_of(job.quarantine.read()) == tuples_of(loaded.quarantined())
+    assert ("empty.csv", "BAD_HEADER") in tuples_of(job.quarantine.read(), "file_name", "status")
+
+
+def test_hidden_and_empty_forms_are_not_passed_over(spark, tmp_path):
+    files = [form_file("_f.xml", moment(), form_text("F", "1", [box("F1")])), form_file("empty.xml", moment(), "")]
+    job = LiveMapping(spark, tmp_path / "out")
+    assert tuples_of(job.catch_up(form_source(spark, lay_out(tmp_path / "in", files))), "boxc") == [("F1",)]
+    assert tuples_of(job.quarantine.read(), "file_name") == [("empty.xml",)]
+
+
+def test_values_start_afresh_when_the_table_that_they_follow_is_replaced(spark, tmp_path):
+    mapping = frame(spark, "box_mapping", [box("A1")])
+    aggregates = simple_aggregates(frame(spark, "equation_list", equation_rows([("a", "A1")])))
+    job = LiveValues(aggregates, mapping, tmp_path / "out")
+    for amount in (10, 10, 7):
+        check_positions(frame(spark, "box_positions", [position(1, box("A1"), amount)]), mapping, tmp_path / "checked")
+        rows = job.catch_up(open_stream(spark, str(tmp_path / "checked"), "box_positions"))
+        assert tuples_of(rows, "n_positions", "total") == [(1, amount)]
+
+
+def test_an_old_redelivery_does_not_make_the_intake_read_the_ids_in_between(spark, tmp_path):
+    def positions(*ranges):
+        return frame(spark, "box_positions", [position(n * IDS_PER_RANGE, box("A1"), 1) for n in ranges])
+
+    job = PositionIntake(spark, tmp_path)
+    job.apply(positions(0, 1, 2), Delivery("feed", 0))
+    with unreadable(tmp_path.glob("positions/data/*/id_range=1/*.parquet")):
+        job.apply(positions(0, 3), Delivery("feed", 1))
+    assert tuples_of(job.positions.read(), "id_range") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_batch_of_entries_does_not_read_the_state_of_other_names(spark, tmp_path):
+    job = LiveNotebooks(spark, tmp_path)
+    job.apply(frame(spark, "script_registry", [entry(1, "a", "A1", "first")]), Delivery("feed", 0))
+    with unreadable(tmp_path.glob("entries/data/*/*/*.parquet")):
+        job.apply(frame(spark, "script_registry", [entry(2, "b", "A1", "second")]), Delivery("feed", 1))
+    assert tuples_of(job.result(), "content") == [("first",), ("second",)]

@@ -4,13 +4,16 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybox.jobs.intake import check_equations, check_positions, load_upload_folder
 from tallybox.jobs.registry import Registry
 from tallybox.jobs.release import Release
-from tallybox.jobs.values import RunningValues, TimeSeries, publish_simple_values
-from tallybox.operators import adhoc
+from tallybox.jobs.values import RunningValues, TimeSeries, preview_form_folder, publish_simple_values
+from tallybox.operators import adhoc, arithmetic
 from tallybox.operators.equations import last_given, simple_aggregates
+from tallybox.operators.positions import with_problems
+from tallybox.operators.published import audit, script_values
 from tallybox.operators.simple import Selection
 from tallybox.sources.catalog import catalog_schemas, folder_schemas, write_snapshot
 from tallybox.sources.stored import Delivery
@@ -150,3 +153,89 @@ def test_a_release_routes_each_equation_and_resumes_where_it_stopped(spark, tabl
     assert values and files_under(tmp_path / "out/values") == values
     release.publish_scripts()
     assert tuples_of(registry.read(), "aggregate_name", "category") == [("ratio", "medium"), ("sum", "simple")]
+
+
+def test_every_released_script_gives_its_released_value(spark, tmp_path):
+    equations = {
+        "sum1": "A1 + A2",
+        "banks1": "BSOC (A1)",
+        "idle1": "A3",
+        "inner1": "banks1 + A2",
+        "outer1": "inner1 + banks1 + Gone1",
+        "ring1": "ring1 + A1",
+        "ratio": "HSBB [CountryGroup: G(A1 - A2)] / A2",
+        "undefined": "A1 / A3",
+    }
+    reported = [
+        position(1, box("A1", mcy="k1 (Credits)"), 4, bank_group="BKSX"),
+        position(2, LOANS, 20, bank_group="HSBB"),
+        position(3, BONDS, 80, bank_group="HSBB", country="XB"),
+    ]
+    positions = frame(spark, "box_positions", reported)
+    positions.createOrReplaceTempView("reported")
+    registry = Registry(spark, tmp_path / "registry", position_table="reported")
+    released = Release(
+        frame(spark, "equation_files", [upload("1.csv", moment(), *map(",".join, equations.items()))]),
+        frame(spark, "mapping_forms", []),
+        frame(spark, "box_mapping", [LOANS, BONDS, box("A3", mcy="it's a\\b")]),
+        positions,
+        frame(spark, "country_groups", [{"group_name": "G", "country": "XA"}]),
+        registry,
+        str(tmp_path / "out"),
+    ).run()
+
+    assert tuples_of(released, "aggregate_name", "category", "value", "status") == [
+        ("banks1", "simple", 4, "OK"),
+        ("idle1", "simple", None, "NO_FACTS"),
+        ("inner1", "nested", 84, "OK"),
+        ("outer1", "nested", 88, "PARTIAL"),
+        ("ratio", "medium", 0.25, "OK"),
+        ("ring1", "nested", None, "CIRCULAR"),
+        ("sum1", "simple", 104, "OK"),
+        ("undefined", "medium", None, "DIV_ZERO"),
+    ]
+    values = tuples_of(released.where("status <> 'CIRCULAR'"), "aggregate_name", "value")
+    scripts = tuples_of(registry.read(), "aggregate_name", "sql_query")
+    assert [(name, spark.sql(script).first().value) for name, script in scripts] == values
+    assert tuples_of(script_values(registry.read(), positions), "aggregate_name", "value") == values
+    assert set(tuples_of(audit(registry.read()), "verdict")) == {("OK",)}
+
+
+def test_checking_positions_shuffles_them_once_even_without_broadcasts(table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = executed_plan(with_problems(table("box_positions"), table("box_mapping")))
+    # One for the positions, and one for the verdicts on their signatures.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_only_formulas_that_need_fractions_reach_python(spark, table, monkeypatch):
+    monkeypatch.setattr(arithmetic, "exact_value", lambda *columns: F.lit(-1.0))
+    expected = {"{A1 + [A1 + (A2)]}": 14, "A1 - A2 - A1": -6, "(A1 - A2) * 0.5 / A1": -0.25, "A1 / (A2 - A2)": None}
+    expected["A1 / (A2 / 3 * 3 - A2)"] = -1
+    current = frame(spark, "equation_list", equation_rows(zip(expected, expected)))
+    positions = frame(spark, "box_positions", [position(1, LOANS, 4), position(2, BONDS, 6)])
+    values = arithmetic.values(current, positions, table("country_groups"))
+    assert dict(tuples_of(values, "aggregate_name", "value")) == expected
+
+
+def test_the_working_of_a_typed_equation(spark):
+    mapping = frame(spark, "box_mapping", [LOANS, LOANS, box("A1", mcy="k1"), box("A2", mcy=None, tya="t")])
+    positions = frame(spark, "box_positions", [position(1, LOANS, 4), position(2, box("A9", mcy=None), 6)])
+    profile = adhoc.equation_profile("A1 + A2 + Gone1", mapping, positions).where("dimension IN ('mcy', 'tya')")
+    assert tuples_of(profile) == [
+        ("mcy", "k1", ["A1"], ["k1", "k1 (Loans)"], 1, 1, 4),
+        ("mcy", None, ["A2"], [], 1, 1, 6),
+        ("tya", "t", ["A2"], ["t"], 2, 0, None),
+        ("tya", "x0", ["A1"], ["x0"], 2, 2, 10),
+    ]
+    bare = adhoc.equation_boxes("A1 + Gone1", mapping, labels=False)
+    assert tuples_of(bare, "boxc", "mapped", "mcy") == [("A1", True, "k1"), ("Gone1", False, None)]
+    assert adhoc.equation_boxes("A1", mapping).count() == 2
+    assert adhoc.equation_script("A1", mapping, "stats.report").startswith("select * from stats.report where ")
+
+
+def test_values_are_previewed_from_a_folder_of_forms(spark, awkward_dir, table, tmp_path):
+    folder = lay_out(tmp_path, awkward.FORMS)
+    values = preview_form_folder(folder, last_given(table("equation_list")), table("box_positions"))
+    assert_same_rows(rows_of(values), list(plain_files.values_from_forms(awkward_dir)))
