@@ -1,11 +1,14 @@
 """Stored tables and the shared folder."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 
 from tallybox.scratch import Scratch
 from tallybox.session import run_folder, shared_folder
@@ -88,6 +91,12 @@ def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, settings
     file_systems.from_uri.assert_called_once_with("viewfs://cluster/data/out")
 
 
+def test_a_folder_reaches_executors_that_lack_the_package(spark, tmp_path):
+    task = "import pickle, sys; pickle.load(sys.stdin.buffer).write('note', 'text')"
+    subprocess.run([sys.executable, "-I", "-c", task], input=cloudpickle.dumps(Folder(tmp_path)), check=True)
+    assert (tmp_path / "note").read_text() == "text"
+
+
 def test_scratch_tables_last_as_long_as_their_block(spark):
     with Scratch(spark, "trial") as scratch:
         (file,) = scratch.store(_rows(spark, "('a', 1)")).inputFiles()
