@@ -15,6 +15,7 @@ from tallybox.operators.filters import filter_columns
 from tallybox.operators.keyed import salted_join
 from tallybox.session import checkpoint
 from tallybox.sizing import may_broadcast, row_bytes
+from tallybox.skew import evenly_joined
 from tallybox.vocabulary import BOX, DIMENSIONS, SHEET, TEMPLATE_DIMENSIONS
 
 Route = tuple[str, ...]
@@ -45,7 +46,7 @@ class Matcher:
 
     They take the coarse routes unless that crowds some key, and the fine ones otherwise. They are
     broadcast if they were measured to be small. Otherwise they are shuffled with the positions, and
-    the keys that are still crowded are salted.
+    the keys that many filters or many positions share are salted.
     """
 
     def __init__(self, filters: DataFrame):
@@ -89,7 +90,7 @@ class Matcher:
             return keyed_rows.join(F.broadcast(self._parts), _JOIN_KEY)
         if self.is_crowded:
             return salted_join(keyed_rows, self._parts, _JOIN_KEY, _FILTERS_PER_SALT)
-        return keyed_rows.join(self._parts.hint("merge"), _JOIN_KEY)
+        return evenly_joined(keyed_rows, self._parts, _JOIN_KEY)
 
     def _routed(self, filters: DataFrame, offered: Sequence[Route]) -> tuple[list[Route], DataFrame, Row]:
         """The usable routes, the filters' parts on them, and a summary of the load that these put on a join."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybox.operators.equations import named_boxes
 from tallybox.operators.graphs import components
-from tallybox.operators.keyed import join_on
+from tallybox.operators.keyed import join_on, salted_join
 from tallybox.session import checkpoint
 from tallybox.vocabulary import BOX, NAME
 
@@ -93,10 +93,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
     the other. A box that very many aggregates use comes last in each set and pairs none of them.
     """
     placed = sets.select("set_id", F.size("boxes").alias("size"), F.posexplode("boxes").alias("place", BOX))
-    smaller = _as_side(placed.where("3 * place <= size"), "x")
-    larger = _as_side(placed.where("2 * place <= size"), "y")
+    smaller = _as_side(placed.where("3 * place <= size"), "x").withColumnRenamed(f"{BOX}_x", BOX)
+    larger = _as_side(placed.where("2 * place <= size"), "y").withColumnRenamed(f"{BOX}_y", BOX)
     return (
-        smaller.join(larger, F.col(f"{BOX}_x") == F.col(f"{BOX}_y"))
+        salted_join(smaller, larger, [BOX], _BLOCK_SIZE)
         .where("size_x < size_y OR (size_x = size_y AND set_id_x < set_id_y)")
         .where("3 * least(size_x - place_x, size_y - place_y) >= size_x + size_y")
         .select("set_id_x", "set_id_y")

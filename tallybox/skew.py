@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybox.session import checkpoint
 from tallybox.sizing import may_broadcast, row_bytes, shuffle_partitions
 
 SALT = "_tallybox_salt"
@@ -58,3 +59,12 @@ def lookup(
         return rows.join(F.broadcast(table.drop(load)), list(keys), how)
     salting = Salting(table, keys, load, total)
     return salting.dealt(rows, by).join(salting.repeated(table.drop(load)), [*keys, SALT], how).drop(SALT)
+
+
+def evenly_joined(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join by shuffle that first counts the ``rows`` of each key, and deals out those of crowded ones."""
+    rows = checkpoint(rows)
+    loads = checkpoint(rows.groupBy(*keys).count())
+    salting = Salting(loads, keys, "count", loads.agg(F.zeroifnull(F.sum("count"))).first()[0])
+    dealt = salting.dealt(rows, F.struct(*rows.columns))
+    return dealt.join(salting.repeated(partners).hint("merge"), [*keys, SALT]).drop(SALT)

@@ -9,6 +9,7 @@ from tallybox.operators.filters import FULL, TEMPLATE
 from tallybox.operators.matching import Matcher
 from tallybox.plans import positions, positions_sql, scripts, scripts_sql, values, values_sql
 from tallybox.sizing import BROADCAST_LIMIT
+from tallybox.skew import SALT
 from tests.support.compare import assert_same_rows, executed_plan, rows_of, sql_rows, tuples_of
 
 
@@ -56,9 +57,12 @@ def test_every_route_finds_each_passing_pair_once(spark, monkeypatch, signature,
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
 def test_filters_are_broadcast_only_within_the_limit(spark, settings, limit, join):
     settings({BROADCAST_LIMIT: limit})
-    filters, rows, _ = _random_case(spark, TEMPLATE.columns)
-    plan = executed_plan(Matcher(filters).match(rows))
-    assert plan.count("Join") == plan.count(join) == 1
+    filters, rows, expected = _random_case(spark, TEMPLATE.columns)
+    pairs = Matcher(filters).match(rows)
+    (with_filters,) = [line for line in executed_plan(pairs).splitlines() if "Join" in line and "allowed" in line]
+    assert join in with_filters
+    assert (SALT in with_filters) == (join == "SortMergeJoin")
+    assert tuples_of(pairs, "filter_no", "row_no") == expected
 
 
 def test_a_filter_with_billions_of_combinations_is_not_spelled_out(spark, monkeypatch):
