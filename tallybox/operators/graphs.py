@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallybox.operators.keyed import join_on
 from tallybox.session import checkpoint, ship_with_tasks
+from tallybox.sizing import of_unknown_size
 
 ship_with_tasks(__name__)
 
@@ -26,6 +27,13 @@ _EDGES_PER_TASK = 500_000
 
 # Paths skip over nodes with this many open links, as long as the links have not grown by more than the factor.
 _MOST_LINKS_SKIPPED, _MOST_GROWTH = 4, 2
+# Most graphs are so shallow that shortcuts would cost more than the passes that they save.
+_PLAIN_PASSES = 6
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    """The result of a pass. A checkpoint alone would keep Spark's size estimate, whose digits double with each join."""
+    return of_unknown_size(checkpoint(rows))
 
 
 def fold_paths(
@@ -44,7 +52,7 @@ def fold_paths(
     """
     ends = [column for column in own.columns if column not in ("source", "weight")]
     is_open = F.col("target").isNotNull()
-    links = checkpoint(edges.unionByName(own, allowMissingColumns=True))
+    links = _settled(edges.unionByName(own, allowMissingColumns=True))
     n_before = n_edges = None
     while True:
         degrees = links.where(is_open).groupBy(F.col("source").alias("via")).count()
@@ -62,34 +70,51 @@ def fold_paths(
         heads = links.where(is_open).selectExpr("source", "target AS via", "weight AS head")
         continued = join_on(heads, onward, ["via"]).select("source", "target", *ends, weight.alias("weight"))
         merged = links.where(~is_open).unionByName(continued).groupBy("source", "target", *ends)
-        links = checkpoint(merged.agg(across(F.col("weight")).alias("weight")))
+        links = _settled(merged.agg(across(F.col("weight")).alias("weight")))
     circular = F.bool_or(is_open)
     weight = F.when(~circular, F.max("weight"))
     return links.groupBy("source", *ends).agg(circular.alias("circular"), weight.alias("weight"))
 
 
+def heights(edges: DataFrame) -> DataFrame:
+    """Each node as ``source``, whether it is ``circular``, and if not, its longest path as ``weight``."""
+    ends = edges.select(F.col("target").alias("source"), F.lit(0).alias("weight")).distinct()
+    return fold_paths(edges.withColumn("weight", F.lit(1)), ends, lambda head, tail: head + tail, F.max)
+
+
 def least_reached(edges: DataFrame, own: DataFrame, after: Callable[[Column, Column], Column]) -> DataFrame:
     """For each ``source`` and ``item``, the least ``value`` that the node has of its ``own`` or can reach.
 
-    ``after`` says what a value is worth from some number of edges away. Values travel back along the edges,
-    and along one shortcut per node whose length doubles with every pass, until none improves.
+    ``after`` says what a value is worth from some number of edges away. New values travel back along
+    the edges, and all values along :func:`_shortcuts`, until none improves.
     """
     steps = edges.select("source", "target", F.lit(1).alias("length"))
-    leading_on = join_on(steps, steps.selectExpr("source AS target").distinct(), ["target"], "left_semi")
-    shortcuts = leading_on.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("length"))
-    known, n_edges = checkpoint(own.selectExpr("source", "item", "value", "true AS is_new")), edges.count()
-    while not (news := known.where("is_new")).isEmpty():
-        shortcuts, offers = checkpoint(shortcuts), known.withColumn("is_new", F.lit(False))
-        for links, values in ((steps, news), (shortcuts, known)):
-            reached = join_on(links, values.withColumnRenamed("source", "target"), ["target"])
-            offers = offers.union(reached.select("source", "item", after(F.col("value"), F.col("length")), F.lit(True)))
+
+    def passed_on(values: DataFrame, links: DataFrame) -> DataFrame:
+        reached = join_on(links, values.withColumnRenamed("source", "target"), ["target"])
+        return reached.select("source", "item", after(F.col("value"), F.col("length")), F.lit(True))
+
+    known, shortcuts = _settled(own.selectExpr("source", "item", "value", "true AS is_new")), _shortcuts(edges)
+    for pass_no in itertools.count():
+        if (news := known.where("is_new")).isEmpty():
+            return known.drop("is_new")
+        offers = known.withColumn("is_new", F.lit(False)).union(passed_on(news, steps))
+        if pass_no >= _PLAIN_PASSES:
+            offers = offers.union(passed_on(known, next(shortcuts)))
         best = offers.groupBy("source", "item").agg(F.min(F.struct("value", "is_new")).alias("best"))
-        known = checkpoint(best.select("source", "item", "best.*"))
-        doubled = join_on(shortcuts, shortcuts.selectExpr("source AS target", "target AS beyond"), ["target"])
-        shortcuts = doubled.where(F.col("length") <= n_edges // 2).selectExpr(
-            "source", "beyond AS target", "2 * length AS length"
-        )
-    return known.drop("is_new")
+        known = _settled(best.select("source", "item", "best.*"))
+
+
+def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """At most one link per node, along its longest path, of ``length`` 2, then 4 and so on."""
+    ranked = join_on(edges, heights(edges).withColumnRenamed("source", "target"), ["target"])
+    highest = F.max_by("target", F.struct("circular", "weight")).alias("target")
+    links, n_edges = _settled(ranked.groupBy("source").agg(highest, F.lit(1).alias("length"))), edges.count()
+    while True:
+        onward = links.selectExpr("source AS target", "target AS beyond")
+        doubled = join_on(links.where(F.col("length") <= n_edges // 2), onward, ["target"])
+        links = _settled(doubled.selectExpr("source", "beyond AS target", "2 * length AS length"))
+        yield links
 
 
 def on_circles(edges: DataFrame) -> DataFrame:
@@ -99,7 +124,7 @@ def on_circles(edges: DataFrame) -> DataFrame:
     it. An edge on a circle has the same labels at both ends, so all others go. If its two labels are the
     same node, it does lie on a circle. The remaining edges are labelled again, under a new ranking.
     """
-    found, remaining = edges.select("source").limit(0), checkpoint(edges.select("source", "target"))
+    found, remaining = edges.select("source").limit(0), _settled(edges.select("source", "target"))
     for round_no in itertools.count():
         if remaining.isEmpty():
             return found.distinct()
@@ -122,7 +147,7 @@ def on_circles(edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             remaining = join_on(remaining, labels.toDF(end, f"{end}_labels"), [end])
         alike = remaining.where("source_labels = target_labels")
-        judged = checkpoint(alike.selectExpr("source", "target", "source_labels[0] = source_labels[1] AS is_sure"))
+        judged = _settled(alike.selectExpr("source", "target", "source_labels[0] = source_labels[1] AS is_sure"))
         found = found.union(judged.where("is_sure").select("source"))
         remaining = judged.where("NOT is_sure").drop("is_sure")
 
@@ -140,17 +165,17 @@ def components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     node_type = edges.schema["source"].dataType.simpleString()
-    remaining = checkpoint(edges.where("source <> target"))
+    remaining = _settled(edges.where("source <> target"))
     while n_edges := remaining.count():
         proposals = remaining.coalesce(math.ceil(n_edges / _EDGES_PER_TASK)).mapInPandas(
             _proposer(len(passes)), f"node {node_type}, leader {node_type}, rank bigint"
         )
-        leaders = checkpoint(proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader")))
+        leaders = _settled(proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader")))
         passes.append(leaders)
         for end in ("source", "target"):
             led = join_on(remaining, leaders.withColumnRenamed("node", end), [end])
             remaining = led.drop(end).withColumnRenamed("leader", end)
-        remaining = checkpoint(remaining.where("source <> target").distinct())
+        remaining = _settled(remaining.where("source <> target").distinct())
 
     final = passes.pop() if passes else remaining.selectExpr("source AS node", "target AS leader")
     for leaders in reversed(passes):

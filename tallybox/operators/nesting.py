@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybox.operators.equations import named_boxes
-from tallybox.operators.graphs import fold_paths, least_reached, on_circles
+from tallybox.operators.graphs import fold_paths, heights, least_reached, on_circles
 from tallybox.operators.keyed import join_on
 from tallybox.operators.simple import totals
 from tallybox.session import checkpoint
@@ -58,12 +58,11 @@ def execution_order(aggregates: DataFrame) -> DataFrame:
     One that lies on a circle has status ``CYCLE``, and one that only depends on a circle ``BLOCKED``.
     """
     edges = checkpoint(dependencies(aggregates))
-    ends = edges.select(F.col("target").alias("source"), F.lit(0).alias("weight")).distinct()
-    levels = fold_paths(edges.withColumn("weight", F.lit(1)), ends, lambda head, tail: head + tail, F.max)
+    levels = heights(edges)
 
     # Only edges into circular aggregates, from aggregates that are named themselves, can lie on a circle.
     into_circular = join_on(edges, levels.where("circular").selectExpr("source AS target"), ["target"], "left_semi")
-    circles = on_circles(into_circular.join(ends, "source", "left_semi"))
+    circles = on_circles(into_circular.join(edges.selectExpr("target AS source").distinct(), "source", "left_semi"))
     findings = (
         edges.groupBy("source")
         .agg(F.count("*").cast("int").alias("n_references"))

@@ -26,7 +26,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 
 def of_unknown_size(rows: DataFrame) -> DataFrame:
-    """Hide Spark's estimate of rows that are about to grow, or it would broadcast what they become."""
+    """The same rows, without Spark's estimate of their size."""
     spark = rows.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
 

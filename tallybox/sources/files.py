@@ -155,6 +155,7 @@ class FileSource:
         """Add the ``content`` of some of the listed files. Only these are opened."""
         wanted = F.when(F.col("file_name").endswith(self.ending), F.col("file_name"))
         n_tasks = max(self.spark.sparkContext.defaultParallelism, listed.count() // _FILES_PER_TASK)
+        # From the size of the listing, Spark would conclude that the contents are small enough to broadcast.
         return of_unknown_size(listed.repartition(n_tasks)).withColumn("content", file_text(self.folder, wanted))
 
     def read(self) -> DataFrame:

@@ -75,6 +75,13 @@ def test_a_circle_and_a_hub_take_neither_quadratic_space_nor_linear_time(spark,
     assert len(checkpoint_sizes) < 100
 
 
+def test_planning_does_not_slow_down_from_pass_to_pass(spark):
+    # The shortest paths are not the longest here, so no shortcut helps and there is a pass for every two rungs.
+    rungs = [(f"rung{n}", f"rung{n - 1} + rung{max(n - 2, 0)}") for n in range(1, 60)]
+    depths = tuples_of(nesting.flatten(_aggregates(spark, [("rung0", "A1"), *rungs])), "aggregate_name", "depth")
+    assert dict(depths) == {f"rung{n}": (n + 1) // 2 for n in range(60)}
+
+
 def test_circles_are_told_from_the_paths_between_them(spark):
     generator = random.Random(0)
     edges = {(generator.randrange(60), generator.randrange(60)) for _ in range(75)} | {(70, 70), (70, 71), (71, 72)}
