@@ -58,7 +58,7 @@ def with_problems(positions: DataFrame, mapping: DataFrame) -> DataFrame:
     verdicts = digested(join_on(reported, known, [BOX], "left"), F.col("signature"))
     verdicts = checkpoint(verdicts.select(*key, "count", fault.alias("fault")))
 
-    salting = Salting(verdicts, key, "count", verdicts.agg(F.sum("count")).first()[0] or 0)
+    salting = Salting(verdicts, key, "count")
     dealt = salting.dealt(digested(positions, FULL_BARE.of_row()), F.col("position_id"))
     judged = dealt.join(salting.repeated(verdicts.drop("count")).hint("merge"), [*key, SALT])
     counted = judged.groupBy(*map(identifier, judged.columns)).agg(F.count("*").alias("n_copies"))

@@ -20,11 +20,12 @@ _HASH_TABLE_OVERHEAD = 4
 class Salting:
     """Splits each crowded key into as many salts as its load needs.
 
-    ``loads`` has one row per key, and its column ``load`` sums to ``total``. There cannot be more
-    crowded keys than twice the number of shuffle partitions, so their list is safe to broadcast.
+    ``loads`` has one row per key, with a column ``load``. There cannot be more crowded keys than twice
+    the number of shuffle partitions, so their list is safe to broadcast.
     """
 
-    def __init__(self, loads: DataFrame, keys: Sequence[str], load: str, total: int):
+    def __init__(self, loads: DataFrame, keys: Sequence[str], load: str):
+        total = loads.agg(F.zeroifnull(F.sum(load))).first()[0]
         per_salt = max(1.0, _SHARE_OF_PARTITION * total / shuffle_partitions(loads.sparkSession))
         n_salts = F.ceil(F.col(load) / per_salt).cast("int").alias(_N_SALTS)
         self._crowded = F.broadcast(loads.where(F.col(load) > per_salt).select(*keys, n_salts))
@@ -46,25 +47,32 @@ class Salting:
         return F.coalesce(_N_SALTS, F.lit(1))
 
 
-def lookup(
+def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str, by: Column, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, whose column ``load`` counts the rows of that key.
 
-    The table is measured first, so it should be cheap to read again. A small one is broadcast.
-    Otherwise the rows of crowded keys are dealt out ``by`` some column in which they differ.
+    The rows of crowded keys are dealt out ``by`` some column in which they differ. The table is read
+    several times, so it should be stored.
     """
-    total, n_bytes = table.agg(F.zeroifnull(F.sum(load)), F.zeroifnull(F.sum(row_bytes(table)))).first()
+    salting = Salting(table, keys, load)
+    return salting.dealt(rows, by).join(salting.repeated(table.drop(load)), [*keys, SALT], how).drop(SALT)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str, by: Column, how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_lookup`, unless the table is measured to be small enough to broadcast."""
+    n_bytes = table.agg(F.zeroifnull(F.sum(row_bytes(table)))).first()[0]
     if may_broadcast(rows.sparkSession, _HASH_TABLE_OVERHEAD * n_bytes):
         return rows.join(F.broadcast(table.drop(load)), list(keys), how)
-    salting = Salting(table, keys, load, total)
-    return salting.dealt(rows, by).join(salting.repeated(table.drop(load)), [*keys, SALT], how).drop(SALT)
+    return salted_lookup(rows, table, keys, load, by, how)
 
 
 def evenly_joined(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join by shuffle that first counts the ``rows`` of each key, and deals out those of crowded ones."""
     rows = checkpoint(rows)
     loads = checkpoint(rows.groupBy(*keys).count())
-    salting = Salting(loads, keys, "count", loads.agg(F.zeroifnull(F.sum("count"))).first()[0])
+    salting = Salting(loads, keys, "count")
     dealt = salting.dealt(rows, F.struct(*rows.columns))
     return dealt.join(salting.repeated(partners).hint("merge"), [*keys, SALT]).drop(SALT)

@@ -53,7 +53,7 @@ def test_a_crowded_key_is_dealt_out_and_still_finds_its_row(spark, settings):
     settings({BROADCAST_LIMIT: 0})
     rows = spark.range(900).selectExpr("id", "IF(id < 600, 0, id) AS k")
     table = rows.groupBy("k").count().selectExpr("k", "count", "-k AS v")
-    dealt = Salting(table, ["k"], "count", 900).dealt(rows, F.col("id"))
+    dealt = Salting(table, ["k"], "count").dealt(rows, F.col("id"))
     assert max(n for (n,) in tuples_of(dealt.groupBy("k", SALT).count(), "count")) < 150
     found = lookup(rows, table, ["k"], "count", F.col("id"))
     assert tuples_of(found, "id", "v") == tuples_of(rows.selectExpr("id", "-k"))
