@@ -109,9 +109,7 @@ def _matched(routed: DataFrame, sizes: _Sizes, scratch: Scratch) -> DataFrame:
     are. Beyond it, each shard goes to the tasks that its stretches are dealt to, several if it is in demand.
     """
     spark = routed.sparkSession
-    reference_words, all_words = routed.selectExpr(
-        "zeroifnull(sum(n_words) FILTER (WHERE is_reference))", "zeroifnull(sum(n_words))"
-    ).first()
+    reference_words = routed.where("is_reference").agg(F.zeroifnull(F.sum("n_words"))).first()[0]
     n_shards = max(1, math.ceil(reference_words / sizes.shard_words))
 
     def sharded(n: int) -> DataFrame:
@@ -121,7 +119,7 @@ def _matched(routed: DataFrame, sizes: _Sizes, scratch: Scratch) -> DataFrame:
         return _match_by_broadcast(sharded(n_shards), sizes.window)
     rows = sharded(max(n_shards, 2 * shuffle_partitions(spark)))
     loads = scratch.store(rows.groupBy("shard").agg(F.sum("n_words").alias("n_words")))
-    return _match_by_shuffle(rows, Salting(loads, ["shard"], "n_words", all_words), sizes.window)
+    return _match_by_shuffle(rows, Salting(loads, ["shard"], "n_words"), sizes.window)
 
 
 def _match_by_broadcast(rows: DataFrame, window: int) -> DataFrame:

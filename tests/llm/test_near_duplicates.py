@@ -58,7 +58,7 @@ def test_groups_equal_those_of_all_pairs(spark, settings, percent, block_shingle
 def test_tiles_compare_every_probe_with_every_member(spark):
     # Documents n and n + 30 have equal sets. Sketches are all alike, so only the sets can tell.
     members = spark.range(60).selectExpr(
-        "7L AS group", "id AS doc_id", "1L AS n_shingles", "id AS component", "id < 25 OR id < 40 AND id > 29 AS is_probe"
+        "7L AS group", "id AS doc_id", "1L AS n_shingles", "id AS component", "id < 40 AND id % 30 < 25 AS is_probe"
     )
     profiles = spark.range(60).selectExpr(
         "id AS doc_id", "array(0L) AS sketch", "array(id + 100, 7L) AS bands", "array(id % 30) AS shingles"

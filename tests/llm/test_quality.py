@@ -59,7 +59,8 @@ def test_the_fit_does_not_depend_on_partitions_and_keeps_to_its_sample(training,
     docs, labels = training
     assert np.array_equal(fit_quality_model(docs.repartition(7), labels).weights, model.weights)
     for bound in ({"max_examples": 20}, {"max_example_bytes": 5000}):
-        assert 0 < np.count_nonzero(fit_quality_model(docs, labels, **bound).ratios) < np.count_nonzero(model.ratios) / 3
+        sampled = fit_quality_model(docs, labels, **bound)
+        assert 0 < np.count_nonzero(sampled.ratios) < np.count_nonzero(model.ratios) / 3
 
 
 def test_one_class_or_none(spark, training):
