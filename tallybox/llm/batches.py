@@ -3,7 +3,7 @@
 import itertools
 import pickle
 from collections.abc import Iterable, Iterator
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ TEXT_BYTES_AT_ONCE = 2 * 2**20
 # Counted for each row besides its text, so that a slice of empty texts is bounded too.
 _BYTES_PER_ROW = 256
 
+_Part = TypeVar("_Part", np.ndarray, pa.RecordBatch)
+
 
 def balanced(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices whose sizes sum to at most ``limit``; a larger item stands alone."""
@@ -39,6 +41,19 @@ def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_AT_O
             yield batch[rows]
 
 
+def in_lots(parts: Iterable[_Part], n_items: int) -> Iterator[list[_Part]]:
+    """Gather small arrays or batches until they have ``n_items`` together."""
+    held, n_held = [], 0
+    for part in parts:
+        held.append(part)
+        n_held += len(part)
+        if n_held >= n_items:
+            yield held
+            held, n_held = [], 0
+    if held:
+        yield held
+
+
 def by_key(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[Iterator[pa.RecordBatch]]:
     """For batches that are sorted by some columns without nulls, the batches of each key in turn."""
 

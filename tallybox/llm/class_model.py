@@ -3,35 +3,27 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
 The tokens of a text are its words, with A to Z in lower case, and then one end. Every distinct token of
-the corpus has its own count, in a table that is never collected. Exchange clustering assigns the classes.
-It moves frequent words one by one; the others, too rare to be placed by their own contexts, move together
-with all words of the same ending. That gives a class to every word, seen or not.
+the corpus has its own count, in a table that is never collected. For the classes, see
+:mod:`tallybox.llm.word_classes`.
 """
 
 import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybox.llm.batches import broadcast, by_text_size, columns
-from tallybox.llm.exchange import BOUNDARY, class_bigrams, exchange_classes
-from tallybox.llm.words import id_and_text, split_words, whole_text
+from tallybox.llm.batches import broadcast, by_text_size
+from tallybox.llm.word_classes import Clustering, WordClasses, class_sizes, cluster_words, preceding, tokens_of
+from tallybox.llm.words import id_and_text, places_in, whole_text
 from tallybox.scratch import store
 from tallybox.sizing import shuffle_partitions
 
-# No word is equal to this.
-END = " "
-
-_ENDING_CHARS = 3
-# Longer words are placed by their ending however frequent they are, which bounds the size of the model.
-_LONGEST_OWN_WORD = 100
 _WORDS_HELD = 2**19
 
 _SCORES = pa.schema(
@@ -45,37 +37,13 @@ _SCORES = pa.schema(
 )
 
 
-class Units(NamedTuple):
-    """What the clustering moves, in this order: the end, ``words``, ``endings`` and all remaining words."""
-
-    words: pa.Array
-    endings: pa.Array
-
-    @property
-    def size(self) -> int:
-        """The number of units."""
-        return len(self.words) + len(self.endings) + 2
-
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        """The unit of each token."""
-        own = pc.index_in(tokens, value_set=pa.concat_arrays([pa.array([END]), self.words]))
-        ending = pc.index_in(pc.utf8_slice_codeunits(tokens, -_ENDING_CHARS), value_set=self.endings)
-        shared = pc.add(ending.fill_null(len(self.endings)), len(self.words) + 1)
-        return pc.coalesce(own, shared).to_numpy()
+class ClassCounts(NamedTuple):
+    """The part of a model whose size is bounded: the classes, their bigram counts and their numbers of words."""
 
-
-class WordClasses(NamedTuple):
-    """The part of a model whose size does not depend on the corpus."""
-
-    units: Units
-    unit_classes: np.ndarray
+    classes: WordClasses
     transitions: np.ndarray
     distinct_words: np.ndarray
 
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        """The class of each token."""
-        return self.unit_classes[self.units.of(tokens)]
-
     @property
     def n_tokens(self) -> int:
         """The number of training tokens."""
@@ -97,30 +65,22 @@ class ClassModel(NamedTuple):
     """A fitted model. ``vocabulary`` has the ``count`` of each ``word`` and is read from the shared folder."""
 
     vocabulary: DataFrame
-    classes: WordClasses
+    counts: ClassCounts
 
 
-def fit_class_model(
-    docs: DataFrame, n_classes: int = 64, n_own_words: int = 1536, n_endings: int = 512, max_sweeps: int = 8
-) -> ClassModel:
-    """Learn from the whole ``text`` of every row, repeated rows included. An empty text is one end token.
+def fit_class_model(docs: DataFrame, clustering: Clustering = Clustering()) -> ClassModel:
+    """Learn from the whole ``text`` of every row, repeated rows included.
 
-    ``n_own_words`` words are clustered one by one, and the rest in the groups of the ``n_endings`` most
-    frequent endings and one more. Only the counts of pairs of these units reach the Spark driver. Without
-    any rows, the model knows no token.
+    An empty text is one end token. Without any rows, the model knows no token.
     """
-    if n_classes < 2:
+    if clustering.n_classes < 2:
         raise ValueError("n_classes must be at least 2, since the end of a text has a class of its own")
     texts = docs.select(whole_text())
     counted = texts.mapInArrow(_token_counts, "word string, count bigint")
     vocabulary = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    units = _choose_units(vocabulary, n_own_words, n_endings)
-
-    bigrams = _unit_bigrams(texts, units)
-    unit_classes = exchange_classes(bigrams, n_classes, max_sweeps)
-    distinct_words = np.bincount(unit_classes, _words_per_unit(vocabulary, units), n_classes)
-    transitions = class_bigrams(bigrams, unit_classes, n_classes)
-    return ClassModel(vocabulary, WordClasses(units, unit_classes, transitions, distinct_words))
+    classes, transitions = cluster_words(texts, vocabulary, clustering)
+    sizes = class_sizes(vocabulary, classes, clustering.n_classes)
+    return ClassModel(vocabulary, ClassCounts(classes, transitions, sizes))
 
 
 def score_documents(docs: DataFrame, model: ClassModel, block_bytes: int = 16 * 2**20) -> DataFrame:
@@ -138,7 +98,7 @@ def score_documents(docs: DataFrame, model: ClassModel, block_bytes: int = 16 *
     n_blocks = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = texts.withColumn("block", block).repartitionById(n_blocks, "block")
-    classes = broadcast(docs.sparkSession, model.classes)
+    shared = broadcast(docs.sparkSession, model.counts)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
@@ -146,7 +106,7 @@ def score_documents(docs: DataFrame, model: ClassModel, block_bytes: int = 16 *
                 yield pa.record_batch({"asker": pa.repeat(first["block"][0], len(words)), "word": words["word"]})
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        scored = (_scores(batch, known, classes.value) for batch in by_text_size(rows.to_batches()))
+        scored = (_scores(batch, known, shared.value) for batch in by_text_size(rows.to_batches()))
         return pa.Table.from_batches(scored, _SCORES)
 
     answers = blocks.mapInArrow(ask, "asker int, word string").join(model.vocabulary, "word")
@@ -155,24 +115,6 @@ def score_documents(docs: DataFrame, model: ClassModel, block_bytes: int = 16 *
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-class _Tokens(NamedTuple):
-    """The distinct tokens of some texts, the place of every token among them, and the offsets between texts."""
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    offsets: np.ndarray
-
-
-def _tokens(texts: pa.Array) -> _Tokens:
-    words = split_words(pc.ascii_lower(texts))
-    vocabulary, codes = words.encoded()
-    return _Tokens(
-        pa.concat_arrays([vocabulary, pa.array([END])]),
-        np.insert(codes, words.offsets[1:], len(vocabulary)),
-        words.offsets + np.arange(len(words.offsets)),
-    )
-
-
 def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``word`` and ``count``, summed over as many texts as a task can hold the words of."""
 
@@ -184,7 +126,7 @@ def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     held = []
     for batch in by_text_size(batches):
-        tokens = _tokens(batch["text"])
+        tokens = tokens_of(batch["text"])
         held.append(pa.table({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)}))
         if sum(map(len, held)) > 2 * _WORDS_HELD:
             held = [summed(held)]
@@ -194,69 +136,14 @@ def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from summed(held).to_batches(_WORDS_HELD // 8)
 
 
-def _choose_units(vocabulary: DataFrame, n_own_words: int, n_endings: int) -> Units:
-    def most_frequent(counts: DataFrame, n: int) -> list[str]:
-        return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
-
-    words = vocabulary.where(F.col("word") != END)
-    own = most_frequent(words.where(F.length("word") <= _LONGEST_OWN_WORD), n_own_words)
-    ending = F.right("word", F.lit(_ENDING_CHARS)).alias("word")
-    endings = words.where(~F.col("word").isin(own)).groupBy(ending).agg(F.sum("count").alias("count"))
-    return Units(pa.array(own, pa.string()), pa.array(most_frequent(endings, n_endings), pa.string()))
-
-
-def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other one. The first word of a text follows an end."""
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in by_text_size(batches):
-            tokens = _tokens(batch["text"])
-            sequence = units.of(tokens.vocabulary)[tokens.codes]
-            yield _previous(sequence) * units.size + sequence
-
-    return _histogram(texts, cells, units.size**2).reshape(units.size, units.size)
-
-
-def _words_per_unit(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (units.of(batch["word"].cast(pa.string())) for batch in batches)
-
-    return _histogram(vocabulary.select("word"), cells, units.size)
-
-
-def _histogram(
-    rows: DataFrame, cells: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], n_cells: int
-) -> np.ndarray:
-    """How often each number below ``n_cells`` is among the ``cells`` of all rows."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_cells, np.int64)
-        for numbers in cells(batches):
-            np.add.at(counts, numbers, 1)
-        filled = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": filled, "count": counts[filled]})
-
-    sums = rows.mapInArrow(count, "cell bigint, count bigint").groupBy("cell").agg(F.sum("count").alias("count"))
-    histogram = np.zeros(n_cells)
-    filled, counts = columns(sums.toArrow(), "cell", "count")
-    histogram[filled] = counts
-    return histogram
-
-
-def _previous(sequence: np.ndarray) -> np.ndarray:
-    return np.concatenate([[BOUNDARY], sequence[:-1]])
-
-
-def _scores(batch: pa.RecordBatch, known: pa.Table, model: WordClasses) -> pa.RecordBatch:
-    vocabulary, codes, offsets = _tokens(batch["text"])
-    places = pc.index_in(known["word"].cast(pa.string()), value_set=vocabulary).fill_null(-1).to_numpy()
-    counts = np.zeros(len(vocabulary), np.int64)
-    counts[places[places >= 0]] = known["count"].to_numpy()[places >= 0]
-
-    classes = model.of(vocabulary)
+def _scores(batch: pa.RecordBatch, known: pa.Table, model: ClassCounts) -> pa.RecordBatch:
+    vocabulary, codes, offsets = tokens_of(batch["text"])
+    # An unknown word has the place -1, and so the count 0.
+    counts = np.append(known["count"].to_numpy(), 0)[places_in(known["word"].cast(pa.string()), vocabulary)]
+    classes = model.classes.of(vocabulary)
     sequence = classes[codes]
     unigrams = np.log10((counts + 1) / (model.n_tokens + model.distinct_words.sum() + 1))
-    bigrams = model.log_transitions()[_previous(sequence), sequence] + model.log_emissions(classes, counts)[codes]
+    bigrams = model.log_transitions()[preceding(sequence), sequence] + model.log_emissions(classes, counts)[codes]
     per_token = [(counts > 0).astype(np.int64)[codes], unigrams[codes], bigrams]
     sums = [np.add.reduceat(values, offsets[:-1]) for values in per_token]
     return pa.record_batch([batch["doc_id"], np.diff(offsets), *sums], schema=_SCORES)

@@ -42,6 +42,18 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np
     return classes
 
 
+def best_classes(preceding: np.ndarray, following: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The exchange step for many words at once, given how often each has each class before and after it.
+
+    The words must be rare enough to leave the class ``counts`` almost as they are; the gain is then linear.
+    """
+    smoothed = counts + 0.5
+    affinity = np.log(smoothed / smoothed.sum(axis=0) / smoothed.sum(axis=1, keepdims=True))
+    gains = preceding @ affinity + following @ affinity.T
+    gains[:, BOUNDARY] = -np.inf
+    return gains.argmax(axis=1)
+
+
 def _add(counts: np.ndarray, target: int, following: np.ndarray, preceding: np.ndarray, with_itself: float) -> None:
     counts[target] += following
     counts[:, target] += preceding

@@ -90,7 +90,7 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         in_fold(2, 7).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.classes.n_tokens).cast("bigint").alias("train_tokens"),
+        F.lit(model.counts.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
         "perplexity",

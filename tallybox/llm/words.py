@@ -75,6 +75,17 @@ def split_words(texts: pa.Array) -> Words:
     return Words(flat.filter(is_word), offsets - np.searchsorted(np.flatnonzero(~is_word), offsets))
 
 
+def places_in(table: pa.Array | pa.ChunkedArray, words: pa.Array) -> np.ndarray:
+    """Where each of some distinct words stands in a longer table of distinct words, or -1.
+
+    Only the few words are put into a hash table.
+    """
+    found = pc.index_in(table, value_set=words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def word_starts(text: bytes) -> np.ndarray:
     """The byte at which each word of a UTF-8 text starts."""
     codes = np.frombuffer(b" " + text, np.uint8)

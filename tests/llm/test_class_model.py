@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallybox.llm.class_model import END, fit_class_model, score_documents
+from tallybox.llm.class_model import fit_class_model, score_documents
 from tallybox.llm.exchange import exchange_classes, log_likelihood
+from tallybox.llm.word_classes import END, Clustering
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words_of
 
 KINDS = [["The", "a", "each"], ["cat", "dog", "hen", "fox"], ["sees", "bites", "likes"]]
@@ -30,13 +31,14 @@ def test_no_single_move_improves_the_clustering():
             assert log_likelihood(bigrams, np.where(np.arange(20) == unit, other, classes), 5) <= reached + 1e-9
 
 
-def test_planted_classes_are_found_and_predict_held_out_text(spark):
-    model = fit_class_model(documents(spark, [(n, sentences(n, 20)) for n in range(50)]), n_classes=4)
-    assert sorted(tuple(set(model.classes.of(pa.array([word.lower() for word in kind])))) for kind in KINDS) == [
-        (1,),
-        (2,),
-        (3,),
-    ]
+@pytest.mark.parametrize("n_leading", [10, 7], ids=["in turn", "partly in parallel"])
+def test_planted_classes_are_found_and_predict_held_out_text(spark, n_leading):
+    # These two are rarest, and without a sweep of their own they would share a class.
+    texts = [sentences(n, 20) for n in range(50)] + ["this cat helps"] * 25
+    model = fit_class_model(documents(spark, enumerate(texts)), Clustering(4, n_leading, n_endings=0))
+    kinds = [[*KINDS[0], "this"], KINDS[1], [*KINDS[2], "helps"]]
+    found = [set(model.counts.classes.of(pa.array([word.lower() for word in kind]))) for kind in kinds]
+    assert sorted(map(list, found)) == [[1], [2], [3]]
     fresh = sentences(99, 20)
     docs = documents(spark, [(0, fresh), (1, " ".join(reversed(fresh.split())))])
     natural, backwards = score_documents(docs, model).orderBy("doc_id").collect()
@@ -47,14 +49,14 @@ def test_planted_classes_are_found_and_predict_held_out_text(spark):
 
 def test_scores_equal_plain_counting(spark):
     texts = [*ODD_TEXTS, sentences(0, 200_000), "twice over", "twice over"]
-    model = fit_class_model(documents(spark, enumerate(texts)), n_classes=6, n_own_words=8, n_endings=5)
+    model = fit_class_model(documents(spark, enumerate(texts)), Clustering(6, n_leading=8, n_endings=5, min_count=2))
     rows = [*enumerate(texts), (None, "never seen cats"), (3, "one")]
     docs = documents(spark, rows).withColumns({"block": F.lit("stale"), "word": F.lit(1)})
     found = score_documents(docs, model, block_bytes=2**18).collect()
 
     tokens = {doc_id: [*lower_words_of(text), END] for doc_id, text in rows}
     everything = sorted({token for own in tokens.values() for token in own})
-    class_of = dict(zip(everything, model.classes.of(pa.array(everything)).tolist()))
+    class_of = dict(zip(everything, model.counts.classes.of(pa.array(everything)).tolist()))
     stream = [token for number in range(len(texts)) for token in tokens[number]]
     counts, classes = Counter(stream), [class_of[token] for token in stream]
     pairs, totals = Counter(zip([class_of[END], *classes], classes)), Counter(classes)
@@ -76,13 +78,13 @@ def test_scores_equal_plain_counting(spark):
         assert (row.base_score, row.score) == pytest.approx((base, score))
 
     outcomes = np.array([*map(class_of.get, counts), *range(6)])
-    emissions = 10 ** model.classes.log_emissions(outcomes, np.array([*counts.values(), *[0] * 6]))
-    assert 10 ** model.classes.log_transitions()[:, outcomes] @ emissions == pytest.approx(1)
+    emissions = 10 ** model.counts.log_emissions(outcomes, np.array([*counts.values(), *[0] * 6]))
+    assert 10 ** model.counts.log_transitions()[:, outcomes] @ emissions == pytest.approx(1)
 
 
 def test_nothing_to_learn_from_or_to_score(spark):
     model = fit_class_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).count() == 0
     row = score_documents(documents(spark, [(1, "some words")]), model).first()
-    assert (model.classes.n_tokens, row.n_tokens, row.n_known, row.base_score) == (0, 3, 0, 0)
+    assert (model.counts.n_tokens, row.n_tokens, row.n_known, row.base_score) == (0, 3, 0, 0)
     assert -math.inf < row.score < 0
