@@ -31,7 +31,9 @@ def balanced(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
     """Slices of ``texts`` with about ``limit`` bytes each."""
-    return balanced(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, limit)
+    yield from balanced(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, limit)
+    # Python workers outlive their tasks, and Arrow would hold on to all that the slices have needed.
+    pa.default_memory_pool().release_unused()
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import sentencepiece
 import tokenizers
 
 from tallybox.llm.batches import balanced, offsets_of, ranges
-from tallybox.llm.words import split_words
+from tallybox.llm.words import places_in, split_words
 
 # Token ids travel between operators as a binary column of little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -29,7 +29,7 @@ BATCH_BYTES = 128 * 2**10
 
 # Each call of a document encoder goes through its memory of words once, so it is given much text.
 ENCODED_BYTES_AT_ONCE = 4 * 2**20
-_MEMO_BYTES = 64 * 2**20
+_MEMO_BYTES = 48 * 2**20
 
 # A shortcut is used for a tokenizer only if it gives the same ids for this text as the library does.
 _PROBE = (
@@ -169,26 +169,26 @@ class DocumentEncoder:
         entries = self._remember(vocabulary)
         starts = self._offsets[entries]
         lengths = (self._offsets[entries + 1] - starts)[codes]
-        return self._ids[ranges(starts[codes], lengths)], offsets_of(lengths)[words.offsets]
+        return self._ids[ranges(starts[codes], lengths)].astype(TOKEN_ID), offsets_of(lengths)[words.offsets]
 
     def _remember(self, vocabulary: pa.Array) -> np.ndarray:
         """The entry of each distinct word, adding those that have none."""
         if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > self._memo_bytes:
             self._forget()
-        places = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
-        entries = np.full(len(vocabulary), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-
+        entries = places_in(self._words, vocabulary)
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
         ids, offsets = self._tokenizer.encode_words(vocabulary.take(new))
         self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
+        self._offsets = np.concatenate([self._offsets, (offsets[1:] + len(self._ids)).astype(self._offsets.dtype)])
+        self._ids = np.concatenate([self._ids, ids.astype(self._ids.dtype)])
+        # Arrow would keep the memory of every earlier, shorter array of words.
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
+        self._words, self._offsets = pa.array([], pa.string()), np.zeros(1, np.int32)
+        self._ids = np.empty(0, np.min_scalar_type(self.n_ids))
 
 
 def id_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
