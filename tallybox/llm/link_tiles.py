@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybox.llm.batches import by_key, columns, offsets_of, ranges
+from tallybox.llm.batches import by_key, columns, in_lots, offsets_of, ranges
 from tallybox.llm.minhash import odd_bits
 from tallybox.sizing import broadcast_if_small
 
@@ -43,7 +43,10 @@ def confirmed_links(
 
 
 def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Each member once for every tile of its block. The blocks of probes have the lower numbers."""
+    """Each member once for every tile of its block. The blocks of probes have the lower numbers.
+
+    The probes of one block are compared with each other in the tile that they share with the next block.
+    """
 
     def n_blocks(of: Column) -> Column:
         return F.ceil(F.sum(F.when(of, F.col("n_shingles") + _MEMBER_WEIGHT)) / block_shingles)
@@ -56,6 +59,7 @@ def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
         members.join(broadcast_if_small(sizes.where("probing > 1 OR passive > 1")), "group", "left")
         .withColumn("block", F.when(is_probe, F.pmod(draw, probing)).otherwise(probing + F.pmod(draw, passive)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), probing + F.when(is_probe, passive).otherwise(0) - 1)))
+        .where("other <> block")
         .selectExpr(
             "group",
             "least(block, other) AS low_block",
@@ -68,7 +72,7 @@ def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _by_tile(tiled: DataFrame, profiles: DataFrame) -> DataFrame:
-    return tiled.join(profiles, "doc_id").repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "doc_id")
+    return tiled.join(profiles, "doc_id").repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "block", "doc_id")
 
 
 class _Tile:
@@ -77,20 +81,20 @@ class _Tile:
         self._group, low_block, high_block = (self.rows[name][0].as_py() for name in _TILE_KEY)
         self.doc_ids, blocks, components = columns(self.rows, "doc_id", "block", "component")
         self.components = components.copy()
-        self._probes, self._targets = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
-        self._is_diagonal, self._max_odd_bits = low_block == high_block, max_odd_bits
+        self._n_probes, self._compares_probes = np.count_nonzero(blocks == low_block), high_block == low_block + 1
+        self._max_odd_bits = max_odd_bits
 
     def plausible_partners(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each probe with the targets in other components whose sketches are close to its own, closest first."""
-        if not len(self._probes) or not len(self._targets) or len(self.rows) == 1:
+        if not self._n_probes:
             return
         sketches = self._matrix("sketch")
         earlier_bands = None
         if "bands" in self.rows.column_names:
             bands = self._matrix("bands")
             earlier_bands = bands[:, : (bands == self._group).any(axis=0).argmax()]
-        for probe in self._probes:
-            targets = self._targets[probe + 1 :] if self._is_diagonal else self._targets
+        for probe in range(self._n_probes):
+            targets = np.arange(probe + 1 if self._compares_probes else self._n_probes, len(self.rows))
             targets = targets[self.components[targets] != self.components[probe]]
             distances = odd_bits(sketches[targets], sketches[probe])
             close = np.flatnonzero(distances <= self._max_odd_bits)
@@ -150,12 +154,4 @@ def _spanning_links(tile: _Tile, percent: int) -> Iterator[tuple[int, int]]:
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Most tiles give a few rows, and every batch costs something to hand to Spark."""
-    held, n_rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_rows += len(batch)
-        if n_rows >= _ROWS_PER_BATCH:
-            yield pa.concat_batches(held)
-            held, n_rows = [], 0
-    if held:
-        yield pa.concat_batches(held)
+    return map(pa.concat_batches, in_lots(batches, _ROWS_PER_BATCH))
