@@ -11,7 +11,7 @@ from tallybox.jobs.forms import StoredMapping
 from tallybox.jobs.intake import last_uploaded, load_uploads
 from tallybox.jobs.registry import Registry, compiled_entry
 from tallybox.operators import arithmetic, medium, nesting, simple
-from tallybox.operators.equations import verdict, with_codes
+from tallybox.operators.equations import named_boxes, verdict, with_codes
 from tallybox.operators.formulas import NESTED, medium_formulas, nested_formulas, simple_formulas
 from tallybox.operators.keyed import absent_from
 from tallybox.operators.positions import condensed
@@ -94,24 +94,31 @@ class Release:
         self._table("values").replace(values)
 
     def _nested_values(self, mapping: DataFrame, positions: DataFrame) -> DataFrame:
-        sums = with_codes(self._equations(SIMPLE, NESTED))
-        unmapped = absent_from(nesting.flatten(sums), mapping, [BOX])
+        """Also stores the plain sums that make up each nested one, for its script."""
+        nested = with_codes(self._equations(NESTED))
+        named = named_boxes(nested).select(F.col(BOX).alias(NAME)).distinct()
+        sums = checkpoint(nested.unionByName(with_codes(self._equations(SIMPLE)).join(named, NAME, "left_semi")))
+        values = checkpoint(nesting.values(sums, mapping, positions).join(nested, NAME, "left_semi"))
+
+        parts = self._table("parts")
+        parts.replace(nesting.parts(sums.join(values.where("circular"), NAME, "left_anti")))
+        unmapped = absent_from(named_boxes(parts.read()), mapping, [BOX])
         partial = unmapped.select(NAME, F.lit(True).alias("partial")).distinct()
+        uncountable = parts.read().groupBy(NAME).agg(F.bool_or(F.isnull("weight")).alias("uncountable"))
         status = (
             F.when(F.col("circular"), "CIRCULAR")
-            .when(F.isnull("total"), "OVERFLOW")
+            .when(F.isnull("total") | F.col("uncountable"), "OVERFLOW")
             .when(F.col("partial"), "PARTIAL")
             .otherwise("OK")
         )
-        nested = nesting.values(sums, mapping, positions).join(self._equations(NESTED), NAME, "left_semi")
-        return nested.join(partial, NAME, "left").select(NAME, "total", status.alias("status"))
+        judged = values.join(partial, NAME, "left").join(uncountable, NAME, "left")
+        return judged.select(NAME, "total", status.alias("status"))
 
     def publish_scripts(self) -> None:
         """Store this release's scripts and publish those that differ from their name's last one."""
         mapping = self._table("mapping").read()
-        without_value = self._table("values").read().where("status IN ('CIRCULAR', 'OVERFLOW')")
-        sums = with_codes(self._equations(SIMPLE, NESTED).join(without_value, NAME, "left_anti"))
-        parts = nesting.parts(checkpoint(sums)).join(self._equations(NESTED), NAME, "left_semi")
+        valued = self._equations(NESTED).join(self._table("values").read().where("status IN ('OK', 'PARTIAL')"), NAME)
+        parts = self._table("parts").read().join(valued, NAME, "left_semi")
         formulas = (
             simple_formulas(with_codes(self._equations(SIMPLE)), mapping)
             .union(nested_formulas(parts, mapping))

@@ -42,13 +42,13 @@ def flatten(aggregates: DataFrame) -> DataFrame:
 def parts(aggregates: DataFrame) -> DataFrame:
     """Each aggregate as plain sums: the own ``scope`` and ``codes`` of all that it reaches, itself included.
 
-    ``weight`` is how many times such a sum counts. None of the aggregates may reach a circle.
+    ``weight`` is how many times such a sum counts, null beyond 38 digits. No aggregate may reach a circle.
     """
     codes = _own_boxes(aggregates).groupBy(NAME).agg(F.sort_array(F.collect_list(BOX)).alias("codes"))
     once = F.lit(1).cast(PATH_COUNT).alias("weight")
     own = aggregates.select(NAME, "scope", once).join(codes, NAME).withColumnRenamed(NAME, "source")
     edges = dependencies(aggregates).select("*", once)
-    sums = fold_paths(edges, own, lambda head, tail: (head * tail).cast(PATH_COUNT), F.sum)
+    sums = _path_sums(edges, own, PATH_COUNT)
     return sums.select(F.col("source").alias(NAME), "scope", "codes", "weight")
 
 
@@ -84,17 +84,21 @@ def values(aggregates: DataFrame, mapping: DataFrame, positions: DataFrame) -> D
     boxes = join_on(mapping, _names_as_codes(aggregates), [BOX], "left_anti")
     own = totals(aggregates, boxes, positions).where("total <> 0").selectExpr(f"{NAME} AS source", "total AS weight")
     edges = dependencies(aggregates).withColumn("weight", F.lit(1).cast(MONEY))
+    sums = _path_sums(edges, own, MONEY).withColumnRenamed("source", NAME)
+    return aggregates.join(sums, NAME, "left").select(
+        NAME,
+        F.when(F.isnull("circular"), 0).otherwise(F.col("weight")).alias("total"),
+        F.coalesce("circular", F.lit(False)).alias("circular"),
+    )
+
+
+def _path_sums(edges: DataFrame, own: DataFrame, data_type: str) -> DataFrame:
+    """The number of paths can outgrow any decimal, as it does around a circle. That gives null, not an error."""
 
-    # The number of paths around a circle outgrows any decimal; that must give null, not an error.
     def product(head: Column, tail: Column) -> Column:
-        return F.try_multiply(head, tail).try_cast(MONEY)
+        return F.try_multiply(head, tail).try_cast(data_type)
 
     def total(weight: Column) -> Column:
         return F.when(F.bool_and(weight.isNotNull()), F.try_sum(weight))
 
-    sums = fold_paths(edges, own, product, total).withColumnRenamed("source", NAME)
-    return aggregates.join(sums, NAME, "left").select(
-        NAME,
-        F.when(F.isnull("circular"), 0).otherwise(F.col("weight")).alias("total"),
-        F.coalesce("circular", F.lit(False)).alias("circular"),
-    )
+    return fold_paths(edges, own, product, total)
