@@ -38,7 +38,7 @@ from tallybox.llm.reference_shards import (
 from tallybox.llm.words import whole_text, word_starts
 from tallybox.scratch import Scratch, store
 from tallybox.sizing import broadcast_if_small, may_broadcast, shuffle_partitions
-from tallybox.skew import SALT, Salting, lookup
+from tallybox.skew import SALT, Salting, salted_lookup
 
 _AUTOMATON_BYTES_PER_WORD = 500
 # The lowest bits of an owner number the sections of its document.
@@ -95,9 +95,9 @@ def _routed_stretches(passages: DataFrame, sizes: _Sizes, scratch: Scratch) -> D
     with Scratch(passages.sparkSession, "anchors") as of_anchors:
         runs = of_anchors.store(passages.mapInArrow(find_runs, RUN_SCHEMA))
         anchors = runs.groupBy("anchor").agg(F.min(section).alias("owner"), F.count("*").alias("n_runs"))
-        recurring = lookup(runs, of_anchors.store(anchors.where("n_runs > 1")), ["anchor"], "n_runs", section)
+        recurring = salted_lookup(runs, of_anchors.store(anchors.where("n_runs > 1")), ["anchor"], "n_runs", section)
         run = F.struct("first", "n_windows", "owner", (section == F.col("owner")).alias("is_reference"))
-        routes = scratch.store(recurring.groupBy(PASSAGE_KEY).agg(F.sort_array(F.collect_list(run)).alias("runs")))
+        routes = scratch.store(recurring.groupBy(PASSAGE_KEY).agg(F.sort_array(F.collect_set(run)).alias("runs")))
     cut = functools.partial(stretches, window=sizes.window)
     return scratch.store(passages.join(routes, PASSAGE_KEY).mapInArrow(cut, STRETCH_SCHEMA))
 
