@@ -32,8 +32,13 @@ def balanced(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_slices(texts: pa.Array, limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
     """Slices of ``texts`` with about ``limit`` bytes each."""
     yield from balanced(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, limit)
-    # Python workers outlive their tasks, and Arrow would hold on to all that the slices have needed.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. Python workers outlive their tasks, and both allocators would hold on to it."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from tallybox.llm.batches import balanced, offsets_of, ranges
+from tallybox.llm.batches import balanced, offsets_of, ranges, release_memory
 from tallybox.llm.words import places_in, split_words
 
 # Token ids travel between operators as a binary column of little-endian unsigned 32-bit integers.
@@ -182,8 +182,7 @@ class DocumentEncoder:
         self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
         self._offsets = np.concatenate([self._offsets, (offsets[1:] + len(self._ids)).astype(self._offsets.dtype)])
         self._ids = np.concatenate([self._ids, ids.astype(self._ids.dtype)])
-        # Arrow would keep the memory of every earlier, shorter array of words.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return entries
 
     def _forget(self) -> None:
