@@ -2,7 +2,7 @@
 
 import itertools
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, TypeVar
 
 import numpy as np
@@ -16,9 +16,23 @@ TEXT_BYTES_AT_ONCE = 2 * 2**20
 # Counted for each row besides its text, so that a slice of empty texts is bounded too.
 _BYTES_PER_ROW = 256
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch with the row that passes the limit, which must not leave a third slice of a few rows.
+_BATCH_BYTES = 7 * TEXT_BYTES_AT_ONCE // 4
+
 _Part = TypeVar("_Part", np.ndarray, pa.RecordBatch)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand a few megabytes at a time to Python, unless the session has a limit of its own.
+
+    By default a batch of texts grows to 64 MiB, and each task holds it several times outside the JVM's heap.
+    The setting stays, since Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, _BATCH_BYTES)
+
+
 def balanced(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices whose sizes sum to at most ``limit``; a larger item stands alone."""
     offsets = offsets_of(sizes)
@@ -31,8 +45,7 @@ def balanced(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
     """Slices of ``texts`` with about ``limit`` bytes each."""
-    yield from balanced(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, limit)
-    release_memory()
+    return balanced(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, limit)
 
 
 def release_memory() -> None:
@@ -46,6 +59,16 @@ def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_AT_O
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+    release_memory()
+
+
+def per_text(
+    batches: Iterable[pa.Array], measure: Callable[[pa.Array], np.ndarray], result_type: pa.DataType
+) -> Iterator[pa.Array]:
+    """For each batch of texts one figure per text, which ``measure`` works out a slice at a time."""
+    for texts in batches:
+        yield pa.chunked_array([measure(texts[rows]) for rows in text_slices(texts)], result_type).combine_chunks()
+    release_memory()
 
 
 def in_lots(parts: Iterable[_Part], n_items: int) -> Iterator[list[_Part]]:

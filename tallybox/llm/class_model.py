@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybox.llm.batches import broadcast, by_text_size
+from tallybox.llm.batches import broadcast, by_text_size, limit_batches
 from tallybox.llm.word_classes import Clustering, WordClasses, class_sizes, cluster_words, preceding, tokens_of
 from tallybox.llm.words import id_and_text, places_in, whole_text
 from tallybox.scratch import store
@@ -75,6 +75,7 @@ def fit_class_model(docs: DataFrame, clustering: Clustering = Clustering()) -> C
     """
     if clustering.n_classes < 2:
         raise ValueError("n_classes must be at least 2, since the end of a text has a class of its own")
+    limit_batches(docs.sparkSession)
     texts = docs.select(whole_text())
     counted = texts.mapInArrow(_token_counts, "word string, count bigint")
     vocabulary = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
@@ -93,6 +94,7 @@ def score_documents(docs: DataFrame, model: ClassModel, block_bytes: int = 16 *
     Documents are dealt into blocks of about ``block_bytes``, and a block asks the vocabulary once for each
     of its distinct words. So no task holds the vocabulary, and frequent words crowd no join.
     """
+    limit_batches(docs.sparkSession)
     texts = id_and_text(docs)
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 16))).first()[0]
     n_blocks = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(docs.sparkSession))

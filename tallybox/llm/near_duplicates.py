@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybox.llm.batches import by_text_size, list_column, offsets_of
+from tallybox.llm.batches import by_text_size, limit_batches, list_column, offsets_of
 from tallybox.llm.link_tiles import confirmed_links
 from tallybox.llm.minhash import MinHasher, odd_sketches, shingle_sets
 from tallybox.llm.words import id_and_text
@@ -52,6 +52,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     if not 0 < similarity.percent <= 100 or similarity.shingle_words < 1:
         raise ValueError("percent must be from 1 to 100, and shingle_words at least 1")
+    limit_batches(docs.sparkSession)
     texts, doc_id = id_and_text(docs), F.col("doc_id")
     hasher = MinHasher(similarity.percent / 100, similarity.seed)
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:

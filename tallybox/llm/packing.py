@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybox.llm.batches import broadcast, by_text_size
+from tallybox.llm.batches import broadcast, by_text_size, limit_batches
 from tallybox.llm.tokenizing import ENCODED_BYTES_AT_ONCE, TOKEN_ID, DocumentEncoder, Tokenizer
 from tallybox.llm.words import id_and_text
 from tallybox.scratch import store
@@ -114,6 +114,7 @@ def pack_sequences(
     """
     if length < 1 or n_open < 1:
         raise ValueError("length and n_open must be at least 1")
+    limit_batches(docs.sparkSession)
     encoder = broadcast(docs.sparkSession, DocumentEncoder(tokenizer, end_id))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tallybox.llm.batches import broadcast, by_text_size, distinct, list_column, offsets_of, text_slices
+from tallybox.llm.batches import broadcast, by_text_size, distinct, limit_batches, list_column, offsets_of, per_text
 from tallybox.llm.words import gram_hashes, hash_strings, id_and_text, scrambled, split_words, whole_text
 
 _FEATURE_BITS = 20
@@ -105,6 +105,7 @@ def fit_quality_model(
         for batch in by_text_size(batches):
             yield batch.drop_columns("text").append_column("features", list_column(*indicators(batch["text"])))
 
+    limit_batches(docs.sparkSession)
     sample = _sample(id_and_text(docs), labels, max_examples, max_example_bytes, seed)
     table = sample.mapInArrow(featurise, "draw bigint, label int, features array<int>").toArrow()
     order = np.argsort(table["draw"].to_numpy())
@@ -125,13 +126,12 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     The score depends on the text alone. It is a monotone function of the margin, not a probability.
     Nothing is shuffled.
     """
+    limit_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, model)
 
     @F.arrow_udf(DoubleType())
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            scores = [shared.value.scores(texts[rows]) for rows in text_slices(texts)]
-            yield pa.chunked_array(scores, pa.float64()).combine_chunks()
+        return per_text(batches, shared.value.scores, pa.float64())
 
     # Marked so that a later filter on the score does not get a second call of its own.
     scored = docs.withColumn("score", score.asNondeterministic()(whole_text()))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallybox.llm.batches import by_key, by_text_size
+from tallybox.llm.batches import by_key, by_text_size, limit_batches
 from tallybox.llm.reference_shards import (
     FINDING_SCHEMA,
     PASSAGE_KEY,
@@ -66,6 +66,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
     """
     if window < 2:
         raise ValueError("window must be at least 2")
+    limit_batches(docs.sparkSession)
     keyed = docs.withColumns({_KEY: F.xxhash64("doc_id", "text"), _TAG: F.hash("doc_id", "text")})
     passages = keyed.select(F.col(_KEY).alias("key"), F.col(_TAG).alias("tag"), F.lit(0).alias("start"), whole_text())
     spans = _repeated_spans(passages, window, shard_words).toDF(_KEY, _TAG, _SPANS)

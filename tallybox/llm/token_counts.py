@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tallybox.llm.batches import broadcast, text_slices
+from tallybox.llm.batches import broadcast, limit_batches, per_text
 from tallybox.llm.tokenizing import BATCH_BYTES, CHUNK_CHARS, Tokenizer
 from tallybox.llm.words import whole_text
 
@@ -24,13 +24,12 @@ def with_token_counts(
     """
     if chunk_chars < 1:
         raise ValueError("chunk_chars must be at least 1")
+    limit_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, tokenizer)
 
     @F.arrow_udf(LongType())
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            lengths = [shared.value.lengths(texts[rows], chunk_chars, batch_bytes) for rows in text_slices(texts)]
-            yield pa.chunked_array(lengths, pa.int64()).combine_chunks()
+        return per_text(batches, lambda texts: shared.value.lengths(texts, chunk_chars, batch_bytes), pa.int64())
 
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
     # Marked so that a later filter on the count does not get a second call of its own.

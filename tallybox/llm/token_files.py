@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybox.llm.batches import balanced, broadcast, by_text_size
+from tallybox.llm.batches import balanced, broadcast, by_text_size, limit_batches
 from tallybox.llm.bit_packing import TokenFile, TokenFileWriter, bits_for
 from tallybox.llm.tokenizing import ENCODED_BYTES_AT_ONCE, DocumentEncoder, Tokenizer, id_column
 from tallybox.llm.words import id_and_text
@@ -39,6 +39,7 @@ def write_token_files(
     target.create()
     if any(entry.base_name == _MANIFEST for entry in target.entries()):
         raise FileExistsError(f"{folder}/{_MANIFEST} already exists")
+    limit_batches(docs.sparkSession)
     encoder = broadcast(docs.sparkSession, DocumentEncoder(tokenizer, end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
