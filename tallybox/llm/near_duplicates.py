@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallybox.llm.batches import by_text_size, limit_batches, list_column, offsets_of
 from tallybox.llm.link_tiles import confirmed_links
 from tallybox.llm.minhash import MinHasher, odd_sketches, shingle_sets
-from tallybox.llm.words import id_and_text
+from tallybox.llm.words import id_and_text, whole_text
 from tallybox.operators.graphs import components
 from tallybox.scratch import Scratch, store
 from tallybox.sizing import broadcast_if_small
@@ -77,11 +77,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row for each group of :func:`near_duplicate_groups`, and all rows with a null id."""
-    kept_ids = near_duplicate_groups(docs, similarity).where("kept").select("doc_id")
+    """One unchanged row for each group of :func:`near_duplicate_groups`, and all rows with a null id.
+
+    Of several rows with the id that stays, the one with the least text is taken. Only the ids that lose a
+    row are joined to the texts, so these are not shuffled as long as those ids fit the broadcast limit.
+    """
+    groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
+    by_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    losing = store(by_id.where("NOT kept OR n_rows > 1"), "near-duplicate-ids")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
-    kept = rows.join(kept_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(rows.where("doc_id IS NULL")).select("row.*")
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        return rows.where("doc_id IS NOT NULL").join(broadcast_if_small(ids.select("doc_id")), "doc_id", how)
+
+    kept = joined(losing, "left_anti").union(rows.where("doc_id IS NULL"))
+    if not losing.where("kept").isEmpty():
+        repeated = joined(losing.where("kept"), "left_semi").withColumn("text", F.col("row.text"))
+        kept = kept.union(repeated.groupBy("doc_id").agg(F.min_by("row", whole_text())))
+    return kept.select("row.*")
 
 
 def _sketched(texts: DataFrame, hasher: MinHasher, shingle_words: int) -> DataFrame:

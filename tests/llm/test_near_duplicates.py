@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tallybox.llm.link_tiles import confirmed_links
 from tallybox.llm.minhash import MinHasher, estimated_similarity, odd_bits, odd_sketches
 from tallybox.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from tallybox.scratch import store
 from tallybox.sizing import BROADCAST_LIMIT
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words_of, prose, random_words
+from tests.support.compare import executed_plan
 
 
 def all_pairs_groups(texts, percent):
@@ -88,5 +90,20 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter((*row, "own", 0) for row in expected)
 
 
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["shuffled", "broadcast"])
+def test_of_rows_with_one_id_the_least_text_stays(spark, settings, limit):
+    settings({BROADCAST_LIMIT: limit})
+    rows = [(1, "pears"), (1, "apples"), (2, "plums"), (3, "plums"), (3, "plums"), (4, None), (4, None)]
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(map(tuple, kept)) == [(1, "apples"), (2, "plums"), (4, None)]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_of_them(spark):
+    docs = store(documents(spark, [(n, prose(n // 2, 50)) for n in range(10)]), "documents")
+    kept = drop_near_duplicates(docs)
+    assert "hashpartitioning" not in executed_plan(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4, 6, 8]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
