@@ -11,7 +11,8 @@ from tallybox.functions.equations import OPERATOR_PATTERN, bank_scope
 from tallybox.functions.grammar import CODE, CONTEXT, FACTOR, compact, context_group, is_factor_chain
 from tallybox.functions.text import find_all
 from tallybox.operators.countries import members
-from tallybox.operators.simple import Selection, sum_positions, template_keys
+from tallybox.operators.simple import Selection, sum_cells, sum_positions, template_keys
+from tallybox.session import checkpoint
 from tallybox.vocabulary import BOX, MONEY, NAME, PERIOD
 
 
@@ -89,15 +90,17 @@ def values_by_period(
 def _contributions(
     aggregates: DataFrame, mapping: DataFrame, positions: DataFrame, country_groups: DataFrame, *by: str
 ) -> DataFrame:
-    """The signed ``amount`` that each cell of positions brings to each factor."""
-    cells = sum_positions(positions, *template_keys(), "country", *by)
-    return (
-        Selection.of(terms(aggregates), mapping, "place", "operator", "group_name", "sign")
-        .matches(cells, detailed=True)
-        .join(members(country_groups).withColumn("listed", F.lit(True)), ["group_name", "country"], "left")
-        .where(F.isnull("group_name") | F.col("listed"))
-        .select(NAME, *by, "place", "operator", (F.col("total") * F.col("sign")).cast(MONEY).alias("amount"))
-    )
+    """The signed ``amount`` that each cell of positions brings to each factor.
+
+    Only the terms within a country group meet cells that are split by country.
+    """
+    selection = Selection.of(terms(aggregates), mapping, "place", "operator", "group_name", "sign")
+    by_country = checkpoint(sum_positions(positions, *template_keys(), "country", *by))
+    all_countries = sum_cells(by_country, "signature", "marker", *by)
+    anywhere = selection.matches(all_countries, detailed=bool(by)).where(F.isnull("group_name"))
+    within = selection.matches(by_country, detailed=True).join(members(country_groups), ["group_name", "country"])
+    columns = NAME, *by, "place", "operator", (F.col("total") * F.col("sign")).cast(MONEY).alias("amount")
+    return anywhere.select(*columns).union(within.select(*columns))
 
 
 def _evaluate(wanted: DataFrame, contributions: DataFrame, *by: str) -> DataFrame:
