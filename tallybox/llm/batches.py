@@ -11,12 +11,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+from tallybox import sizing
+
 # A task works on this much text at a time, or on one document if that is longer.
 TEXT_BYTES_AT_ONCE = 2 * 2**20
 # Counted for each row besides its text, so that a slice of empty texts is bounded too.
 _BYTES_PER_ROW = 256
 
-BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_LIMIT = sizing.BATCH_LIMIT
 # Spark ends a batch with the row that passes the limit, which must not leave a third slice of a few rows.
 _BATCH_BYTES = 7 * TEXT_BYTES_AT_ONCE // 4
 
@@ -24,13 +26,8 @@ _Part = TypeVar("_Part", np.ndarray, pa.RecordBatch)
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand a few megabytes at a time to Python, unless the session has a limit of its own.
-
-    By default a batch of texts grows to 64 MiB, and each task holds it several times outside the JVM's heap.
-    The setting stays, since Spark reads it only when a result is computed.
-    """
-    if spark.conf.get(BATCH_LIMIT, None) is None:
-        spark.conf.set(BATCH_LIMIT, _BATCH_BYTES)
+    """Have Spark hand two slices of text at a time to Python; see :func:`tallybox.sizing.limit_batches`."""
+    sizing.limit_batches(spark, _BATCH_BYTES)
 
 
 def balanced(sizes: np.ndarray, limit: int) -> Iterator[slice]:

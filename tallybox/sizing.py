@@ -10,12 +10,26 @@ from tallybox.session import checkpoint
 BROADCAST_LIMIT = "spark.tallybox.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+# Spark's setting for how much it hands to Python at a time, and the size to use where the session has none.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 * 2**19
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_batches(spark: SparkSession, n_bytes: int = BATCH_BYTES) -> None:
+    """Have Spark hand about ``n_bytes`` at a time to Python, unless the session has a limit of its own.
+
+    By default a batch of texts grows to 64 MiB, and each task holds it several times outside the JVM's heap.
+    The setting stays, since Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, n_bytes)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out the rows of a scan that has too few splits to keep all cores busy with costly rows.
 

@@ -10,7 +10,7 @@ import functools
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -134,6 +134,12 @@ def file_text(folder: str, file_name: ColumnOrName) -> Column:
     return read.asNondeterministic()(file_name).cast("string")
 
 
+def per_file(convert: Callable, files: pa.Array, result_type: pa.DataType) -> pa.Array:
+    """Convert each value of a batch. As Python objects they take many times their size, so only one is unpacked."""
+    results = [pa.array([convert(file.as_py())], result_type) for file in files]
+    return pa.chunked_array(results, result_type).combine_chunks()
+
+
 @dataclass(frozen=True)
 class FileSource:
     """Which files of a folder a job reads. Batch and streaming jobs share it, so they see the same files.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallybox.session import ship_with_tasks
-from tallybox.sources.files import FileSource
+from tallybox.sizing import limit_batches
+from tallybox.sources.files import FileSource, per_file
 from tallybox.vocabulary import MAPPING_COLUMNS
 
 ship_with_tasks(__name__)
@@ -67,7 +68,7 @@ def _describe(content: bytes | None) -> dict:
 
 @F.arrow_udf(from_arrow_type(_FORM))
 def _described(contents: pa.Array) -> pa.Array:
-    return pa.array([_describe(content) for content in contents.to_pylist()], _FORM)
+    return per_file(_describe, contents, _FORM)
 
 
 def form_source(spark: SparkSession, folder: str) -> FileSource:
@@ -92,6 +93,7 @@ def parse_forms(files: DataFrame) -> DataFrame:
     value for each of the form's ``attributes``, null where that is missing or empty.
     For an unusable file all these are null, and ``reason`` says why.
     """
+    limit_batches(files.sparkSession)
     # Marked so that the optimizer does not copy the call into filters and parse each file again.
     form = _described.asNondeterministic()(F.col("content").cast("binary"))
     forms = files.where(is_form_file()).select(*FILE_ORDER, form.alias("form")).select(*FILE_ORDER, "form.*")
