@@ -53,3 +53,8 @@ def test_parsing_limits_the_bytes_of_a_batch(spark):
     spark.conf.unset(BATCH_LIMIT)
     form_xml.parse_forms(frame(spark, "mapping_forms", []))
     assert spark.conf.get(BATCH_LIMIT).rstrip("b") == str(BATCH_BYTES)
+
+
+def test_comparing_versions_unpacks_one_form_at_a_time(spark, monkeypatch, forms_dir):
+    _forbid_hoarding(monkeypatch, form_xml, "_describe")
+    assert mapping.form_version_diff(spark, forms_dir).count() == 0
