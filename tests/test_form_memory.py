@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallybox.plans import mapping
+from tallybox.plans import mapping, streams
 from tallybox.sizing import BATCH_BYTES, BATCH_LIMIT
 from tallybox.sources import form_xml
 from tests.support.build import box, form_file, form_text, frame, moment, write_table
@@ -58,3 +58,8 @@ def test_parsing_limits_the_bytes_of_a_batch(spark):
 def test_comparing_versions_unpacks_one_form_at_a_time(spark, monkeypatch, forms_dir):
     _forbid_hoarding(monkeypatch, form_xml, "_describe")
     assert mapping.form_version_diff(spark, forms_dir).count() == 0
+
+
+def test_the_live_mapping_unpacks_one_form_at_a_time(spark, monkeypatch, forms, forms_dir):
+    _forbid_hoarding(monkeypatch, form_xml, "_describe")
+    assert streams.stream_form_ingest(spark, forms_dir).count() == len(forms) // 2 * N_BOXES
