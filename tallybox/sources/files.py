@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallybox.functions.text import ColumnOrName
 from tallybox.session import checkpoint, hadoop_path, ship_with_tasks
-from tallybox.sizing import of_unknown_size
+from tallybox.sizing import BATCH_BYTES, of_unknown_size
 
 ship_with_tasks(__name__)
 
@@ -76,6 +76,18 @@ class Folder:
         with self.open(name) as file:
             return file.read()
 
+    def contents(self, names: list[str | None]) -> Iterator[pa.Array]:
+        """The content of each file in turn, a few megabytes at a time; null for a null name."""
+        held, n_bytes = [], 0
+        for name in names:
+            held.append(name and self.read(name))
+            n_bytes += len(held[-1] or b"")
+            if n_bytes >= BATCH_BYTES:
+                yield pa.array(held, pa.binary())
+                held, n_bytes = [], 0
+        if held:
+            yield pa.array(held, pa.binary())
+
     @contextlib.contextmanager
     def writing(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file under a draft name first, so that nobody ever sees half of it."""
@@ -123,7 +135,7 @@ def list_files(spark: SparkSession, folder: str, subfolders: bool = False) -> Da
 
 
 def file_text(folder: str, file_name: ColumnOrName) -> Column:
-    """The content of the file in ``folder`` that each row names; null for a null name."""
+    """The content of the small file in ``folder`` that each row names; null for a null name."""
     source = Folder(folder)
 
     @F.arrow_udf(BinaryType())
@@ -134,6 +146,22 @@ def file_text(folder: str, file_name: ColumnOrName) -> Column:
     return read.asNondeterministic()(file_name).cast("string")
 
 
+def with_file_text(rows: DataFrame, folder: str, file_name: Column) -> DataFrame:
+    """Add :func:`file_text` as ``content``, for files too large for a task to hold those of a whole batch of names."""
+    source = Folder(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waiting = batch.drop_columns("_wanted")
+            for contents in source.contents(batch["_wanted"].to_pylist()):
+                yield waiting[: len(contents)].append_column("content", contents)
+                waiting = waiting[len(contents) :]
+
+    schema = StructType([*rows.schema, StructField("content", BinaryType())])
+    files = rows.withColumn("_wanted", file_name).mapInArrow(read, schema)
+    return files.withColumn("content", F.col("content").cast("string"))
+
+
 def per_file(convert: Callable, files: pa.Array, result_type: pa.DataType) -> pa.Array:
     """Convert each value of a batch. As Python objects they take many times their size, so only one is unpacked."""
     results = [pa.array([convert(file.as_py())], result_type) for file in files]
@@ -162,7 +190,7 @@ class FileSource:
         wanted = F.when(F.col("file_name").endswith(self.ending), F.col("file_name"))
         n_tasks = max(self.spark.sparkContext.defaultParallelism, listed.count() // _FILES_PER_TASK)
         # From the size of the listing, Spark would conclude that the contents are small enough to broadcast.
-        return of_unknown_size(listed.repartition(n_tasks)).withColumn("content", file_text(self.folder, wanted))
+        return with_file_text(of_unknown_size(listed.repartition(n_tasks)), self.folder, wanted)
 
     def read(self) -> DataFrame:
         """All files with their ``content``."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallybox.session import ship_with_tasks
-from tallybox.sources.files import file_name_for, file_text, write_files
+from tallybox.sizing import limit_batches
+from tallybox.sources.files import file_name_for, per_file, with_file_text, write_files
 from tallybox.sources.form_xml import BOX_TABLE_FIELDS, box_elements
 from tallybox.vocabulary import MAPPING_COLUMNS
 
@@ -37,12 +38,12 @@ def _as_table(text: str) -> dict:
 
 @F.arrow_udf(from_arrow_type(pa.string()))
 def _encoded(tables: pa.Array) -> pa.Array:
-    return pa.array(map(_as_text, tables.to_pylist()), pa.string())
+    return per_file(_as_text, tables, pa.string())
 
 
 @F.arrow_udf(from_arrow_type(_TABLE))
 def _decoded(texts: pa.Array) -> pa.Array:
-    return pa.array(map(_as_table, texts.to_pylist()), _TABLE)
+    return per_file(_as_table, texts, _TABLE)
 
 
 def _csv_name() -> Column:
@@ -51,13 +52,16 @@ def _csv_name() -> Column:
 
 def write_form_tables(forms: DataFrame, folder: str) -> None:
     """Write one CSV file per parsed form, unless the folder has one for its ``form_key``."""
+    limit_batches(forms.sparkSession)
     files = forms.select(_csv_name().alias("file_name"), _encoded(F.struct(*BOX_TABLE_FIELDS)).alias("content"))
     write_files(files, folder, replace=False)
 
 
 def read_form_tables(form_keys: DataFrame, folder: str) -> DataFrame:
     """The rows written for each ``form_key``: ``row_no``, the mapping columns and ``other_attributes``."""
-    tables = form_keys.select("form_key", _decoded(file_text(folder, _csv_name())).alias("table"))
+    limit_batches(form_keys.sparkSession)
+    files = with_file_text(form_keys.select("form_key"), folder, _csv_name())
+    tables = files.select("form_key", _decoded("content").alias("table"))
     others = F.array_except("table.attributes", F.lit(list(MAPPING_COLUMNS))).alias("others")
 
     def setting(name: Column) -> Column:

@@ -2,10 +2,12 @@
 
 import pytest
 
+from tallybox.jobs.forms import ingest_form_folder
 from tallybox.plans import mapping, streams
 from tallybox.sizing import BATCH_BYTES, BATCH_LIMIT
-from tallybox.sources import form_xml
-from tests.support.build import box, form_file, form_text, frame, moment, write_table
+from tallybox.sources import form_csv, form_xml
+from tallybox.sources.files import Folder
+from tests.support.build import box, form_file, form_text, frame, lay_out, moment, write_table
 
 N_BOXES = 3
 
@@ -63,3 +65,29 @@ def test_comparing_versions_unpacks_one_form_at_a_time(spark, monkeypatch, forms
 def test_the_live_mapping_unpacks_one_form_at_a_time(spark, monkeypatch, forms, forms_dir):
     _forbid_hoarding(monkeypatch, form_xml, "_describe")
     assert streams.stream_form_ingest(spark, forms_dir).count() == len(forms) // 2 * N_BOXES
+
+
+def test_csv_tables_are_written_and_read_one_at_a_time(spark, monkeypatch, tmp_path, forms):
+    for name in ("_as_text", "_as_table"):
+        _forbid_hoarding(monkeypatch, form_csv, name)
+    archive = ingest_form_folder(spark, lay_out(tmp_path / "in", forms), tmp_path / "out")
+    assert archive.rows().count() == len(forms) * N_BOXES
+
+
+def test_a_task_hands_files_on_before_it_has_read_them_all(spark, monkeypatch, tmp_path):
+    held = []
+
+    class Content(bytes):
+        def __del__(self):
+            held.pop()
+
+    def read(folder, name):
+        held.append(name)
+        if len(held) > 5:
+            raise MemoryError("earlier files are still held")
+        return Content(name.encode().ljust(2**20))
+
+    files = [form_file(f"{n}.xml", moment(), "") for n in range(10 * spark.sparkContext.defaultParallelism)]
+    monkeypatch.setattr(Folder, "read", read)
+    contents = form_xml.read_form_files(spark, lay_out(tmp_path, files))
+    assert contents.where("rtrim(content) = file_name").count() == len(files)
