@@ -91,3 +91,9 @@ def test_a_task_hands_files_on_before_it_has_read_them_all(spark, monkeypatch, t
     monkeypatch.setattr(Folder, "read", read)
     contents = form_xml.read_form_files(spark, lay_out(tmp_path, files))
     assert contents.where("rtrim(content) = file_name").count() == len(files)
+
+
+def test_the_inventory_unpacks_one_form_at_a_time(spark, monkeypatch, forms, forms_dir):
+    _forbid_hoarding(monkeypatch, form_xml, "_describe")
+    inventory = mapping.form_attribute_inventory(spark, forms_dir)
+    assert inventory.where(f"attribute = 'boxc' AND n_values = {N_BOXES}").count() == len(forms) // 2
