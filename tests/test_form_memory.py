@@ -3,7 +3,8 @@
 import pytest
 
 from tallybox.jobs.forms import ingest_form_folder
-from tallybox.plans import mapping, streams
+from tallybox.jobs.values import preview_form_folder
+from tallybox.plans import inputs, mapping, streams
 from tallybox.sizing import BATCH_BYTES, BATCH_LIMIT
 from tallybox.sources import form_csv, form_xml
 from tallybox.sources.files import Folder
@@ -97,3 +98,9 @@ def test_the_inventory_unpacks_one_form_at_a_time(spark, monkeypatch, forms, for
     _forbid_hoarding(monkeypatch, form_xml, "_describe")
     inventory = mapping.form_attribute_inventory(spark, forms_dir)
     assert inventory.where(f"attribute = 'boxc' AND n_values = {N_BOXES}").count() == len(forms) // 2
+
+
+def test_a_preview_unpacks_one_form_at_a_time(spark, monkeypatch, tmp_path, forms, awkward_dir, table):
+    _forbid_hoarding(monkeypatch, form_xml, "_describe")
+    values = preview_form_folder(lay_out(tmp_path, forms), inputs.current(spark, awkward_dir), table("box_positions"))
+    assert values.count() == inputs.simple(spark, awkward_dir).count()
