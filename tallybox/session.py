@@ -1,9 +1,10 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import contextlib
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle
@@ -28,6 +29,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tallybox").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextlib.contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one of Spark's settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,17 +1,31 @@
 """Streams of reported positions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallybox.functions.text import identifier
 from tallybox.jobs.values import RunningValues
+from tallybox.operators.keyed import join_on
 from tallybox.operators.positions import daily_arrivals
 from tallybox.operators.simple import Selection
+from tallybox.scratch import Scratch
+from tallybox.session import setting
+from tallybox.sizing import may_broadcast
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.streaming.base import StreamJob
 
 # Ids are load numbers, so those of a batch lie in few ranges. Ranges wrap around, which bounds the folders.
 IDS_PER_RANGE = 2**22
 _N_RANGES = 4096
+_KEY = ("id_range", "position_id")
+
+# Among how many tasks a range is divided when its positions are shuffled.
+_SLICES_PER_RANGE = 16
+# What an id takes in a hash table.
+_BYTES_PER_ID = 32
+# A task keeps a file open for each of this many ranges, and so need not sort its rows to write them.
+_RANGES_PER_TASK = 8
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class LiveValues(StreamJob):
@@ -33,6 +47,7 @@ class PositionIntake(StreamJob):
     """A table that holds each position once, however far apart its deliveries are.
 
     It is divided by ``id_range``, and a batch is compared only with the ranges that it has ids in.
+    Repeats are found on the ids alone, and a whole position is shuffled once at most.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -40,11 +55,45 @@ class PositionIntake(StreamJob):
         self.positions = StoredTable(spark, f"{output}/positions", partition_by=["id_range"])
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
+        if self.positions.has_applied(delivery):
+            return
+        spark = batch.sparkSession
         ranged = batch.withColumn("id_range", F.expr(f"int(pmod(position_id div {IDS_PER_RANGE}, {_N_RANGES}))"))
-        new = ranged.distinct()
-        if self.positions.exists() and not delivery.restarts:
-            new = new.join(self.positions.read_beside(ranged), "position_id", "left_anti")
-        self.positions.append(new.hint("rebalance", "id_range"), delivery)
+        with Scratch(spark, "position-ids") as scratch, setting(spark, _OPEN_FILES, _RANGES_PER_TASK):
+            ids = scratch.store(ranged.select(*_KEY, F.spark_partition_id().alias("task")))
+            continues = self.positions.exists() and not delivery.restarts
+            known = (self.positions.read_beside(ids) if continues else ids.limit(0)).select(*_KEY).dropna()
+            self.positions.append(_new_positions(ranged, ids, known, scratch), delivery)
 
     def result(self) -> DataFrame:
         return daily_arrivals(self.positions.read())
+
+
+def _new_positions(rows: DataFrame, ids: DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
+    """:func:`_first_deliveries`, leaving the rows whose id occurs just once in the task that read them.
+
+    All rows are shuffled if some task has too many ranges to write, or too many ids repeat to broadcast them.
+    """
+    tasks = ids.groupBy("task").agg(F.count_distinct("id_range").alias("n_ranges"))
+    if not tasks.where(F.col("n_ranges") >= _RANGES_PER_TASK).isEmpty():
+        return _first_deliveries(rows, known)
+    counts = ids.unionByName(known, allowMissingColumns=True).groupBy(*_KEY)
+    counts = counts.agg(F.count("task").alias("n_delivered"), F.count("*").alias("n"))
+    repeats = scratch.store(counts.where("n_delivered > 0 AND n > 1"))
+    if not may_broadcast(rows.sparkSession, _BYTES_PER_ID * repeats.count()):
+        return _first_deliveries(rows, known)
+    repeated_ids = F.broadcast(repeats.select("position_id"))
+    single, repeated = (join_on(rows, repeated_ids, ["position_id"], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(_first_deliveries(repeated, repeats.where("n > n_delivered").select(*_KEY)))
+
+
+def _first_deliveries(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows whose id is not ``known``. The one shuffle that this takes also groups them by range."""
+    both = rows.unionByName(known.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    sliced = both.withColumn("_slice", F.pmod(F.xxhash64("position_id"), F.lit(_SLICES_PER_RANGE)))
+    others = [identifier(column) for column in rows.columns if column not in _KEY]
+    copies = Window.partitionBy("id_range", "_slice", "position_id").orderBy(F.desc("_known"), *others)
+    so_far = copies.rowsBetween(Window.unboundedPreceding, 0)
+    is_first = F.first("_known").over(so_far).isNull() & (F.rank().over(copies) == F.row_number().over(copies))
+    judged = sliced.repartition("id_range", "_slice").withColumn("_first", is_first)
+    return judged.where("_first").drop("_known", "_slice", "_first")
