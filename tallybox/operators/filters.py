@@ -42,6 +42,14 @@ TEMPLATE = Signature(("mcy", "cps", "cud", "rpr", "rcp", "met", "mcb", "bas", SH
 FULL = Signature(("row_map", "col", BOX, *TEMPLATE.columns, "z", "tya"), ignore_labels=False)
 FULL_BARE = Signature(FULL.columns, ignore_labels=True)
 
+# Two hashes that stand for a signature where many rows are shuffled. Together they have 128 bits.
+DIGEST = ("_digest", "_second_digest")
+
+
+def digest_of(signature: Column) -> list[Column]:
+    """The columns of a signature's :data:`DIGEST`."""
+    return [F.xxhash64(F.lit(name), signature).alias(name) for name in DIGEST]
+
 
 def box_signatures(mapping: DataFrame, signature: Signature) -> DataFrame:
     """Each ``signature`` of each mapped box, once."""

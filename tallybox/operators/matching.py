@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallybox.operators.filters import filter_columns
+from tallybox.operators.filters import DIGEST, digest_of, filter_columns
 from tallybox.operators.keyed import salted_join
 from tallybox.session import checkpoint
 from tallybox.sizing import may_broadcast, row_bytes
-from tallybox.skew import evenly_joined
+from tallybox.skew import SALT, Salting, evenly_joined, tasks_for
 from tallybox.vocabulary import BOX, DIMENSIONS, SHEET, TEMPLATE_DIMENSIONS
 
 Route = tuple[str, ...]
@@ -40,6 +40,9 @@ _FILTERS_PER_DETAIL_SALT = 512
 
 _JOIN_KEY = ["_hash", "_route"]
 
+# What stands for a signature in the results of :meth:`Matcher.digested`.
+DIGEST_KEY = [*DIGEST, SALT]
+
 
 class Matcher:
     """Filters that were computed and measured once, ready to meet any number of positions.
@@ -76,6 +79,26 @@ class Matcher:
         passing = checkpoint(self._passing(hashed.select(keys).distinct()))
         return salted_join(hashed, passing, keys, _FILTERS_PER_DETAIL_SALT).drop("_signature_hash")
 
+    def digested(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For very many rows per signature: the rows, and each filter once for every signature that passes it.
+
+        Both have :data:`DIGEST_KEY` in the place of the signature. The rows are shuffled by it, those of a
+        crowded signature dealt out, so that grouping and then joining them takes no further shuffle.
+        """
+        digest = digest_of(F.col("signature"))
+        counts = checkpoint(rows.groupBy("signature").count()).select("*", *digest)
+        passing = checkpoint(self._passing(counts.drop("count")).drop("signature"))
+        salting, narrow = Salting(counts, DIGEST, "count"), rows.select("*", *digest).drop("signature")
+        n_tasks = tasks_for(rows.sparkSession, counts.agg(F.zeroifnull(F.sum("count"))).first()[0])
+        dealt = salting.dealt(narrow, F.struct(*narrow.columns))
+        return dealt.repartition(n_tasks, *DIGEST_KEY), salting.repeated(passing)
+
+    def match_digested(self, rows: DataFrame, passing: DataFrame) -> DataFrame:
+        """:meth:`match` for what was made of the two results of :meth:`digested`."""
+        if self.is_crowded:
+            return salted_join(rows, passing, DIGEST_KEY, _FILTERS_PER_DETAIL_SALT)
+        return rows.join(passing.hint("merge"), DIGEST_KEY)
+
     def _passing(self, rows: DataFrame) -> DataFrame:
         keys = [
             f"struct({index} AS _route, {_hash_sql(route, 'signature.{}')} AS _hash)"

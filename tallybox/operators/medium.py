@@ -7,13 +7,15 @@ subtracted codes are one *term* each, and a term selects positions just as a sim
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybox.functions.equations import OPERATOR_PATTERN, bank_scope
+from tallybox.functions.equations import OPERATOR_PATTERN, bank_scope, scope_admits
 from tallybox.functions.grammar import CODE, CONTEXT, FACTOR, compact, context_group, is_factor_chain
 from tallybox.functions.text import find_all
 from tallybox.operators.countries import members
-from tallybox.operators.simple import Selection, sum_cells, sum_positions, template_keys
-from tallybox.session import checkpoint
-from tallybox.vocabulary import BOX, MONEY, NAME, PERIOD
+from tallybox.operators.filters import TEMPLATE, box_filters
+from tallybox.operators.keyed import join_on
+from tallybox.operators.matching import DIGEST_KEY, Matcher
+from tallybox.operators.simple import sum_cells, sum_positions, template_keys
+from tallybox.vocabulary import AMOUNT, BOX, MONEY, NAME, PERIOD
 
 
 def _minus_if(condition: Column) -> Column:
@@ -92,13 +94,19 @@ def _contributions(
 ) -> DataFrame:
     """The signed ``amount`` that each cell of positions brings to each factor.
 
-    Only the terms within a country group meet cells that are split by country.
+    Only the terms within a country group meet cells that are split by country. Such cells are nearly as
+    many as the positions, so terms are tested on the distinct signatures, and cells carry just a digest.
     """
-    selection = Selection.of(terms(aggregates), mapping, "place", "operator", "group_name", "sign")
-    by_country = checkpoint(sum_positions(positions, *template_keys(), "country", *by))
-    all_countries = sum_cells(by_country, "signature", "marker", *by)
-    anywhere = selection.matches(all_countries, detailed=bool(by)).where(F.isnull("group_name"))
-    within = selection.matches(by_country, detailed=True).join(members(country_groups), ["group_name", "country"])
+    matcher = Matcher(box_filters(terms(aggregates), mapping, TEMPLATE))
+    rows, passing = matcher.digested(positions.select(*template_keys(), "country", *by, AMOUNT))
+
+    def matches(cells: DataFrame, wanted: Column) -> DataFrame:
+        return matcher.match_digested(cells, passing.where(wanted)).where(scope_admits(F.col("scope"), F.col("marker")))
+
+    by_country = sum_positions(rows, *DIGEST_KEY, "marker", "country", *by)
+    anywhere = matches(sum_cells(by_country, *DIGEST_KEY, "marker", *by), F.isnull("group_name"))
+    # A plain join would push a test for null into the scan, and the two kinds of cells could not share a shuffle.
+    within = join_on(matches(by_country, F.isnotnull("group_name")), members(country_groups), ["group_name", "country"])
     columns = NAME, *by, "place", "operator", (F.col("total") * F.col("sign")).cast(MONEY).alias("amount")
     return anywhere.select(*columns).union(within.select(*columns))
 

@@ -1,8 +1,9 @@
 """Salting for joins and groupings in which a few keys hold much of the load."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybox.session import checkpoint
@@ -16,6 +17,14 @@ _SHARE_OF_PARTITION = 0.5
 # Short rows take several times their size once they are in a hash table.
 _HASH_TABLE_OVERHEAD = 4
 
+# How many rows a task is given to group.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to keep all cores busy, and to give each about :data:`ROWS_PER_TASK` rows at most."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
 
 class Salting:
     """Splits each crowded key into as many salts as its load needs.

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallybox.operators import matching, medium
 from tallybox.sizing import BROADCAST_LIMIT
 from tallybox.sources.stored import Delivery
 from tallybox.streaming.positions import IDS_PER_RANGE, PositionIntake
@@ -45,3 +46,23 @@ def test_the_intake_shuffles_a_position_once_at_most(spark, settings, monkeypatc
     job.apply(rows.union(rows.where(f"position_id BETWEEN {5 * step} AND {20 * step}")), Delivery("feed", 1))
     assert tuples_of(job.positions.read(), "position_id", "tya") == tuples_of(rows, "position_id", "tya")
     assert 0 < sum(shuffle.n_bytes for shuffle in shuffles) / (N_POSITIONS * TEXT_BYTES) < n_shuffles + 0.3
+
+
+@pytest.mark.parametrize("crowded", [False, True], ids=["even", "crowded"])
+def test_cells_by_period_are_shuffled_without_their_dimensions(spark, settings, monkeypatch, crowded):
+    settings({BROADCAST_LIMIT: 0})
+    if crowded:
+        monkeypatch.setattr(matching, "MAX_FILTERS_PER_KEY", 0)
+    rows = _positions(
+        spark,
+        mcy=f"IF(id % 100 = 0, 'x0', {_long_text('id % 100')})",
+        period_end="date_from_unix_date(int(id div 200))",
+        country="IF(id % 200 < 100, 'XA', 'XB')",
+    )
+    aggregates = spark.createDataFrame([("share", "[CountryGroup: G(A1)] / A1")], ["aggregate_name", "equation"])
+    groups = frame(spark, "country_groups", [{"group_name": "G", "country": "XA"}])
+    values = medium.values_by_period(aggregates, frame(spark, "box_mapping", [box("A1")]), rows, groups)
+    shuffles = shuffles_of(values)
+    assert [row.value for row in values.collect()] == [0.5] * 20
+    assert sum(shuffle.n_rows for shuffle in shuffles) < (2.7 if crowded else 1.2) * N_POSITIONS
+    assert sum(shuffle.n_bytes for shuffle in shuffles) < 0.1 * N_POSITIONS * TEXT_BYTES
