@@ -10,7 +10,7 @@ from tallybox.functions.text import bare_value, identifier
 from tallybox.operators.filters import FULL_BARE, box_signatures
 from tallybox.operators.keyed import join_on
 from tallybox.session import checkpoint
-from tallybox.skew import SALT, Salting
+from tallybox.skew import SALT, Salting, evenly_grouped
 from tallybox.vocabulary import AMOUNT, BOX, DIMENSIONS, MONEY, PERIOD, REPORT_COLUMNS, SHEET, TEMPLATE_DIMENSIONS
 
 # Distinct counts are sketched in 2 ** 14 registers, for a standard error of 0.8%.
@@ -26,9 +26,9 @@ USUAL_RANGE = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 def report(positions: DataFrame) -> DataFrame:
     """The positions summed by period, bank group and bare template dimensions, under the report's names."""
     dimensions = [bare_value(name).alias(REPORT_COLUMNS[name].lower()) for name in TEMPLATE_DIMENSIONS]
-    return positions.groupBy(PERIOD, "bank_group", *dimensions).agg(
-        F.count("*").alias("n_positions"), F.sum(AMOUNT).cast(MONEY).alias(AMOUNT)
-    )
+    rows = positions.select(PERIOD, "bank_group", *dimensions, AMOUNT)
+    measures = F.count("*").alias("n_positions"), F.sum(AMOUNT).cast(MONEY).alias(AMOUNT)
+    return evenly_grouped(rows, rows.drop(AMOUNT).columns, *measures)
 
 
 def condensed(positions: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ _HASH_TABLE_OVERHEAD = 4
 # How many rows a task is given to group.
 ROWS_PER_TASK = 500_000
 
+# How many of a task's rows are sampled, and how often a crowded key is in the sample.
+_SAMPLED_PER_TASK = 1000
+_SAMPLED_IF_CROWDED = 100
+_KEY_HASH = "_tallybox_key_hash"
+
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to keep all cores busy, and to give each about :data:`ROWS_PER_TASK` rows at most."""
@@ -85,3 +90,20 @@ def evenly_joined(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) ->
     salting = Salting(loads, keys, "count")
     dealt = salting.dealt(rows, F.struct(*rows.columns))
     return dealt.join(salting.repeated(partners).hint("merge"), [*keys, SALT]).drop(SALT)
+
+
+def evenly_grouped(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """``groupBy`` for keys that are nearly as many as the rows, in tasks of about :data:`ROWS_PER_TASK` rows.
+
+    Aggregating before the shuffle would save little, and hold every key of a whole split in memory. It is
+    done only for the keys that a sample shows to be crowded. The sample decides the cost, never the result.
+    The rows are read several times, so they should come straight from a table.
+    """
+    if (n_rows := rows.count()) <= ROWS_PER_TASK:
+        return rows.groupBy(*keys).agg(*measures)
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
+    loads = hashed.sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0).groupBy(_KEY_HASH).count()
+    crowded_keys = F.broadcast(checkpoint(loads.where(F.col("count") > _SAMPLED_IF_CROWDED).select(_KEY_HASH)))
+    crowded, others = (hashed.join(crowded_keys, _KEY_HASH, how) for how in ("left_semi", "left_anti"))
+    dealt = others.repartition(tasks_for(rows.sparkSession, n_rows), *keys)
+    return dealt.groupBy(*keys).agg(*measures).union(crowded.groupBy(*keys).agg(*measures))

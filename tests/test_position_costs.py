@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallybox import skew
 from tallybox.operators import matching, medium
+from tallybox.operators.positions import report
 from tallybox.sizing import BROADCAST_LIMIT
 from tallybox.sources.stored import Delivery
 from tallybox.streaming.positions import IDS_PER_RANGE, PositionIntake
@@ -66,3 +68,14 @@ def test_cells_by_period_are_shuffled_without_their_dimensions(spark, settings,
     assert [row.value for row in values.collect()] == [0.5] * 20
     assert sum(shuffle.n_rows for shuffle in shuffles) < (2.7 if crowded else 1.2) * N_POSITIONS
     assert sum(shuffle.n_bytes for shuffle in shuffles) < 0.1 * N_POSITIONS * TEXT_BYTES
+
+
+def test_the_report_is_summed_in_more_tasks_as_positions_grow_and_a_crowded_key_beforehand(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100, raising=False)
+    rows = _positions(spark, mcy="IF(id % 2 = 0, NULL, 'k' || (id div 4) || ' (label ' || id || ')')")
+    summed = tuples_of(report(rows), "main_category", "n_positions", "sum_numeric_position")
+    expected = [(None, N_POSITIONS // 2, N_POSITIONS // 2), *((f"k{n}", 2, 2) for n in range(N_POSITIONS // 4))]
+    assert summed == sorted(expected, key=repr)
+    shuffles = shuffles_of(report(rows))
+    assert max(shuffle.n_partitions for shuffle in shuffles) >= N_POSITIONS // 100
+    assert max(shuffle.n_rows for shuffle in shuffles) <= N_POSITIONS // 2
