@@ -47,28 +47,30 @@ class Drafter:
         with Scratch(self.replies.spark, "requests") as scratch:
             requests = scratch.store(requests)
             n_rounds = max(1, math.ceil(requests.count() / self.entries_per_round))
-            # Stored in order, so that each round reads little but its own requests.
-            dealt = requests.withColumn("round_no", F.pmod(F.hash(NAME), F.lit(n_rounds)))
-            dealt = scratch.store(dealt.orderBy("round_no"))
-            for round_no in range(n_rounds):
-                self._ask_round(dealt.where(F.col("round_no") == round_no))
+            prompts = batched(requests, self.lanes, self.max_entries, self.max_characters, n_rounds)
+            # With a file for each of its lanes, a round reads only its own prompts and needs no shuffle.
+            self._ask_in_rounds(scratch.store(prompts, "round_no", "lane"), n_rounds)
 
-    def _ask_round(self, requests: DataFrame) -> None:
+    def _ask_in_rounds(self, prompts: DataFrame, n_rounds: int) -> None:
+        """The ids that each round takes are known beforehand, so no round reads the replies of another."""
         last_id, origin = self._last_reply()
-        prompts = batched(requests, self.lanes, self.max_entries, self.max_characters)
-        answered = prompts.withColumn("answer", answer(self.model, instructions_for(F.col("stage")), "prompt"))
-        self.replies.append(
-            answered.select(
-                (F.col("batch_no") + last_id).alias("reply_id"),
-                "stage",
-                F.current_timestamp().alias("replied_at"),
-                "entries",
-                "answer.*",
-                "prompt",
-                F.lit(PROMPT_VERSION).alias("prompt_version"),
-                F.lit(origin).alias(ORIGIN),
+        ids_taken = dict(prompts.groupBy("round_no").agg(F.max("batch_no")).collect())
+        answers = answer(self.model, instructions_for(F.col("stage")), "prompt")
+        for round_no in range(n_rounds):
+            asked = prompts.where(F.col("round_no") == round_no).coalesce(self.lanes)
+            self.replies.append(
+                asked.withColumn("answer", answers).select(
+                    (F.col("batch_no") + last_id).alias("reply_id"),
+                    "stage",
+                    F.current_timestamp().alias("replied_at"),
+                    "entries",
+                    "answer.*",
+                    "prompt",
+                    F.lit(PROMPT_VERSION).alias("prompt_version"),
+                    F.lit(origin).alias(ORIGIN),
+                )
             )
-        )
+            last_id += ids_taken.get(round_no, 0)
 
     def _last_reply(self) -> tuple[int, str]:
         """The highest id so far, and the name that tells this table's ids from another's wherever it is moved."""

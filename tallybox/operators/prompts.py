@@ -85,25 +85,27 @@ def script_requests(current: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def batched(requests: DataFrame, lanes: int, max_entries: int, max_characters: int) -> DataFrame:
-    """Requests packed into prompts of one stage each, with their ``entries`` and a unique ``batch_no``.
+def batched(requests: DataFrame, lanes: int, max_entries: int, max_characters: int, n_rounds: int = 1) -> DataFrame:
+    """Requests packed into prompts of one stage each, with their ``entries``, ``round_no`` and ``lane``.
 
-    Each of the ``lanes`` is one task, which packs its share of the names in order. A prompt is closed
-    at ``max_entries`` or once it has passed ``max_characters``; a brief is never cut.
+    Each of the ``lanes`` of a round packs its share of the names in order, and ``batch_no`` is unique within
+    the round. A prompt is closed at ``max_entries`` or once it has passed ``max_characters``; a brief is never cut.
     """
     slot = max(max_characters // max_entries, 1)
     room = F.greatest(F.length("brief"), F.lit(slot))
-    in_lane = Window.partitionBy("lane").orderBy("stage", NAME)
+    in_lane = Window.partitionBy("round_no", "lane")
     entry = F.struct(F.struct(NAME, "equation").alias("entry"), "brief")
     packed = (
-        requests.withColumn("lane", F.pmod(F.xxhash64(NAME), F.lit(lanes)).cast("int"))
-        .repartitionById(lanes, "lane")
-        .withColumn("chunk", F.floor((F.sum(room).over(in_lane) - room) / (slot * max_entries)))
-        .groupBy("lane", "stage", "chunk")
+        requests.withColumn("round_no", F.pmod(F.hash(NAME), F.lit(n_rounds)))
+        .withColumn("lane", F.pmod(F.xxhash64(NAME), F.lit(lanes)).cast("int"))
+        .withColumn("chunk", F.floor((F.sum(room).over(in_lane.orderBy("stage", NAME)) - room) / (slot * max_entries)))
+        .groupBy("round_no", "lane", "stage", "chunk")
         .agg(F.sort_array(F.collect_list(entry)).alias("asked"))
     )
-    number = F.row_number().over(Window.partitionBy("lane").orderBy("stage", "chunk")).cast("bigint")
+    number = F.row_number().over(in_lane.orderBy("stage", "chunk")).cast("bigint")
     return packed.select(
+        "round_no",
+        "lane",
         ((number - 1) * lanes + F.col("lane") + 1).alias("batch_no"),
         "stage",
         F.col("asked.entry").alias("entries"),

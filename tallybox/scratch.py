@@ -25,9 +25,9 @@ class Scratch:
         self._folder = run_folder(spark, purpose)
         self._numbers = itertools.count()
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once. The result can be read until the block ends."""
-        return _written(rows, f"{self._folder}/{next(self._numbers)}")
+        return _written(rows, f"{self._folder}/{next(self._numbers)}", *partition_by)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -37,13 +37,13 @@ class Scratch:
         file_system.delete(path, True)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     # Nothing reads the shuffle files of a written table again, but they would stay until a garbage collection.
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by))
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

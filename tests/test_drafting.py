@@ -107,6 +107,15 @@ def test_a_stop_keeps_the_replies_of_earlier_rounds(spark, tmp_path):
     assert tuples_of(answered_entries(replies.read()), "aggregate_name") == tuples_of(current, "aggregate_name")
 
 
+def test_rounds_number_their_replies_without_reading_those_of_earlier_rounds(spark, tmp_path):
+    current, replies = _current(spark, [(f"a{n}", f"A{n}") for n in range(20)]), StoredTable(spark, tmp_path)
+    with mock.patch.object(replies, "read", wraps=replies.read) as read:
+        Drafter(_naming_model(), replies, lanes=2, max_entries=1, entries_per_round=5).draft_lookups(current)
+    assert (replies.version, read.call_count) == (4, 0)
+    assert len(set(tuples_of(replies.read(), "reply_id"))) == 20
+    assert max(len(list(part.glob("*.parquet"))) for part in tmp_path.glob("data/*")) <= 2
+
+
 def _refusal(status):
     return urllib.error.HTTPError(ENDPOINT.url, status, "made up", {}, None)
 
