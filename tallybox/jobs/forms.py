@@ -8,7 +8,15 @@ from tallybox.operators.keyed import join_on
 from tallybox.session import checkpoint
 from tallybox.sources.files import FileSource
 from tallybox.sources.form_csv import read_form_tables, write_form_tables
-from tallybox.sources.form_xml import FILE_ORDER, form_rows, form_source, is_form_file, parse_forms, unusable, usable
+from tallybox.sources.form_xml import (
+    FILE_ORDER,
+    form_rows,
+    form_source,
+    is_form_file,
+    parse_forms_once,
+    unusable,
+    usable,
+)
 from tallybox.sources.stored import StoredTable
 from tallybox.vocabulary import BOX, MAPPING_COLUMNS
 
@@ -30,7 +38,7 @@ class FormArchive:
         fresh = self._ledger.unseen(files.listing() if in_folder else files, FILE_ORDER)
         if self._ledger.exists() and (fresh := checkpoint(fresh)).isEmpty():
             return
-        forms = checkpoint(parse_forms(files.with_content(fresh) if in_folder else fresh))
+        forms = parse_forms_once(files.with_content(fresh) if in_folder else fresh)
         firsts = first_of_each_version(usable(forms).select("form_key", *FILE_ORDER))
         creators = self._ledger.unseen(firsts, ["form_key"]).select("file_name", F.lit(True).alias("creates"))
         write_form_tables(forms.join(creators, "file_name", "left_semi"), self.csv_folder)
@@ -84,7 +92,7 @@ class StoredMapping:
 
     def merge(self, files: DataFrame) -> None:
         """Let each box take its rows from the last file that holds it, unless it has them from a later one."""
-        forms = checkpoint(parse_forms(files))
+        forms = parse_forms_once(files)
         boxless = _without_box(form_rows(usable(forms), *FILE_ORDER))
         self._quarantine.upsert(boxless.unionByName(unusable(forms), allowMissingColumns=True))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybox.jobs.registry import Registry
 from tallybox.operators.equations import last_given, medium_aggregates, simple_aggregates
-from tallybox.session import checkpoint, run_folder
-from tallybox.sources.form_xml import parse_forms, usable
+from tallybox.session import run_folder
+from tallybox.sources.form_xml import parse_forms_once, usable
 from tallybox.sources.tables import read_table, read_tables, read_texts
 
 
@@ -32,7 +32,7 @@ def for_medium_values(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable XML forms, parsed once."""
-    return checkpoint(usable(parse_forms(read_texts(spark, data_dir, "mapping_forms"))))
+    return usable(parse_forms_once(read_texts(spark, data_dir, "mapping_forms")))
 
 
 def registry_copy(spark: SparkSession, data_dir: str) -> Registry:

@@ -1,10 +1,12 @@
 """Choices that depend on how large some rows turn out to be. None of them changes a result."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from tallybox.session import checkpoint
+from tallybox.session import checkpoint, setting
 
 # The session setting for the largest side of a join that is broadcast after it has been measured.
 BROADCAST_LIMIT = "spark.tallybox.maxBroadcastBytes"
@@ -30,6 +32,13 @@ def limit_batches(spark: SparkSession, n_bytes: int = BATCH_BYTES) -> None:
         spark.conf.set(BATCH_LIMIT, n_bytes)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """:func:`limit_batches`, and for the length of a block also where the session's own limit is larger."""
+    limit_batches(spark)
+    own_limit = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    return setting(spark, BATCH_LIMIT, min(own_limit, BATCH_BYTES))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out the rows of a scan that has too few splits to keep all cores busy with costly rows.
 

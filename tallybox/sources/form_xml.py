@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallybox.session import ship_with_tasks
-from tallybox.sizing import limit_batches
+from tallybox.session import checkpoint, ship_with_tasks
+from tallybox.sizing import limit_batches, small_batches
 from tallybox.sources.files import FileSource, per_file
 from tallybox.vocabulary import MAPPING_COLUMNS
 
@@ -101,6 +101,12 @@ def parse_forms(files: DataFrame) -> DataFrame:
     return forms.withColumn("form_key", F.when(F.col("reason").isNull(), form_key))
 
 
+def parse_forms_once(files: DataFrame) -> DataFrame:
+    """Compute :func:`parse_forms` now, a few megabytes at a time however large the session's batches are."""
+    with small_batches(files.sparkSession):
+        return checkpoint(parse_forms(files))
+
+
 def usable(forms: DataFrame) -> DataFrame:
     """The parsed forms that can be used."""
     return forms.where(F.col("reason").isNull()).drop("reason")

@@ -28,6 +28,26 @@ def forms_dir(tmp_path, forms):
     return str(tmp_path)
 
 
+@pytest.fixture
+def long_forms_dir(tmp_path, forms):
+    """The same forms, each padded to a megabyte."""
+    write_table(tmp_path, "mapping_forms", [{**form, "content": form["content"].ljust(2**20)} for form in forms])
+    write_table(tmp_path, "box_mapping", [])
+    return str(tmp_path)
+
+
+def _forbid_large_batches(monkeypatch, n_bytes=2 * BATCH_BYTES):
+    """Make the parser fail if it is handed more than ``n_bytes`` at once."""
+    per_file = form_xml.per_file
+
+    def watched(convert, files, result_type):
+        if files.nbytes > n_bytes:
+            raise MemoryError(f"{files.nbytes} bytes of forms at once")
+        return per_file(convert, files, result_type)
+
+    monkeypatch.setattr(form_xml, "per_file", watched)
+
+
 def _forbid_hoarding(monkeypatch, module, name):
     """Make a conversion fail if its task still holds the Python objects of an earlier form."""
     convert, held = getattr(module, name), []
@@ -104,3 +124,23 @@ def test_a_preview_unpacks_one_form_at_a_time(spark, monkeypatch, tmp_path, form
     _forbid_hoarding(monkeypatch, form_xml, "_describe")
     values = preview_form_folder(lay_out(tmp_path, forms), inputs.current(spark, awkward_dir), table("box_positions"))
     assert values.count() == inputs.simple(spark, awkward_dir).count()
+
+
+@pytest.mark.parametrize(
+    "query", [mapping.form_version_diff, mapping.merge_forms_into_mapping, mapping.resume_form_ingest]
+)
+def test_forms_come_in_small_batches_though_the_session_allows_large_ones(
+    spark, monkeypatch, settings, forms, long_forms_dir, query
+):
+    n_rows = {mapping.merge_forms_into_mapping: N_BOXES, mapping.resume_form_ingest: len(forms)}.get(query, 0)
+    settings({BATCH_LIMIT: "256m"})
+    before = spark.conf.get(BATCH_LIMIT)
+    _forbid_large_batches(monkeypatch)
+    assert query(spark, long_forms_dir).count() == n_rows
+    assert spark.conf.get(BATCH_LIMIT) == before
+
+
+def test_parsing_keeps_to_a_smaller_limit_of_the_session(spark, monkeypatch, settings, forms, long_forms_dir):
+    settings({BATCH_LIMIT: "512k"})
+    _forbid_large_batches(monkeypatch, 2 * 2**20)
+    assert inputs.forms(spark, long_forms_dir).count() == len(forms)
