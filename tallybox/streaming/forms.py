@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybox.operators.forms import newest_of_each_form
-from tallybox.session import checkpoint
 from tallybox.sizing import spread
-from tallybox.sources.form_xml import form_rows, parse_forms, unusable, usable
+from tallybox.sources.form_xml import form_rows, parse_forms_once, unusable, usable
 from tallybox.sources.stored import Delivery, StoredTable
 from tallybox.streaming.base import StreamJob
 from tallybox.vocabulary import MAPPING_COLUMNS
@@ -23,7 +22,7 @@ class LiveMapping(StreamJob):
         self.quarantine = StoredTable(spark, f"{output}/quarantine")
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        forms = checkpoint(parse_forms(spread(batch, "file_name")))
+        forms = parse_forms_once(spread(batch, "file_name"))
         self.quarantine.append(unusable(forms), delivery)
         self._forms.merge(newest_of_each_form(usable(forms)), newest_of_each_form, delivery)
 

@@ -144,3 +144,9 @@ def test_parsing_keeps_to_a_smaller_limit_of_the_session(spark, monkeypatch, set
     settings({BATCH_LIMIT: "512k"})
     _forbid_large_batches(monkeypatch, 2 * 2**20)
     assert inputs.forms(spark, long_forms_dir).count() == len(forms)
+
+
+def test_the_live_mapping_parses_small_batches(spark, monkeypatch, settings, forms, long_forms_dir):
+    settings({BATCH_LIMIT: "256m"})
+    _forbid_large_batches(monkeypatch)
+    assert streams.stream_form_ingest(spark, long_forms_dir).count() == len(forms) // 2 * N_BOXES
