@@ -150,3 +150,10 @@ def test_the_live_mapping_parses_small_batches(spark, monkeypatch, settings, for
     settings({BATCH_LIMIT: "256m"})
     _forbid_large_batches(monkeypatch)
     assert streams.stream_form_ingest(spark, long_forms_dir).count() == len(forms) // 2 * N_BOXES
+
+
+def test_the_inventory_parses_small_batches(spark, monkeypatch, settings, forms, long_forms_dir):
+    settings({BATCH_LIMIT: "256m"})
+    _forbid_large_batches(monkeypatch)
+    inventory = mapping.form_attribute_inventory(spark, long_forms_dir)
+    assert inventory.where(f"attribute = 'boxc' AND n_values = {N_BOXES}").count() == len(forms) // 2
