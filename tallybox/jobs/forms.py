@@ -14,6 +14,7 @@ from tallybox.sources.form_xml import (
     form_source,
     is_form_file,
     parse_forms_once,
+    parse_listed_forms,
     unusable,
     usable,
 )
@@ -38,7 +39,7 @@ class FormArchive:
         fresh = self._ledger.unseen(files.listing() if in_folder else files, FILE_ORDER)
         if self._ledger.exists() and (fresh := checkpoint(fresh)).isEmpty():
             return
-        forms = parse_forms_once(files.with_content(fresh) if in_folder else fresh)
+        forms = checkpoint(parse_listed_forms(files, fresh)) if in_folder else parse_forms_once(fresh)
         firsts = first_of_each_version(usable(forms).select("form_key", *FILE_ORDER))
         creators = self._ledger.unseen(firsts, ["form_key"]).select("file_name", F.lit(True).alias("creates"))
         write_form_tables(forms.join(creators, "file_name", "left_semi"), self.csv_folder)

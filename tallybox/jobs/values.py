@@ -11,7 +11,7 @@ from tallybox.operators.forms import newest_of_each_form
 from tallybox.operators.positions import report
 from tallybox.operators.series import period_figures, with_changes
 from tallybox.session import checkpoint
-from tallybox.sources.form_xml import form_rows, parse_forms, read_form_files, usable
+from tallybox.sources.form_xml import form_rows, form_source, parse_listed_forms, usable
 from tallybox.sources.stored import Delivery, StoredTable, store
 from tallybox.vocabulary import MONEY, NAME, PERIOD, REPORT_TABLE
 
@@ -23,7 +23,8 @@ def publish_simple_values(current: DataFrame, mapping: DataFrame, positions: Dat
 
 def preview_form_folder(folder: str, current: DataFrame, positions: DataFrame) -> DataFrame:
     """Every simple aggregate as it would be if the newest forms in a folder were the whole mapping."""
-    forms = usable(parse_forms(read_form_files(positions.sparkSession, folder)))
+    source = form_source(positions.sparkSession, folder)
+    forms = usable(parse_listed_forms(source, source.listing()))
     aggregates = simple_aggregates(current)
     totals = simple.totals(aggregates, checkpoint(form_rows(newest_of_each_form(forms))), positions)
     return aggregates.select(NAME).join(totals, NAME, "left").fillna({"n_positions": 0})

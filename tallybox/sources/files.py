@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallybox.functions.text import ColumnOrName
@@ -148,18 +149,24 @@ def file_text(folder: str, file_name: ColumnOrName) -> Column:
 
 def with_file_text(rows: DataFrame, folder: str, file_name: Column) -> DataFrame:
     """Add :func:`file_text` as ``content``, for files too large for a task to hold those of a whole batch of names."""
+    files = _with_content(rows, folder, file_name, lambda contents: contents, pa.binary())
+    return files.withColumn("content", F.col("content").cast("string"))
+
+
+def _with_content(
+    rows: DataFrame, folder: str, file_name: Column, convert: Callable[[pa.Array], pa.Array], result_type: pa.DataType
+) -> DataFrame:
     source = Folder(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             waiting = batch.drop_columns("_wanted")
             for contents in source.contents(batch["_wanted"].to_pylist()):
-                yield waiting[: len(contents)].append_column("content", contents)
+                yield waiting[: len(contents)].append_column("content", convert(contents))
                 waiting = waiting[len(contents) :]
 
-    schema = StructType([*rows.schema, StructField("content", BinaryType())])
-    files = rows.withColumn("_wanted", file_name).mapInArrow(read, schema)
-    return files.withColumn("content", F.col("content").cast("string"))
+    schema = StructType([*rows.schema, StructField("content", from_arrow_type(result_type))])
+    return rows.withColumn("_wanted", file_name).mapInArrow(read, schema)
 
 
 def per_file(convert: Callable, files: pa.Array, result_type: pa.DataType) -> pa.Array:
@@ -172,7 +179,8 @@ def per_file(convert: Callable, files: pa.Array, result_type: pa.DataType) -> pa
 class FileSource:
     """Which files of a folder a job reads. Batch and streaming jobs share it, so they see the same files.
 
-    Files without the ``ending`` are listed but not opened.
+    Files without the ``ending`` are listed but not opened. A file's ``content`` is its text, or what a ``conversion``
+    (a function and its result type) makes of its bytes. That runs in the worker that reads them, saving a second one.
     """
 
     spark: SparkSession
@@ -180,6 +188,7 @@ class FileSource:
     ending: str = ""
     subfolders: bool = False
     time_column: str = "modified_at"
+    conversion: tuple[Callable, pa.DataType] | None = None
 
     def listing(self) -> DataFrame:
         """The ``file_name`` and time of each file that is there now."""
@@ -190,7 +199,12 @@ class FileSource:
         wanted = F.when(F.col("file_name").endswith(self.ending), F.col("file_name"))
         n_tasks = max(self.spark.sparkContext.defaultParallelism, listed.count() // _FILES_PER_TASK)
         # From the size of the listing, Spark would conclude that the contents are small enough to broadcast.
-        return with_file_text(of_unknown_size(listed.repartition(n_tasks)), self.folder, wanted)
+        files = of_unknown_size(listed.repartition(n_tasks))
+        if self.conversion is None:
+            return with_file_text(files, self.folder, wanted)
+        convert, result_type = self.conversion
+        convert_all = functools.partial(per_file, convert, result_type=result_type)
+        return _with_content(files, self.folder, wanted, convert_all, result_type)
 
     def read(self) -> DataFrame:
         """All files with their ``content``."""

@@ -4,6 +4,7 @@ Spark's XML source needs the root tag and all attribute names beforehand, and ne
 so each file is read by the standard library's parser inside the tasks.
 """
 
+from dataclasses import replace
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -96,7 +97,17 @@ def parse_forms(files: DataFrame) -> DataFrame:
     limit_batches(files.sparkSession)
     # Marked so that the optimizer does not copy the call into filters and parse each file again.
     form = _described.asNondeterministic()(F.col("content").cast("binary"))
-    forms = files.where(is_form_file()).select(*FILE_ORDER, form.alias("form")).select(*FILE_ORDER, "form.*")
+    return _as_forms(files.where(is_form_file()), form)
+
+
+def parse_listed_forms(source: FileSource, listed: DataFrame) -> DataFrame:
+    """:func:`parse_forms` for some of the listed files of a folder. Each is parsed where it is read."""
+    files = replace(source, conversion=(_describe, _FORM)).with_content(listed.where(is_form_file()))
+    return _as_forms(files, F.col("content"))
+
+
+def _as_forms(files: DataFrame, form: Column) -> DataFrame:
+    forms = files.select(*FILE_ORDER, form.alias("form")).select(*FILE_ORDER, "form.*")
     form_key = F.format_string(FORM_KEY_FORMAT, "form_name", "version", "root_tag")
     return forms.withColumn("form_key", F.when(F.col("reason").isNull(), form_key))
 

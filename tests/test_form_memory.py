@@ -1,5 +1,7 @@
 """A task's Python holds few forms at a time, however many it is given. The forms are made up for the tests."""
 
+import os
+
 import pytest
 
 from tallybox.jobs.forms import ingest_form_folder
@@ -157,3 +159,25 @@ def test_the_inventory_parses_small_batches(spark, monkeypatch, settings, forms,
     _forbid_large_batches(monkeypatch)
     inventory = mapping.form_attribute_inventory(spark, long_forms_dir)
     assert inventory.where(f"attribute = 'boxc' AND n_values = {N_BOXES}").count() == len(forms) // 2
+
+
+def test_the_worker_that_reads_a_form_also_parses_it(spark, monkeypatch, tmp_path, forms, awkward_dir, table):
+    read, describe = Folder.read, form_xml._describe
+
+    def signature():
+        return f"<!-- read by {os.getpid()} -->".encode()
+
+    def read_and_sign(folder, name):
+        return read(folder, name) + (signature() if name.endswith(".xml") else b"")
+
+    def describe_own(content):
+        if not content.endswith(signature()):
+            raise MemoryError("a second worker holds the form")
+        return describe(content)
+
+    monkeypatch.setattr(Folder, "read", read_and_sign)
+    monkeypatch.setattr(form_xml, "_describe", describe_own)
+    folder = lay_out(tmp_path / "in", forms)
+    values = preview_form_folder(folder, inputs.current(spark, awkward_dir), table("box_positions"))
+    assert values.count() == inputs.simple(spark, awkward_dir).count()
+    assert ingest_form_folder(spark, folder, tmp_path / "out").rows().count() == len(forms) * N_BOXES
