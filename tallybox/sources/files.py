@@ -10,7 +10,7 @@ import functools
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -149,12 +149,16 @@ def file_text(folder: str, file_name: ColumnOrName) -> Column:
 
 def with_file_text(rows: DataFrame, folder: str, file_name: Column) -> DataFrame:
     """Add :func:`file_text` as ``content``, for files too large for a task to hold those of a whole batch of names."""
-    files = _with_content(rows, folder, file_name, lambda contents: contents, pa.binary())
+    files = _with_content(rows, folder, file_name, lambda contents: [contents], pa.binary())
     return files.withColumn("content", F.col("content").cast("string"))
 
 
 def _with_content(
-    rows: DataFrame, folder: str, file_name: Column, convert: Callable[[pa.Array], pa.Array], result_type: pa.DataType
+    rows: DataFrame,
+    folder: str,
+    file_name: Column,
+    convert: Callable[[pa.Array], Iterable[pa.Array]],
+    result_type: pa.DataType,
 ) -> DataFrame:
     source = Folder(folder)
 
@@ -162,17 +166,28 @@ def _with_content(
         for batch in batches:
             waiting = batch.drop_columns("_wanted")
             for contents in source.contents(batch["_wanted"].to_pylist()):
-                yield waiting[: len(contents)].append_column("content", convert(contents))
-                waiting = waiting[len(contents) :]
+                for results in convert(contents):
+                    yield waiting[: len(results)].append_column("content", results)
+                    waiting = waiting[len(results) :]
 
     schema = StructType([*rows.schema, StructField("content", from_arrow_type(result_type))])
     return rows.withColumn("_wanted", file_name).mapInArrow(read, schema)
 
 
-def per_file(convert: Callable, files: pa.Array, result_type: pa.DataType) -> pa.Array:
-    """Convert each value of a batch. As Python objects they take many times their size, so only one is unpacked."""
-    results = [pa.array([convert(file.as_py())], result_type) for file in files]
-    return pa.chunked_array(results, result_type).combine_chunks()
+def per_file(convert: Callable, files: pa.Array, result_type: pa.DataType) -> Iterator[pa.Array]:
+    """Convert each value of a batch. As Python objects they take many times their size, so only one is unpacked.
+
+    A result can be far larger than its file, so the results are handed on a few megabytes at a time.
+    """
+    held, n_bytes = [], 0
+    for file in files:
+        held.append(pa.array([convert(file.as_py())], result_type))
+        n_bytes += held[-1].get_total_buffer_size()
+        if n_bytes >= BATCH_BYTES:
+            yield pa.concat_arrays(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_arrays(held)
 
 
 @dataclass(frozen=True)

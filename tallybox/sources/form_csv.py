@@ -6,6 +6,7 @@ write and read them with the standard library.
 
 import csv
 import io
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,13 +38,15 @@ def _as_table(text: str) -> dict:
 
 
 @F.arrow_udf(from_arrow_type(pa.string()))
-def _encoded(tables: pa.Array) -> pa.Array:
-    return per_file(_as_text, tables, pa.string())
+def _encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for tables in batches:
+        yield from per_file(_as_text, tables, pa.string())
 
 
 @F.arrow_udf(from_arrow_type(_TABLE))
-def _decoded(texts: pa.Array) -> pa.Array:
-    return per_file(_as_table, texts, _TABLE)
+def _decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield from per_file(_as_table, texts, _TABLE)
 
 
 def _csv_name() -> Column:

@@ -4,6 +4,7 @@ Spark's XML source needs the root tag and all attribute names beforehand, and ne
 so each file is read by the standard library's parser inside the tasks.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 from xml.etree import ElementTree
 
@@ -68,8 +69,9 @@ def _describe(content: bytes | None) -> dict:
 
 
 @F.arrow_udf(from_arrow_type(_FORM))
-def _described(contents: pa.Array) -> pa.Array:
-    return per_file(_describe, contents, _FORM)
+def _described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for contents in batches:
+        yield from per_file(_describe, contents, _FORM)
 
 
 def form_source(spark: SparkSession, folder: str) -> FileSource:

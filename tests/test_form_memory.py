@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from tallybox.jobs.forms import ingest_form_folder
@@ -11,8 +12,10 @@ from tallybox.sizing import BATCH_BYTES, BATCH_LIMIT
 from tallybox.sources import form_csv, form_xml
 from tallybox.sources.files import Folder
 from tests.support.build import box, form_file, form_text, frame, lay_out, moment, write_table
+from tests.support.compare import tuples_of
 
 N_BOXES = 3
+N_ATTRIBUTES = 700
 
 
 @pytest.fixture
@@ -38,6 +41,26 @@ def long_forms_dir(tmp_path, forms):
     return str(tmp_path)
 
 
+@pytest.fixture
+def wide_forms(forms):
+    """Each box has an attribute of its own, so a small file makes a table of two megabytes."""
+    boxes = [{f"a{n}": "v"} for n in range(N_ATTRIBUTES)]
+    return [{**form, "content": form_text("F", form["file_name"], boxes)} for form in forms]
+
+
+def _forbid_piling_up(monkeypatch):
+    """Make the parser fail if the results that its task holds outgrow a few batches."""
+    describe, allocated = form_xml._describe, []
+
+    def watched(content):
+        allocated.append(pa.total_allocated_bytes())
+        if (n_bytes := allocated[-1] - allocated[0]) > 3 * BATCH_BYTES:
+            raise MemoryError(f"{n_bytes} bytes of parsed forms at once")
+        return describe(content)
+
+    monkeypatch.setattr(form_xml, "_describe", watched)
+
+
 def _forbid_large_batches(monkeypatch, n_bytes=2 * BATCH_BYTES):
     """Make the parser fail if it is handed more than ``n_bytes`` at once."""
     per_file = form_xml.per_file
@@ -181,3 +204,18 @@ def test_the_worker_that_reads_a_form_also_parses_it(spark, monkeypatch, tmp_pat
     values = preview_form_folder(folder, inputs.current(spark, awkward_dir), table("box_positions"))
     assert values.count() == inputs.simple(spark, awkward_dir).count()
     assert ingest_form_folder(spark, folder, tmp_path / "out").rows().count() == len(forms) * N_BOXES
+
+
+def test_the_inventory_holds_few_forms_that_outgrow_their_files(spark, monkeypatch, tmp_path, wide_forms):
+    write_table(tmp_path, "mapping_forms", wide_forms)
+    _forbid_piling_up(monkeypatch)
+    inventory, n_files = mapping.form_attribute_inventory(spark, str(tmp_path)), len(wide_forms)
+    expected = sorted((f"a{n}", n_files, n_files, n_files * (N_ATTRIBUTES - 1), 1) for n in range(N_ATTRIBUTES))
+    assert tuples_of(inventory, "attribute", "n_files", "n_filled", "n_unfilled", "n_values") == expected
+
+
+def test_a_folder_reader_holds_few_forms_that_outgrow_their_files(spark, monkeypatch, tmp_path, wide_forms):
+    source = form_xml.form_source(spark, lay_out(tmp_path, wide_forms))
+    _forbid_piling_up(monkeypatch)
+    parsed = form_xml.parse_listed_forms(source, source.listing())
+    assert parsed.where(f"version = file_name AND size(boxes) = {N_ATTRIBUTES}").count() == len(wide_forms)
